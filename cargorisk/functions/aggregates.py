@@ -1,0 +1,16 @@
+"""A compact way to spell lists of named aggregates."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns from SQL expressions, each named by its keyword, for ``agg`` or ``select``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under its own name."""
+    return named(**{name: f"sum({name})" for name in names})
