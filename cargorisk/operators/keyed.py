@@ -64,7 +64,7 @@ def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str]) -> Dat
 
 def with_is_new(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``is_new``: whether a row's key is absent from ``before``."""
-    known = before.selectExpr(*key, "true AS _known")
+    known = before.selectExpr(*key, "true AS _known").distinct()
     return after.join(known, list(key), "left").selectExpr(*after.columns, "_known IS NULL AS is_new")
 
 
