@@ -5,15 +5,60 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cargorisk.operators.keyed import stack
-from cargorisk.schema import FEEDS, Table
+from cargorisk.schema import (
+    CARGO_FEED,
+    CARGO_TYPES,
+    CODE_FEED,
+    FEEDS,
+    PAIR_FEED,
+    WAREHOUSE_CARGO,
+    WAREHOUSE_FEED,
+    WAREHOUSES,
+    WEATHER_CODES,
+    Table,
+)
 from cargorisk.session import concurrently
 from cargorisk.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
+# The file that holds each feed in a seed folder.
+_SEED_FILES = {
+    WAREHOUSE_FEED: WAREHOUSES.name,
+    CARGO_FEED: CARGO_TYPES.name,
+    PAIR_FEED: WAREHOUSE_CARGO.name,
+    CODE_FEED: WEATHER_CODES.name,
+}
+
+
+class SeedFolder(Dataset):
+    """An input folder whose master data is one delivery of four plain CSV files.
+
+    The files are named after their tables, such as ``warehouses.csv``, and have no line or delivery
+    ids. Give each new version of them a greater ``delivery_id``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, delivery_id: int):
+        super().__init__(spark, folder)
+        self.delivery_id = delivery_id
+
+    def read(self, table: Table) -> DataFrame:
+        """Read a table; the lines of a feed are numbered in file order."""
+        rows = super().read(table)
+        if table not in _SEED_FILES:
+            return rows
+        return rows.selectExpr(
+            f"{self.delivery_id << 32}L + monotonically_increasing_id() AS line_id",
+            f"{self.delivery_id}L AS delivery_id",
+            *(name for name in rows.columns if name not in ("line_id", "delivery_id")),
+        )
+
+    def _file_stem(self, table: Table) -> str:
+        return _SEED_FILES.get(table, table.name)
+
 
 def read_feeds(inputs: Dataset) -> DataFrame:
     """All lines of the four feeds in one table, told apart by ``table_name``.

@@ -16,7 +16,7 @@ from cargorisk.plans.forecasts import append_forecasts, ingest_payloads, stored_
 from cargorisk.plans.master_data import delivered_pairs, merge_deliveries
 from cargorisk.quality.codes import add_placeholders
 from cargorisk.quality.deliveries import Deliveries, DeliveryReview, QualityError
-from cargorisk.schema import FEEDS, FORECAST_PAYLOADS, LOCATIONS
+from cargorisk.schema import DAILY_FORECASTS, FEEDS, FORECAST_PAYLOADS, LOCATIONS, MASTER_TABLES
 from cargorisk.scoring.inventory import Inventory
 from cargorisk.session import concurrently
 from cargorisk.sources.dataset import Dataset
@@ -41,6 +41,12 @@ class RunSummary:
     assessments_added: int = 0
 
 
+def trial_store(data: Dataset) -> Store:
+    """A scratch store to run the load on, from a folder with both its input and the stored tables."""
+    data.require(*INPUT_TABLES, *MASTER_TABLES, DAILY_FORECASTS)
+    return Store.working_copy(data, *MASTER_TABLES, DAILY_FORECASTS)
+
+
 def run_daily_load(inputs: Dataset, store: Store, strict: bool = False) -> RunSummary:
     """Load a folder of responses and master data deliveries into a store.
 
@@ -53,6 +59,7 @@ def run_daily_load(inputs: Dataset, store: Store, strict: bool = False) -> RunSu
     """
     inputs.require(*INPUT_TABLES)
     spark = store.spark
+    concurrently(spark, *(partial(inputs.check_columns, table) for table in INPUT_TABLES))
     locations = upsert(store.read(LOCATIONS), inputs.read(LOCATIONS), LOCATIONS.key)
 
     def review_deliveries() -> tuple[DeliveryReview, int]:

@@ -13,6 +13,7 @@ from cargorisk.schema import (
     CARGO_FEED,
     CARGO_TYPES,
     CODE_FEED,
+    FEEDS,
     LOCATIONS,
     PAIR_FEED,
     PAIR_KEY,
@@ -24,6 +25,7 @@ from cargorisk.schema import (
     TableSource,
 )
 from cargorisk.session import concurrently
+from cargorisk.sources.dataset import Dataset
 from cargorisk.sources.store import Store
 
 # The feed that delivers each table's rows.
@@ -57,11 +59,13 @@ def merge_deliveries(store: Store, review: DeliveryReview) -> None:
     add_pairs(store, review)
 
 
-def load_master_data(store: Store, feeds: TableSource, strict: bool = False) -> DeliveryReview:
+def load_master_data(store: Store, feeds: Dataset, strict: bool = False) -> DeliveryReview:
     """Check every delivery, set the refused ones aside and merge the rest.
 
     With ``strict``, any refusal raises ``QualityError`` before anything is written.
     """
+    feeds.require(*FEEDS)
+    concurrently(store.spark, *(partial(feeds.check_columns, feed) for feed in FEEDS))
     review = DeliveryReview(Deliveries(feeds, store.read(LOCATIONS)))
     if strict:
         review.raise_if_refused()

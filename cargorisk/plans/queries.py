@@ -18,7 +18,7 @@ from cargorisk.operators.keyed import with_is_new, with_outcome
 from cargorisk.plans import master_data
 from cargorisk.plans.assessments import assess_new_days, store_assessments
 from cargorisk.plans.backfill import backfill
-from cargorisk.plans.daily import INPUT_TABLES, RunSummary, run_daily_load
+from cargorisk.plans.daily import RunSummary, run_daily_load, trial_store
 from cargorisk.plans.database import load_database
 from cargorisk.plans.extract import SUMMARY_EXTRACT, refresh_extract
 from cargorisk.plans.forecasts import (
@@ -63,7 +63,8 @@ SECOND_STEP_FROM = dt.date(2024, 9, 1)
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily load and return the assessments that it stored."""
-    data, store = daily_load_setup(spark, data_dir)
+    data = Dataset(spark, data_dir)
+    store = trial_store(data)
     run_daily_load(data, store)
     return store.read(RISK_ASSESSMENTS).selectExpr(
         *ASSESSMENT_KEY, "location_id", *LEVEL_COLUMNS, "recommended_action"
@@ -72,19 +73,13 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load twice on one store and summarise each run; the second adds nothing."""
-    data, store = daily_load_setup(spark, data_dir)
+    data = Dataset(spark, data_dir)
+    store = trial_store(data)
     runs = [(run_no, *astuple(run_daily_load(data, Store(spark, store.root)))) for run_no in (1, 2)]
     counts = ", ".join(f"{field.name} BIGINT" for field in fields(RunSummary))
     return spark.createDataFrame(runs, f"run_no INT, {counts}")
 
 
-def daily_load_setup(spark: SparkSession, data_dir: str) -> tuple[Dataset, Store]:
-    """The folder as a daily load's input, and a new store holding its six stored tables."""
-    data = Dataset(spark, data_dir)
-    data.require(*INPUT_TABLES, *MASTER_TABLES, DAILY_FORECASTS)
-    return data, Store.working_copy(data, *MASTER_TABLES, DAILY_FORECASTS)
-
-
 def backfill_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an archive of fetches as one run per landing day, and report what each run added."""
     data = Dataset(spark, data_dir)
@@ -191,11 +186,11 @@ def database_load(
 
     Without ``database``, the session's settings name it; see ``Database.from_session``.
     """
-    database = database or Database.from_session(spark)
+    database = database or Database.from_session(spark, or_embedded=True)
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, *MASTER_TABLES, DAILY_FORECASTS)
     store_assessments(store, Inventory.of(data), data.read(DAILY_FORECASTS))
-    first = load_database(store, database, before=second_from)
+    first = load_database(store, database, end=second_from - dt.timedelta(days=1))
     second = load_database(store, database)
     return spark.createDataFrame(
         [(name, first[name], second[name]) for name in second],

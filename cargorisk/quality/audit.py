@@ -64,6 +64,19 @@ def audit_constraints(source: TableSource, *tables: Table) -> DataFrame:
     )
 
 
+def audit_failures(source: TableSource, *tables: Table) -> list[str]:
+    """Run both audits and describe each critical rule that is broken."""
+    references = audit_references(source, *tables).selectExpr(
+        "table_name", "'refers' AS check_name", "column_name AS subject", "dangling_rows AS violations"
+    )
+    constraints = audit_constraints(source, *tables).where("severity = 'critical'")
+    broken = references.union(constraints.select(*references.columns)).where("violations > 0")
+    return [
+        f"{table}({subject}) fails '{check}' in {violations} rows"
+        for table, check, subject, violations in sorted(broken.collect())
+    ]
+
+
 def count_checks(rows: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
     """Run (check name, subject, aggregate) triples in one pass, giving a row for each."""
     cells = ", ".join(

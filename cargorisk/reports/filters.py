@@ -33,6 +33,14 @@ def matching(rows: DataFrame, **choices: Collection) -> DataFrame:
     return rows
 
 
+def in_date_order(rows: DataFrame) -> DataFrame:
+    """Sort rows by date for a chart or an export.
+
+    The hash is a second sort key only so that one date can span many partitions.
+    """
+    return rows.orderBy("forecast_date", F.xxhash64(*rows.columns))
+
+
 def greatest_date(rows: DataFrame) -> dt.date | None:
     """The latest day that has data. Reports use this, never today's date."""
     return rows.selectExpr("max(forecast_date)").first()[0]

@@ -36,6 +36,8 @@ _ACTUALS = {
     "precipitation_prob_pct": "actual_precip_prob",
 }
 
+VIEW_NAMES = ("daily_forecast", "risk_assessments", "warehouse_summary", "executive_kpis")
+
 DETAIL_COLUMNS = (
     "warehouse_id",
     "cargo_type_id",

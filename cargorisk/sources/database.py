@@ -1,28 +1,32 @@
 """A relational database, reached over JDBC, as a target for the store's tables.
 
-Rows never pass through the application's own process. Spark works out what the database lacks
-and its tasks write that to a staging table in parallel; one statement then moves it into place.
-A task that is run again after its commit can only repeat staged rows, which that statement drops.
+Spark reads back what the database holds, works out what it lacks, and its tasks send only that,
+over several connections at once.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from cargorisk.schema import Table
 from cargorisk.session import runs_on_one_machine
 from cargorisk.sources import scratch
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.cargorisk.jdbc."
 
 # The type for text of any length. Other databases get TEXT.
 _TEXT_TYPES = {"derby": "VARCHAR(32672)", "sqlserver": "NVARCHAR(MAX)"}
 
 _BATCH_ROWS = 10_000
+_ATTEMPTS = 3
 
 
 class Database:
@@ -50,17 +54,18 @@ class Database:
             raise ValueError(f"Missing database settings: {', '.join(missing)}")
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
+    def from_session(cls, spark: SparkSession, or_embedded: bool = False) -> Database:
         """The database in the ``spark.cargorisk.jdbc.*`` settings: url, user and password.
 
-        A local session that sets none of them gets a new embedded database, for trying out loads.
+        With ``or_embedded``, a local session that sets none of them gets a new embedded database
+        to try a load on. Only that session's own process can see it.
         """
         settings = {
             name.removeprefix(SETTING_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
-        if not settings and runs_on_one_machine(spark):
+        if or_embedded and not settings and runs_on_one_machine(spark):
             folder = urlparse(scratch.new_folder(spark, "database")).path
             return cls(spark, f"jdbc:derby:{folder};create=true")
         return cls(spark, settings.pop("url", None), settings)
@@ -69,20 +74,11 @@ class Database:
         """Create each absent table with its keys. Existing tables keep their rows."""
         for table in tables:
             if not self._exists(table.name):
-                keys = [(table.serial,), table.key] if table.serial else [table.key]
-                filled = {name for key in keys for name in key}
-                parts = [
-                    f"{name} {self._type(table, name)}{' NOT NULL' if name in filled else ''}"
-                    for name in table.data_columns
-                ]
-                parts += [
-                    f"{kind} ({', '.join(key)})" for kind, key in zip(("PRIMARY KEY", "UNIQUE"), keys)
-                ]
-                self.execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
+                self.execute(self._definition(table, table.name))
 
     def read(self, table: Table) -> DataFrame:
         """Read a table over several connections, each taking a range of its primary key."""
-        column = table.serial or table.key[0]
+        column = _primary_key(table)[0]
         lowest, highest = (
             self._number(f"SELECT {extreme}({column}) FROM {table.name}") for extreme in ("MIN", "MAX")
         )
@@ -96,30 +92,48 @@ class Database:
         return self._number(f"SELECT COUNT(*) FROM {table.name}")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert new keys and overwrite known ones. Only rows that differ are sent."""
-        changed = rows.select(*table.data_columns).subtract(self.read(table))
-        assignments = ", ".join(
-            f"{name} = {self._staged_value(table, name)}"
-            for name in table.data_columns
-            if name not in table.key
+        """Insert new keys and overwrite known ones, in one transaction.
+
+        The rows that differ go to a staging table first. A task that runs again after its commit
+        can only repeat rows there, and those are dropped on the way out.
+        """
+        stage, distinct = f"{table.name}_stage", f"{table.name}_changes"
+        self._write(rows.select(*table.data_columns).subtract(self.read(table)), table, stage)
+        if self._exists(distinct):
+            self.execute(f"DROP TABLE {distinct}")
+        columns = table.data_columns
+        typed = ", ".join(f'CAST("{name}" AS {self._type(table, name)})' for name in columns)
+        same_key = " AND ".join(f"t.{name} = s.{name}" for name in table.key)
+        updates = ", ".join(f"{name} = s.{name}" for name in columns if name not in table.key)
+        self.execute(
+            self._definition(table, distinct),
+            f"INSERT INTO {distinct} SELECT DISTINCT {typed} FROM {stage}",
+            f"MERGE INTO {table.name} t USING {distinct} s ON {same_key} "
+            f"WHEN MATCHED THEN UPDATE SET {updates} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES (s.{', s.'.join(columns)})",
+            f"DROP TABLE {distinct}",
+            f"DROP TABLE {stage}",
         )
-        with self._staged(table, changed) as stage:
-            self.execute(
-                f"MERGE INTO {table.name} t USING {stage} s ON {_same_key(table)} "
-                f"WHEN MATCHED THEN UPDATE SET {assignments}",
-                self._insert_absent(table, stage),
-            )
 
     def append_absent(self, table: Table, rows: DataFrame, scope: str = "true") -> None:
         """Insert the rows whose key is not there yet.
 
         ``scope`` is a condition that all the rows meet. It is pushed to the database, so that only
         the keys they could collide with are read back.
+
+        Each task commits on its own. If its executor is lost just after that, the repeated task
+        runs into the primary key; then what is still absent is worked out afresh and sent.
         """
-        known = self.read(table).where(scope).select(*table.key)
-        absent = rows.join(known, list(table.key), "left_anti").select(*table.data_columns)
-        with self._staged(table, absent) as stage:
-            self.execute(self._insert_absent(table, stage))
+        offered = rows.select(*table.data_columns).dropDuplicates(list(table.key))
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            known = self.read(table).where(scope).select(*table.key)
+            try:
+                self._write(offered.join(known, list(table.key), "left_anti"), table)
+                return
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
+                log.warning("The insert into %s broke off; sending the rest", table.name)
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -127,24 +141,25 @@ class Database:
             for statement in statements:
                 connection.createStatement().executeUpdate(statement)
 
-    @contextmanager
-    def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
-        stage = f"{table.name}_stage"
-        writer = rows.repartition(self.connections, *table.key).write.option("batchsize", _BATCH_ROWS)
-        writer.jdbc(self.url, stage, "overwrite", self.properties)
-        yield stage
-        self.execute(f"DROP TABLE {stage}")
-
-    def _insert_absent(self, table: Table, stage: str) -> str:
-        values = ", ".join(self._staged_value(table, name) for name in table.data_columns)
-        return (
-            f"INSERT INTO {table.name} ({', '.join(table.data_columns)}) "
-            f"SELECT DISTINCT {values} FROM {stage} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {_same_key(table)})"
+    def _write(self, rows: DataFrame, table: Table, stage: str | None = None) -> None:
+        """Append to a table, or fill its staging table, each task with one sorted range of keys."""
+        key = _primary_key(table)
+        ranges = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)
+        ranges.write.option("batchsize", _BATCH_ROWS).jdbc(
+            self.url, stage or table.name, "overwrite" if stage else "append", self.properties
         )
 
-    def _staged_value(self, table: Table, name: str) -> str:
-        return f'CAST(s."{name}" AS {self._type(table, name)})'
+    def _definition(self, table: Table, name: str) -> str:
+        filled = {*table.key, table.serial}
+        parts = [
+            f"{column} {self._type(table, column)}{' NOT NULL' if column in filled else ''}"
+            for column in table.data_columns
+        ]
+        parts.append(f"PRIMARY KEY ({', '.join(_primary_key(table))})")
+        if table.serial:
+            date_first = sorted(table.key, key=lambda column: column != table.partition)
+            parts.append(f"UNIQUE ({', '.join(date_first)})")
+        return f"CREATE TABLE {name} ({', '.join(parts)})"
 
     def _type(self, table: Table, name: str) -> str:
         kind = table.columns[name]
@@ -178,5 +193,5 @@ class Database:
             connection.close()
 
 
-def _same_key(table: Table) -> str:
-    return " AND ".join(f't.{name} = s."{name}"' for name in table.key)
+def _primary_key(table: Table) -> tuple[str, ...]:
+    return (table.serial,) if table.serial else table.key

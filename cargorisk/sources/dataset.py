@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cargorisk.schema import CSV_FILES, FORECAST_PAYLOADS, Table
 from cargorisk.sources import filesystem, text_files
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "json", "csv")
 
 # Each row of these unpacks into many, so the work per byte read is high.
@@ -23,30 +27,45 @@ class Dataset:
 
     def has(self, table: Table) -> bool:
         """Whether the folder holds the table in any format."""
-        return self._format_of(table) is not None
+        return self._path_of(table) is not None
 
     def require(self, *tables: Table) -> None:
         """Raise ``FileNotFoundError``, naming every one of the tables that is missing."""
-        missing = [table.name for table in tables if not self.has(table)]
+        missing = [self._file_stem(table) for table in tables if not self.has(table)]
         if missing:
             raise FileNotFoundError(f"Missing from {self.folder}: {', '.join(missing)}")
 
+    def check_columns(self, table: Table) -> None:
+        """Raise ``ValueError`` if a Parquet input lacks a column, and warn of extra ones.
+
+        A missing column would read as nulls, and a merge would write those over stored values.
+        """
+        path = self._path_of(table)
+        if path and path.endswith(".parquet"):
+            found = set(self.spark.read.parquet(path).columns)
+            if extra := found.difference(table.columns):
+                log.warning("Ignoring columns of %s: %s", table.name, ", ".join(sorted(extra)))
+            if missing := [name for name in table.data_columns if name not in found]:
+                raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
     def read(self, table: Table) -> DataFrame:
-        """Read a table with its declared types."""
-        file_format = self._format_of(table)
-        if file_format is None:
-            raise FileNotFoundError(f"Missing from {self.folder}: {table.name}")
-        path = f"{self.folder}/{table.name}.{file_format}"
-        if file_format == "csv":
+        """Read a table with its declared types. A CSV file gives only the columns it names."""
+        path = self._path_of(table)
+        if path is None:
+            raise FileNotFoundError(f"Missing from {self.folder}: {self._file_stem(table)}")
+        if path.endswith(".csv"):
             return text_files.read_csv(self.spark, path, table)
-        if file_format == "json":
+        if path.endswith(".json"):
             return text_files.read_json(self.spark, path, table)
         rows = self.spark.read.schema(table.ddl).parquet(path)
         return self._on_all_cores(rows, table, path) if table in _PACKED_TABLES else rows
 
-    def _format_of(self, table: Table) -> str | None:
-        stem = f"{self.folder}/{table.name}"
-        return next((name for name in FORMATS if filesystem.exists(self.spark, f"{stem}.{name}")), None)
+    def _file_stem(self, table: Table) -> str:
+        return table.name
+
+    def _path_of(self, table: Table) -> str | None:
+        candidates = (f"{self.folder}/{self._file_stem(table)}.{suffix}" for suffix in FORMATS)
+        return next((path for path in candidates if filesystem.exists(self.spark, path)), None)
 
     def _on_all_cores(self, rows: DataFrame, table: Table, path: str) -> DataFrame:
         """Spread out an input with too few row groups to occupy the cores; leave others alone."""

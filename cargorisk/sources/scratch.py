@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,10 @@ def shared_root(spark: SparkSession) -> str:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="cargorisk-")
-    if in_use is None:
+    root = root.rstrip("/")
+    if in_use is None or urlparse(root).path not in in_use:
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

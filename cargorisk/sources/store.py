@@ -1,4 +1,4 @@
-"""The store: a folder of plain Parquet tables, written by one job at a time.
+"""The store: a folder of plain Parquet tables, each written by one job at a time.
 
 Small tables that change in place are *versioned*: a write makes a new ``version=N`` folder and
 readers take the newest complete one, so a failed write leaves the earlier content readable.
@@ -57,6 +57,14 @@ class Store:
             return reader.parquet(*folders).selectExpr(*table.columns)
         return reader.parquet(*folders)
 
+    def dates(
+        self, table: Table, start: dt.date | None = None, end: dt.date | None = None
+    ) -> list[dt.date]:
+        """The dates that a partitioned table has a folder for, within optional inclusive bounds."""
+        values = (name.partition("=")[2] for name in filesystem.list_names(self.spark, self.path(table)))
+        dates = (dt.date.fromisoformat(value) for value in values if value[:1].isdigit())
+        return sorted(date for date in dates if (start or date) <= date <= (end or date))
+
     def sql_source(self, table: Table) -> str:
         """A SQL subquery that finds the table's current rows afresh each time it is run."""
         files = f"parquet.`{self.path(table)}`"
@@ -83,7 +91,10 @@ class Store:
             raise FileExistsError(f"Already in {self.root}: {', '.join(present)}")
 
         def copy(table: Table) -> None:
-            (self.replace if table.versioned else self.append)(table, source.read(table))
+            rows = source.read(table)
+            unsupplied = {name: F.lit(None) for name in table.columns if name not in rows.columns}
+            unsupplied.pop(table.serial, None)
+            (self.replace if table.versioned else self.append)(table, rows.withColumns(unsupplied))
 
         concurrently(self.spark, *(partial(copy, table) for table in tables))
 

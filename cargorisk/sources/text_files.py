@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cargorisk.operators.keyed import stack
 from cargorisk.schema import Table
 from cargorisk.sources import filesystem
 
@@ -17,6 +24,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
+
 # A line that is not JSON stops the read; by default it would turn into a row of nulls.
 JSON_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
@@ -27,17 +36,24 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, binding columns by header name.
+    """Read a CSV file or a folder of them, binding each file's columns by its own header.
 
-    Returns those of the table's columns that the header names, in their declared types. An empty
-    field is null. A value that does not fit its type, or a file with another header, is an error.
+    Returns those of the table's columns that any header names, in their declared types. An empty
+    field is null, and a value that does not fit its type is an error.
     """
     _require(spark, path)
-    options = {**_CSV, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(path).columns
-    schema = ", ".join(f"`{name}` {table.columns.get(name, 'STRING')}" for name in header)
-    rows = spark.read.options(**options, timeZone="UTC").schema(schema).csv(path)
-    return rows.select(*(name for name in table.columns if name in header))
+    options = {**_CSV, "multiLine": True, "mode": "FAILFAST", "timeZone": "UTC"}
+
+    def read(header: str, files: list[str]) -> DataFrame:
+        schema = ", ".join(
+            f"{name} {table.columns[name]}" if name in table.columns else f"_extra_{index} STRING"
+            for index, name in enumerate(next(csv.reader([header])))
+        )
+        return spark.read.options(**options).schema(schema).csv(files)
+
+    parts = [read(header, files) for header, files in _files_by_header(spark, path).items()]
+    rows = stack(parts) if parts else table.empty(spark)
+    return rows.selectExpr(*(name for name in table.columns if name in rows.columns))
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -51,6 +67,24 @@ def read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.options(**JSON_READ_OPTIONS).schema(table.ddl).json(path)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Group the files by their first line. Spark's reader assumes that all files share one.
+
+    One name and one line are collected per file, about what Spark holds itself for any scan.
+    """
+    first_lines = (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0 AND value <> ''")
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "position"))
+    )
+    layouts = defaultdict(list)
+    for file, header in sorted(first_lines.collect()):
+        layouts[header].append(_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(file)))
+    return layouts
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No such file or folder: {path}")

@@ -27,7 +27,7 @@ class LandingStream:
 
     Attributes:
         file_format: 'parquet' or 'json'.
-        max_batch_bytes: Bounds a batch, so that a long backlog is worked off in steps.
+        max_batch_files: Bounds a batch, so that a backlog is worked off in steps, oldest first.
     """
 
     spark: SparkSession
@@ -35,7 +35,7 @@ class LandingStream:
     folder: str
     checkpoint: str
     file_format: str = "parquet"
-    max_batch_bytes: int = 2**40
+    max_batch_files: int | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, table: Table) -> LandingStream:
@@ -49,14 +49,10 @@ class LandingStream:
         The query looks for new files at an interval such as '5 minutes'. Without one, it ends
         once the files that are there now have been processed.
         """
-        options = JSON_READ_OPTIONS if self.file_format == "json" else {}
-        rows = self.spark.readStream.load(
-            self.folder,
-            self.file_format,
-            self.table.ddl,
-            maxBytesPerTrigger=self.max_batch_bytes,
-            **options,
-        )
+        options = dict(JSON_READ_OPTIONS) if self.file_format == "json" else {}
+        if self.max_batch_files:
+            options["maxFilesPerTrigger"] = self.max_batch_files
+        rows = self.spark.readStream.load(self.folder, self.file_format, self.table.ddl, **options)
         writer = rows.writeStream.foreachBatch(lambda batch, _: job(batch))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)

@@ -8,7 +8,10 @@ from pathlib import Path
 import pytest
 
 from cargorisk.session import build_session
+from cargorisk.sources.dataset import Dataset
 from cargorisk.sources.store import Store
+from tests.awkward import awkward_rows
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +44,24 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample with the awkward rows added."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), sample_dir, **awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """All tables, without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def dataset(spark, tmp_path_factory):
+    """Makes a new input folder from rows given by table name."""
+    return lambda **rows: Dataset(spark, write_tables(tmp_path_factory.mktemp("input"), **rows))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     """An empty store."""
