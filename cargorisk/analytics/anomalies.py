@@ -6,21 +6,38 @@ out against what is normal for that place and season.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from cargorisk.functions.aggregates import named
 from cargorisk.functions.clock import wall_clock_date
-from cargorisk.ingest.payloads import at_known_locations, busy_locations, distinct_payloads, inspect
+from cargorisk.functions.expressions import named
+from cargorisk.ingest import payloads as responses
 from cargorisk.quality.forecasts import RANGE_CHECKS
+from cargorisk.schema import VARIABLES
 from cargorisk.sources.scratch import checkpoint
 
-# The weekly means that are compared: the list they come from, their stored column, and the least
-# spread assumed for them, so that a very steady location does not make every change an anomaly.
-_FEATURES = {
-    "high_f": ("temperature_2m_max", "temp_max_f", 4.0),
-    "low_f": ("temperature_2m_min", "temp_min_f", 4.0),
-    "humidity_pct": ("relative_humidity_2m_mean", "humidity_avg_pct", 9.0),
-}
+
+@dataclass(frozen=True)
+class Feature:
+    """The mean of one of a payload's lists.
+
+    ``least_spread`` keeps a very steady location from turning every change into an anomaly.
+    """
+
+    name: str
+    variable: str
+    least_spread: float
+
+    def deviation(self, conversion: str = "") -> str:
+        """SQL text of how many spreads the mean lies from the normal, after a unit conversion."""
+        return f"abs(mean_{self.name} {conversion} - normal_{self.name}) / spread_{self.name}"
+
+
+HIGH = Feature("high_f", responses.HIGHS, least_spread=4)
+LOW = Feature("low_f", responses.LOWS, least_spread=4)
+HUMIDITY = Feature("humidity_pct", responses.HUMIDITIES, least_spread=9)
+FEATURES = (HIGH, LOW, HUMIDITY)
 
 # The normal for a week draws on this many weeks to either side, so that it follows the seasons
 # but outvotes a week or two of bad data.
@@ -29,6 +46,8 @@ _NEARBY_WEEKS = 2
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_IN_SIGMAS = 1.349
 
+_FROM_CELSIUS = "* 1.8 + 32"
+
 
 def score_payloads(
     payloads: DataFrame, locations: DataFrame, history: DataFrame, threshold: float = 5.0
@@ -39,26 +58,23 @@ def score_payloads(
     standard deviations. Above ``threshold`` it is an anomaly and gets a ``suspected_cause``.
     """
     means = checkpoint(_payload_means(payloads))
-    normals = at_known_locations(_weekly_normals(means, history), locations)
-    deviation = {name: f"abs(mean_{name} - normal_{name}) / spread_{name}" for name in _FEATURES}
-    temperature = f"greatest({deviation['high_f']}, {deviation['low_f']})"
-    if_celsius = ", ".join(
-        f"abs(mean_{name} * 1.8 + 32 - normal_{name}) / spread_{name}" for name in ("high_f", "low_f")
-    )
+    normals = responses.at_known_locations(_weekly_normals(means, history), locations)
+    temperature = f"greatest({HIGH.deviation()}, {LOW.deviation()})"
+    if_celsius = f"greatest({HIGH.deviation(_FROM_CELSIUS)}, {LOW.deviation(_FROM_CELSIUS)})"
     cause = f"""CASE
-        WHEN {temperature} > {threshold} AND greatest({if_celsius}) <= {threshold}
+        WHEN {temperature} > {threshold} AND {if_celsius} <= {threshold}
             THEN 'celsius_as_fahrenheit'
         WHEN {temperature} > {threshold} THEN 'unusual_temperature'
-        WHEN {deviation["humidity_pct"]} > {threshold} THEN 'unusual_humidity' END"""
+        WHEN {HUMIDITY.deviation()} > {threshold} THEN 'unusual_humidity' END"""
     return (
-        busy_locations(means)
+        responses.busy_locations(means)
         .join(means, normals, spread_by="payload_id", also_on=["week"])
         .selectExpr(
             "payload_id",
             "location_id",
             "first_date",
-            *(f"{kind}_{name}" for name in _FEATURES for kind in ("mean", "normal")),
-            f"greatest({', '.join(deviation.values())}) AS anomaly_score",
+            *(f"{kind}_{feature.name}" for feature in FEATURES for kind in ("mean", "normal")),
+            f"greatest({temperature}, {HUMIDITY.deviation()}) AS anomaly_score",
             f"{cause} IS NOT NULL AS is_anomaly",
             f"{cause} AS suspected_cause",
         )
@@ -69,16 +85,17 @@ def _payload_means(payloads: DataFrame) -> DataFrame:
     """One row per payload that passes the fixed checks, with the mean of each feature."""
     passes = "days > 0 AND null_values + temp_warnings + humidity_warnings = 0"
     means = ", ".join(
-        f"try_divide(aggregate({values}, 0D, (sum, value) -> sum + value), days) AS mean_{name}"
-        for name, (values, _, _) in _FEATURES.items()
+        f"try_divide(aggregate({feature.variable}, 0D, (sum, value) -> sum + value), days) "
+        f"AS mean_{feature.name}"
+        for feature in FEATURES
     )
-    rows = inspect(payloads).selectExpr(
+    rows = responses.inspect(payloads).selectExpr(
         "payload_id",
         "location_id",
         f"{wall_clock_date('local_start')} AS first_date",
         f"inline(IF({passes}, array(struct({means})), NULL))",
     )
-    return distinct_payloads(rows).selectExpr("*", f"{_week('first_date')} AS week")
+    return responses.distinct_payloads(rows).selectExpr("*", f"{_week('first_date')} AS week")
 
 
 def _weekly_normals(means: DataFrame, history: DataFrame) -> DataFrame:
@@ -86,24 +103,25 @@ def _weekly_normals(means: DataFrame, history: DataFrame) -> DataFrame:
     stored = history.where(f"NOT ({' OR '.join(RANGE_CHECKS.values())})").selectExpr(
         "location_id",
         f"{_week('forecast_date')} AS week",
-        *(f"double({column}) AS mean_{name}" for name, (_, column, _) in _FEATURES.items()),
+        *(f"double({VARIABLES[feature.variable]}) AS mean_{feature.name}" for feature in FEATURES),
     )
-    quartiles = {
-        name: f"percentile_approx(mean_{name}, array(0.25, 0.5, 0.75), 1000)" for name in _FEATURES
-    }
-    weekly = stored.union(means.select(*stored.columns)).groupBy("location_id", "week")
     nearby = (
         "OVER (PARTITION BY location_id ORDER BY week "
         f"RANGE BETWEEN {_NEARBY_WEEKS} PRECEDING AND {_NEARBY_WEEKS} FOLLOWING)"
     )
-    columns = []
-    for name, (_, _, least_spread) in _FEATURES.items():
-        usual_range = f"percentile({name}[2] - {name}[0], 0.5) {nearby}"
-        columns += [
-            f"percentile({name}[1], 0.5) {nearby} AS normal_{name}",
-            f"greatest({usual_range} / {_IQR_IN_SIGMAS}, {least_spread}) AS spread_{name}",
-        ]
-    return weekly.agg(*named(**quartiles)).selectExpr("location_id", "week", *columns)
+    quartiles, normals = {}, {}
+    for feature in FEATURES:
+        name = feature.name
+        quartiles[name] = f"percentile_approx(mean_{name}, array(0.25, 0.5, 0.75), 1000)"
+        usual_spread = f"percentile({name}[2] - {name}[0], 0.5) {nearby} / {_IQR_IN_SIGMAS}"
+        normals[f"normal_{name}"] = f"percentile({name}[1], 0.5) {nearby}"
+        normals[f"spread_{name}"] = f"greatest({usual_spread}, {feature.least_spread})"
+    return (
+        stored.union(means.select(*stored.columns))
+        .groupBy("location_id", "week")
+        .agg(*named(**quartiles))
+        .select("location_id", "week", *named(**normals))
+    )
 
 
 def _week(date: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cargorisk.functions.aggregates import named, sums
+from cargorisk.functions.expressions import named, sums
 from cargorisk.functions.risk import level_of
 from cargorisk.operators.ranking import top_per_group
 from cargorisk.policy import ELEVATED, LOW, MODERATE, PRECIPITATION_BANDS, UNKNOWN, VERY_HIGH
@@ -191,7 +191,10 @@ def limit_change_impact(
         .where("old_score <> new_score")
     )
     # A warehouse has one location, so the sites' counts add up to distinct warehouses.
-    totals = {"assessments": "sum(count * warehouse_count)", "warehouse_count": "sum(warehouse_count)"}
+    totals = {
+        "assessments": "sum(count * warehouse_count)",
+        "warehouse_count": "sum(warehouse_count)",
+    }
     return days_per_site.groupBy(
         "cargo_type_id",
         level_of("old_score").alias("old_level"),
@@ -240,7 +243,10 @@ def exposed_warehouse_estimates(inventory: Inventory, forecasts: DataFrame) -> D
     return (
         daily.selectExpr("*", periods)
         .groupBy("regulatory_body", "period", "period_start")
-        .agg(*sums("assessments"), *named(warehouse_count="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(
+            *sums("assessments"),
+            *named(warehouse_count="hll_sketch_estimate(hll_union_agg(sketch))"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from cargorisk.functions.aggregates import named
+from cargorisk.functions.expressions import named
 from cargorisk.operators.clustering import k_means
 from cargorisk.operators.components import connected_components
 from cargorisk.operators.keyed import stack
@@ -80,7 +80,9 @@ def climate_profiles(forecasts: DataFrame, profiles: int = 5) -> DataFrame:
         & forecasts.humidity_avg_pct.between(*PLAUSIBLE_HUMIDITY_PCT)
     )
     # Dividing whole numbers makes equal means equal to the last bit.
-    exact = {name: f"double(sum({column}) * 100) / (count(*) * 100)" for name, column in means.items()}
+    exact = {
+        name: f"double(sum({column}) * 100) / (count(*) * 100)" for name, column in means.items()
+    }
     points = plausible.groupBy("location_id").agg(*named(**exact))
     return k_means(points, list(means), profiles, start_order=["mean_temp", "location_id"])
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cargorisk.functions.aggregates import named
+from cargorisk.functions.expressions import named
 from cargorisk.functions.readings import hundredths, to_measure
 from cargorisk.functions.risk import level_of
 from cargorisk.ingest.payloads import (
     FETCH_ORDER,
+    HIGHS,
+    HUMIDITIES,
     at_known_locations,
     busy_locations,
     complete_days,
@@ -19,12 +21,10 @@ from cargorisk.policy import HORIZON_DAYS
 from cargorisk.schema import ASSESSMENT_KEY, DAY_KEY
 from cargorisk.scoring.inventory import Inventory, overall_score
 
-_TEMP, _HUMIDITY = "temperature_2m_max", "relative_humidity_2m_mean"
-
 
 def revised_days(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """The first and the last accepted forecast of each day that was fetched more than once."""
-    version = f"struct({', '.join(FETCH_ORDER)}, lead_days, {_TEMP}, {_HUMIDITY})"
+    version = f"struct({', '.join(FETCH_ORDER)}, lead_days, {HIGHS}, {HUMIDITIES})"
     ends = (
         complete_days(payloads)
         .groupBy(*DAY_KEY)
@@ -35,15 +35,18 @@ def revised_days(payloads: DataFrame, locations: DataFrame) -> DataFrame:
         *DAY_KEY,
         "first.lead_days",
         "final.payload_id AS latest_payload_id",
-        *(f"{to_measure(f'{end}.{_TEMP}')} AS {end}_temp" for end in ("first", "final")),
-        *(f"{to_measure(f'{end}.{_HUMIDITY}')} AS {end}_humidity" for end in ("first", "final")),
+        *(f"{to_measure(f'{end}.{HIGHS}')} AS {end}_temp" for end in ("first", "final")),
+        *(f"{to_measure(f'{end}.{HUMIDITIES}')} AS {end}_humidity" for end in ("first", "final")),
     )
 
 
 def with_both_scores(exposures: DataFrame) -> DataFrame:
     """Add ``first_score`` and ``final_score`` to revised days beside cargo limits."""
     return exposures.withColumns(
-        {f"{end}_score": overall_score(f"{end}_temp", f"{end}_humidity") for end in ("first", "final")}
+        {
+            "first_score": overall_score("first_temp", "first_humidity"),
+            "final_score": overall_score("final_temp", "final_humidity"),
+        }
     )
 
 
@@ -61,14 +64,12 @@ def outdated_levels(inventory: Inventory, payloads: DataFrame, locations: DataFr
 
 def revision_drift(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """The mean error of earlier forecasts against a day's final one, by location and days ahead."""
+    values = (f"{hundredths(HIGHS)} AS temp", f"{hundredths(HUMIDITIES)} AS humidity")
     days = complete_days(distinct_payloads(payloads)).selectExpr(
-        *DAY_KEY,
-        *FETCH_ORDER,
-        "lead_days",
-        f"{hundredths(_TEMP)} AS temp",
-        f"{hundredths(_HUMIDITY)} AS humidity",
+        *DAY_KEY, "payload_id", "lead_days", *values
     )
-    finals = last_per_key(days.drop("lead_days"), DAY_KEY, FETCH_ORDER).selectExpr(
+    versions = complete_days(payloads).selectExpr(*DAY_KEY, *FETCH_ORDER, *values)
+    finals = last_per_key(versions, DAY_KEY, FETCH_ORDER).selectExpr(
         *DAY_KEY, "payload_id AS final_id", "temp AS final_temp", "humidity AS final_humidity"
     )
     errors = named(
@@ -93,7 +94,7 @@ def temperature_bias_model(payloads: DataFrame, locations: DataFrame) -> DataFra
     Payloads with implausible temperatures are left out, since one would dominate the fit.
     """
     days = complete_days(payloads, only_if="temp_warnings = 0").selectExpr(
-        *DAY_KEY, "lead_days", *FETCH_ORDER, f"{hundredths(_TEMP)} AS temp"
+        *DAY_KEY, "lead_days", *FETCH_ORDER, f"{hundredths(HIGHS)} AS temp"
     )
     latest = last_per_key(
         days.where(f"lead_days < {HORIZON_DAYS}"), (*DAY_KEY, "lead_days"), FETCH_ORDER

@@ -11,10 +11,10 @@ import datetime as dt
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from cargorisk.analytics.revisions import revised_days, with_both_scores
-from cargorisk.functions.aggregates import named
+from cargorisk.functions.expressions import named
 from cargorisk.policy import ELEVATED, EXCESS_BANDS, HORIZON_DAYS
 from cargorisk.schema import SITE_KEY
 from cargorisk.scoring.inventory import Inventory
@@ -32,6 +32,13 @@ _MIN_DAYS = 50
 # Lead times beyond the usual horizon are rare and share one fit.
 _LEAD_CLASS = f"least(lead_days, {HORIZON_DAYS})"
 
+# The suffixes of Spark's regr_* aggregates that a least squares fit needs.
+_MOMENTS = ("count", "avgx", "avgy", "sxx", "sxy", "syy")
+
+# With this factor the logistic curve is within 0.01 of the normal distribution.
+_LOGISTIC_SCALE = 1.702
+_LEAST_SCATTER = 0.001
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -41,6 +48,19 @@ class Fit:
     slope: float = 1.0
     scatter: float = 3.0
 
+    @classmethod
+    def least_squares(cls, moments: Row) -> Fit:
+        """The fit that follows from the ``_MOMENTS`` of some days."""
+        slope = moments.sxy / moments.sxx if moments.sxx else 1.0
+        unexplained = max(moments.syy - slope * moments.sxy, 0.0)
+        scatter = max(math.sqrt(unexplained / moments["count"]), _LEAST_SCATTER)
+        return cls(moments.avgy - slope * moments.avgx, slope, scatter)
+
+    def chance_at_most(self, edge: str, first: str) -> str:
+        """SQL text of the chance that a value first forecast as ``first`` ends at most ``edge``."""
+        overshoot = f"({self.intercept!r}D + {self.slope!r}D * {first} - ({edge}))"
+        return f"1 / (1 + exp({_LOGISTIC_SCALE / self.scatter!r}D * {overshoot}))"
+
 
 @dataclass(frozen=True)
 class RevisionModel:
@@ -55,8 +75,7 @@ class RevisionModel:
         for measure, largest in _LARGEST_REVISION.items():
             first, final = f"double(first_{measure})", f"double(final_{measure})"
             pair = f"IF(abs({final} - {first}) < {largest}, {final}, NULL), {first}"
-            moments = ("count", "avgx", "avgy", "sxx", "sxy", "syy")
-            fields = ", ".join(f"regr_{name}({pair}) AS {name}" for name in moments)
+            fields = ", ".join(f"regr_{name}({pair}) AS {name}" for name in _MOMENTS)
             statistics[measure] = f"struct({fields})"
         per_lead = days.selectExpr("*", f"{_LEAD_CLASS} AS lead").rollup("lead")
         rows = {row.lead: row for row in per_lead.agg(*named(**statistics)).collect()}
@@ -64,7 +83,7 @@ class RevisionModel:
         def fit(measure: str, lead: int) -> Fit:
             for row in (rows.get(lead), rows.get(None)):
                 if row and row[measure]["count"] >= _MIN_DAYS:
-                    return _least_squares(**row[measure].asDict())
+                    return Fit.least_squares(row[measure])
             return Fit()
 
         leads = range(HORIZON_DAYS + 1)
@@ -74,14 +93,13 @@ class RevisionModel:
         """Add ``probability`` to first forecasts beside cargo limits."""
         stays_below = []
         for measure, limit in _LIMITS.items():
-            intercept, slope, scatter = (
-                f"get(array({', '.join(f'{getattr(fit, name)!r}D' for fit in self.fits[measure])}), "
-                f"{_LEAD_CLASS})"
-                for name in ("intercept", "slope", "scatter")
+            edge = f"{limit} + {EXCESS_BANDS[ELEVATED]}"
+            by_lead = " ".join(
+                f"WHEN {lead} THEN {fit.chance_at_most(edge, f'first_{measure}')}"
+                for lead, fit in enumerate(self.fits[measure])
             )
-            overshoot = f"{intercept} + {slope} * first_{measure} - {limit} - {EXCESS_BANDS[ELEVATED]}"
-            # With this factor the logistic curve is within 0.01 of the normal distribution.
-            stays_below.append(f"coalesce(1 / (1 + exp(1.702 * ({overshoot}) / {scatter})), 1)")
+            # A measure without a limit cannot raise the risk.
+            stays_below.append(f"coalesce(CASE {_LEAD_CLASS} {by_lead} END, 1)")
         return exposures.selectExpr("*", f"1 - {' * '.join(stays_below)} AS probability")
 
 
@@ -100,9 +118,3 @@ def backtest(
         f"final_score >= {ELEVATED} AS final_elevated",
         "probability",
     )
-
-
-def _least_squares(count: int, avgx: float, avgy: float, sxx: float, sxy: float, syy: float) -> Fit:
-    slope = sxy / sxx if sxx else 1.0
-    unexplained = max(syy - slope * sxy, 0.0)
-    return Fit(avgy - slope * avgx, slope, max(math.sqrt(unexplained / count), 0.001))

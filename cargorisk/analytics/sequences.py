@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cargorisk.functions.aggregates import named
+from cargorisk.functions.expressions import named
 from cargorisk.functions.risk import level_of
 from cargorisk.policy import ELEVATED, HORIZON_DAYS, LOW, VERY_HIGH
 from cargorisk.schema import ASSESSMENT_KEY, PAIR_KEY, SITE_KEY
@@ -42,7 +42,7 @@ def very_high_streaks(
 
 
 def escalations(inventory: Inventory, forecasts: DataFrame) -> DataFrame:
-    """The days on which risk becomes elevated after a Low or Moderate day, and which factor did it."""
+    """The days on which risk turns elevated after a Low or Moderate day, and by which factor."""
     rises = (
         _with_previous_score(inventory, forecasts)
         .where(f"risk_score >= {ELEVATED} AND previous_score BETWEEN {LOW} AND {ELEVATED - 1}")

@@ -27,7 +27,13 @@ from cargorisk.reports.filters import between_dates, in_date_order
 from cargorisk.reports.pages import CargoPage, ExecutivePage, WarehousePage
 from cargorisk.reports.publish import publish
 from cargorisk.reports.views import VIEW_NAMES, StoredViews
-from cargorisk.schema import CSV_FILES, DAILY_FORECASTS, FORECAST_PAYLOADS, STORE_TABLES, WAREHOUSE_FEED
+from cargorisk.schema import (
+    CSV_FILES,
+    DAILY_FORECASTS,
+    FORECAST_PAYLOADS,
+    STORE_TABLES,
+    WAREHOUSE_FEED,
+)
 from cargorisk.scoring.inventory import Inventory
 from cargorisk.session import build_session
 from cargorisk.sources.database import Database
@@ -54,9 +60,9 @@ _LIST = {"nargs": "*", "default": ()}
 _OPTIONS = {
     "--store": {"required": True, "help": "root folder of the store"},
     "--input": {"required": True, "help": "folder with one file or subfolder per input table"},
-    "--output": {"help": "new folder for the result as Parquet; otherwise the first rows are shown"},
+    "--output": {"help": "new folder to write the result to, instead of showing its first rows"},
     "--strict": {"action": "store_true", "help": "stop if anything is refused"},
-    "--seed-delivery": {"type": int, "help": "read master data from plain CSV files, under this id"},
+    "--seed-delivery": {"type": int, "help": "delivery id for master data in plain CSV files"},
     "--start": {"type": dt.date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
     "--end": {"type": dt.date.fromisoformat, "help": "last date, as YYYY-MM-DD"},
     "--levels": {**_LIST, "choices": LEVELS},
@@ -160,7 +166,9 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job over a landing folder."""
     job, table = STREAM_JOBS[args.job]
-    stream = LandingStream(spark, table, args.landing, args.checkpoint, args.format, args.batch_files)
+    stream = LandingStream(
+        spark, table, args.landing, args.checkpoint, args.format, args.batch_files
+    )
     stream.start(partial(job, Store(spark, args.store)), args.every).awaitTermination()
 
 
@@ -182,12 +190,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Produce a report page from the stored assessments, one table per panel."""
     views = StoredViews(Store(spark, args.store))
-    pages = {
-        "executive": partial(ExecutivePage, views, args.start, args.end, args.levels, args.locations),
-        "warehouse": partial(WarehousePage, views, args.names, args.levels),
-        "cargo": partial(CargoPage, views, args.names, args.regulators, args.levels),
-    }
-    for name, rows in pages[args.page]().panels().items():
+    if args.page == "executive":
+        page = ExecutivePage(views, args.start, args.end, args.levels, args.locations)
+    elif args.page == "warehouse":
+        page = WarehousePage(views, args.names, args.levels)
+    else:
+        page = CargoPage(views, args.names, args.regulators, args.levels)
+    for name, rows in page.panels().items():
         log.info("Panel %s", name)
         _deliver(rows, args.output and f"{args.output}/{name}")
 
@@ -229,7 +238,10 @@ _COMMANDS = {
     "refresh-extract": (_refresh_extract, "--store"),
     "load-database": (_load_database, "--store --start --end"),
     "publish": (_publish, "--store --database"),
-    "report": (_report, "page --store --output --start --end --levels --locations --names --regulators"),
+    "report": (
+        _report,
+        "page --store --output --start --end --levels --locations --names --regulators",
+    ),
     "view": (_view, "view --store --output --start --end"),
     "sql": (_sql, "statement --store --output --parameters"),
     "query": (_query, "name --input --output"),

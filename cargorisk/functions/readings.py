@@ -48,6 +48,19 @@ def to_measure(value: str) -> str:
     return f"CAST({hundredths(value)} * 0.01 AS DECIMAL(5,2))"
 
 
+def all_between(bounds: tuple[int, int], *lists: str) -> str:
+    """True only if every element of the lists is a number within the bounds.
+
+    ``array_min`` and ``array_max`` skip nulls, but ``array_contains`` gives null on meeting one.
+    """
+    low, high = bounds
+    return " AND ".join(
+        f"array_min({values}) >= {low} AND array_max({values}) <= {high} "
+        f"AND NOT array_contains({values}, {high + 1}D)"
+        for values in lists
+    )
+
+
 def implausible_temperature(*temperatures: str) -> str:
     """Whether any of the temperatures lies outside the plausible range."""
     low, high = PLAUSIBLE_TEMP_F

@@ -6,11 +6,12 @@ names as late as they can.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cargorisk.functions.expressions import sql_array
 from cargorisk.policy import ACTIONS, EXCESS_BANDS, LEVELS, LOW, PRECIPITATION_BANDS, UNKNOWN
 
 
@@ -57,12 +58,6 @@ def classify_precipitation(probability: Column) -> Column:
     return level_of(precipitation_score(_number(probability)))
 
 
-def sql_array(texts: Iterable[str]) -> str:
-    """SQL text of an array of string literals."""
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
-    return "array('" + "', '".join(escaped) + "')"
-
-
 def _first_band(value: Column, reached: Mapping[int, Column]) -> Column:
     chain = F.when(value.isNull(), UNKNOWN)
     for score in sorted(reached, reverse=True):

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cargorisk.functions import clock, readings
-from cargorisk.operators.keyed import first_per_key, last_per_key
+from cargorisk.operators.keyed import first_per_key, last_per_key, with_is_orphan
 from cargorisk.operators.skew import HotKeys
-from cargorisk.policy import HORIZON_DAYS
+from cargorisk.policy import HORIZON_DAYS, PLAUSIBLE_HUMIDITY_PCT, PLAUSIBLE_TEMP_F
 from cargorisk.schema import DAY_KEY, VARIABLES
 
 # Why a payload is refused, in the order in which the reasons are tried.
@@ -49,7 +49,8 @@ _LATEST_AXIS_END = 4_102_444_800
 
 _PAYLOADS_PER_SHARD = 2_000
 
-_CODES = "weather_code"
+CODES, HIGHS, LOWS = "weather_code", "temperature_2m_max", "temperature_2m_min"
+HUMIDITIES = "relative_humidity_2m_mean"
 
 # What a day inherits from its payload, and all that is needed to make the days.
 _INHERITED = ("payload_id", "location_id", "fetched_at", "landed_at")
@@ -72,7 +73,7 @@ def expand_series(payloads: DataFrame) -> DataFrame:
     local_time = clock.wall_clock_time("local_start + CAST(seq AS BIGINT) * daily.interval_s")
     return (
         _with_axis(distinct_payloads(payloads))
-        .selectExpr("*", f"posexplode(IF(shape_fault IS NULL, daily.{_CODES}, NULL)) AS (seq, _)")
+        .selectExpr("*", f"posexplode(IF(shape_fault IS NULL, daily.{CODES}, NULL)) AS (seq, _)")
         .selectExpr(
             "payload_id",
             "seq",
@@ -93,15 +94,11 @@ def normalized_days(payloads: DataFrame) -> DataFrame:
 
 def judge(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the findings of ``inspect`` and the ``VERDICT_COLUMNS`` to each payload row."""
-    known = locations.selectExpr("location_id", "true AS location_known")
     fault = """CASE WHEN shape_fault IS NOT NULL THEN shape_fault
                     WHEN null_values > 0 THEN 'missing_value'
-                    WHEN location_known IS NULL THEN 'unknown_location' END"""
-    return (
-        inspect(payloads)
-        .join(known, "location_id", "left")
-        .selectExpr("*", f"{fault} AS fault", f"{fault} IS NULL AS accepted")
-    )
+                    WHEN is_orphan THEN 'unknown_location' END"""
+    inspected = with_is_orphan(inspect(payloads), locations, "location_id")
+    return inspected.selectExpr("*", f"{fault} AS fault", f"{fault} IS NULL AS accepted")
 
 
 def accepted_days(payloads: DataFrame, locations: DataFrame) -> DataFrame:
@@ -123,7 +120,8 @@ def first_days(
 
 def newest_days(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """The days of each location's accepted payload that was fetched last."""
-    inspected = inspect(payloads).selectExpr(*_DAY_SOURCES, "null_values = 0 AND days > 0 AS complete")
+    complete = "null_values = 0 AND days > 0"
+    inspected = inspect(payloads).selectExpr(*_DAY_SOURCES, f"{complete} AS complete")
     newest = last_per_key(inspected, ["location_id"], ["complete", *FETCH_ORDER])
     return to_stored_values(_explode_days(at_known_locations(newest, locations), "complete"))
 
@@ -160,26 +158,28 @@ def inspect(payloads: DataFrame) -> DataFrame:
     the days without a usable value for that forecast column.
     """
     high, low, humidity = (readings.rounded(value) for value in ("high", "low", "value"))
-    odd_temperatures = (
-        "zip_with(temperature_2m_max, temperature_2m_min, "
-        f"(high, low) -> {readings.implausible_temperature(high, low)})"
+    temp_warnings = _count(
+        f"zip_with({HIGHS}, {LOWS}, (high, low) -> {readings.implausible_temperature(high, low)})",
+        "value",
+        none_if=readings.all_between(PLAUSIBLE_TEMP_F, HIGHS, LOWS),
+    )
+    humidity_warnings = _count(
+        HUMIDITIES,
+        readings.implausible_humidity(humidity),
+        none_if=readings.all_between(PLAUSIBLE_HUMIDITY_PCT, HUMIDITIES),
     )
-    odd_humidity = readings.implausible_humidity(humidity)
-    null_counts = {
-        f"null_{column}": _count(name, f"({_fits(name)('value')}) IS NOT TRUE")
-        for name, column in VARIABLES.items()
-    }
+    null_counts = {f"null_{column}": _unusable_count(name) for name, column in VARIABLES.items()}
     return (
         _with_axis(payloads)
         .selectExpr("*", *(f"{_first_of_each_day(name)} AS {name}" for name in VARIABLES))
         .selectExpr(
             "*",
-            f"IF(shape_fault IS NULL, size(daily.{_CODES}), 0) AS steps",
+            f"IF(shape_fault IS NULL, size(daily.{CODES}), 0) AS steps",
             f"greatest(daily.interval_s, {clock.DAY_SECONDS}) AS day_length",
-            f"CAST(size({_CODES}) AS BIGINT) AS days",
-            f"size({_CODES}) NOT IN (0, {HORIZON_DAYS}) AS horizon_warning",
-            f"{_count(odd_temperatures, 'value')} AS temp_warnings",
-            f"{_count('relative_humidity_2m_mean', odd_humidity)} AS humidity_warnings",
+            f"CAST(size({CODES}) AS BIGINT) AS days",
+            f"size({CODES}) NOT IN (0, {HORIZON_DAYS}) AS horizon_warning",
+            f"{temp_warnings} AS temp_warnings",
+            f"{humidity_warnings} AS humidity_warnings",
             *(f"{count} AS {name}" for name, count in null_counts.items()),
         )
         .selectExpr("*", f"{' + '.join(null_counts)} AS null_values")
@@ -221,7 +221,7 @@ def _explode_days(inspected: DataFrame, condition: str) -> DataFrame:
     """
     date = clock.wall_clock_date("local_start + CAST(day AS BIGINT) * day_length")
     return inspected.selectExpr(
-        "*", f"posexplode(IF({condition}, {_CODES}, NULL)) AS (day, _)"
+        "*", f"posexplode(IF({condition}, {CODES}, NULL)) AS (day, _)"
     ).selectExpr(
         *_INHERITED,
         f"{date} AS forecast_date",
@@ -230,14 +230,21 @@ def _explode_days(inspected: DataFrame, condition: str) -> DataFrame:
     )
 
 
-def _fits(variable: str):
-    return readings.fits_code if variable == _CODES else readings.fits_measure
-
-
 def _stored_value(variable: str) -> str:
-    convert = readings.to_code if variable == _CODES else readings.to_measure
+    convert = readings.to_code if variable == CODES else readings.to_measure
     return f"{convert(variable)} AS {VARIABLES[variable]}"
 
 
-def _count(values: str, condition: str) -> str:
-    return f"CAST(size(filter({values}, value -> {condition})) AS BIGINT)"
+def _unusable_count(variable: str) -> str:
+    fits = readings.fits_code if variable == CODES else readings.fits_measure
+    all_fit = readings.all_between((-999, 999), variable)
+    return _count(variable, f"({fits('value')}) IS NOT TRUE", none_if=all_fit)
+
+
+def _count(values: str, condition: str, none_if: str) -> str:
+    """Count a list's elements that meet a condition.
+
+    Spark interprets lambdas instead of compiling them, so a cheap test that rules out any match
+    goes first. Nearly every payload passes it.
+    """
+    return f"IF({none_if}, 0L, size(filter({values}, value -> {condition})))"

@@ -56,5 +56,6 @@ def _nearest(features: Sequence[str], means: dict[int, list[float]]) -> str:
     candidates = ["(CAST('Infinity' AS DOUBLE), 0)"]
     for cluster, mean in sorted(means.items()):
         offsets = (f"({name} - {value!r}D)" for name, value in zip(features, mean, strict=True))
-        candidates.append(f"({' + '.join(f'{offset} * {offset}' for offset in offsets)}, {cluster})")
+        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
+        candidates.append(f"({distance}, {cluster})")
     return f"array_min(array({', '.join(candidates)})).col2"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cargorisk.functions.aggregates import named
+from cargorisk.functions.expressions import named
 from cargorisk.sources.scratch import written
 
 

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargorisk.functions.expressions import json_literal
+
+MAX_BROADCAST_KEYS = 100_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that sorts first by ``order`` for each key; nulls sort first.
@@ -54,7 +58,8 @@ def patch(stored: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFram
 def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``outcome``: whether each row was 'inserted', 'updated' or is 'unchanged'."""
     values = f"struct({', '.join(after.columns)})"
-    return after.join(before.selectExpr(*key, f"{values} AS _before"), list(key), "left").selectExpr(
+    earlier = before.selectExpr(*key, f"{values} AS _before")
+    return after.join(earlier, list(key), "left").selectExpr(
         *after.columns,
         f"""CASE WHEN _before IS NULL THEN 'inserted'
                  WHEN _before <=> {values} THEN 'unchanged'
@@ -65,7 +70,36 @@ def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str]) -> Dat
 def with_is_new(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``is_new``: whether a row's key is absent from ``before``."""
     known = before.selectExpr(*key, "true AS _known").distinct()
-    return after.join(known, list(key), "left").selectExpr(*after.columns, "_known IS NULL AS is_new")
+    flagged = after.join(known, list(key), "left")
+    return flagged.selectExpr(*after.columns, "_known IS NULL AS is_new")
+
+
+def missing_keys(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of a key that the parent table lacks.
+
+    This is an outer join because Spark would move an anti join below the ``distinct``, and so
+    shuffle every row instead of every key.
+    """
+    known = parents.selectExpr(key, "true AS _known")
+    used = rows.selectExpr(key).dropna().distinct()
+    return used.join(known, key, "left").where("_known IS NULL").drop("_known")
+
+
+def with_is_orphan(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Add ``is_orphan``: whether a row's integer key is null or not in the parent table.
+
+    Both tables may be huge, but dangling keys are normally few. Those are found first, from the key
+    column alone, and broadcast, so the rows stay where they are. If there are too many to
+    broadcast, the rows are shuffled after all.
+    """
+    dangling = missing_keys(rows, parents, key)
+    found = dangling.take(MAX_BROADCAST_KEYS + 1)
+    if len(found) <= MAX_BROADCAST_KEYS:
+        keys = json_literal([value for (value,) in found], "ARRAY<BIGINT>")
+        dangling = F.broadcast(rows.sparkSession.tvf.explode(keys).toDF(key))
+    return rows.join(dangling.selectExpr(key, "true AS _dangling"), key, "left").selectExpr(
+        "* EXCEPT (_dangling)", f"coalesce(_dangling, {key} IS NULL) AS is_orphan"
+    )
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

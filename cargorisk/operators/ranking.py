@@ -46,7 +46,8 @@ def with_position(rows: DataFrame, order: Ordering, group: Sequence[str] = ()) -
     numbered = ranged.withColumn("_piece", F.struct(*piece)).withColumn(
         "_number", F.row_number().over(Window.partitionBy("_piece").orderBy(*order))
     )
-    return numbered.join(offsets, "_piece").selectExpr(*rows.columns, "_offset + _number AS position")
+    placed = numbered.join(offsets, "_piece")
+    return placed.selectExpr(*rows.columns, "_offset + _number AS position")
 
 
 def sorted_slice(rows: DataFrame, order: Ordering, skip: int, take: int) -> DataFrame:

@@ -10,8 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cargorisk.functions.aggregates import named
 from cargorisk.functions.clock import utc_date
+from cargorisk.functions.expressions import named
 from cargorisk.ingest import payloads as responses
 from cargorisk.operators.keyed import first_per_key, stack
 from cargorisk.plans.assessments import assess_new_days
@@ -56,7 +56,8 @@ def _offers(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """Every run's batch: one row per run, location and date, as first fetched."""
     order = responses.FETCH_ORDER
     days = responses.complete_days(payloads).selectExpr(*DAY_KEY, _RUN_DATE, *order, *VARIABLES)
-    return responses.at_known_locations(first_per_key(days, (*DAY_KEY, "run_date"), order), locations)
+    batches = first_per_key(days, (*DAY_KEY, "run_date"), order)
+    return responses.at_known_locations(batches, locations)
 
 
 def _ledger(

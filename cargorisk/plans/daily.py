@@ -42,7 +42,7 @@ class RunSummary:
 
 
 def trial_store(data: Dataset) -> Store:
-    """A scratch store to run the load on, from a folder with both its input and the stored tables."""
+    """A scratch store to try the load on, from a folder with its input and the stored tables."""
     data.require(*INPUT_TABLES, *MASTER_TABLES, DAILY_FORECASTS)
     return Store.working_copy(data, *MASTER_TABLES, DAILY_FORECASTS)
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 from functools import partial
 
 from pyspark.sql import functions as F
 
+from cargorisk.functions.expressions import json_literal
 from cargorisk.reports.views import COUNT_COLUMNS, named_assessments, summarize_warehouses
 from cargorisk.schema import RISK_ASSESSMENTS, WAREHOUSES, Table
 from cargorisk.session import concurrently
@@ -46,8 +46,9 @@ def refresh_extract(store: Store) -> list[dt.date]:
     stale = sorted(date for date, last_id in assessed.items() if extracted.get(date) != last_id)
     if stale:
         rows = named_assessments(store.read(RISK_ASSESSMENTS, stale), store.read(WAREHOUSES))
-        last_ids = json.dumps({str(date): assessed[date] for date in stale})
-        last_id = F.from_json(F.lit(last_ids), "MAP<STRING, BIGINT>")[F.expr("string(forecast_date)")]
-        store.replace_dates(SUMMARY_EXTRACT, summarize_warehouses(rows).withColumn("last_risk_id", last_id))
+        last_ids = json_literal({str(date): assessed[date] for date in stale}, "MAP<STRING,BIGINT>")
+        last_id = last_ids[F.col("forecast_date").cast("string")]
+        summary = summarize_warehouses(rows).withColumn("last_risk_id", last_id)
+        store.replace_dates(SUMMARY_EXTRACT, summary)
     log.info("Refreshed %d of %d dates of the extract", len(stale), len(assessed))
     return stale

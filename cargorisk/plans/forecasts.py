@@ -46,7 +46,7 @@ class Batch:
 
     def save_snapshot(self, store: Store) -> None:
         """Make this batch the store's CSV snapshot, leaving no row of an earlier one."""
-        write_csv(FORECAST_SNAPSHOT.conform(self.days), store.path(FORECAST_SNAPSHOT))
+        write_csv(FORECAST_SNAPSHOT.conform(self.days), store.path(FORECAST_SNAPSHOT), "overwrite")
 
 
 @dataclass(frozen=True)

@@ -135,7 +135,8 @@ def incremental_assessments(
     data = Dataset(spark, data_dir)
     store, review = _store_and_review(data, *INVENTORY_TABLES)
     forecasts = data.read(DAILY_FORECASTS)
-    store_assessments(store, Inventory.of(store), forecasts.where(F.col("forecast_date") < second_from))
+    early_days = forecasts.where(F.col("forecast_date") < second_from)
+    store_assessments(store, Inventory.of(store), early_days)
     first_run_ids, *_ = concurrently(
         spark,
         partial(store.greatest_per_date, RISK_ASSESSMENTS, "risk_id"),
@@ -268,4 +269,5 @@ def _store_and_review(data: Dataset, *tables: Table) -> tuple[Store, DeliveryRev
 def _upsert_delivered(data: Dataset, table: Table) -> DataFrame:
     store, review = _store_and_review(data, table)
     master_data.merge_table(store, table, review)
-    return with_outcome(store.read(table).selectExpr(*table.data_columns), data.read(table), table.key)
+    merged = store.read(table).selectExpr(*table.data_columns)
+    return with_outcome(merged, data.read(table), table.key)

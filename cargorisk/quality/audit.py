@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargorisk.functions.expressions import named
+from cargorisk.functions.risk import score_of
 from cargorisk.operators.keyed import stack
 from cargorisk.policy import TEXT_LIMITS
 from cargorisk.quality.forecasts import RANGE_CHECKS
 from cargorisk.schema import (
     CARGO_TYPES,
     DAILY_FORECASTS,
+    DAY_KEY,
     LOCATIONS,
     RISK_ASSESSMENTS,
     WAREHOUSE_CARGO,
@@ -67,7 +70,10 @@ def audit_constraints(source: TableSource, *tables: Table) -> DataFrame:
 def audit_failures(source: TableSource, *tables: Table) -> list[str]:
     """Run both audits and describe each critical rule that is broken."""
     references = audit_references(source, *tables).selectExpr(
-        "table_name", "'refers' AS check_name", "column_name AS subject", "dangling_rows AS violations"
+        "table_name",
+        "'refers' AS check_name",
+        "column_name AS subject",
+        "dangling_rows AS violations",
     )
     constraints = audit_constraints(source, *tables).where("severity = 'critical'")
     broken = references.union(constraints.select(*references.columns)).where("violations > 0")
@@ -77,6 +83,27 @@ def audit_failures(source: TableSource, *tables: Table) -> list[str]:
     ]
 
 
+def days_as_stored(source: TableSource) -> DataFrame:
+    """Per location and date: how often it is stored, and the assessments that refer to it.
+
+    After a failed and repeated load, this shows whether any day was lost or stored twice.
+    """
+    per_forecast = (
+        source.read(RISK_ASSESSMENTS)
+        .groupBy("forecast_id")
+        .agg(F.count("*").alias("rows"), F.max(score_of("risk_level")).alias("score"))
+    )
+    totals = named(
+        payload_id="max(payload_id)",
+        forecast_rows="count(*)",
+        temp_max_f="max(temp_max_f)",
+        assessments="coalesce(sum(rows), 0)",
+        max_risk_score="coalesce(max(score), 0)",
+    )
+    days = source.read(DAILY_FORECASTS).join(per_forecast, "forecast_id", "left")
+    return days.groupBy(*DAY_KEY).agg(*totals)
+
+
 def count_checks(rows: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
     """Run (check name, subject, aggregate) triples in one pass, giving a row for each."""
     cells = ", ".join(
@@ -92,7 +119,7 @@ def _audit_reference(child: DataFrame, column: str, parent: DataFrame) -> DataFr
         parent.selectExpr(f"{column} AS id", "true AS is_parent")
     )
     per_id = mentions.groupBy("id").agg(
-        F.expr("count_if(NOT is_parent) AS uses"), F.expr("bool_or(is_parent) AS has_parent")
+        *named(uses="count_if(NOT is_parent)", has_parent="bool_or(is_parent)")
     )
     dangling = "id IS NOT NULL AND NOT has_parent"
     return per_id.selectExpr(

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargorisk.operators.keyed import missing_keys
 from cargorisk.policy import PLACEHOLDER_ATTRIBUTES, PLACEHOLDER_DESCRIPTION
 from cargorisk.schema import WEATHER_CODES
 from cargorisk.sources.store import Store
@@ -18,17 +19,10 @@ from cargorisk.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def unlisted_codes(forecasts: DataFrame, codes: DataFrame) -> DataFrame:
-    """The distinct weather codes of the forecasts that the code table lacks."""
-    used = forecasts.selectExpr("weather_code_id").dropna().distinct()
-    listed = codes.selectExpr("weather_code_id", "true AS listed")
-    return used.join(listed, "weather_code_id", "left").where("listed IS NULL").drop("listed")
-
-
 def add_placeholders(store: Store, forecasts: DataFrame) -> list[int]:
     """Store a placeholder for each unlisted code, and return those codes (16-bit, so few)."""
     stored = store.read(WEATHER_CODES)
-    unlisted = unlisted_codes(forecasts, stored)
+    unlisted = missing_keys(forecasts, stored, "weather_code_id")
     added = sorted(code for (code,) in unlisted.collect())
     if added:
         log.warning("Added placeholders for weather codes %s; please describe them", added)

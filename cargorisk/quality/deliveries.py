@@ -11,8 +11,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cargorisk.functions.expressions import named, names_where, sums
 from cargorisk.operators.keyed import stack
 from cargorisk.policy import TEXT_LIMITS
 from cargorisk.schema import (
@@ -118,12 +118,13 @@ def broken_rules(feed: Table, lines: DataFrame, rules: Iterable[Rule]) -> str:
 
     Rules on a column that the file does not supply are skipped.
     """
-    checks = (
-        f"IF({rule.condition}, '{feed.name}.{rule.column}.{rule.violation}', '')"
-        for rule in rules
-        if rule.feed is feed and rule.column in lines.columns
+    return names_where(
+        {
+            f"{feed.name}.{rule.column}.{rule.violation}": rule.condition
+            for rule in rules
+            if rule.feed is feed and rule.column in lines.columns
+        }
     )
-    return f"array_remove(array({', '.join([*checks, repr('')])}), '')"
 
 
 def as_refused_lines(feed: Table, lines: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ class Deliveries:
         return (
             self._line_findings(_REQUIRED, REQUIRED_VALUES)
             .groupBy("delivery_id", "table_name", "column_name")
-            .agg(F.expr("count(*) AS violations"))
+            .agg(*named(violations="count(*)"))
         )
 
     def broken_constraints(self) -> DataFrame:
@@ -169,7 +170,9 @@ class Deliveries:
         return (
             self._id_census(with_pairs=False)
             .where("definitions > 1")
-            .selectExpr("delivery_id", "table_name", "id AS key_value", "definitions - 1 AS violations")
+            .selectExpr(
+                "delivery_id", "table_name", "id AS key_value", "definitions - 1 AS violations"
+            )
         )
 
     def missing_ids(self) -> DataFrame:
@@ -208,13 +211,15 @@ class Deliveries:
         return (
             stack([by_line, by_id])
             .groupBy("delivery_id", "delivered", "reason")
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in DELIVERY_FAULTS))
+            .agg(*sums(*DELIVERY_FAULTS))
             .groupBy("delivery_id")
             .agg(
-                *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in DELIVERY_FAULTS),
-                F.expr(f"{empty_files} AS empty_files"),
-                F.expr("count(reason) = 0 AS accepted"),
-                F.expr("sort_array(collect_set(reason)) AS reasons"),
+                *named(
+                    **{name: f"coalesce(sum({name}), 0)" for name in DELIVERY_FAULTS},
+                    empty_files=empty_files,
+                    accepted="count(reason) = 0",
+                    reasons="sort_array(collect_set(reason))",
+                )
             )
         )
 
@@ -230,7 +235,10 @@ class Deliveries:
             if "location_known" in broken:
                 lines = with_location_known(lines, self._known_locations())
             return lines.selectExpr(
-                f"'{feed.name}' AS table_name", "line_id", "delivery_id", f"{explode}({broken}) AS rule"
+                f"'{feed.name}' AS table_name",
+                "line_id",
+                "delivery_id",
+                f"{explode}({broken}) AS rule",
             )
 
         return stack(map(findings, feeds)).selectExpr(
@@ -263,7 +271,7 @@ class Deliveries:
         return (
             stack(frames)
             .groupBy("delivery_id", "table_name", "column_name", "id")
-            .agg(F.expr("count_if(defining) AS definitions"), F.expr("count_if(NOT defining) AS uses"))
+            .agg(*named(definitions="count_if(defining)", uses="count_if(NOT defining)"))
         )
 
     def _known_locations(self) -> DataFrame:
@@ -303,7 +311,7 @@ class DeliveryReview:
         kinds = (
             self._refused.selectExpr("delivery_id", "explode(reasons) AS reason")
             .groupBy("reason")
-            .agg(F.count("*"), F.min("delivery_id"))
+            .agg(*named(deliveries="count(*)", first="min(delivery_id)"))
         )
         return [
             f"{reason} in {count} deliveries, first in {first}"

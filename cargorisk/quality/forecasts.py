@@ -6,10 +6,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cargorisk.functions.aggregates import named
+from cargorisk.functions.expressions import named, names_where, sql_array
 from cargorisk.functions.readings import implausible_humidity, implausible_temperature, is_finite
-from cargorisk.functions.risk import sql_array
 from cargorisk.ingest.csv_files import FORECAST_FILE_COLUMNS, forecast_lines, resolve_sites
 from cargorisk.ingest.payloads import (
     FAULTS,
@@ -28,7 +28,9 @@ log = logging.getLogger(__name__)
 REFUSED_PAYLOADS = Table(
     "refused_payloads", {**FORECAST_PAYLOADS.columns, "fault": "STRING"}, FORECAST_PAYLOADS.key
 )
-REFUSED_FILES = Table("refused_files", {**CSV_FILES.columns, "reasons": "ARRAY<STRING>"}, CSV_FILES.key)
+REFUSED_FILES = Table(
+    "refused_files", {**CSV_FILES.columns, "reasons": "ARRAY<STRING>"}, CSV_FILES.key
+)
 
 RANGE_CHECKS = {
     "temperature_range": implausible_temperature("temp_max_f", "temp_min_f"),
@@ -91,7 +93,9 @@ class PayloadReview:
     def keep_refused(self, store: Store) -> None:
         """Store each refused payload once, unchanged and with its fault."""
         refused = self._judged.where("NOT accepted").selectExpr("refusal.*")
-        store.append_absent(REFUSED_PAYLOADS, refused)
+        # Copies share their landing time, so files of earlier refusals can be skipped unread.
+        recent = F.col("landed_at") >= refused.selectExpr("min(landed_at)").scalar()
+        store.append_absent(REFUSED_PAYLOADS, refused, scope=recent)
 
     def report(self) -> PayloadCounts:
         """Count the outcomes, and log refusals and warnings without stopping."""
@@ -108,15 +112,9 @@ class PayloadReview:
         return counts
 
 
-def names_of_failed(checks: dict[str, str]) -> str:
-    """SQL text of the array of those names whose condition is true for a row."""
-    names = ", ".join(f"IF({condition}, '{name}', '')" for name, condition in checks.items())
-    return f"array_remove(array({names}), '')"
-
-
 def out_of_range_days(days: DataFrame) -> DataFrame:
     """One row per forecast day and range check that it fails, named in ``check_name``."""
-    return days.selectExpr("*", f"explode({names_of_failed(RANGE_CHECKS)}) AS check_name")
+    return days.selectExpr("*", f"explode({names_where(RANGE_CHECKS)}) AS check_name")
 
 
 def profile_payloads(payloads: DataFrame) -> DataFrame:
@@ -176,5 +174,5 @@ def judge_files(files: DataFrame, locations: DataFrame) -> DataFrame:
     return (
         check_files(files)
         .join(resolve_sites(files, locations), "file_id")
-        .selectExpr("file_id", "location_id", f"{names_of_failed(_FILE_FAULTS)} AS reasons")
+        .selectExpr("file_id", "location_id", f"{names_where(_FILE_FAULTS)} AS reasons")
     )

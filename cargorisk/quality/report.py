@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cargorisk.ingest.payloads import FAULTS, distinct_payloads, first_days, judge
-from cargorisk.operators.keyed import stack
+from cargorisk.operators.keyed import missing_keys, stack
 from cargorisk.quality.audit import count_checks
-from cargorisk.quality.codes import unlisted_codes
 from cargorisk.quality.deliveries import DELIVERY_FAULTS, Deliveries
 from cargorisk.schema import (
     FORECAST_PAYLOADS,
@@ -36,7 +35,8 @@ _CRITICAL = "check_name IN ('payload_fault', 'forecast_nulls', 'delivery_fault')
 def load_quality(source: TableSource) -> DataFrame:
     """Run every check on a load's input, with one row per check whether it passes or not."""
     payloads, locations = source.read(FORECAST_PAYLOADS), source.read(LOCATIONS)
-    unlisted = unlisted_codes(first_days(payloads, locations), source.read(WEATHER_CODES))
+    batch = first_days(payloads, locations)
+    unlisted = missing_keys(batch, source.read(WEATHER_CODES), "weather_code_id")
     counts = [
         count_checks(distinct_payloads(judge(payloads, locations)), _PAYLOAD_CHECKS),
         count_checks(Deliveries(source, locations).verdicts(), _DELIVERY_CHECKS),

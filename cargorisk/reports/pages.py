@@ -9,12 +9,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargorisk.functions.aggregates import named
 from cargorisk.functions.display import NOT_AVAILABLE, measure_text
+from cargorisk.functions.expressions import named
 from cargorisk.functions.risk import level_of
 from cargorisk.operators.keyed import first_per_key, stack
 from cargorisk.policy import ACTIONABLE, ELEVATED, LEVELS
-from cargorisk.reports.filters import Day, between_dates, greatest_date, latest_day, matching, on_date
+from cargorisk.reports.filters import (
+    Day,
+    between_dates,
+    greatest_date,
+    latest_day,
+    matching,
+    on_date,
+)
 from cargorisk.reports.views import Views, counts_by_level, level_counts
 from cargorisk.schema import ASSESSMENT_KEY, DAY_KEY, LEVEL_COLUMNS, PAIR_KEY
 from cargorisk.scoring.inventory import SCORE_COLUMNS, with_levels
@@ -32,10 +39,8 @@ class Page:
 
 def stack_panels(panels: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """All panels in one table, told apart by ``panel``, with nulls in the columns they lack."""
-    return stack(
-        rows.selectExpr(f"'{name}' AS panel", *(column for column in columns if column in rows.columns))
-        for name, rows in panels.items()
-    ).selectExpr("panel", *columns)
+    labelled = (rows.selectExpr(f"'{name}' AS panel", "*") for name, rows in panels.items())
+    return stack(labelled).selectExpr("panel", *columns)
 
 
 class ExecutivePage(Page):
@@ -64,18 +69,14 @@ class ExecutivePage(Page):
 
     def headline_kpis(self) -> DataFrame:
         """Each location's cards for the latest day, and its assessments over all dates."""
-        totals = (
-            self._tally.withColumn("is_latest", F.col("forecast_date") == F.lit(self._latest_date))
-            .groupBy("location_id")
-            .agg(
-                *named(
-                    assessments="sum(assessments)",
-                    latest="sum(assessments) FILTER (WHERE is_latest)",
-                    elevated=f"sum(assessments) FILTER (WHERE is_latest AND risk_score >= {ELEVATED})",
-                    worst_score="max(risk_score) FILTER (WHERE is_latest)",
-                )
-            )
+        counts = named(
+            assessments="sum(assessments)",
+            latest="sum(assessments) FILTER (WHERE is_latest)",
+            elevated=f"sum(assessments) FILTER (WHERE is_latest AND risk_score >= {ELEVATED})",
+            worst_score="max(risk_score) FILTER (WHERE is_latest)",
         )
+        is_latest = F.col("forecast_date") == F.lit(self._latest_date)
+        totals = self._tally.withColumn("is_latest", is_latest).groupBy("location_id").agg(*counts)
         cards = on_date(self._weather, self._latest_date).join(totals, "location_id", "left")
         return cards.select(
             *DAY_KEY,
@@ -206,7 +207,8 @@ class WarehousePage(Page):
 
     def threshold_proximity(self) -> DataFrame:
         """The distinct forecast temperatures beside each cargo's safe maximum."""
-        return self._latest.selectExpr("cargo_name", "actual_temp", "cargo_temp_threshold").distinct()
+        points = self._latest.selectExpr("cargo_name", "actual_temp", "cargo_temp_threshold")
+        return points.distinct()
 
     def action_queue(self) -> DataFrame:
         """What is at Moderate risk or worse, with the recommended action."""

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargorisk.functions.aggregates import named, sums
+from cargorisk.functions.expressions import named, sums
 from cargorisk.functions.risk import level_of, score_of
 from cargorisk.policy import HIGH, LEVELS, LOW, MODERATE, VERY_HIGH
 from cargorisk.schema import (
@@ -188,14 +188,16 @@ def named_assessments(assessments: DataFrame, warehouses: DataFrame) -> DataFram
 def level_counts(weight: str) -> dict[str, str]:
     """An aggregate for each count column, over rows that stand for ``weight`` assessments."""
     return {
-        name: f"sum(IF(risk_score = {score}, {weight}, 0L))" for score, name in COUNT_COLUMNS.items()
+        name: f"sum(IF(risk_score = {score}, {weight}, 0L))"
+        for score, name in COUNT_COLUMNS.items()
     }
 
 
 def counts_by_level(rows: DataFrame, key: str) -> DataFrame:
     """Turn the four count columns into four rows of ``risk_level`` and ``assessments``."""
     cells = ", ".join(f"'{LEVELS[score]}', {name}" for score, name in COUNT_COLUMNS.items())
-    return rows.selectExpr(key, f"stack({len(COUNT_COLUMNS)}, {cells}) AS (risk_level, assessments)")
+    levels = f"stack({len(COUNT_COLUMNS)}, {cells}) AS (risk_level, assessments)"
+    return rows.selectExpr(key, levels)
 
 
 def summarize_warehouses(scored: DataFrame, by: Sequence[str] = ("warehouse_name",)) -> DataFrame:
@@ -224,7 +226,8 @@ def summarize_warehouses(scored: DataFrame, by: Sequence[str] = ("warehouse_name
         .agg(
             *named(cargo_types_stored="sum(bit_count(cargo_bits))"),
             *sums(*COUNT_COLUMNS.values()),
-            *named(max_risk_score="max(max_risk_score)", worst_risk_level=f"CASE {last_present} END"),
+            *named(max_risk_score="max(max_risk_score)"),
+            *named(worst_risk_level=f"CASE {last_present} END"),
         )
         .withColumn("worst_level_by_score", level_of("max_risk_score"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -41,20 +41,20 @@ class Table:
         """The column names without the lineage."""
         return [name for name in self.columns if name not in self.lineage]
 
+    def typed_columns(self, present: Container[str]) -> list[str]:
+        """A SQL expression of the declared type for each column; null unless it is ``present``."""
+        return [
+            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in self.columns.items()
+        ]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep this table's columns, in its order and with its types."""
-        unknown = set(self.lineage).difference(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({'NULL' if name in unknown else name} AS {kind}) AS {name}"
-                for name, kind in self.columns.items()
-            )
-        )
+        return rows.selectExpr(*self.typed_columns({*self.data_columns, *rows.columns}))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """A frame of this layout that the optimizer knows to have no rows."""
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
-        return spark.sql(f"SELECT {nulls} WHERE false")
+        return spark.sql(f"SELECT {', '.join(self.typed_columns(()))} WHERE false")
 
 
 class TableSource(Protocol):

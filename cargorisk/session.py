@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Scoring multiplies its input, so even small shuffle partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # A table has a folder per date; listing a year of them is quicker than starting a job for it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,7 +28,11 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("cargorisk").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_on_one_machine(spark):
+        # Listing a year of date folders on a local disk is quicker than starting a job for it.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "400")
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -7,7 +7,8 @@ over several connections at once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
@@ -79,11 +80,14 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """Read a table over several connections, each taking a range of its primary key."""
         column = _primary_key(table)[0]
-        lowest, highest = (
-            self._number(f"SELECT {extreme}({column}) FROM {table.name}") for extreme in ("MIN", "MAX")
-        )
         rows = self.spark.read.option("fetchsize", _BATCH_ROWS).jdbc(
-            self.url, table.name, column, lowest, highest, self.connections, properties=self.properties
+            self.url,
+            table.name,
+            column,
+            lowerBound=self._number(f"SELECT MIN({column}) FROM {table.name}"),
+            upperBound=self._number(f"SELECT MAX({column}) FROM {table.name}"),
+            numPartitions=self.connections,
+            properties=self.properties,
         )
         return table.conform(rows.toDF(*map(str.lower, rows.columns))).select(*table.data_columns)
 
@@ -92,48 +96,41 @@ class Database:
         return self._number(f"SELECT COUNT(*) FROM {table.name}")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert new keys and overwrite known ones, in one transaction.
+        """Insert new keys and overwrite known ones.
 
-        The rows that differ go to a staging table first. A task that runs again after its commit
-        can only repeat rows there, and those are dropped on the way out.
+        The rows that differ go to a staging table, from which one statement merges them.
         """
-        stage, distinct = f"{table.name}_stage", f"{table.name}_changes"
-        self._write(rows.select(*table.data_columns).subtract(self.read(table)), table, stage)
-        if self._exists(distinct):
-            self.execute(f"DROP TABLE {distinct}")
-        columns = table.data_columns
-        typed = ", ".join(f'CAST("{name}" AS {self._type(table, name)})' for name in columns)
-        same_key = " AND ".join(f"t.{name} = s.{name}" for name in table.key)
-        updates = ", ".join(f"{name} = s.{name}" for name in columns if name not in table.key)
-        self.execute(
-            self._definition(table, distinct),
-            f"INSERT INTO {distinct} SELECT DISTINCT {typed} FROM {stage}",
-            f"MERGE INTO {table.name} t USING {distinct} s ON {same_key} "
-            f"WHEN MATCHED THEN UPDATE SET {updates} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES (s.{', s.'.join(columns)})",
-            f"DROP TABLE {distinct}",
-            f"DROP TABLE {stage}",
-        )
+        stage = f"{table.name}_stage_{uuid.uuid4().hex[:8]}"
+        staged = {
+            name: f'CAST(s."{name}" AS {self._type(table, name)})' for name in table.data_columns
+        }
+        same_key = " AND ".join(f't.{name} = s."{name}"' for name in table.key)
+        updates = ", ".join(f"{name} = {staged[name]}" for name in staged if name not in table.key)
+
+        def attempt() -> None:
+            self._write(rows.select(*table.data_columns).subtract(self.read(table)), table, stage)
+            self.execute(
+                f"MERGE INTO {table.name} t USING {stage} s ON {same_key} "
+                f"WHEN MATCHED THEN UPDATE SET {updates} WHEN NOT MATCHED THEN "
+                f"INSERT ({', '.join(staged)}) VALUES ({', '.join(staged.values())})",
+                f"DROP TABLE {stage}",
+            )
+
+        _with_retries(attempt, table)
 
     def append_absent(self, table: Table, rows: DataFrame, scope: str = "true") -> None:
         """Insert the rows whose key is not there yet.
 
         ``scope`` is a condition that all the rows meet. It is pushed to the database, so that only
         the keys they could collide with are read back.
-
-        Each task commits on its own. If its executor is lost just after that, the repeated task
-        runs into the primary key; then what is still absent is worked out afresh and sent.
         """
         offered = rows.select(*table.data_columns).dropDuplicates(list(table.key))
-        for attempts_left in reversed(range(_ATTEMPTS)):
+
+        def attempt() -> None:
             known = self.read(table).where(scope).select(*table.key)
-            try:
-                self._write(offered.join(known, list(table.key), "left_anti"), table)
-                return
-            except Py4JJavaError:
-                if not attempts_left:
-                    raise
-                log.warning("The insert into %s broke off; sending the rest", table.name)
+            self._write(offered.join(known, list(table.key), "left_anti"), table)
+
+        _with_retries(attempt, table)
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -193,5 +190,21 @@ class Database:
             connection.close()
 
 
+def _with_retries(attempt: Callable[[], None], table: Table) -> None:
+    """Repeat a write that broke off; each attempt works out afresh what is still to be sent.
+
+    Every task commits on its own. If its executor is lost just after that, Spark runs the task
+    again and its rows run into the primary key, so Spark's own retries are not enough.
+    """
+    for attempts_left in reversed(range(_ATTEMPTS)):
+        try:
+            attempt()
+            return
+        except Py4JJavaError:
+            if not attempts_left:
+                raise
+            log.warning("The write to %s broke off; trying again", table.name)
+
+
 def _primary_key(table: Table) -> tuple[str, ...]:
     return (table.serial,) if table.serial else table.key

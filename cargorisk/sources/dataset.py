@@ -70,8 +70,6 @@ class Dataset:
     def _on_all_cores(self, rows: DataFrame, table: Table, path: str) -> DataFrame:
         """Spread out an input with too few row groups to occupy the cores; leave others alone."""
         cores = self.spark.sparkContext.defaultParallelism
-        too_few = (
-            len(rows.inputFiles()) < cores
-            and filesystem.size_in_bytes(self.spark, path) < cores * _ROW_GROUP_BYTES
-        )
+        files, size = filesystem.files_and_bytes(self.spark, path)
+        too_few = max(files, size // _ROW_GROUP_BYTES) < cores
         return rows.repartition(cores, *table.key) if too_few else rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -11,18 +13,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, without those that Spark treats as hidden."""
     filesystem, location = _resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files there are at or below a path, and their total size."""
     filesystem, location = _resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Callable, Collection
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cargorisk.schema import STORE_TABLES, Table, TableSource
@@ -61,14 +61,14 @@ class Store:
         self, table: Table, start: dt.date | None = None, end: dt.date | None = None
     ) -> list[dt.date]:
         """The dates that a partitioned table has a folder for, within optional inclusive bounds."""
-        values = (name.partition("=")[2] for name in filesystem.list_names(self.spark, self.path(table)))
+        values = self._folder_values(table)
         dates = (dt.date.fromisoformat(value) for value in values if value[:1].isdigit())
         return sorted(date for date in dates if (start or date) <= date <= (end or date))
 
     def sql_source(self, table: Table) -> str:
         """A SQL subquery that finds the table's current rows afresh each time it is run."""
         files = f"parquet.`{self.path(table)}`"
-        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
+        columns = ", ".join(table.typed_columns(table.columns))
         newest = f" WHERE {_VERSION} = (SELECT max({_VERSION}) FROM {files})"
         return f"(SELECT {columns} FROM {files}{newest if table.versioned else ''})"
 
@@ -136,12 +136,14 @@ class Store:
         rows: DataFrame,
         dates: Dates | None = None,
         finish: Transform | None = None,
+        scope: Column | str = "true",
     ) -> int:
         """``append`` the rows whose key is not stored yet; ``rows`` has each key once.
 
-        ``dates``, if given, must cover the rows, and spares reading the rest of the history.
+        ``dates`` and the condition ``scope`` must cover any stored row that could have one of the
+        keys. They spare reading the rest of the table.
         """
-        stored = self.read(table, dates).select(*table.key)
+        stored = self.read(table, dates).where(scope).select(*table.key)
         return self.append(table, rows.join(stored, list(table.key), "left_anti"), finish)
 
     def _create(self, table: Table) -> None:
@@ -161,15 +163,19 @@ class Store:
                 if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
                     return [folder]
             return []
-        names = {name for name in filesystem.list_names(self.spark, root) if name[0] not in "_."}
+        names = filesystem.list_names(self.spark, root)
         if dates is None:
-            return [root] if names else []
-        wanted = names.intersection(f"{table.partition}={date}" for date in dates)
+            return [root] if any(names) else []
+        wanted = {f"{table.partition}={date}" for date in dates}.intersection(names)
         return [f"{root}/{name}" for name in sorted(wanted)]
 
     def _versions(self, table: Table) -> list[int]:
+        return [int(value) for value in self._folder_values(table) if value.isdigit()]
+
+    def _folder_values(self, table: Table) -> list[str]:
+        """The values in the names of a table's ``column=value`` folders."""
         names = filesystem.list_names(self.spark, self.path(table))
-        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_VERSION}=")]
+        return [name.partition("=")[2] for name in names]
 
     def _version_folder(self, table: Table, version: int) -> str:
         return f"{self.path(table)}/{_VERSION}={version}"

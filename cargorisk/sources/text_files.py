@@ -30,9 +30,9 @@ _GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 JSON_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with headers, in place of an earlier export to that folder."""
-    rows.write.options(**_CSV, **_TIMESTAMPS).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files with headers."""
+    rows.write.options(**_CSV, **_TIMESTAMPS).csv(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -51,7 +51,10 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
         )
         return spark.read.options(**options).schema(schema).csv(files)
 
-    parts = [read(header, files) for header, files in _files_by_header(spark, path).items()]
+    layouts = _files_by_header(spark, path)
+    if len(layouts) == 1:
+        layouts = dict.fromkeys(layouts, [path])
+    parts = [read(header, files) for header, files in layouts.items()]
     rows = stack(parts) if parts else table.empty(spark)
     return rows.selectExpr(*(name for name in table.columns if name in rows.columns))
 

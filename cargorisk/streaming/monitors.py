@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cargorisk.functions.aggregates import named
 from cargorisk.functions.clock import HOUR_MICROS, micros_between, utc_date, utc_hour
+from cargorisk.functions.expressions import named
 from cargorisk.ingest.payloads import HAS_WARNING, distinct_payloads, judge
 from cargorisk.operators.keyed import last_per_key
 from cargorisk.policy import LATE_AFTER_HOURS, OUTAGE_AFTER_HOURS
@@ -117,7 +117,7 @@ def track_outages(store: Store, payloads: DataFrame) -> None:
         "*", f"lead(first_fetch_at) OVER ({_IN_TIME_ORDER}) AS next_fetch_at"
     )
     silent_hours = f"{micros_between('last_fetch_at', 'next_fetch_at')} DIV {HOUR_MICROS}"
-    outages = gaps.where("next_fetch_at IS NOT NULL").selectExpr("*", f"{silent_hours} AS silent_hours")
+    outages = gaps.selectExpr("*", f"{silent_hours} AS silent_hours").dropna()
     store.replace(FETCH_OUTAGES, outages)
 
 

@@ -7,7 +7,9 @@ from math import inf, nan
 from tests.builders import day, instant, payload
 
 HUB, TWIN, BARE, UNLISTED = -7, 2**62, 3, 999
-HEADER = "forecast_date,weather_code_id,temp_max_f,temp_min_f,humidity_avg_pct,precipitation_prob_pct"
+HEADER = (
+    "forecast_date,weather_code_id,temp_max_f,temp_min_f,humidity_avg_pct,precipitation_prob_pct"
+)
 
 # Cargo ids that share their low six bits, and that lie either side of zero.
 CARGO_IDS = (-1, 63, 127, 2**40)
@@ -47,8 +49,10 @@ def _payloads() -> list[dict]:
     tied = {"fetched": "2024-10-10T06:00", "landed": "2024-10-10T07:00"}
     return [
         at_hub(1, "2024-11-02", zone="America/New_York"),
-        at_hub(2, "2024-10-04", zone="Australia/Sydney", code=[-32768.9, 32767.9, -0.5, 1, 2, 3, 4]),
-        at_hub(3, "2024-10-10", high=[71.125, 71.135, 999.994, -999.994, 130.004, 130.006, -30], **tied),
+        at_hub(2, "2024-10-04", zone="Australia/Sydney", code=[-32768.9, 32767.9, -0.5] + [1] * 4),
+        at_hub(
+            3, "2024-10-10", high=[71.125, 71.135, 999.994, -999.994, 130.004, 130.006, -30], **tied
+        ),
         at_hub(4, "2024-10-10", humidity=[-0.004, -0.006, 100.004, 100.006, 0, 100, 50], **tied),
         at_hub(4, "2024-10-10", humidity=[-0.004, -0.006, 100.004, 100.006, 0, 100, 50], **tied),
         at_hub(5, "2024-10-11", fetched="2024-10-12T06:00", landed="2024-10-12T07:00:00.000001"),
@@ -85,7 +89,7 @@ def _payloads() -> list[dict]:
 def _csv_files() -> list[tuple]:
     good = "2024-10-20,7,70.005,-0.005,55,0"
     forecasts = [
-        f"﻿{HEADER}\r\n\r\n{good}\r\n2024-10-21,-32768,130.01,10,100.01,5\r\n",
+        f"\N{BOM}{HEADER}\r\n\r\n{good}\r\n2024-10-21,-32768,130.01,10,100.01,5\r\n",
         f'note,{HEADER},note,temp_max_f\n"a, ""b""", 2024-10-20 ,"8"," 1.5 ",2,3,4,,bad',
         f"\n\n{HEADER}\n2024-09-19,7,1,2,3,4\n2024-09-18,7,1,2,3,4",
         f"{HEADER}\n{good}\n{good}\n \n2024-10-22,7",
@@ -93,12 +97,12 @@ def _csv_files() -> list[tuple]:
         f"{HEADER}\n0000-01-01,007,0.{'4' * 60},-0,\t1,5\r",
         f"{HEADER.upper()},\n{good}",
         HEADER,
-        "﻿",
+        "\N{BOM}",
         "",
         None,
     ]
     locations = [
-        f"location_id,city,latitude\n{BARE},\"Low, Ford\",1.000005\n77,Newtown,999.999995\nx,Lost,1",
+        f'location_id,city,latitude\n{BARE},"Low, Ford",1.000005\n77,Newtown,999.999995\nx,Lost,1',
         f"timezone,location_id\nUTC,{BARE}\n,{TWIN}\nUTC,{2**63}\nAsia/Tokyo,77\nUTC,",
         f"location_id,state,longitude\n{HUB}\n77,First,-1.000005\n77,Second,-1.000005",
         "city\nNo Id",
@@ -158,9 +162,19 @@ def awkward_rows() -> dict[str, list]:
             (-2, 63, None, -1000, 1000, None, None, "r" * 101),
         ),
         "pair_feed": _lines(
-            (-1, 0, 63), (-1, 0, 63), (-1, -1, 64), (-1, 9, 63), (-2, None, None), (-4, 0, 63), (-4, 0, 1)
+            (-1, 0, 63),
+            (-1, 0, 63),
+            (-1, -1, 64),
+            (-1, 9, 63),
+            (-2, None, None),
+            (-4, 0, 63),
+            (-4, 0, 1),
         ),
         "code_feed": _lines(
-            (-1, -5, "plain"), (-1, -5, "Plain"), (-5, 3, "New"), (-6, None, None), (-6, 4, "d" * 256)
+            (-1, -5, "plain"),
+            (-1, -5, "Plain"),
+            (-5, 3, "New"),
+            (-6, None, None),
+            (-6, 4, "d" * 256),
         ),
     }

@@ -48,7 +48,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
         return value.astimezone(dt.timezone.utc) if is_instant else value
 
     rows = [tuple(map(in_utc, row.values())) for row in table.to_pylist()]
-    return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
+    return sorted(rows, key=lambda row: [repr(cell) for cell in row if not isinstance(cell, float)])
 
 
 def _same_value(got, wanted) -> bool:

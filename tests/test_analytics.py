@@ -73,7 +73,8 @@ def test_climate_clusters_are_settled_and_beat_a_cut_by_temperature(spark, datas
         for n, (place, offset, high, humidity) in enumerate(days)
     ]
 
-    rows = rows_of(queries.location_climate_clusters(spark, dataset(daily_forecasts=forecasts).folder))
+    data = dataset(daily_forecasts=forecasts)
+    rows = rows_of(queries.location_climate_clusters(spark, data.folder))
 
     assert [row[1:3] for row in rows] == climates
     assert len({row[1:] for row in rows}) == len(set(climates))
@@ -87,7 +88,8 @@ def test_climate_clusters_are_settled_and_beat_a_cut_by_temperature(spark, datas
 
 def test_warehouse_estimates_are_close_to_the_true_counts(spark, awkward_dir):
     exact = run_sql(plain_sql("exact_exposed_warehouses"), awkward_dir).to_pylist()
-    estimates = {row[:4]: row[4] for row in rows_of(queries.approx_exposed_warehouses(spark, awkward_dir))}
+    rows = queries.approx_exposed_warehouses(spark, awkward_dir).collect()
+    estimates = {row[:4]: row.warehouse_count for row in rows}
     assert len(estimates) == len(exact)
     for *group, count in (row.values() for row in exact):
         assert estimates[tuple(group)] == pytest.approx(count, rel=0.05)
@@ -112,7 +114,8 @@ def test_held_out_outcomes_do_not_influence_predictions(spark, dataset):
         ]
         held_out = [payload(3, "2024-11-11", high=55), payload(4, "2024-11-11", high=final_high)]
         data = dataset(**edge_week.as_stored(), forecast_payloads=training + held_out)
-        return rows_of(queries.elevated_risk_model(spark, data.folder), "cargo_type_id", "probability")
+        predicted = queries.elevated_risk_model(spark, data.folder)
+        return rows_of(predicted, "cargo_type_id", "probability")
 
     cool, hot = predictions(45), predictions(65)
     assert len(cool) == 35
@@ -133,8 +136,8 @@ def test_celsius_is_told_from_a_cold_climate_and_from_the_season(spark, dataset)
         for offset in range(-40, 0)
     ]
     # Made-up faults, planted among sound responses.
-    planted = {101: "celsius_as_fahrenheit", 230: "celsius_as_fahrenheit", 320: "unusual_temperature"}
-    planted |= {355: "celsius_as_fahrenheit", 140: "unusual_humidity"}
+    planted = dict.fromkeys((101, 230, 355), "celsius_as_fahrenheit")
+    planted |= {320: "unusual_temperature", 140: "unusual_humidity"}
     payloads = []
     for place, offset in product(summer_highs, range(60)):
         high, low, humidity = np.array([weather(place, offset + n) for n in range(7)]).T
@@ -144,7 +147,8 @@ def test_celsius_is_told_from_a_cold_climate_and_from_the_season(spark, dataset)
         high = high + 45 if fault == "unusual_temperature" else high
         humidity = humidity / 100 if fault == "unusual_humidity" else humidity
         lists = {"high": list(high), "low": list(low), "humidity": list(humidity)}
-        payloads.append(payload(place * 100 + offset, str(day("2024-10-01", offset)), location_id=place, **lists))
+        first_day = str(day("2024-10-01", offset))
+        payloads.append(payload(place * 100 + offset, first_day, location_id=place, **lists))
     unchecked = [payload(1, high=300), payload(2, high=None), payload(3, location_id=404)]
     data = dataset(
         locations=[(place,) for place in summer_highs],

@@ -34,7 +34,8 @@ def loaded_store(spark, tmp_path_factory) -> str:
     (response,) = edge_week.as_input()["forecast_payloads"]
     (inputs / "forecast_payloads.json").write_text(json.dumps(response, default=str))
 
-    assert main(["daily-load", "--input", str(inputs), "--store", store, "--seed-delivery", "1"]) == 0
+    options = ["--input", str(inputs), "--store", store, "--seed-delivery", "1"]
+    assert main(["daily-load", *options]) == 0
     return store
 
 
@@ -67,7 +68,8 @@ def test_failures_exit_with_one(spark, dataset, tmp_path, caplog):
     assert main(["query", "no_such_query", "--input", str(tmp_path)]) == 1
     assert main(["load-database", "--store", store]) == 1
 
-    assert main(["init", "--input", dataset(warehouse_cargo=[(1, 1)]).folder, "--store", store]) == 0
+    dangling_pair = dataset(warehouse_cargo=[(1, 1)])
+    assert main(["init", "--input", dangling_pair.folder, "--store", store]) == 0
     assert main(["audit", "--store", store]) == 1
     assert "warehouse_cargo(cargo_type_id) fails 'refers' in 1 rows" in caplog.text
 

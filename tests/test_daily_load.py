@@ -110,11 +110,9 @@ def test_published_views_show_later_loads(spark, second_day, name):
 
 def test_old_levels_are_shown_beside_the_new_limit(second_day):
     tablets = "warehouse_id = 1 AND cargo_type_id = 1 AND forecast_date = '2024-03-07'"
-    shown = {
-        views: rows_of(views(second_day[0]).detail.where(tablets), "cargo_temp_threshold", "risk_level")
-        for views in (StoredViews, Views)
-    }
-    assert shown == {StoredViews: [(Decimal(99), "Moderate")], Views: [(Decimal(99), "Low")]}
+    for views, level in ((StoredViews, "Moderate"), (Views, "Low")):
+        row = views(second_day[0]).detail.where(tablets)
+        assert rows_of(row, "cargo_temp_threshold", "risk_level") == [(Decimal(99), level)]
 
 
 def test_the_extract_is_refreshed_for_new_dates_only(second_day):
@@ -125,7 +123,7 @@ def test_the_extract_is_refreshed_for_new_dates_only(second_day):
     assert files.items() < data_files(store.path(SUMMARY_EXTRACT)).items()
 
 
-def test_days_stored_before_a_crash_are_scored_from_their_stored_values(first_day, dataset, tmp_path):
+def test_days_stored_before_a_crash_are_scored_from_stored_values(first_day, dataset, tmp_path):
     store = copy_of(first_day[0], tmp_path, without=RISK_ASSESSMENTS.name)
     run_daily_load(dataset(**edge_week.as_input(forecast_payloads=[payload(2, high=120)])), store)
     assert stored_levels(store) == edge_week.expected_levels()

@@ -16,7 +16,8 @@ from cargorisk.policy import ACTIONS, LEVELS
 
 def every_measure(spark):
     """All 199,999 values of DECIMAL(5,2) as ``value``, in hundredths as ``id``."""
-    return spark.range(-99_999, 100_000).selectExpr("id", "CAST(id * 0.01 AS DECIMAL(5,2)) AS value")
+    hundredths = spark.range(-99_999, 100_000)
+    return hundredths.selectExpr("id", "CAST(id * 0.01 AS DECIMAL(5,2)) AS value")
 
 
 def evaluate(spark, expression, kind: str, values: list) -> list:
@@ -69,7 +70,9 @@ def test_levels_scores_and_actions_map_onto_each_other(spark):
 
 def test_every_measure_is_formatted_as_python_formats_it(spark):
     texts = every_measure(spark).select(
-        "id", measure_text("value", 1, "°F").alias("tenths"), measure_text("value", 0).alias("whole")
+        "id",
+        measure_text("value", 1, "°F").alias("tenths"),
+        measure_text("value", 0).alias("whole"),
     )
     for row in texts.toArrow().to_pylist():
         value = row["id"] / 100

@@ -41,7 +41,7 @@ def test_dates_stay_consecutive_across_clock_changes(column_of):
 def test_a_day_takes_its_first_step_whatever_the_interval(column_of):
     assert column_of(8, "temp_max_f") == [70, 70]
     assert column_of(9, "temp_max_f") == [1, 2, 4]
-    assert column_of(10, "forecast_date") == [day("2024-11-20"), day("2024-11-22"), day("2024-11-23")]
+    assert column_of(10, "forecast_date") == [day("2024-11-20", offset) for offset in (0, 2, 3)]
 
 
 def test_values_are_rounded_or_dropped(column_of):

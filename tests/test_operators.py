@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cargorisk.operators import ranking, skew
+from cargorisk.operators import keyed, ranking, skew
 from cargorisk.operators.components import connected_components
 from cargorisk.operators.keyed import first_per_key, last_per_key, upsert, with_outcome
 from tests.builders import rows_of
@@ -26,7 +26,8 @@ def test_upsert_writes_exactly_the_supplied_columns(spark, stored, changes):
     for key in sorted({*stored, *changes}):
         name, note = stored.get(key, (None, None))
         new_name = changes.get(key, name)
-        outcome = "inserted" if key not in stored else "unchanged" if new_name == name else "updated"
+        outcome = "updated" if new_name != name else "unchanged"
+        outcome = outcome if key in stored else "inserted"
         expected.append((key, new_name, note, outcome))
 
     rows = [(key, *values) for key, values in stored.items()]
@@ -40,8 +41,17 @@ def test_first_and_last_take_whole_rows(spark):
         "VALUES (1, 2, 'b', NULL), (1, 1, NULL, 'y'), (1, 3, 'a', 'z'), "
         "(NULL, NULL, 'c', 'x'), (NULL, 0, NULL, NULL) AS rows(key, turn, one, other)"
     )
-    assert rows_of(first_per_key(rows, ["key"], ["turn"])) == [(None, None, "c", "x"), (1, 1, None, "y")]
-    assert rows_of(last_per_key(rows, ["key"], ["turn"])) == [(None, 0, None, None), (1, 3, "a", "z")]
+    first, last = (pick(rows, ["key"], ["turn"]) for pick in (first_per_key, last_per_key))
+    assert rows_of(first) == [(None, None, "c", "x"), (1, 1, None, "y")]
+    assert rows_of(last) == [(None, 0, None, None), (1, 3, "a", "z")]
+
+
+@pytest.mark.parametrize("most_to_broadcast", [1, 2])
+def test_orphans_are_the_same_with_and_without_a_broadcast(spark, monkeypatch, most_to_broadcast):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", most_to_broadcast)
+    rows = spark.sql(f"VALUES (1), (1), (NULL), (-7), (-7), ({2**63 - 1}) AS rows(id)")
+    flagged = keyed.with_is_orphan(rows, spark.range(5), "id")
+    assert [is_orphan for _, is_orphan in rows_of(flagged)] == [True] * 3 + [False] * 2 + [True]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -58,7 +68,7 @@ def test_hot_key_join_equals_a_plain_join_and_splits_the_hot_key(spark, monkeypa
 
 
 def test_positions_run_without_gaps_across_ranges(spark):
-    rows = spark.range(500).selectExpr("IF(id < 400, 'big', NULL) AS kind", "id * 7919 % 500 AS value")
+    rows = spark.range(500).selectExpr("IF(id < 400, 'big', NULL) AS kind", "id * 7 % 500 AS value")
     numbered = rows_of(ranking.with_position(rows, [F.desc("value")], ["kind"]))
     for kind, size in (("big", 400), (None, 100)):
         assert [row[2] for row in numbered if row[0] == kind] == list(range(size, 0, -1))
@@ -67,7 +77,8 @@ def test_positions_run_without_gaps_across_ranges(spark):
 @pytest.mark.parametrize("skip", [0, 30, ranking.TOP_K_DEPTH, 59_995, 60_000])
 def test_slices_agree_at_any_depth(spark, skip):
     rows = ranking.sorted_slice(spark.range(60_000), [F.desc("id")], skip, take=15).collect()
-    assert rows == [(60_000 - position, position) for position in range(1, 60_001)[skip : skip + 15]]
+    positions = range(1, 60_001)[skip : skip + 15]
+    assert rows == [(60_000 - position, position) for position in positions]
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
@@ -79,7 +90,8 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     expected: list[set[int]] = []
     for edge in edges:
         touched = [group for group in expected if not group.isdisjoint(edge)]
-        expected = [group for group in expected if group.isdisjoint(edge)] + [set(edge).union(*touched)]
+        expected = [group for group in expected if group.isdisjoint(edge)]
+        expected.append(set(edge).union(*touched))
 
     labels = connected_components(spark.createDataFrame(edges, "src BIGINT, dst BIGINT"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()

@@ -12,7 +12,7 @@ from cargorisk.analytics import exposure
 from cargorisk.ingest import payloads
 from cargorisk.reports.pages import ExecutivePage
 from cargorisk.reports.views import Views
-from cargorisk.schema import DAILY_FORECASTS, FORECAST_PAYLOADS, LOCATIONS
+from cargorisk.schema import DAILY_FORECASTS, LOCATIONS
 from cargorisk.scoring.inventory import WAREHOUSES_PER_SHARD, Inventory
 from cargorisk.sources.dataset import Dataset
 from tests.builders import day, rows_of
@@ -64,16 +64,18 @@ def test_date_filters_and_column_choices_reach_the_scan(big):
 
 def test_the_rolling_week_never_shuffles_assessments(big):
     plan = plan_of(exposure.rolling_exposure(Inventory.of(big), big.read(DAILY_FORECASTS)))
-    assert set(shuffle_keys(plan)) == {"warehouse_id", "cargo_type_id", "location_id", "location_id, shard"}
+    join_inputs = {"warehouse_id", "cargo_type_id", "location_id", "location_id, shard"}
+    assert set(shuffle_keys(plan)) == join_inputs
 
 
 def test_top_lists_are_cut_before_the_shuffle(big):
-    top = exposure.most_exposed_by_state(Inventory.of(big), big.read(DAILY_FORECASTS), big.read(LOCATIONS))
+    forecasts, locations = big.read(DAILY_FORECASTS), big.read(LOCATIONS)
+    top = exposure.most_exposed_by_state(Inventory.of(big), forecasts, locations)
     assert re.search(r"row_number\(\), 10, Partial", plan_of(top))
 
 
 def test_ingest_reads_judges_and_shuffles_the_payloads_once(big):
-    raw = big.spark.read.schema(FORECAST_PAYLOADS.ddl).parquet(f"{big.folder}/forecast_payloads.parquet")
+    raw = big.spark.read.parquet(f"{big.folder}/forecast_payloads.parquet")
     plan = plan_of(payloads.first_days(raw, big.read(LOCATIONS)))
     assert plan.count("forecast_payloads.parquet") == plan.count("from_utc_timestamp") == 1
     assert plan.index("partial_min") < plan.index("hashpartitioning")

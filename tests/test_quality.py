@@ -88,7 +88,11 @@ def test_the_audit_finds_each_broken_constraint(spark, dataset):
         locations=[(1, "c" * 100, "s" * 51), (1,), (1,), (None,)],
         weather_codes=[(1, None)],
         warehouse_cargo=[(1, 1), (1, 1), (1, 2)],
-        daily_forecasts=[(1, 1, date, 1, 130.01, -31, 100), (1, 2, date), (2, 2, date, 1, 130, -30, -1)],
+        daily_forecasts=[
+            (1, 1, date, 1, 130.01, -31, 100),
+            (1, 2, date),
+            (2, 2, date, 1, 130, -30, -1),
+        ],
     )
     failed = queries.check_store_constraints(spark, data.folder).where("NOT passed")
     assert rows_of(failed.drop("passed")) == [

@@ -49,13 +49,15 @@ def test_the_elevated_share_rounds_halves_to_even(dataset):
 
 
 def test_the_alphabetical_worst_level_is_not_the_most_severe(views):
-    row = views.warehouse_summary.where("warehouse_name = 'Depot 2' AND forecast_date = '2024-03-02'")
+    row = views.warehouse_summary.where("warehouse_name = 'Depot 2' AND day(forecast_date) = 2")
     assert rows_of(row, "worst_risk_level", "worst_level_by_score") == [("Low", "High")]
 
 
 def test_the_latest_day_is_the_last_that_the_filters_leave(views):
     page = WarehousePage(views, names=["Depot 1", "Depot 2"], levels=["Low"])
-    assert rows_of(page.risk_matrix_pivot()) == [("Depot 2", ["Lettuce", "Milk"], [1, 1], ["Low"] * 2)]
+    assert rows_of(page.risk_matrix_pivot()) == [
+        ("Depot 2", ["Lettuce", "Milk"], [1, 1], ["Low", "Low"])
+    ]
     assert rows_of(page.warehouse_level_counts().where("assessments > 0")) == [
         ("Depot 1", "High", 2),
         ("Depot 2", "Low", 2),

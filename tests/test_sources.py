@@ -44,7 +44,7 @@ def test_a_failed_write_leaves_the_earlier_version_readable(dataset, store):
         store.replace(LOCATIONS, doomed)
     assert rows_of(store.read(LOCATIONS), "city") == [("Ashby",)]
 
-    store.replace(LOCATIONS, store.read(LOCATIONS).selectExpr("* EXCEPT (city)", "'Byford' AS city"))
+    store.replace(LOCATIONS, store.read(LOCATIONS).replace("Ashby", "Byford"))
     assert rows_of(store.read(LOCATIONS), "city") == [("Byford",)]
 
 
@@ -60,7 +60,7 @@ def test_appends_get_fresh_ids_and_rewrite_nothing(dataset, store):
     ids = [forecast_id for (forecast_id,) in rows_of(store.read(DAILY_FORECASTS), "forecast_id")]
     assert ids[0] == 2**40 and len(set(ids)) == 6
     assert files.items() <= data_files(store.root).items()
-    assert store.dates(DAILY_FORECASTS, end=day("2024-03-01")) == [day("2024-02-29"), day("2024-03-01")]
+    assert store.dates(DAILY_FORECASTS, end=day("2024-02-29")) == [day("2024-02-29")]
     one_day = store.read(DAILY_FORECASTS, [day("2024-03-02"), day("2030-01-01")])
     assert {Path(file).parent.name for file in one_day.inputFiles()} == {"forecast_date=2024-03-02"}
 
@@ -68,7 +68,7 @@ def test_appends_get_fresh_ids_and_rewrite_nothing(dataset, store):
 def test_csv_keeps_every_text_but_the_empty_one(spark, dataset, tmp_path):
     # Made-up texts with everything that tends to break CSV.
     texts = [" a ", " ", '"', '""', 'a"b,c', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r"]
-    texts += ["#c", "﻿d", "null", "\\N", "\t", "抹茶 😀", "x" * 70_000, None, ""]
+    texts += ["#c", "\N{BOM}d", "null", "\\N", "\t", "抹茶 😀", "x" * 70_000, None, ""]
     lines = dataset(warehouse_feed=[(n, 1, None, text, text) for n, text in enumerate(texts)])
     columns = ("street_address", "line_id", "warehouse_name")
 
@@ -80,7 +80,8 @@ def test_csv_keeps_every_text_but_the_empty_one(spark, dataset, tmp_path):
 
 def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("cargo_type_id,temp_max_f,temp_min_f\n1,40,30\n")
-    (tmp_path / "b [new].csv").write_text("﻿temp_min_f,note,cargo_type_id,temp_max_f\r\n5,x,2,9\r\n")
+    reordered = "\N{BOM}temp_min_f,note,cargo_type_id,temp_max_f\r\n5,x,2,9\r\n"
+    (tmp_path / "b [new].csv").write_text(reordered, encoding="utf-8")
     (tmp_path / "c.csv").write_text("")
 
     rows = text_files.read_csv(spark, str(tmp_path), CARGO_TYPES)

@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cargorisk.quality.deliveries import REFUSED_LINES
 from cargorisk.schema import (
     DAILY_FORECASTS,
     FORECAST_PAYLOADS,
@@ -16,7 +17,6 @@ from cargorisk.schema import (
     WAREHOUSE_FEED,
     WAREHOUSES,
 )
-from cargorisk.quality.deliveries import REFUSED_LINES
 from cargorisk.streaming import loads, monitors, risk
 from cargorisk.streaming.runner import LandingStream, in_waves
 from tests import edge_week
@@ -35,7 +35,7 @@ def batch_of(dataset):
     return lambda *payloads: dataset(forecast_payloads=payloads).read(FORECAST_PAYLOADS)
 
 
-def test_a_crash_between_the_two_appends_is_healed_by_the_restart(spark, town, batch_of, monkeypatch):
+def test_a_restart_heals_a_crash_between_the_two_appends(spark, town, batch_of, monkeypatch):
     stream = replace(LandingStream.in_scratch(spark, FORECAST_PAYLOADS), file_format="json")
     job = partial(loads.load_payloads, town)
 
@@ -61,7 +61,8 @@ def test_a_restart_reads_only_new_files_and_batches_run_adaptively(spark, batch_
     seen = []
 
     def note(batch):
-        seen.append((rows_of(batch, "payload_id"), batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+        adaptive = batch.sparkSession.conf.get("spark.sql.adaptive.enabled")
+        seen.append((rows_of(batch, "payload_id"), adaptive))
 
     stream.replay([batch_of(payload(1)), batch_of(payload(2))], note)
     stream.catch_up(note)
@@ -113,7 +114,8 @@ def test_a_payload_counts_once_in_the_hour_of_its_fetch(town, batch_of):
     late = payload(2, fetched="2024-03-01T05:59", landed="2024-04-01", steps=6)
     for batch in ([on_time, payload(3, "2024-03-02", location_id=None)], [late, on_time], [late]):
         monitors.count_outcomes(town, batch_of(*batch))
-    counts = rows_of(town.read(monitors.HOURLY_QUALITY), "unix_seconds(hour_start)", "* EXCEPT (hour_start)")
+    hourly = town.read(monitors.HOURLY_QUALITY)
+    counts = rows_of(hourly, "unix_seconds(hour_start)", "* EXCEPT (hour_start)")
     assert counts == [
         (instant("2024-03-01T05:00").timestamp(), "accepted", 2, 1, 1),
         (instant("2024-03-02T00:00").timestamp(), "unknown_location", 1, 0, 0),
@@ -122,8 +124,9 @@ def test_a_payload_counts_once_in_the_hour_of_its_fetch(town, batch_of):
 
 def test_late_payloads_split_and_remove_outages(town, batch_of):
     def silences_after(*days_of_march: int) -> list[int]:
-        monitors.track_outages(town, batch_of(*(payload(n, f"2024-03-{n:02}") for n in days_of_march)))
-        return [row[1] for row in rows_of(town.read(monitors.FETCH_OUTAGES), "last_fetch_at", "silent_hours")]
+        fetches = (payload(n, f"2024-03-{n:02}") for n in days_of_march)
+        monitors.track_outages(town, batch_of(*fetches))
+        return [silent_hours for *_, silent_hours in rows_of(town.read(monitors.FETCH_OUTAGES))]
 
     assert silences_after(1, 8) == [168]
     assert silences_after(4, 8) == [72, 96]
