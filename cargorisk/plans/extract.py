@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from cargorisk.functions.expressions import json_literal
-from cargorisk.reports.views import COUNT_COLUMNS, named_assessments, summarize_warehouses
+from cargorisk.reports.views import COUNT_COLUMNS, summarize_warehouses
 from cargorisk.schema import RISK_ASSESSMENTS, WAREHOUSES, Table
+from cargorisk.scoring.inventory import with_stored_scores
 from cargorisk.session import concurrently
 from cargorisk.sources.store import Store
 
@@ -45,7 +46,8 @@ def refresh_extract(store: Store) -> list[dt.date]:
     )
     stale = sorted(date for date, last_id in assessed.items() if extracted.get(date) != last_id)
     if stale:
-        rows = named_assessments(store.read(RISK_ASSESSMENTS, stale), store.read(WAREHOUSES))
+        scored = with_stored_scores(store.read(RISK_ASSESSMENTS, stale))
+        rows = scored.join(store.read(WAREHOUSES), "warehouse_id")
         last_ids = json_literal({str(date): assessed[date] for date in stale}, "MAP<STRING,BIGINT>")
         last_id = last_ids[F.col("forecast_date").cast("string")]
         summary = summarize_warehouses(rows).withColumn("last_risk_id", last_id)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from cargorisk.functions.risk import action_for, level_of
 from cargorisk.operators.keyed import stack
 from cargorisk.operators.ranking import sorted_slice, with_position
-from cargorisk.policy import LEVELS
-from cargorisk.reports.views import Views
+from cargorisk.reports.views import ALL_COUNT_COLUMNS, Views
 from cargorisk.schema import ASSESSMENT_KEY
 
 PAGE_SIZE = 15
@@ -58,13 +57,9 @@ def detail_page(
 
 def action_legend(views: Views) -> DataFrame:
     """Every level with its recommended action, and how many assessments call for it."""
-    counts = ", ".join(
-        f"coalesce(sum(warehouse_count) FILTER (WHERE risk_score = {score}), 0)"
-        for score in range(len(LEVELS))
-    )
+    counts = ", ".join(f"coalesce(sum({name}), 0)" for _, name in sorted(ALL_COUNT_COLUMNS.items()))
     return (
-        views.inventory.assess_sites(views.forecasts)
-        .selectExpr(f"array({counts}) AS counts")
+        views.counted_forecasts.selectExpr(f"array({counts}) AS counts")
         .selectExpr("posexplode(counts) AS (score, assessments)")
         .select(
             level_of("score").alias("risk_level"),

@@ -6,14 +6,14 @@ import datetime as dt
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargorisk.functions.display import NOT_AVAILABLE, measure_text
-from cargorisk.functions.expressions import named
+from cargorisk.functions.expressions import named, sums
 from cargorisk.functions.risk import level_of
 from cargorisk.operators.keyed import first_per_key, stack
-from cargorisk.policy import ACTIONABLE, ELEVATED, LEVELS
+from cargorisk.policy import ACTIONABLE, ELEVATED, LEVELS, VERY_HIGH
 from cargorisk.reports.filters import (
     Day,
     between_dates,
@@ -22,9 +22,17 @@ from cargorisk.reports.filters import (
     matching,
     on_date,
 )
-from cargorisk.reports.views import Views, counts_by_level, level_counts
+from cargorisk.reports.views import (
+    ALL_COUNT_COLUMNS,
+    COUNT_COLUMNS,
+    Views,
+    counts_by_level,
+    total_count,
+    worst_score,
+)
 from cargorisk.schema import ASSESSMENT_KEY, DAY_KEY, LEVEL_COLUMNS, PAIR_KEY
 from cargorisk.scoring.inventory import SCORE_COLUMNS, with_levels
+from cargorisk.sources.scratch import checkpoint
 
 
 class Page:
@@ -64,72 +72,74 @@ class ExecutivePage(Page):
             return matching(between_dates(rows, start, end), location_id=location_ids)
 
         self._weather = in_scope(views.daily_forecast)
-        self._all_levels = in_scope(views.tally)
-        self._tally = matching(self._all_levels, risk_level=levels)
+        self._days = in_scope(views.day_counts)
+        self._scores = [score for score, name in enumerate(LEVELS) if not levels or name in levels]
+
+    def panels(self) -> dict[str, DataFrame]:
+        """Every panel as its own table. The days are scored once for all four."""
+        self._days = checkpoint(self._days)
+        return super().panels()
 
     def headline_kpis(self) -> DataFrame:
         """Each location's cards for the latest day, and its assessments over all dates."""
-        counts = named(
-            assessments="sum(assessments)",
-            latest="sum(assessments) FILTER (WHERE is_latest)",
-            elevated=f"sum(assessments) FILTER (WHERE is_latest AND risk_score >= {ELEVATED})",
-            worst_score="max(risk_score) FILTER (WHERE is_latest)",
+        shown = total_count(self._scores)
+        elevated = total_count(score for score in self._scores if score >= ELEVATED)
+        latest_row = F.when(F.col("forecast_date") == F.lit(self._latest_date), F.struct("*"))
+        cards = (
+            self._days.groupBy("location_id")
+            .agg(F.max(latest_row).alias("latest"), *named(assessments=f"sum({shown})"))
+            .where("latest IS NOT NULL")
+            .selectExpr("latest.*", "assessments")
         )
-        is_latest = F.col("forecast_date") == F.lit(self._latest_date)
-        totals = self._tally.withColumn("is_latest", is_latest).groupBy("location_id").agg(*counts)
-        cards = on_date(self._weather, self._latest_date).join(totals, "location_id", "left")
         return cards.select(
             *DAY_KEY,
             measure_text("temp_max_f", 1, "°F").alias("max_temp_text"),
             measure_text("humidity_avg_pct", 0, "%").alias("humidity_text"),
             measure_text("precipitation_prob_pct", 0, "%").alias("precip_text"),
             F.concat_ws(" ", "weather_icon", "weather_description").alias("weather_text"),
-            F.coalesce(level_of("worst_score"), F.lit(NOT_AVAILABLE)).alias("worst_level"),
-            *named(
-                elevated_pct="coalesce(CAST(rint(elevated / latest * 100) AS INT), 0)",
-                assessments="coalesce(assessments, 0)",
-            ),
+            self._worst_level(NOT_AVAILABLE).alias("worst_level"),
+            *named(elevated_pct=f"CAST(rint({elevated} / greatest({shown}, 1) * 100) AS INT)"),
+            "assessments",
         )
 
     def risk_timeline(self) -> DataFrame:
         """Assessments per day and level, with zeros for every day that has a forecast."""
-        days = self._weather.selectExpr("forecast_date", "0L AS assessments")
-        scored = self._all_levels.selectExpr("forecast_date", "assessments", "risk_score")
-        counts = stack([scored, days]).groupBy("forecast_date")
-        return counts_by_level(counts.agg(*named(**level_counts("assessments"))), "forecast_date")
+        per_date = self._days.groupBy("forecast_date").agg(*sums(*COUNT_COLUMNS.values()))
+        return counts_by_level(per_date, "forecast_date")
 
     def risk_distribution(self) -> DataFrame:
         """The latest day's assessments over all five levels, most severe first."""
-        counts = ", ".join(
-            f"sum(IF(risk_score = {score}, assessments, 0L))" for score in range(len(LEVELS))
-        )
-        return (
-            on_date(self._tally, self._latest_date)
+        most_severe_first = sorted(ALL_COUNT_COLUMNS.items(), reverse=True)
+        counts = (f"sum({name})" if n in self._scores else "0L" for n, name in most_severe_first)
+        levels = (
+            on_date(self._days, self._latest_date)
             .groupBy("forecast_date")
-            .agg(*named(counts=f"array({counts})"))
-            .selectExpr("forecast_date", "posexplode(counts) AS (score, assessments)")
-            .select(
-                level_of("score").alias("risk_level"),
-                *named(position=f"{len(LEVELS)} - score"),
-                "forecast_date",
-                "assessments",
-            )
-            .sortWithinPartitions("position")
+            .agg(*named(counts=f"array({', '.join(counts)})"))
+            .where("array_max(counts) > 0")
+            .selectExpr("forecast_date", "posexplode(counts) AS (rank, assessments)")
+        )
+        return levels.select(
+            level_of(VERY_HIGH - levels["rank"]).alias("risk_level"),
+            *named(position="rank + 1"),
+            "forecast_date",
+            "assessments",
         )
 
     def weather_risk_strip(self, level_if_unassessed: str = "Low") -> DataFrame:
         """Each location and day as one formatted line, with its worst level."""
-        worst = self._tally.groupBy(*DAY_KEY).agg(*named(worst_score="max(risk_score)"))
-        return self._weather.join(worst, list(DAY_KEY), "left").select(
+        return self._days.select(
             *DAY_KEY,
             "weather_icon",
             "weather_description",
             measure_text("temp_max_f", 1).alias("max_temp_text"),
             measure_text("humidity_avg_pct", 0).alias("humidity_text"),
             measure_text("precipitation_prob_pct", 0).alias("precip_text"),
-            F.coalesce(level_of("worst_score"), F.lit(level_if_unassessed)).alias("risk_level"),
+            self._worst_level(level_if_unassessed).alias("risk_level"),
         )
 
+    def _worst_level(self, if_none: str) -> Column:
+        return F.coalesce(level_of(F.expr(worst_score(self._scores))), F.lit(if_none))
+
     @cached_property
     def _latest_date(self) -> dt.date | None:
         return greatest_date(self._weather)

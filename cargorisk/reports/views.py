@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargorisk.functions.expressions import named, sums
-from cargorisk.functions.risk import level_of, score_of
-from cargorisk.policy import HIGH, LEVELS, LOW, MODERATE, VERY_HIGH
+from cargorisk.functions.risk import level_of
+from cargorisk.policy import HIGH, LEVELS, LOW, MODERATE, UNKNOWN, VERY_HIGH
 from cargorisk.schema import (
     DAILY_FORECASTS,
     DAY_KEY,
     LEVEL_COLUMNS,
     MEASURES,
+    PAIR_KEY,
     RISK_ASSESSMENTS,
     WEATHER_CODES,
+    WEATHER_COLUMNS,
     TableSource,
 )
-from cargorisk.scoring.inventory import SCORE_COLUMNS, Inventory, with_levels
+from cargorisk.scoring.inventory import Inventory, with_levels, with_stored_scores
 
 # The count columns of the views. Unknown has none; it shows only in totals.
 COUNT_COLUMNS = {
@@ -29,6 +31,10 @@ COUNT_COLUMNS = {
     MODERATE: "moderate_count",
     LOW: "low_count",
 }
+ALL_COUNT_COLUMNS = {**COUNT_COLUMNS, UNKNOWN: "unknown_count"}
+
+# Joining on the date as well as the id lets a date filter prune both tables.
+_FORECAST = ["forecast_id", "forecast_date"]
 
 _ACTUALS = {
     "temp_max_f": "actual_temp",
@@ -63,24 +69,19 @@ class Views:
 
     No assessment table is involved: names, limits and weather travel through the one join that
     scores, and a filter on dates or names reaches the scans.
+
+    Besides the four views there are three working tables for the report pages, from the finest to
+    the coarsest: ``detail``, ``tally`` and ``day_counts``. A panel takes the coarsest that will do.
     """
 
     def __init__(self, source: TableSource):
-        self.source = source
+        self._source = source
+        self.forecasts = source.read(DAILY_FORECASTS)
 
     @cached_property
     def daily_forecast(self) -> DataFrame:
         """Each forecast day with its weather code's attributes; an unlisted code drops the day."""
-        return self.forecasts.join(self.source.read(WEATHER_CODES), "weather_code_id").selectExpr(
-            "forecast_id",
-            *DAY_KEY,
-            *MEASURES,
-            "description AS weather_description",
-            "icon AS weather_icon",
-            "category AS weather_category",
-            "severity_level AS weather_severity",
-            "color_hex",
-        )
+        return self._with_weather(self.forecasts)
 
     @cached_property
     def risk_assessments(self) -> DataFrame:
@@ -95,102 +96,127 @@ class Views:
     @cached_property
     def executive_kpis(self) -> DataFrame:
         """Each location's daily weather beside its level counts, which are 0 without cargo."""
-        counts = {
-            "total_assessments": "sum(assessments)",
-            **level_counts("assessments"),
-            "max_risk_score": "max(risk_score)",
-        }
-        forecast = [*DAY_KEY, "forecast_id"]
-        per_forecast = self.tally.groupBy(*forecast).agg(*named(**counts))
-        return self.daily_forecast.join(per_forecast, forecast, "left").selectExpr(
+        return self.day_counts.selectExpr(
             *DAY_KEY,
             *MEASURES,
             "weather_description",
             "weather_icon",
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
+            f"{total_count(ALL_COUNT_COLUMNS)} AS total_assessments",
+            *COUNT_COLUMNS.values(),
+            f"coalesce({worst_score(ALL_COUNT_COLUMNS)}, {UNKNOWN}) AS max_risk_score",
         )
 
     @cached_property
     def detail(self) -> DataFrame:
         """The rows of ``risk_assessments``, with the score of each level and without an id."""
-        return with_levels(self.inventory.assess(self.daily_forecast)).withColumnsRenamed(_ACTUALS)
+        return with_levels(self._inventory.assess(self.daily_forecast)).withColumnsRenamed(_ACTUALS)
 
     @cached_property
     def tally(self) -> DataFrame:
-        """``detail`` without the warehouse: a row stands for ``assessments`` equal rows of it.
-
-        Panels that do not name warehouses aggregate this, and so never expand to them.
-        """
-        scored = with_levels(self.inventory.assess_sites(self.daily_forecast))
+        """``detail`` without the warehouse: a row stands for ``assessments`` equal rows of it."""
+        scored = with_levels(self._inventory.assess_sites(self.daily_forecast))
         return scored.withColumnsRenamed({**_ACTUALS, "warehouse_count": "assessments"})
 
     @cached_property
-    def assessed_holdings(self) -> DataFrame:
-        """The warehouses and cargo types that occur in ``detail``, found without scoring."""
-        forecast_locations = self.daily_forecast.selectExpr("location_id").distinct()
-        return self.inventory.holdings_at(forecast_locations)
+    def day_counts(self) -> DataFrame:
+        """``daily_forecast`` with the number of assessments at each of the five levels."""
+        return self._with_weather(self.counted_forecasts, *ALL_COUNT_COLUMNS.values())
 
     @cached_property
-    def forecasts(self) -> DataFrame:
-        """The stored forecast days."""
-        return self.source.read(DAILY_FORECASTS)
+    def counted_forecasts(self) -> DataFrame:
+        """Every forecast, whatever its weather code, with its five level counts."""
+        rated = self._inventory.assess_sites(self.forecasts, keep_unassessed=True)
+        counts = _level_counts(ALL_COUNT_COLUMNS, weight="coalesce(warehouse_count, 0)")
+        # As aggregates rather than keys, the measures that a panel does not use are never read.
+        weather = named(**{name: f"first({name})" for name in WEATHER_COLUMNS})
+        return rated.groupBy("location_id", *_FORECAST).agg(*weather, *counts)
 
     @cached_property
-    def inventory(self) -> Inventory:
-        """The warehouses and their cargo."""
-        return Inventory.of(self.source)
+    def assessed_holdings(self) -> DataFrame:
+        """The warehouses and cargo types that occur in ``detail``, found without scoring."""
+        return self._inventory.holdings_at(self.daily_forecast.select("location_id").distinct())
 
     @cached_property
     def _by_warehouse(self) -> DataFrame:
-        return self.inventory.assess(self.forecasts)
+        return self._inventory.assess(self.forecasts)
+
+    @cached_property
+    def _inventory(self) -> Inventory:
+        return Inventory.of(self._source)
+
+    def _with_weather(self, forecasts: DataFrame, *others: str) -> DataFrame:
+        return forecasts.join(self._source.read(WEATHER_CODES), "weather_code_id").selectExpr(
+            "forecast_id",
+            *DAY_KEY,
+            *MEASURES,
+            "description AS weather_description",
+            "icon AS weather_icon",
+            "category AS weather_category",
+            "severity_level AS weather_severity",
+            "color_hex",
+            *others,
+        )
 
 
 class StoredViews(Views):
-    """The views over a store's assessments: levels as they were scored, beside today's limits."""
+    """The views over a store's assessments: levels as they were scored, beside today's limits.
+
+    An assessment's location is the one it was scored for, even if its warehouse has moved since.
+    """
+
+    def __init__(self, source: TableSource):
+        super().__init__(source)
+        self._assessments = source.read(RISK_ASSESSMENTS).drop("location_id")
 
     @cached_property
     def risk_assessments(self) -> DataFrame:
-        """Every stored assessment with its warehouse, cargo limits, forecast and weather."""
         return self.detail.selectExpr("risk_id", *DETAIL_COLUMNS)
 
     @cached_property
     def detail(self) -> DataFrame:
-        """The rows of ``risk_assessments``, with the score of each level."""
-        # Joining on the date as well as the id lets a date filter prune both tables.
-        return (
-            self._by_warehouse.join(self.inventory.limits, "cargo_type_id")
-            .join(self.daily_forecast, ["forecast_id", "forecast_date"])
-            .withColumnsRenamed(_ACTUALS)
-        )
+        return self._in_context(self._by_warehouse)
 
     @cached_property
     def tally(self) -> DataFrame:
-        """``detail`` itself, each row standing for one assessment."""
-        return self.detail.selectExpr("*", "1L AS assessments")
+        alike = self._assessments.groupBy(*_FORECAST, "cargo_type_id", *LEVEL_COLUMNS)
+        return self._in_context(with_stored_scores(alike.agg(*named(assessments="count(*)"))))
+
+    @cached_property
+    def counted_forecasts(self) -> DataFrame:
+        per_forecast = with_stored_scores(self._assessments).groupBy(*_FORECAST)
+        counts = per_forecast.agg(*_level_counts(ALL_COUNT_COLUMNS))
+        return self.forecasts.join(counts, _FORECAST, "left").fillna(
+            0, list(ALL_COUNT_COLUMNS.values())
+        )
 
     @cached_property
     def assessed_holdings(self) -> DataFrame:
-        """``detail`` itself, since only it tells which pairs were ever assessed."""
-        return self.detail
+        pairs = self._assessments.select(*PAIR_KEY).distinct()
+        named_pairs = pairs.join(self._inventory.warehouses, "warehouse_id")
+        return named_pairs.join(self._inventory.limits, "cargo_type_id")
 
     @cached_property
     def _by_warehouse(self) -> DataFrame:
-        return named_assessments(self.source.read(RISK_ASSESSMENTS), self.inventory.warehouses)
+        warehouses = self._inventory.warehouses.drop("location_id")
+        return with_stored_scores(self._assessments).join(warehouses, "warehouse_id")
 
+    def _in_context(self, assessments: DataFrame) -> DataFrame:
+        return (
+            assessments.join(self._inventory.limits, "cargo_type_id")
+            .join(self.daily_forecast, _FORECAST)
+            .withColumnsRenamed(_ACTUALS)
+        )
 
-def named_assessments(assessments: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Stored assessments with their scores and their warehouse's name and address."""
-    scores = {score: score_of(level) for level, score in SCORE_COLUMNS.items()}
-    names = warehouses.selectExpr("warehouse_id", "warehouse_name", "street_address")
-    return assessments.drop("location_id").withColumns(scores).join(names, "warehouse_id")
 
+def total_count(scores: Iterable[int]) -> str:
+    """SQL text of the sum of the count columns of some scores."""
+    return "(" + " + ".join(["0L", *(ALL_COUNT_COLUMNS[score] for score in scores)]) + ")"
 
-def level_counts(weight: str) -> dict[str, str]:
-    """An aggregate for each count column, over rows that stand for ``weight`` assessments."""
-    return {
-        name: f"sum(IF(risk_score = {score}, {weight}, 0L))"
-        for score, name in COUNT_COLUMNS.items()
-    }
+
+def worst_score(scores: Iterable[int]) -> str:
+    """SQL text of the highest of some scores whose count is above 0; null if there is none."""
+    present = (f"IF({ALL_COUNT_COLUMNS[score]} > 0, {score}, NULL)" for score in scores)
+    return f"array_max(array({', '.join(['CAST(NULL AS INT)', *present])}))"
 
 
 def counts_by_level(rows: DataFrame, key: str) -> DataFrame:
@@ -214,8 +240,8 @@ def summarize_warehouses(scored: DataFrame, by: Sequence[str] = ("warehouse_name
             cargo_bits="bit_or(shiftleft(1L, CAST(cargo_type_id & 63 AS INT)))",
             score_bits="bit_or(shiftleft(1, risk_score))",
             max_risk_score="max(risk_score)",
-            **level_counts("1L"),
-        )
+        ),
+        *_level_counts(COUNT_COLUMNS),
     )
     last_present = " ".join(
         f"WHEN getbit(bit_or(score_bits), {LEVELS.index(level)}) = 1 THEN '{level}'"
@@ -231,3 +257,10 @@ def summarize_warehouses(scored: DataFrame, by: Sequence[str] = ("warehouse_name
         )
         .withColumn("worst_level_by_score", level_of("max_risk_score"))
     )
+
+
+def _level_counts(columns: Mapping[int, str], weight: str = "1L") -> list[Column]:
+    """An aggregate for each count column, over rows that stand for ``weight`` assessments."""
+    return named(
+        **{name: f"sum(IF(risk_score = {score}, {weight}, 0L))" for score, name in columns.items()}
+    )

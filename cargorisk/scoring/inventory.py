@@ -7,7 +7,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargorisk.functions.risk import action_for, excess_score, level_of, precipitation_score
+from cargorisk.functions.risk import (
+    action_for,
+    excess_score,
+    level_of,
+    precipitation_score,
+    score_of,
+)
 from cargorisk.operators.skew import SHARD, HotKeys
 from cargorisk.schema import (
     CARGO_TYPES,
@@ -76,12 +82,14 @@ class Inventory:
         """Score each forecast row for every warehouse and cargo type at its location."""
         return with_scores(self.holdings_at(forecasts))
 
-    def assess_sites(self, forecasts: DataFrame) -> DataFrame:
+    def assess_sites(self, forecasts: DataFrame, keep_unassessed: bool = False) -> DataFrame:
         """Score each forecast row once for every cargo type held at its location.
 
+        With ``keep_unassessed``, a forecast without any gets a row with a null ``warehouse_count``.
         The result is partitioned by location, so grouping it by site needs no further shuffle.
         """
-        return with_scores(forecasts.join(self.sites.hint("merge"), "location_id"))
+        how = "left" if keep_unassessed else "inner"
+        return with_scores(forecasts.join(self.sites.hint("merge"), "location_id", how))
 
     def holdings_at(self, location_rows: DataFrame) -> DataFrame:
         """Repeat rows about a location for each warehouse and cargo type there, with its limits."""
@@ -134,6 +142,12 @@ def with_scores(exposures: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_scores(assessments: DataFrame) -> DataFrame:
+    """Add the score of each of the four level names to stored assessments."""
+    scores = {score: score_of(level) for level, score in SCORE_COLUMNS.items()}
+    return assessments.withColumns(scores)
+
+
 def with_levels(scored: DataFrame) -> DataFrame:
     """Add the level name for each score that the rows have, and the action for the overall one."""
     present = scored.columns

@@ -58,7 +58,7 @@ class Dataset:
         if path.endswith(".json"):
             return text_files.read_json(self.spark, path, table)
         rows = self.spark.read.schema(table.ddl).parquet(path)
-        return self._on_all_cores(rows, table, path) if table in _PACKED_TABLES else rows
+        return self._on_all_cores(rows, path) if table in _PACKED_TABLES else rows
 
     def _file_stem(self, table: Table) -> str:
         return table.name
@@ -67,9 +67,9 @@ class Dataset:
         candidates = (f"{self.folder}/{self._file_stem(table)}.{suffix}" for suffix in FORMATS)
         return next((path for path in candidates if filesystem.exists(self.spark, path)), None)
 
-    def _on_all_cores(self, rows: DataFrame, table: Table, path: str) -> DataFrame:
+    def _on_all_cores(self, rows: DataFrame, path: str) -> DataFrame:
         """Spread out an input with too few row groups to occupy the cores; leave others alone."""
         cores = self.spark.sparkContext.defaultParallelism
         files, size = filesystem.files_and_bytes(self.spark, path)
         too_few = max(files, size // _ROW_GROUP_BYTES) < cores
-        return rows.repartition(cores, *table.key) if too_few else rows
+        return rows.repartition(cores, "_metadata.row_index") if too_few else rows

@@ -184,6 +184,9 @@ class Store:
     def _footer_session(self) -> SparkSession:
         """A sibling session in which Spark answers ``max`` from statistics instead of scanning."""
         session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if name.startswith("fs."):
+                session.conf.set(name, value)
         session.conf.set("spark.sql.sources.useV1SourceList", "")
         session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
         return session

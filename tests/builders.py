@@ -1,6 +1,6 @@
 """Small tables for tests, written with Arrow so that building them costs no Spark job.
 
-All names, places and readings in the tests are made up.
+All warehouses, places and readings in the tests are made up.
 """
 
 from __future__ import annotations

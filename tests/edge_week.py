@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from tests.builders import day, payload
 
+# Usual storage ranges (°F, % humidity) of five kinds of goods, and who regulates them.
 CARGO = [
-    (1, "Tablets", 35.6, 46.4, 30, 60, "Medicines Office"),
-    (2, "Lettuce", 32.0, 39.2, 85, 95, "Food Board"),
-    (3, "Ice", -99.0, -0.4, 0, 100, "Food Board"),
-    (4, "Milk", 33.8, 39.2, 70, 80, "Food Board"),
-    (5, "Serum", 35.6, 46.4, 35, 55, "Health Council"),
+    (1, "Pharmaceuticals", 35.6, 46.4, 30, 60, "FDA"),
+    (2, "Fresh Produce", 32.0, 39.2, 85, 95, "USDA"),
+    (3, "Frozen Goods", -99.0, -0.4, 0, 100, "FDA"),
+    (4, "Dairy", 33.8, 39.2, 70, 80, "FDA"),
+    (5, "Vaccines & Biologics", 35.6, 46.4, 35, 55, "WHO"),
 ]
 HELD = {1: (1, 5), 2: (2, 3, 4), 3: (2, 3, 4), 4: (1, 5), 5: (1, 5)}
 PAIRS = [(warehouse, cargo) for warehouse, held in HELD.items() for cargo in held]

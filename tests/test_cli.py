@@ -52,7 +52,7 @@ def test_a_report_is_written_as_one_table_per_panel(loaded_store, tmp_path):
     assert main(["report", "warehouse", *options]) == 0
     assert len(list(tmp_path.iterdir())) == 5
     assert values(tmp_path / "risk_matrix_pivot") == [
-        ("Depot 1", ["Serum", "Tablets"], [2, 2], ["Moderate", "Moderate"])
+        ("Depot 1", ["Pharmaceuticals", "Vaccines & Biologics"], [2, 2], ["Moderate", "Moderate"])
     ]
 
 

@@ -62,7 +62,7 @@ def second_day(first_day, dataset, tmp_path_factory):
     inputs = edge_week.as_input(
         forecast_payloads=[payload(2, "2024-03-02", high=50)],
         pair_feed=[*edge_week.PAIRS, (1, 2)],
-        cargo_feed=[(1, "Tablets", 35.6, 99, 30, 60, "Medicines Office"), *edge_week.CARGO[1:]],
+        cargo_feed=[(1, "Pharmaceuticals", 35.6, 99, 30, 60, "FDA"), *edge_week.CARGO[1:]],
         code_feed=[(edge_week.UNLISTED_CODE, "Sleet")],
     )
     return store, run_daily_load(dataset(**inputs), Store(store.spark, store.root))
@@ -109,9 +109,9 @@ def test_published_views_show_later_loads(spark, second_day, name):
 
 
 def test_old_levels_are_shown_beside_the_new_limit(second_day):
-    tablets = "warehouse_id = 1 AND cargo_type_id = 1 AND forecast_date = '2024-03-07'"
+    medicines = "warehouse_id = 1 AND cargo_type_id = 1 AND forecast_date = '2024-03-07'"
     for views, level in ((StoredViews, "Moderate"), (Views, "Low")):
-        row = views(second_day[0]).detail.where(tablets)
+        row = views(second_day[0]).detail.where(medicines)
         assert rows_of(row, "cargo_temp_threshold", "risk_level") == [(Decimal(99), level)]
 
 

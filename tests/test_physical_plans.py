@@ -10,7 +10,7 @@ import pytest
 
 from cargorisk.analytics import exposure
 from cargorisk.ingest import payloads
-from cargorisk.reports.pages import ExecutivePage
+from cargorisk.reports.pages import CargoPage, ExecutivePage
 from cargorisk.reports.views import Views
 from cargorisk.schema import DAILY_FORECASTS, LOCATIONS
 from cargorisk.scoring.inventory import WAREHOUSES_PER_SHARD, Inventory
@@ -55,11 +55,16 @@ def test_a_location_with_most_warehouses_is_scored_by_all_tasks(big, dataset):
     assert sum(sizes) == count and max(sizes) < count / 4
 
 
-def test_date_filters_and_column_choices_reach_the_scan(big):
+def test_a_date_filter_reaches_the_scan(big):
     plan = plan_of(ExecutivePage(Views(big), "2024-08-01", "2024-08-07").risk_timeline())
-    scans = [scan for scan in plan.split("\n\n") if "daily_forecasts.parquet" in scan]
-    assert scans and all("GreaterThanOrEqual(forecast_date,2024-08-01)" in scan for scan in scans)
-    assert not re.search("ReadSchema.*(temp_min_f|precipitation_prob_pct|warehouse_name)", plan)
+    (scan,) = (scan for scan in plan.split("\n\n") if "daily_forecasts.parquet" in scan)
+    assert "GreaterThanOrEqual(forecast_date,2024-08-01)" in scan
+
+
+def test_unused_columns_are_not_read(big):
+    views, unused = Views(big), "temp_min_f|precipitation_prob_pct|warehouse_name"
+    for panel in (ExecutivePage(views).risk_timeline, CargoPage(views).cargo_risk_history):
+        assert not re.search(f"ReadSchema.*({unused})", plan_of(panel()))
 
 
 def test_the_rolling_week_never_shuffles_assessments(big):

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from cargorisk.plans.assessments import store_assessments
 from cargorisk.policy import LEVELS
-from cargorisk.reports.browse import detail_page
+from cargorisk.reports.browse import action_legend, detail_page, filter_choices
 from cargorisk.reports.pages import CargoPage, ExecutivePage, WarehousePage
-from cargorisk.reports.views import Views
+from cargorisk.reports.views import StoredViews, Views
+from cargorisk.schema import DAILY_FORECASTS, MASTER_TABLES
+from cargorisk.scoring.inventory import Inventory
 from tests import edge_week
 from tests.builders import day, rows_of
 from tests.edge_week import DATES
@@ -56,7 +59,7 @@ def test_the_alphabetical_worst_level_is_not_the_most_severe(views):
 def test_the_latest_day_is_the_last_that_the_filters_leave(views):
     page = WarehousePage(views, names=["Depot 1", "Depot 2"], levels=["Low"])
     assert rows_of(page.risk_matrix_pivot()) == [
-        ("Depot 2", ["Lettuce", "Milk"], [1, 1], ["Low", "Low"])
+        ("Depot 2", ["Dairy", "Fresh Produce"], [1, 1], ["Low", "Low"])
     ]
     assert rows_of(page.warehouse_level_counts().where("assessments > 0")) == [
         ("Depot 1", "High", 2),
@@ -66,8 +69,22 @@ def test_the_latest_day_is_the_last_that_the_filters_leave(views):
 
 
 def test_all_cargo_filters_apply_together(views):
-    page = CargoPage(views, names=["Ice", "Milk", "Serum", "lettuce"], regulators=["Food Board"])
-    assert rows_of(page.risk_drivers()) == [("Ice", "Temp Risk", 2), ("Milk", "Temp Risk", 2)]
+    names = ["Frozen Goods", "dairy", "Fresh Produce", "Pharmaceuticals"]
+    page = CargoPage(views, names, regulators=["FDA"])
+    assert rows_of(page.risk_drivers()) == [("Frozen Goods", "Temp Risk", 2)]
+
+
+def test_stored_and_fresh_assessments_give_the_same_reports(dataset, store):
+    data = dataset(**edge_week.as_stored())
+    store.import_tables(data, *MASTER_TABLES, DAILY_FORECASTS)
+    store_assessments(store, Inventory.of(store), store.read(DAILY_FORECASTS))
+    for report in (
+        filter_choices,
+        action_legend,
+        lambda views: CargoPage(views, levels=["High"]).cargo_risk_history(),
+        lambda views: CargoPage(views).risk_drivers(),
+    ):
+        assert rows_of(report(StoredViews(store))) == rows_of(report(Views(data)))
 
 
 def test_lists_come_most_severe_first(views):
@@ -82,7 +99,7 @@ def test_lists_come_most_severe_first(views):
 
 
 def test_pages_neither_overlap_nor_skip(views):
-    condition = ["cargo_name = 'Tablets'"]
+    condition = ["cargo_name = 'Pharmaceuticals'"]
     rows = [row for page in (1, 2, 3) for row in detail_page(views, condition, page=page).collect()]
     assert [(row.position, row.total_rows) for row in rows] == [(n, 21) for n in range(1, 22)]
     assert len({(row.warehouse_id, row.forecast_date) for row in rows}) == 21
