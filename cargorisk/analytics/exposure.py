@@ -77,15 +77,24 @@ def most_exposed_by_state(
 def below_minimum(inventory: Inventory, forecasts: DataFrame) -> DataFrame:
     """Days too cold or too dry for a cargo, which the risk level does not look at."""
     cold, dry = "temp_min_f < cargo_temp_floor", "humidity_avg_pct < cargo_humidity_floor"
-    totals = {
+    counts = {
         "cold_days": f"count_if({cold})",
         "dry_days": f"count_if({dry})",
         "rated_low_days": f"count_if(({cold} OR {dry}) AND risk_score = {LOW})",
-        "worst_shortfall_f": f"max(cargo_temp_floor - temp_min_f) FILTER (WHERE {cold})",
     }
-    per_site = inventory.assess_sites(forecasts).groupBy(*SITE_KEY).agg(*named(**totals))
-    affected = per_site.where("cold_days + dry_days > 0")
-    return inventory.to_warehouses(affected).selectExpr(*PAIR_KEY, *totals)
+    shortfall = f"max(cargo_temp_floor - temp_min_f) FILTER (WHERE {cold})"
+    affected_sites = (
+        inventory.assess_sites(forecasts)
+        .groupBy(*SITE_KEY)
+        .agg(*named(**counts, shortfall=shortfall))
+        .where("cold_days + dry_days > 0")
+    )
+    return (
+        inventory.to_warehouses(affected_sites)
+        .groupBy(*WAREHOUSE_GROUP, "cargo_type_id")
+        .agg(*sums(*counts), *named(worst_shortfall_f="max(shortfall)"))
+        .selectExpr(*PAIR_KEY, *counts, "worst_shortfall_f")
+    )
 
 
 def covered_loading_days(inventory: Inventory, forecasts: DataFrame) -> DataFrame:
@@ -186,20 +195,16 @@ def limit_change_impact(
     days_per_site = (
         forecasts.join(changed_sites.hint("merge"), "location_id")
         .withColumns(scores)
-        .groupBy(*SITE_KEY, "warehouse_count", *scores)
+        .groupBy(*SITE_KEY, *scores)
         .count()
         .where("old_score <> new_score")
     )
-    # A warehouse has one location, so the sites' counts add up to distinct warehouses.
-    totals = {
-        "assessments": "sum(count * warehouse_count)",
-        "warehouse_count": "sum(warehouse_count)",
-    }
-    return days_per_site.groupBy(
-        "cargo_type_id",
-        level_of("old_score").alias("old_level"),
-        level_of("new_score").alias("new_level"),
-    ).agg(*named(**totals))
+    levels = (level_of("old_score").alias("old_level"), level_of("new_score").alias("new_level"))
+    return (
+        inventory.to_warehouses(days_per_site)
+        .groupBy("cargo_type_id", *levels)
+        .agg(*named(assessments="sum(count)", warehouse_count="count(DISTINCT warehouse_id)"))
+    )
 
 
 def excess_quantiles(inventory: Inventory, forecasts: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def very_high_streaks(
         .agg(*named(**details))
         .where(f"days >= {min_days}")
     )
-    return inventory.to_warehouses(streaks).selectExpr(*PAIR_KEY, *details)
+    return inventory.with_distinct_pairs().to_warehouses(streaks).selectExpr(*PAIR_KEY, *details)
 
 
 def escalations(inventory: Inventory, forecasts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def escalations(inventory: Inventory, forecasts: DataFrame) -> DataFrame:
                     ELSE 'both' END AS driver""",
         )
     )
-    return inventory.to_warehouses(rises).select(
+    return inventory.with_distinct_pairs().to_warehouses(rises).select(
         *ASSESSMENT_KEY,
         level_of("previous_score").alias("previous_level"),
         level_of("risk_score").alias("risk_level"),
@@ -93,7 +93,7 @@ def transition_outlook(
         f"(chances, day) -> transform(chances, (_, state) -> {arrivals}))"
     )
     outlook = (
-        _with_previous_score(inventory, forecasts)
+        _with_previous_score(inventory.with_distinct_pairs(), forecasts)
         .groupBy("cargo_type_id", "previous_score", "risk_score")
         .agg(*named(weight="sum(warehouse_count)"))
         .groupBy("cargo_type_id")

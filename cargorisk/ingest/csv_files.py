@@ -18,7 +18,6 @@ from cargorisk.schema import LOCATIONS, MEASURES
 FORECAST_FILE_COLUMNS = ("forecast_date", "weather_code_id", *MEASURES)
 
 _PLACE = ("city", "state")
-_FILES_PER_SHARD = 50_000
 
 
 def forecast_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -48,7 +47,7 @@ def resolve_sites(files: DataFrame, locations: DataFrame) -> DataFrame:
         F.expr("min(location_id) AS location_id"), F.expr("count(*) AS matches")
     )
     return (
-        HotKeys(sites, _PLACE, _FILES_PER_SHARD)
+        HotKeys(sites, _PLACE)
         .join(sites, places, spread_by="file_id", how="left")
         .selectExpr("file_id", *_PLACE, "location_id", "coalesce(matches, 0) AS matches")
     )

@@ -21,9 +21,12 @@ MAX_SHARDS_PER_KEY = 32_768
 
 
 class HotKeys:
-    """The most frequent keys of a table, and how many shards each is split into."""
+    """The most frequent keys of a table, and how many shards each is split into.
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_shard: int):
+    The default shard suits a plain lookup. Make it smaller where the join multiplies the rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_shard: int = 10_000):
         self._key = list(key)
         shards = f"least(ceil(count(*) / {rows_per_shard}), {MAX_SHARDS_PER_KEY}) AS _shards"
         self._shards = F.broadcast(

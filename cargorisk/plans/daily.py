@@ -74,7 +74,7 @@ def run_daily_load(inputs: Dataset, store: Store, strict: bool = False) -> RunSu
         store.create_missing,
     )
     if strict and (failures := payloads.failures() + deliveries.failures()):
-        raise QualityError(failures)
+        raise QualityError(failures, deliveries.refused)
     summary = RunSummary(
         payloads_accepted=payloads.accepted,
         payloads_refused=payloads.refused,

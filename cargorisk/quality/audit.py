@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cargorisk.functions.expressions import named
 from cargorisk.functions.risk import score_of
 from cargorisk.operators.keyed import stack
+from cargorisk.operators.skew import HotKeys
 from cargorisk.policy import TEXT_LIMITS
 from cargorisk.quality.forecasts import RANGE_CHECKS
 from cargorisk.schema import (
@@ -15,6 +16,7 @@ from cargorisk.schema import (
     DAILY_FORECASTS,
     DAY_KEY,
     LOCATIONS,
+    PAIR_KEY,
     RISK_ASSESSMENTS,
     WAREHOUSE_CARGO,
     WAREHOUSES,
@@ -83,6 +85,33 @@ def audit_failures(source: TableSource, *tables: Table) -> list[str]:
     ]
 
 
+def unscored_pairs(source: TableSource) -> DataFrame:
+    """The stored pairs that can never get a risk level, each with the first ``reason`` why.
+
+    Scoring passes over them without a word, so their cargo is missing from every action list.
+    """
+    forecast_at = source.read(DAILY_FORECASTS).selectExpr("location_id", "true AS has_forecast")
+    warehouses = source.read(WAREHOUSES).selectExpr("*", "location_id IS NOT NULL AS is_placed")
+    placed = HotKeys(warehouses, ["location_id"]).join(
+        warehouses, forecast_at.distinct(), spread_by="warehouse_id", how="left"
+    )
+    cargo = source.read(CARGO_TYPES).selectExpr(
+        "cargo_type_id", "coalesce(temp_max_f, humidity_max_pct) IS NOT NULL AS has_limit"
+    )
+    reason = """CASE WHEN is_placed IS NULL THEN 'unknown_warehouse'
+                     WHEN has_limit IS NULL THEN 'unknown_cargo_type'
+                     WHEN NOT is_placed THEN 'no_location'
+                     WHEN has_forecast IS NULL THEN 'no_forecast'
+                     WHEN NOT has_limit THEN 'no_limits' END"""
+    return (
+        source.read(WAREHOUSE_CARGO)
+        .join(placed, "warehouse_id", "left")
+        .join(cargo, "cargo_type_id", "left")
+        .selectExpr(*PAIR_KEY, "location_id", f"{reason} AS reason")
+        .where("reason IS NOT NULL")
+    )
+
+
 def days_as_stored(source: TableSource) -> DataFrame:
     """Per location and date: how often it is stored, and the assessments that refer to it.
 

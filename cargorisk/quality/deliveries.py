@@ -49,11 +49,16 @@ REFUSED_LINES = Table(
 
 
 class QualityError(RuntimeError):
-    """A strict load met critical failures; ``failures`` has one text for each kind of them."""
+    """Critical checks failed.
 
-    def __init__(self, failures: list[str]):
+    ``failures`` has one text for each kind of failure. Where deliveries are at fault, ``refused``
+    lists every one of them with its reasons, however many there are.
+    """
+
+    def __init__(self, failures: list[str], refused: DataFrame | None = None):
         super().__init__("Critical quality checks failed:\n  " + "\n  ".join(failures))
         self.failures = failures
+        self.refused = refused
 
 
 @dataclass(frozen=True)
@@ -284,16 +289,16 @@ class DeliveryReview:
     def __init__(self, deliveries: Deliveries):
         self._deliveries = deliveries
         self.verdicts = checkpoint(deliveries.verdicts())
-        self._refused = self.verdicts.where("NOT accepted").selectExpr("delivery_id", "reasons")
+        self.refused = self.verdicts.where("NOT accepted").selectExpr("delivery_id", "reasons")
 
     def accepted_lines(self, feed: Table) -> DataFrame:
         """A feed's lines from the deliveries that may load."""
-        return self._deliveries.lines(feed).join(self._refused, "delivery_id", "left_anti")
+        return self._deliveries.lines(feed).join(self.refused, "delivery_id", "left_anti")
 
     def keep_refused(self, store: Store) -> None:
         """Store every line of the refused deliveries once, with all of its delivery's reasons."""
         refused = (
-            as_refused_lines(feed, self._deliveries.lines(feed).join(self._refused, "delivery_id"))
+            as_refused_lines(feed, self._deliveries.lines(feed).join(self.refused, "delivery_id"))
             for feed in FEEDS
         )
         store.append_absent(REFUSED_LINES, stack(refused))
@@ -309,7 +314,7 @@ class DeliveryReview:
     def failures(self) -> list[str]:
         """Describe each kind of critical failure. There are no more kinds than there are rules."""
         kinds = (
-            self._refused.selectExpr("delivery_id", "explode(reasons) AS reason")
+            self.refused.selectExpr("delivery_id", "explode(reasons) AS reason")
             .groupBy("reason")
             .agg(*named(deliveries="count(*)", first="min(delivery_id)"))
         )
@@ -321,4 +326,4 @@ class DeliveryReview:
     def raise_if_refused(self) -> None:
         """Strict mode: stop once, naming all critical failures. Warnings never stop a load."""
         if failures := self.failures():
-            raise QualityError(failures)
+            raise QualityError(failures, self.refused)

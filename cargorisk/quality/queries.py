@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargorisk.ingest.payloads import first_days, normalized_days
 from cargorisk.operators.keyed import with_is_new
-from cargorisk.quality.audit import audit_constraints, audit_references
+from cargorisk.quality.audit import audit_constraints, audit_references, unscored_pairs
 from cargorisk.quality.codes import add_placeholders
 from cargorisk.quality.deliveries import Deliveries, DeliveryReview
 from cargorisk.quality.forecasts import PayloadReview, check_files, out_of_range_days
@@ -101,6 +101,11 @@ def check_store_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_references(Dataset(spark, data_dir), *MASTER_TABLES, DAILY_FORECASTS)
 
 
+def check_unscored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cargo that is held somewhere but can never get a risk level, and why."""
+    return unscored_pairs(Dataset(spark, data_dir))
+
+
 def check_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored tables' keys, required values, text lengths and plausible ranges."""
     return audit_constraints(Dataset(spark, data_dir), *MASTER_TABLES, DAILY_FORECASTS)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cargorisk.plans.assessments import store_assessments
 from cargorisk.reports import browse
-from cargorisk.reports.filters import Day
+from cargorisk.reports.filters import Day, in_date_order
 from cargorisk.reports.pages import CargoPage, ExecutivePage, WarehousePage, stack_panels
 from cargorisk.reports.publish import publish, rows_per_view_and_date
 from cargorisk.reports.views import Views
@@ -108,8 +108,8 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assessments per day and risk level over all locations."""
-    return ExecutivePage(_views(spark, data_dir)).risk_timeline()
+    """Assessments per day and risk level over all locations, in date order."""
+    return in_date_order(ExecutivePage(_views(spark, data_dir)).risk_timeline())
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

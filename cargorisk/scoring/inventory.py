@@ -48,6 +48,7 @@ class Inventory:
     """
 
     def __init__(self, warehouses: DataFrame, pairs: DataFrame, cargo_types: DataFrame):
+        self._cargo_types = cargo_types
         self.warehouses = warehouses.selectExpr(*WAREHOUSES.data_columns)
         self.pairs = pairs.selectExpr(*PAIR_KEY)
         self.limits = cargo_types.selectExpr(
@@ -66,6 +67,10 @@ class Inventory:
         held = source.read(WAREHOUSE_CARGO) if pairs is None else pairs
         return cls(source.read(WAREHOUSES), held, source.read(CARGO_TYPES))
 
+    def with_distinct_pairs(self) -> Inventory:
+        """The same inventory with each pair once, should an imported table list one twice."""
+        return Inventory(self.warehouses, self.pairs.distinct(), self._cargo_types)
+
     @cached_property
     def sites(self) -> DataFrame:
         """One row per location and cargo type held there, with ``warehouse_count`` and limits."""

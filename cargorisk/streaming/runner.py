@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cargorisk.schema import Table
 from cargorisk.sources import scratch
-from cargorisk.sources.text_files import JSON_READ_OPTIONS
+from cargorisk.sources.text_files import JSON_READ_OPTIONS, write_json
 
 Job = Callable[[DataFrame], object]
 
@@ -63,7 +63,10 @@ class LandingStream:
 
     def land(self, rows: DataFrame) -> None:
         """Add rows to the landing folder as new files."""
-        rows.write.save(self.folder, self.file_format, mode="append")
+        if self.file_format == "json":
+            write_json(rows, self.folder)
+        else:
+            rows.write.parquet(self.folder, mode="append")
 
     def replay(self, waves: Iterable[DataFrame], job: Job) -> None:
         """Run an archive through the stream, catching up after each wave has landed."""

@@ -123,7 +123,7 @@ def _lines(*rows: tuple) -> list[tuple]:
 def awkward_rows() -> dict[str, list]:
     """Rows for each table. One location has enough warehouses to be split into shards."""
     names = ["Depot", "depot", "Depot ", None, "", "😀" * 255, "￮"]
-    places = [HUB] * 140 + [TWIN, TWIN, None, UNLISTED]
+    places = [HUB] * 140 + [TWIN, TWIN, None, UNLISTED, 404]
     warehouses = [(-n, names[n % len(names)], None, place) for n, place in enumerate(places)]
     return {
         "locations": [

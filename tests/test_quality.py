@@ -52,6 +52,7 @@ def test_strict_mode_stops_once_and_names_every_failure(deliveries):
     with pytest.raises(QualityError) as stop:
         deliveries.raise_if_refused()
     assert len(stop.value.failures) == 17
+    assert rows_of(stop.value.refused, "delivery_id") == [(-6,), (-4,), (-3,), (-2,)]
     for failure in (
         "warehouse_feed.warehouse_id.duplicate_key in 2 deliveries, first in -3",
         "warehouse_feed.location_id.unknown_reference",
