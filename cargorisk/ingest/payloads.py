@@ -101,11 +101,6 @@ def judge(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     return inspected.selectExpr("*", f"{fault} AS fault", f"{fault} IS NULL AS accepted")
 
 
-def accepted_days(payloads: DataFrame, locations: DataFrame) -> DataFrame:
-    """The days of every accepted payload row, so a day appears once for each revision or copy."""
-    return at_known_locations(to_stored_values(complete_days(payloads)), locations)
-
-
 def first_days(
     payloads: DataFrame, locations: DataFrame, order: Sequence[str] = FETCH_ORDER
 ) -> DataFrame:

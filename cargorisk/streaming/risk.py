@@ -9,9 +9,11 @@ from cargorisk.functions.risk import level_of
 from cargorisk.ingest.payloads import (
     ARRIVAL_ORDER,
     FETCH_ORDER,
-    accepted_days,
+    at_known_locations,
     busy_locations,
+    complete_days,
     newest_days,
+    to_stored_values,
 )
 from cargorisk.operators.keyed import first_per_key, last_per_key
 from cargorisk.policy import ELEVATED, VERY_HIGH
@@ -57,8 +59,9 @@ def raise_alerts(store: Store, payloads: DataFrame) -> None:
 
     Later payloads neither repeat nor withdraw it.
     """
-    days = accepted_days(payloads, store.read(LOCATIONS))
-    exposures = busy_locations(payloads).join(days, Inventory.of(store).sites, "payload_id")
+    sites = at_known_locations(Inventory.of(store).sites, store.read(LOCATIONS))
+    days = to_stored_values(complete_days(payloads))
+    exposures = busy_locations(payloads).join(days, sites, spread_by="payload_id")
     severe = with_scores(exposures).where(f"risk_score = {VERY_HIGH}").selectExpr(
         *RISK_ALERTS.key, *ARRIVAL_ORDER, "temp_score", "humidity_score", "warehouse_count"
     )
