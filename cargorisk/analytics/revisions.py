@@ -14,7 +14,6 @@ from cargorisk.ingest.payloads import (
     at_known_locations,
     busy_locations,
     complete_days,
-    distinct_payloads,
 )
 from cargorisk.operators.keyed import last_per_key
 from cargorisk.policy import HORIZON_DAYS
@@ -65,7 +64,7 @@ def outdated_levels(inventory: Inventory, payloads: DataFrame, locations: DataFr
 def revision_drift(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """The mean error of earlier forecasts against a day's final one, by location and days ahead."""
     values = (f"{hundredths(HIGHS)} AS temp", f"{hundredths(HUMIDITIES)} AS humidity")
-    days = complete_days(distinct_payloads(payloads)).selectExpr(
+    days = complete_days(payloads, once=True).selectExpr(
         *DAY_KEY, "payload_id", "lead_days", *values
     )
     versions = complete_days(payloads).selectExpr(*DAY_KEY, *FETCH_ORDER, *values)

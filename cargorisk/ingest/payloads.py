@@ -7,7 +7,7 @@ is never exploded.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -89,7 +89,13 @@ def expand_series(payloads: DataFrame) -> DataFrame:
 
 def normalized_days(payloads: DataFrame) -> DataFrame:
     """The days of every well-formed payload in the stored layout, accepted or not."""
-    return to_stored_values(_explode_days(inspect(distinct_payloads(payloads)), "true"))
+    return to_stored_values(_explode_days(distinct_payloads(inspect(payloads)), "true"))
+
+
+def warned_days(payloads: DataFrame) -> DataFrame:
+    """The ``normalized_days`` of the few payloads with a range warning; only those are shuffled."""
+    days = _explode_days(inspect(payloads), "temp_warnings + humidity_warnings > 0")
+    return to_stored_values(days).distinct()
 
 
 def judge(payloads: DataFrame, locations: DataFrame) -> DataFrame:
@@ -102,14 +108,18 @@ def judge(payloads: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def first_days(
-    payloads: DataFrame, locations: DataFrame, order: Sequence[str] = FETCH_ORDER
+    payloads: DataFrame,
+    locations: DataFrame,
+    order: Sequence[str] = FETCH_ORDER,
+    variables: Iterable[str] = tuple(VARIABLES),
 ) -> DataFrame:
     """One row per location and date, from the first accepted payload that covers it.
 
     Revisions are dropped before values are rounded or locations looked up, so those steps see
     each day once and a location that is fetched very often weighs no more than any other.
+    Naming fewer ``variables`` keeps the others out of the shuffle.
     """
-    offers = complete_days(payloads).selectExpr(*DAY_KEY, *order, *VARIABLES)
+    offers = complete_days(payloads).selectExpr(*DAY_KEY, *order, *variables)
     return at_known_locations(to_stored_values(first_per_key(offers, DAY_KEY, order)), locations)
 
 
@@ -121,13 +131,15 @@ def newest_days(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     return to_stored_values(_explode_days(at_known_locations(newest, locations), "complete"))
 
 
-def complete_days(payloads: DataFrame, only_if: str = "true") -> DataFrame:
+def complete_days(payloads: DataFrame, only_if: str = "true", once: bool = False) -> DataFrame:
     """The days of payloads that are accepted provided their location is known, values as sent.
 
     ``lead_days`` is a day's distance from its payload's first day. ``only_if`` is a further
-    condition on the findings of ``inspect``.
+    condition on the findings of ``inspect``. ``once`` drops copies of a payload at the price of a
+    shuffle, which is not needed for picking a first or last row.
     """
-    return _explode_days(inspect(payloads), f"null_values = 0 AND {only_if}")
+    inspected = distinct_payloads(inspect(payloads)) if once else inspect(payloads)
+    return _explode_days(inspected, f"null_values = 0 AND {only_if}")
 
 
 def to_stored_values(days: DataFrame) -> DataFrame:

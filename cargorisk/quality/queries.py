@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargorisk.ingest.payloads import first_days, normalized_days
+from cargorisk.ingest.payloads import CODES, first_days, warned_days
 from cargorisk.operators.keyed import with_is_new
 from cargorisk.quality.audit import audit_constraints, audit_references, unscored_pairs
 from cargorisk.quality.codes import add_placeholders
@@ -34,7 +34,7 @@ def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the forecast days with implausible temperatures or impossible humidity."""
-    days = normalized_days(Dataset(spark, data_dir).read(FORECAST_PAYLOADS))
+    days = warned_days(Dataset(spark, data_dir).read(FORECAST_PAYLOADS))
     return out_of_range_days(days).selectExpr(
         "payload_id",
         "forecast_date",
@@ -85,7 +85,7 @@ def repair_weather_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code table after adding a placeholder for each code that only the new batch knows."""
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, WEATHER_CODES)
-    batch = first_days(data.read(FORECAST_PAYLOADS), data.read(LOCATIONS))
+    batch = first_days(data.read(FORECAST_PAYLOADS), data.read(LOCATIONS), variables=[CODES])
     add_placeholders(store, checkpoint(batch.select("weather_code_id").distinct()))
     repaired = with_is_new(store.read(WEATHER_CODES), data.read(WEATHER_CODES), WEATHER_CODES.key)
     return repaired.withColumnRenamed("is_new", "is_placeholder")

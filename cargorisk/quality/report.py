@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cargorisk.ingest.payloads import FAULTS, distinct_payloads, first_days, judge
+from cargorisk.ingest.payloads import CODES, FAULTS, distinct_payloads, first_days, judge
 from cargorisk.operators.keyed import missing_keys, stack
 from cargorisk.quality.audit import count_checks
 from cargorisk.quality.deliveries import DELIVERY_FAULTS, Deliveries
@@ -35,7 +35,7 @@ _CRITICAL = "check_name IN ('payload_fault', 'forecast_nulls', 'delivery_fault')
 def load_quality(source: TableSource) -> DataFrame:
     """Run every check on a load's input, with one row per check whether it passes or not."""
     payloads, locations = source.read(FORECAST_PAYLOADS), source.read(LOCATIONS)
-    batch = first_days(payloads, locations)
+    batch = first_days(payloads, locations, variables=[CODES])
     unlisted = missing_keys(batch, source.read(WEATHER_CODES), "weather_code_id")
     counts = [
         count_checks(distinct_payloads(judge(payloads, locations)), _PAYLOAD_CHECKS),

@@ -75,7 +75,7 @@ class Database:
         """Create each absent table with its keys. Existing tables keep their rows."""
         for table in tables:
             if not self._exists(table.name):
-                self.execute(self._definition(table, table.name))
+                self.execute(self._definition(table))
 
     def read(self, table: Table) -> DataFrame:
         """Read a table over several connections, each taking a range of its primary key."""
@@ -146,7 +146,7 @@ class Database:
             self.url, stage or table.name, "overwrite" if stage else "append", self.properties
         )
 
-    def _definition(self, table: Table, name: str) -> str:
+    def _definition(self, table: Table) -> str:
         filled = {*table.key, table.serial}
         parts = [
             f"{column} {self._type(table, column)}{' NOT NULL' if column in filled else ''}"
@@ -156,7 +156,7 @@ class Database:
         if table.serial:
             date_first = sorted(table.key, key=lambda column: column != table.partition)
             parts.append(f"UNIQUE ({', '.join(date_first)})")
-        return f"CREATE TABLE {name} ({', '.join(parts)})"
+        return f"CREATE TABLE {table.name} ({', '.join(parts)})"
 
     def _type(self, table: Table, name: str) -> str:
         kind = table.columns[name]

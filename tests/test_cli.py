@@ -10,8 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from cargorisk.cli import main, named_queries
+from cargorisk.plans.extract import SUMMARY_EXTRACT
 from tests import edge_week
-from tests.builders import TABLES
+from tests.awkward import HEADER
+from tests.builders import TABLES, arrow_table, instant, payload
+
+LINE = "2024-03-08,1,50,40,60,10"
 
 
 def values(folder: Path) -> list[tuple]:
@@ -62,6 +66,32 @@ def test_a_view_comes_in_date_order(loaded_store, tmp_path):
     assert [row[1] for row in values(tmp_path / "out")] == edge_week.DATES[2:]
 
 
+def test_each_maintenance_command_does_its_part(spark, dataset, store, tmp_path):
+    saved_file = (1, "forecast", "Ashby", "Mereland", instant("2024-03-08"), f"{HEADER}\n{LINE}")
+    delivery = edge_week.as_input(
+        forecast_payloads=[payload(1, "2024-03-09", steps=1)], pair_feed=[(1, 2)]
+    )
+    inputs = dataset(**{**edge_week.as_stored(), **delivery}, csv_files=[saved_file]).folder
+    (tmp_path / "landing").mkdir()
+    landed = arrow_table("forecast_payloads", [payload(2, "2024-03-10", steps=1)])
+    pq.write_table(landed, tmp_path / "landing" / "1.parquet")
+
+    for command in (
+        f"init --input {inputs}",
+        f"load-files --input {inputs}",
+        "assess --start 2024-03-07",
+        f"load-master-data --input {inputs} --strict",
+        "repair --start 2024-03-08",
+        f"backfill --input {inputs}",
+        f"stream load --landing {tmp_path}/landing --checkpoint {tmp_path}/progress",
+        "refresh-extract",
+    ):
+        assert main([*command.split(), "--store", store.root]) == 0, command
+
+    per_day = store.read(SUMMARY_EXTRACT).groupBy("forecast_date").sum("cargo_types_stored")
+    assert {date.day: pairs for date, pairs in per_day.collect()} == {7: 12, 8: 13, 9: 13, 10: 13}
+
+
 def test_failures_exit_with_one(spark, dataset, tmp_path, caplog):
     store = str(tmp_path / "store")
     assert main(["daily-load", "--input", str(tmp_path), "--store", store]) == 1
