@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 # No result depends on these; they only affect speed and housekeeping.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
