@@ -1,8 +1,6 @@
--- uses: revision_exposures as exposures, rated
+-- uses: newest_exposures as exposures, rated
 SELECT warehouse_id, payload_id, fetched_at, count(*) AS assessments,
        count(*) FILTER (risk_score >= 3) AS elevated, arg_max(risk_level, risk_score) AS worst_level,
        min(forecast_date) FILTER (risk_score >= 3) AS first_elevated_date
 FROM rated
-WHERE payload_id IN (
-    SELECT last(payload_id ORDER BY fetched_at, payload_id) FROM accepted_days GROUP BY location_id)
 GROUP BY ALL

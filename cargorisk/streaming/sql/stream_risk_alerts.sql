@@ -1,7 +1,5 @@
 -- uses: revision_exposures as exposures, rated
-SELECT location_id, cargo_type_id, forecast_date, payload_id, landed_at, temp_risk, humidity_risk,
-       count(*) AS warehouse_count
+SELECT DISTINCT ON (location_id, cargo_type_id, forecast_date) location_id, cargo_type_id, forecast_date,
+       payload_id, landed_at, temp_risk, humidity_risk, warehouse_count
 FROM rated WHERE risk_level = 'Very High'
-GROUP BY location_id, cargo_type_id, forecast_date, payload_id, landed_at, temp_risk, humidity_risk
-QUALIFY row_number() OVER (
-    PARTITION BY location_id, cargo_type_id, forecast_date ORDER BY landed_at, payload_id) = 1
+ORDER BY landed_at, payload_id
