@@ -54,6 +54,14 @@ STREAM_JOBS = {
     "outages": (monitors.track_outages, FORECAST_PAYLOADS),
 }
 
+# Each report page and the filters that it offers.
+_PAGE_FILTERS = ("start", "end", "levels", "names", "regulators")
+_PAGES = {
+    "executive": (ExecutivePage, ("start", "end", "levels")),
+    "warehouse": (WarehousePage, ("names", "levels")),
+    "cargo": (CargoPage, ("names", "regulators", "levels")),
+}
+
 _QUERY_PACKAGES = ("ingest", "quality", "plans", "reports", "analytics", "streaming")
 
 _LIST = {"nargs": "*", "default": ()}
@@ -66,7 +74,7 @@ _OPTIONS = {
     "--start": {"type": dt.date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
     "--end": {"type": dt.date.fromisoformat, "help": "last date, as YYYY-MM-DD"},
     "--levels": {**_LIST, "choices": LEVELS},
-    "--locations": {**_LIST, "type": int, "help": "location ids, for the executive page"},
+    "--locations": {**_LIST, "type": int, "help": "location ids"},
     "--names": {**_LIST, "help": "warehouse or cargo names, for their page"},
     "--regulators": {**_LIST, "help": "for the cargo page"},
     "--database": {"required": True, "help": "catalog database to hold the views"},
@@ -77,7 +85,7 @@ _OPTIONS = {
     "--batch-files": {"type": int, "help": "the most files to take in one batch"},
     "--parameters": {**_LIST, "metavar": "NAME=VALUE", "help": "values for :NAME markers"},
     "job": {"choices": STREAM_JOBS},
-    "page": {"choices": ("executive", "warehouse", "cargo")},
+    "page": {"choices": _PAGES},
     "view": {"choices": VIEW_NAMES},
     "statement": {"help": "SQL over the seven tables and the four vw_* views"},
     "name": {"help": "one of the queries listed in the README"},
@@ -189,13 +197,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Produce a report page from the stored assessments, one table per panel."""
-    views = StoredViews(Store(spark, args.store))
-    if args.page == "executive":
-        page = ExecutivePage(views, args.start, args.end, args.levels, args.locations)
-    elif args.page == "warehouse":
-        page = WarehousePage(views, args.names, args.levels)
-    else:
-        page = CargoPage(views, args.names, args.regulators, args.levels)
+    page_type, offered = _PAGES[args.page]
+    filters = {name: getattr(args, name) for name in _PAGE_FILTERS if getattr(args, name)}
+    if unsupported := [f"--{name}" for name in filters if name not in offered]:
+        raise ValueError(f"The {args.page} page has no filter {', '.join(unsupported)}")
+    page = page_type(StoredViews(Store(spark, args.store), args.locations), **filters)
     for name, rows in page.panels().items():
         log.info("Panel %s", name)
         _deliver(rows, args.output and f"{args.output}/{name}")

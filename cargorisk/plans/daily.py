@@ -14,6 +14,7 @@ from cargorisk.operators.keyed import upsert
 from cargorisk.plans.assessments import assess_new_days
 from cargorisk.plans.forecasts import append_forecasts, ingest_payloads, stored_days
 from cargorisk.plans.master_data import delivered_pairs, merge_deliveries
+from cargorisk.quality.audit import require_unique_key
 from cargorisk.quality.codes import add_placeholders
 from cargorisk.quality.deliveries import Deliveries, DeliveryReview, QualityError
 from cargorisk.schema import DAILY_FORECASTS, FEEDS, FORECAST_PAYLOADS, LOCATIONS, MASTER_TABLES
@@ -59,8 +60,13 @@ def run_daily_load(inputs: Dataset, store: Store, strict: bool = False) -> RunSu
     """
     inputs.require(*INPUT_TABLES)
     spark = store.spark
-    concurrently(spark, *(partial(inputs.check_columns, table) for table in INPUT_TABLES))
-    locations = upsert(store.read(LOCATIONS), inputs.read(LOCATIONS), LOCATIONS.key)
+    given_locations = inputs.read(LOCATIONS)
+    concurrently(
+        spark,
+        *(partial(inputs.check_columns, table) for table in INPUT_TABLES),
+        partial(require_unique_key, LOCATIONS, given_locations),
+    )
+    locations = upsert(store.read(LOCATIONS), given_locations, LOCATIONS.key)
 
     def review_deliveries() -> tuple[DeliveryReview, int]:
         review = DeliveryReview(Deliveries(inputs, locations))

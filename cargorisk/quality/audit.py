@@ -85,6 +85,13 @@ def audit_failures(source: TableSource, *tables: Table) -> list[str]:
     ]
 
 
+def require_unique_key(table: Table, rows: DataFrame) -> None:
+    """Raise ``ValueError`` for a null or repeated key in rows that have no order to settle it."""
+    incomplete = " OR ".join(f"{name} IS NULL" for name in table.key)
+    if offender := rows.groupBy(*table.key).count().where(f"count > 1 OR {incomplete}").first():
+        raise ValueError(f"{table.name} has a null or repeated key: {offender.asDict()}")
+
+
 def unscored_pairs(source: TableSource) -> DataFrame:
     """The stored pairs that can never get a risk level, each with the first ``reason`` why.
 

@@ -54,8 +54,8 @@ def stack_panels(panels: dict[str, DataFrame], columns: Sequence[str]) -> DataFr
 class ExecutivePage(Page):
     """Headline figures, the risk timeline, the latest day's split and the weather strip.
 
-    Dates and locations filter every panel. Levels filter assessments but not the timeline, which
-    always shows the whole picture.
+    Dates filter every panel. Levels filter assessments but not the timeline, which always shows
+    the whole picture.
     """
 
     PANELS = ("headline_kpis", "risk_timeline", "risk_distribution", "weather_risk_strip")
@@ -66,13 +66,9 @@ class ExecutivePage(Page):
         start: Day | None = None,
         end: Day | None = None,
         levels: Collection[str] = (),
-        location_ids: Collection[int] = (),
     ):
-        def in_scope(rows: DataFrame) -> DataFrame:
-            return matching(between_dates(rows, start, end), location_id=location_ids)
-
-        self._weather = in_scope(views.daily_forecast)
-        self._days = in_scope(views.day_counts)
+        self._weather = between_dates(views.daily_forecast, start, end)
+        self._days = between_dates(views.day_counts, start, end)
         self._scores = [score for score, name in enumerate(LEVELS) if not levels or name in levels]
 
     def panels(self) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cargorisk.functions.expressions import named, sums
 from cargorisk.functions.risk import level_of
 from cargorisk.policy import HIGH, LEVELS, LOW, MODERATE, UNKNOWN, VERY_HIGH
+from cargorisk.reports.filters import matching
 from cargorisk.schema import (
     DAILY_FORECASTS,
     DAY_KEY,
@@ -72,11 +73,12 @@ class Views:
 
     Besides the four views there are three working tables for the report pages, from the finest to
     the coarsest: ``detail``, ``tally`` and ``day_counts``. A panel takes the coarsest that will do.
+    ``location_ids``, if any are given, narrow all of them.
     """
 
-    def __init__(self, source: TableSource):
+    def __init__(self, source: TableSource, location_ids: Collection[int] = ()):
         self._source = source
-        self.forecasts = source.read(DAILY_FORECASTS)
+        self.forecasts = matching(source.read(DAILY_FORECASTS), location_id=location_ids)
 
     @cached_property
     def daily_forecast(self) -> DataFrame:
@@ -164,9 +166,10 @@ class StoredViews(Views):
     An assessment's location is the one it was scored for, even if its warehouse has moved since.
     """
 
-    def __init__(self, source: TableSource):
-        super().__init__(source)
-        self._assessments = source.read(RISK_ASSESSMENTS).drop("location_id")
+    def __init__(self, source: TableSource, location_ids: Collection[int] = ()):
+        super().__init__(source, location_ids)
+        assessments = matching(source.read(RISK_ASSESSMENTS), location_id=location_ids)
+        self._assessments = assessments.drop("location_id")
 
     @cached_property
     def risk_assessments(self) -> DataFrame:

@@ -97,6 +97,8 @@ def test_failures_exit_with_one(spark, dataset, tmp_path, caplog):
     assert main(["daily-load", "--input", str(tmp_path), "--store", store]) == 1
     assert main(["query", "no_such_query", "--input", str(tmp_path)]) == 1
     assert main(["load-database", "--store", store]) == 1
+    assert main(["report", "cargo", "--store", store, "--end", "2024-03-01"]) == 1
+    assert "The cargo page has no filter --end" in caplog.text
 
     dangling_pair = dataset(warehouse_cargo=[(1, 1)])
     assert main(["init", "--input", dangling_pair.folder, "--store", store]) == 0

@@ -165,6 +165,14 @@ def test_a_strict_load_names_all_failures_and_loads_nothing(dataset, store):
     assert all(store.read(table).isEmpty() for table in STORE_TABLES)
 
 
+@pytest.mark.parametrize("bad_id", [1, None])
+def test_a_repeated_or_null_location_id_stops_the_load_before_any_write(dataset, store, bad_id):
+    inputs = dataset(**edge_week.as_input(locations=[*edge_week.LOCATIONS, (bad_id, "Byford")]))
+    with pytest.raises(ValueError, match="null or repeated key"):
+        run_daily_load(inputs, store)
+    assert not Path(store.root).exists()
+
+
 def test_a_missing_input_stops_the_load_before_any_write(dataset, store):
     inputs = dataset(**edge_week.as_input())
     Path(inputs.folder, "pair_feed.parquet").unlink()

@@ -85,6 +85,9 @@ def test_stored_and_fresh_assessments_give_the_same_reports(dataset, store):
         lambda views: CargoPage(views).risk_drivers(),
     ):
         assert rows_of(report(StoredViews(store))) == rows_of(report(Views(data)))
+    for views_type in (Views, StoredViews):
+        assert views_type(store, location_ids=[1]).warehouse_summary.count() == 35
+        assert views_type(store, location_ids=[2]).warehouse_summary.isEmpty()
 
 
 def test_lists_come_most_severe_first(views):
