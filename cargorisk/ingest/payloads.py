@@ -103,7 +103,7 @@ def judge(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     fault = """CASE WHEN shape_fault IS NOT NULL THEN shape_fault
                     WHEN null_values > 0 THEN 'missing_value'
                     WHEN is_orphan THEN 'unknown_location' END"""
-    inspected = with_is_orphan(inspect(payloads), locations, "location_id")
+    inspected = with_is_orphan(inspect(payloads), locations, "location_id", spread_by="payload_id")
     return inspected.selectExpr("*", f"{fault} AS fault", f"{fault} IS NULL AS accepted")
 
 

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargorisk.functions.expressions import json_literal
+from cargorisk.operators.skew import SHARD, HotKeys
+from cargorisk.sources.scratch import checkpoint
 
-MAX_BROADCAST_KEYS = 100_000
+# About 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,19 +87,19 @@ def missing_keys(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return used.join(known, key, "left").where("_known IS NULL").drop("_known")
 
 
-def with_is_orphan(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def with_is_orphan(rows: DataFrame, parents: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Add ``is_orphan``: whether a row's integer key is null or not in the parent table.
 
     Both tables may be huge, but dangling keys are normally few. Those are found first, from the key
-    column alone, and broadcast, so the rows stay where they are. If there are too many to
-    broadcast, the rows are shuffled after all.
+    column alone, and broadcast, so the rows stay where they are. If there are too many for that,
+    the rows are shuffled after all, with hot keys split by the column ``spread_by``.
     """
-    dangling = missing_keys(rows, parents, key)
-    found = dangling.take(MAX_BROADCAST_KEYS + 1)
-    if len(found) <= MAX_BROADCAST_KEYS:
-        keys = json_literal([value for (value,) in found], "ARRAY<BIGINT>")
-        dangling = F.broadcast(rows.sparkSession.tvf.explode(keys).toDF(key))
-    return rows.join(dangling.selectExpr(key, "true AS _dangling"), key, "left").selectExpr(
+    dangling = checkpoint(missing_keys(rows, parents, key)).selectExpr(key, "true AS _dangling")
+    if dangling.count() <= MAX_BROADCAST_KEYS:
+        flagged = rows.join(F.broadcast(dangling), key, "left")
+    else:
+        flagged = HotKeys(rows, [key]).join(rows, dangling, spread_by, how="left").drop(SHARD)
+    return flagged.selectExpr(
         "* EXCEPT (_dangling)", f"coalesce(_dangling, {key} IS NULL) AS is_orphan"
     )
 

@@ -50,14 +50,15 @@ def test_first_and_last_take_whole_rows(spark):
 def test_orphans_are_the_same_with_and_without_a_broadcast(spark, monkeypatch, most_to_broadcast):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", most_to_broadcast)
     rows = spark.sql(f"VALUES (1), (1), (NULL), (-7), (-7), ({2**63 - 1}) AS rows(id)")
-    flagged = keyed.with_is_orphan(rows, spark.range(5), "id")
+    flagged = keyed.with_is_orphan(rows, spark.range(5), "id", spread_by="id")
     assert [is_orphan for _, is_orphan in rows_of(flagged)] == [True] * 3 + [False] * 2 + [True]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_hot_key_join_equals_a_plain_join_and_splits_the_hot_key(spark, monkeypatch, how):
+def test_hot_key_join_equals_a_plain_join_and_splits_hot_and_null_keys(spark, monkeypatch, how):
     monkeypatch.setattr(skew, "MAX_SPLIT_KEYS", 2)
-    many = spark.range(3000).selectExpr("id", "IF(id < 1000, 0, nullif(id % 20, 0)) AS key")
+    key = "CASE WHEN id < 1000 THEN 0 WHEN id >= 2000 THEN id % 20 END"
+    many = spark.range(4000).selectExpr("id", f"{key} AS key")
     few = spark.range(45).selectExpr("id AS day", "nullif(id % 15, 7) AS key")
 
     joined = skew.HotKeys(many, ["key"], rows_per_shard=50).join(many, few, "id", how=how)
