@@ -1,7 +1,8 @@
-"""Looking at folders on whichever file system Spark can reach (HDFS, object stores, local)."""
+"""Files and folders on whichever file system Spark can reach (HDFS, object stores, local)."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,26 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
+    folder, _, name = path.rpartition("/")
+    filesystem, location = _resolve(spark, path)
+    _, hidden = _resolve(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = filesystem.create(hidden, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if filesystem.exists(location) or not filesystem.rename(hidden, location):
+        raise FileExistsError(path)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
