@@ -65,7 +65,7 @@ class Tokenizer:
         lines = (line.split() for line in file.read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode[K](self, texts: Iterable[tuple[K, str]]) -> Iterator[tuple[Sequence[K], pa.ListArray]]:
+    def encode[K](self, texts: Iterable[tuple[K, str]]) -> Iterator[tuple[Sequence[K], pa.Array]]:
         """For labelled texts, their labels and their ids: in order, and several at a time."""
         block, words, total = [], _WordNumbers(), 0
         for label, text in texts:
@@ -81,13 +81,15 @@ class Tokenizer:
         """The bytes of each list of ids. Raises ``ValueError`` for an id that is no token."""
         flat = ids.flatten().drop_null()
         if len(flat) < len(ids.flatten()):
-            ids = pa.array([[n for n in row or () if n is not None] for row in ids.to_pylist()], ids.type)
+            lists = [[n for n in row or () if n is not None] for row in ids.to_pylist()]
+            ids = pa.array(lists, ids.type)
         flat = flat.to_numpy()
-        if len(flat) and not (0 <= flat.min() and flat.max() < self._size and self._lengths[flat].all()):
+        if ((flat < 0) | (flat >= self._size)).any() or not self._lengths[flat].all():
             raise ValueError("An id is not in the vocabulary")
         lengths = self._lengths[flat]
-        bounds = arrays.offsets(lengths)[arrays.offsets(ids.value_lengths().fill_null(0).to_numpy())]
-        return arrays.parcels(self._spelling[arrays.ranges(self._starts[flat], lengths)], np.diff(bounds))
+        first_ids = arrays.offsets(ids.value_lengths().fill_null(0).to_numpy())
+        spelled = self._spelling[arrays.ranges(self._starts[flat], lengths)]
+        return arrays.parcels(spelled, np.diff(arrays.offsets(lengths)[first_ids]))
 
     def _encode_block(self, block: list[tuple], words: _WordNumbers) -> Iterator[tuple]:
         spelled = np.frombuffer("".join(words).encode(), np.uint8)
@@ -105,7 +107,7 @@ class Tokenizer:
             yield labels, pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
     def _replay(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Apply all merges. A merged token takes its left part's place, and the right is ``_NONE``."""
+        """Apply all merges. A merged token replaces its left part, and ``_NONE`` the right."""
         after = np.arange(1, len(tokens) + 1, dtype=np.int32)
         before = after - 2
         after[bounds[1:] - 1] = before[bounds[:-1]] = _NONE
@@ -124,7 +126,8 @@ class Tokenizer:
             left, merged = left[order[known]], self._merged[entry[known]]
             due[left] = merged
             starts = arrays.run_starts(merged)
-            for rank, (a, b) in zip(merged[starts].tolist(), pairwise([*starts.tolist(), len(left)])):
+            stretches = pairwise([*starts.tolist(), len(left)])
+            for rank, (a, b) in zip(merged[starts].tolist(), stretches):
                 if rank not in positions_of:
                     heapq.heappush(pending, rank)
                 positions_of[rank].append(left[a:b])
@@ -174,7 +177,7 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False) -> DataFrame:
-    """Per row: ``doc_id`` and ``token_ids``, and on request the bytes ``decoded`` from those ids."""
+    """Per row: ``doc_id`` and ``token_ids``, and on request the bytes ``decoded`` from those."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_texts(batches: tasks.Batches) -> Iterator[tuple]:

@@ -1,12 +1,13 @@
 """Cutting conversations into training windows that fit a token budget.
 
 Prefix sums of the turns' tokens choose spans of whole turns. Every later window repeats the opening
-system turn and a little history, and masks what it repeats, so each assistant text is a target once.
+system turn and a little history, and masks what it repeats, so each assistant text is a target
+once.
 
 Turns are ordered by ``turn``, nulls last, with ties broken by role and text. A null role or text is
-empty, repeated rows are repeated turns, and rows without a ``conv_id`` form one conversation. A turn
-is never cut: one that does not fit beside the system turn gets a window that exceeds the budget. An
-empty table gives an empty result, and other columns play no part.
+empty, repeated rows are repeated turns, and rows without a ``conv_id`` form one conversation. A
+turn is never cut: one that does not fit beside the system turn gets a window that exceeds the
+budget. An empty table gives an empty result, and other columns play no part.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ class Budget:
 def format_windows(turns: DataFrame, tokenizer: Tokenizer, budget: Budget = Budget()) -> DataFrame:
     """The windows of each ``conv_id``, whose order is that of ``section`` and ``window``.
 
-    Each has its ``text``, ``n_tokens``, the number ``n_repeated`` of turns at its start that were in
-    an earlier window, and as ``loss_spans`` the code point ranges of its new assistant texts.
+    Each has its ``text``, ``n_tokens``, the number ``n_repeated`` of turns at its start that were
+    in an earlier window, and as ``loss_spans`` the code point ranges of its new assistant texts.
     """
     shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -67,7 +68,9 @@ def format_windows(turns: DataFrame, tokenizer: Tokenizer, budget: Budget = Budg
         .sortWithinPartitions("conversation", "section", "is_new", *_ORDER)
         .select("conversation.conv_id", "section", "role", "text", "is_new")
     )
-    return tasks.map_batches(in_order, lambda rows: tasks.as_columns(write_windows(rows)), _WINDOW_SCHEMA)
+    return tasks.map_batches(
+        in_order, lambda batches: tasks.as_columns(write_windows(batches)), _WINDOW_SCHEMA
+    )
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -165,7 +168,8 @@ def _window(turns: list[_Turn]) -> tuple:
     repeated = sum(not turn.is_new for turn in turns)
     for turn in turns:
         turn.is_new = False
-    return "".join(turn.text for turn in turns), sum(turn.tokens for turn in turns), repeated, targets
+    text = "".join(turn.text for turn in turns)
+    return text, sum(turn.tokens for turn in turns), repeated, targets
 
 
 def _digest_conversations(batches: tasks.Batches) -> Iterator[tuple]:

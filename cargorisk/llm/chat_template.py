@@ -3,8 +3,8 @@
     ### User:
     What does <\\/turn> mean?</turn>
 
-Inside a text, backslashes, runs of three or more ``#`` and the end mark are escaped with backslashes.
-So no text can pose as another turn, and every text can be restored exactly.
+Inside a text, backslashes, runs of three or more ``#`` and the end mark are escaped with
+backslashes. So no text can pose as another turn, and every text can be restored exactly.
 """
 
 from __future__ import annotations

@@ -44,8 +44,10 @@ class Contamination:
     broadcast_bytes: int = 128 * 2**20
 
 
-def measure(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words``, ``n_hit``, sorted ``item_ids``, ``spans``, ``contaminated``.
+def measure(
+    docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated``.
 
     ``spans`` are the maximal ranges ``[start, end)`` of hit words, counted from 0.
     """
@@ -69,7 +71,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
     found = _findings(docs, benchmark, rule).where("contaminated").select(*KEY, "contaminated")
-    return documents.with_findings(docs, staged(found)).where("contaminated IS NULL").select("doc.*")
+    flagged = documents.with_findings(docs, staged(found))
+    return flagged.where("contaminated IS NULL").select("doc.*")
 
 
 def remove_hit_spans(
@@ -83,7 +86,8 @@ def remove_hit_spans(
 
     spans = staged(_findings(docs, benchmark, rule).select(*KEY, "spans"))
     after_each_word = F.split("doc.text", f"(?<=[^{_SEPARATORS}])(?=[{_SEPARATORS}])")
-    text = F.when(F.isnull("spans"), F.col("doc.text")).otherwise(let(after_each_word, without_spans))
+    cleaned = let(after_each_word, without_spans)
+    text = F.when(F.isnull("spans"), F.col("doc.text")).otherwise(cleaned)
     return documents.with_text(documents.with_findings(docs, spans), text)
 
 
@@ -112,7 +116,7 @@ def _words() -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct windows: ``phrase``, its ``width`` in words, and the ``item_ids`` that have it."""
+    """The distinct windows: ``phrase``, its ``width`` in words, and the ``item_ids`` with it."""
     return (
         benchmark.select("item_id", _words())
         .withColumn("width", F.least(F.size("words"), F.lit(window_words)))

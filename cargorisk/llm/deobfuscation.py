@@ -77,7 +77,7 @@ class TextBatch:
 
     @classmethod
     def cover(cls, texts: Iterable[str]) -> Iterator[TextBatch]:
-        """Batches of bounded size. A long text is cut after spaces; ``owners`` tells whose a piece is."""
+        """Batches of bounded size. Long texts are cut at spaces; ``owners`` numbers the texts."""
         pieces = ((n, piece) for n, text in enumerate(texts) for piece in _pieces(text.lower()))
         return map(cls, tasks.bundles(pieces, lambda piece: len(piece[1]) + 1, _CHARS_AT_ONCE))
 
@@ -240,7 +240,8 @@ def _pieces(text: str) -> Iterator[str]:
 @cache
 def _symbols() -> np.ndarray:
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    table = ((27 + points % (_SYMBOLS - 27)) * np.strings.isalpha(points.view("U1"))).astype(np.uint8)
+    is_letter = np.strings.isalpha(points.view("U1"))
+    table = np.where(is_letter, 27 + points % (_SYMBOLS - 27), 0).astype(np.uint8)
     for point in np.flatnonzero(table[: ord("ỿ")]):
         base = unicodedata.normalize("NFD", chr(point))[0]
         if "a" <= base <= "z":

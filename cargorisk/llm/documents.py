@@ -100,7 +100,7 @@ def merge_spans(ranges: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def outside_spans(length: Column, cut: Callable[[Column, Column], Column]) -> Column:
-    """``cut(first, count)`` for each stretch before, between and after ``spans``, counted from 1."""
+    """``cut(first, count)`` for each stretch around and between ``spans``, counted from 1."""
 
     def stretch(index: Column) -> Column:
         start = F.coalesce(F.get("spans", index - 1)["end"], F.lit(0))

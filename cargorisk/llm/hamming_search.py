@@ -1,10 +1,10 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing.
 
 Codes are cut into ``m`` segments, with one table each. Two codes that differ in fewer than
-``m * (r + 1)`` bits differ in at most ``r`` bits of some segment. So the search probes all tables at
-radius 0, 1, 2, ..., verifies what it finds by the full distance, and retires a query once its k-th
-best distance is below that bound (Norouzi, Punjani and Fleet, "Fast exact search in Hamming space
-with multi-index hashing", TPAMI 2014).
+``m * (r + 1)`` bits differ in at most ``r`` bits of some segment. So the search probes all tables
+at radius 0, 1, 2, ..., verifies what it finds by the full distance, and retires a query once its
+k-th best distance is below that bound (Norouzi, Punjani and Fleet, "Fast exact search in Hamming
+space with multi-index hashing", TPAMI 2014).
 
 Each table is dealt into cells by the low bits of its segment, and a query visits only the cells
 within its radius. A crowded cell is split. A task holds one cell and streams the visitors past it.
@@ -85,7 +85,8 @@ def nearest_codes(
     bound = F.coalesce(F.get("best", k - 1)["distance"], F.lit(bits))
     finished = []
     for radius in range(min(segment.width for segment in segments) + 1):
-        visits = _visits(open_queries.withColumn("bound", bound), cells, segments, cell_bits, radius)
+        bounded = open_queries.withColumn("bound", bound)
+        visits = _visits(bounded, cells, segments, cell_bits, radius)
         meetings = (
             entries.unionByName(visits, allowMissingColumns=True)
             .repartition("cell")
@@ -114,7 +115,7 @@ def _coded(rows: DataFrame, bits: int) -> DataFrame:
     words = math.ceil(bits / _WORD_BITS)
     return (
         rows.selectExpr("bigint(id) AS id", "code")
-        .where(f"id IS NOT NULL AND size(code) = {words} AND forall(code, word -> word IS NOT NULL)")
+        .where(f"id IS NOT NULL AND size(code) = {words} AND size(array_compact(code)) = {words}")
         .distinct()
     )
 
@@ -133,8 +134,11 @@ def _segments(bits: int, items: int) -> list[_Segment]:
 
 def _in_tables(rows: DataFrame, segments: list[_Segment], cell_bits: int) -> DataFrame:
     """Each row once per ``segment``, whose value is split into ``low`` and ``high`` bits."""
-    values = (f"shiftrightunsigned(code[{s.word}], {s.shift}) & {2**s.width - 1}L" for s in segments)
-    return rows.selectExpr("*", f"posexplode(array({', '.join(values)})) AS (segment, value)").selectExpr(
+    values = ", ".join(
+        f"shiftrightunsigned(code[{word}], {shift}) & {2**width - 1}L"
+        for word, shift, width in segments
+    )
+    return rows.selectExpr("*", f"posexplode(array({values})) AS (segment, value)").selectExpr(
         "* EXCEPT (value)",
         f"value & {2**cell_bits - 1}L AS low",
         f"shiftright(value, {cell_bits}) AS high",

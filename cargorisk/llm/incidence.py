@@ -136,7 +136,8 @@ def _describe(batches: tasks.Batches, width: int, crowded: Broadcast) -> Iterato
 
 def _deal(batches: tasks.Batches, width: int, crowded: Broadcast, n_tasks: int) -> Iterator[tuple]:
     """One parcel per receiving task: its share of the shingles, and whose each run of them is."""
-    for docs in tasks.bundles(tasks.records(batches), lambda d: len(d.text) + 64, _TEXT_BYTES_AT_ONCE):
+    every_doc = tasks.records(batches)
+    for docs in tasks.bundles(every_doc, lambda doc: len(doc.text) + 64, _TEXT_BYTES_AT_ONCE):
         sets = {_fingerprint(s): s for s in (shingle_set(doc.text, width) for doc in docs)}
         sizes = np.fromiter(map(len, sets.values()), np.int32)
         shingles = np.concatenate(list(sets.values()))

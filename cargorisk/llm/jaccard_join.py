@@ -149,7 +149,8 @@ def _sliced(rows: DataFrame, by: list[str], similarity: Similarity, *aggregates)
     room = F.sum(F.greatest(F.size("entries") / _ENTRIES_PER_ROW, F.lit(1)))
     slices = F.ceil(room / similarity.rows_per_block).alias("slices")
     groups = staged(rows.groupBy(*by).agg(slices, *aggregates))
-    return rows.join(groups, by).withColumn("slice", F.pmod(F.xxhash64("node", "entries"), "slices"))
+    slice_number = F.pmod(F.xxhash64("node", "entries"), "slices")
+    return rows.join(groups, by).withColumn("slice", slice_number)
 
 
 def _settled(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,7 +162,7 @@ def _settled(rows: DataFrame, similarity: Similarity) -> DataFrame:
     leader = F.max(F.struct("shared", "node"))["node"].alias("leader")
     blocks = (
         _sliced(rows, ["anchor"], similarity, leader)
-        .withColumn("at", F.expr("explode(IF(node = leader, sequence(0L, slices - 1), array(slice)))"))
+        .selectExpr("*", "explode(IF(node = leader, sequence(0L, slices - 1), array(slice))) AS at")
         .withColumn("block", F.xxhash64("anchor", "at"))
         .repartition("block")
         .sortWithinPartitions("block", F.expr("node <> leader"), "node")
@@ -180,7 +181,7 @@ def _tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of every tile that may hold a link. ``side`` is -1 or 1, or 0 on the diagonal."""
     rows = staged(
         _sliced(rows, ["anchor", "settled"], similarity).select(
-            F.struct("anchor", "settled", "slice").alias("block"), "node", "size", "entries", "prefix"
+            F.expr("struct(anchor, settled, slice) AS block"), "node", "size", "entries", "prefix"
         )
     )
     meetings = (
@@ -271,7 +272,8 @@ def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     thin = np.flatnonzero(~filled)
     for some in np.split(thin, arrays.run_starts(np.cumsum(pairs[thin]) // _CELLS_AT_ONCE))[1:]:
         partner = np.repeat(in_b[some], a.counts[in_a[some]])
-        cells = np.repeat(a.rows_of(in_a[some]), b.counts[partner]) * len(right) + b.rows_of(partner)
+        left_rows = np.repeat(a.rows_of(in_a[some]), b.counts[partner])
+        cells = left_rows * len(right) + b.rows_of(partner)
         np.add.at(overlap.reshape(-1), cells, np.repeat(b.weights[partner], b.counts[partner]))
     return overlap
 

@@ -1,8 +1,8 @@
 """Removing lines that many documents share, with Spark's own expressions only.
 
-Lines travel as 128-bit hashes. The hashes are range-partitioned and sorted by document and position,
-so the first occurrences of a line lead its run and the rest stream past. Each document gets back a
-bitmap of the lines that it keeps.
+Lines travel as 128-bit hashes. The hashes are range-partitioned and sorted by document and
+position, so the first occurrences of a line lead its run and the rest stream past. Each document
+gets back a bitmap of the lines that it keeps.
 
 A text is split at ``\\n``. Lines are compared without the ASCII white space at their ends and with
 A-Z lower-cased. One of at least ``min_chars`` code points that occurs in at least ``min_documents``
@@ -38,8 +38,8 @@ def keep_bitmaps(
 ) -> DataFrame:
     """``KEY`` and ``keep``, a sparse bitmap of the lines that stay.
 
-    ``keep`` is a sorted array of ``(word, bits)``, where bit ``b`` stands for line ``64 * word + b``.
-    Words without a set bit are left out, and so are documents that keep nothing.
+    ``keep`` is a sorted array of ``(word, bits)``, where bit ``b`` stands for line
+    ``64 * word + b``. Words without a set bit are left out, and so are documents that keep nothing.
     """
     lines = staged(_hashed_lines(docs, min_chars))
     compared = lines.where("high IS NOT NULL").withColumn(

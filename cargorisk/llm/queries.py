@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cargorisk.llm import (
     bpe,
-    chat,
     decontamination,
     hamming_search,
     jaccard_join,
@@ -38,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """The third of the documents whose labels are kept for evaluation. Rows without an id are not."""
+    """The third of the documents whose labels are kept for evaluation; none without an id."""
     return F.expr("crc32(string(doc_id)) % 3 <=> 1")
 
 
@@ -55,7 +54,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a 13-word window of the benchmark, and of which items."""
+    """How many words of each document lie in a 13-word benchmark window, and of which items."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.measure(*tables).selectExpr(
         "doc_id",

@@ -1,21 +1,23 @@
 """Finding and removing long repeated byte strings, with a distributed enhanced suffix array.
 
 Call the first ``min_bytes`` of a suffix its window. Only suffixes with equal windows share an
-interval of interest, so the array falls apart into pieces that can be sorted and scanned separately.
+interval of interest, so the array falls apart into pieces that can be sorted and scanned
+separately.
 
 1. Each window is assigned a bucket by its minimizer, the half-window inside it with the least hash.
    Equal windows get the same bucket, and about ``min_bytes / 4`` neighbours share one row.
 2. A bucket is needed only if it has several rows, and if these differ to their left. Otherwise its
-   repeats extend to the left and are found from there. So a long repeat is sent once, not piecemeal.
+   repeats extend to the left and are found from there. So a long repeat is sent once, not
+   piecemeal.
 3. The suffixes of the needed buckets are sorted, and the stack scan of ``suffix_array`` gives the
    maximal repeats with all their occurrences.
 4. A bucket that is too large for a task is scanned in slices. The digests of each slice's distinct
    windows then meet once more, to find those that repeat only across slices, and repeats that run
    through such a bucket are picked up again behind it.
 
-Texts are UTF-8 bytes, null being empty, and a match never crosses documents. Every row is a document,
-also one with a null or repeated id, so a repeated row repeats its text. An empty table gives an
-empty result, and other columns play no part.
+Texts are UTF-8 bytes, null being empty, and a match never crosses documents. Every row is a
+document, also one with a null or repeated id, so a repeated row repeats its text. An empty table
+gives an empty result, and other columns play no part.
 """
 
 from __future__ import annotations
@@ -37,8 +39,12 @@ from cargorisk.llm import arrays, documents, tasks
 from cargorisk.llm.documents import KEY, bytes_of, keyed, let, staged
 from cargorisk.llm.suffix_array import NO_BYTE, EnhancedSuffixArray
 
-_OCCURRENCE = "row_id bigint, row_hash bigint, start int, length int, repeat binary, maximal boolean"
-_LOOSE_END = np.dtype([("high", "u8"), ("low", "u8"), ("row_id", "i8"), ("row_hash", "i8"), ("start", "i4")])
+_OCCURRENCE = (
+    "row_id bigint, row_hash bigint, start int, length int, repeat binary, maximal boolean"
+)
+_LOOSE_END = np.dtype(
+    [("high", "u8"), ("low", "u8"), ("row_id", "i8"), ("row_hash", "i8"), ("start", "i4")]
+)
 _FOUND_ALREADY = -1
 
 _POSITION_BITS = 20
@@ -79,7 +85,7 @@ class _Run(NamedTuple):
 
 
 def maximal_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """Every occurrence of every maximal repeat: ``repeat`` digest, ``length``, ``doc_id``, ``start``.
+    """All occurrences of all maximal repeats: ``repeat`` digest, ``length``, ``doc_id``, ``start``.
 
     A repeat longer than ``depth`` is reported by its first ``depth`` bytes. One that is common
     enough to be scanned in slices is listed from the slices in which it is maximal. Periodic text
@@ -88,19 +94,20 @@ def maximal_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     return (
         _scanned(docs, search, nested=True)
         .where("maximal")
-        .select(F.lower(F.hex("repeat")).alias("repeat"), "length", documents.original_id(), "start")
+        .select(F.expr("lower(hex(repeat)) AS repeat"), "length", documents.original_id(), "start")
     )
 
 
 def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes.
+    """Per row: ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans``, the bytes ``kept``.
 
     All occurrences of all repeats go. A span may begin or end inside a character.
     """
     scanned = staged(_scanned(docs, search, nested=False))
     within = scanned.where("lane IS NULL").select(*KEY, "start", "length")
     ranges = within.union(_across_slices(scanned.where("lane IS NOT NULL"), search))
-    spans = documents.merge_spans(ranges.selectExpr(*KEY, "start", "start + length AS end").distinct())
+    ranges = ranges.selectExpr(*KEY, "start", "start + length AS end")
+    spans = documents.merge_spans(ranges.distinct())
 
     def kept(text: Column) -> Column:
         pieces = documents.outside_spans(F.length(text), lambda at, n: F.substr(text, at, n))
@@ -148,7 +155,9 @@ def _scanned(docs: DataFrame, search: Search, nested: bool) -> DataFrame:
     slice_number = "xxhash64(bucket, pmod(xxhash64(row_hash, first), slices))"
     run = f"struct(first, windows, IF(needed, {slice_number}, NULL) AS slice, slices > 1 AS sliced)"
     requests = staged(
-        runs.join(buckets, "bucket").groupBy(*KEY).agg(F.expr(f"sort_array(collect_set({run})) AS runs"))
+        runs.join(buckets, "bucket")
+        .groupBy(*KEY)
+        .agg(F.expr(f"sort_array(collect_set({run})) AS runs"))
     )
     excerpts = tasks.map_batches(
         texts.join(requests, KEY),
@@ -254,7 +263,7 @@ def _scan_slices(batches: tasks.Batches, search: Search, lanes: int | None) -> I
 def _match_loose_ends(batches: tasks.Batches, search: Search) -> Iterator[tuple]:
     """The windows that were alone in their slice and turn up in another."""
     for pieces in tasks.groups(batches, "lane"):
-        ends = np.concatenate([arrays.unpacked(piece["loose_ends"], _LOOSE_END) for piece in pieces])
+        ends = np.concatenate([arrays.unpacked(some["loose_ends"], _LOOSE_END) for some in pieces])
         ends = ends[np.lexsort((ends["low"], ends["high"]))]
         counts = arrays.runs(ends["high"], ends["low"])[1]
         ends = ends[np.repeat(counts > 1, counts) & (ends["start"] != _FOUND_ALREADY)]
@@ -280,7 +289,8 @@ class _Suffixes:
         self._offset = arrays.ranges(0, windows)[order]
         self._start = first[self._excerpt] + self._offset
         self._before = np.where(self._offset > 0, joined[at[order] - 1], before[self._excerpt])
-        self._resumes = (self._start % search.stride == 0) | (self._offset == 0) & behind[self._excerpt]
+        behind_sliced = (self._offset == 0) & behind[self._excerpt]
+        self._resumes = behind_sliced | (self._start % search.stride == 0)
 
     def occurrences(self, nested: bool) -> tuple:
         """The members of the maximal repeats. Unless ``nested``, each only under its longest.
@@ -304,7 +314,8 @@ class _Suffixes:
         ]
         first, end, length, maximal = np.array(repeats, int).reshape(-1, 4).T
         if nested:
-            rank, repeat = arrays.ranges(first, end - first), np.repeat(range(len(first)), end - first)
+            rank = arrays.ranges(first, end - first)
+            repeat = np.repeat(range(len(first)), end - first)
         else:
             longest = np.full(len(chosen), -1)
             for number in reversed(range(len(repeats))):
@@ -316,7 +327,8 @@ class _Suffixes:
         excerpt = self._excerpt[suffix]
         names = [xxh3_128_digest(texts[array.order[r.first]][: r.length]) for r in repeats]
         place = self._row_id[excerpt], self._row_hash[excerpt], self._start[suffix]
-        return *place, length[repeat], pa.array(names, pa.binary()).take(repeat), maximal[repeat] > 0
+        name = pa.array(names, pa.binary()).take(repeat)
+        return *place, length[repeat], name, maximal[repeat] > 0
 
     def loose_ends(self, lanes: int) -> tuple[np.ndarray, pa.Array]:
         """The digests of the distinct windows of sliced buckets, in one parcel per lane."""

@@ -30,14 +30,15 @@ class Interval(NamedTuple):
 
 
 class EnhancedSuffixArray:
-    """Suffixes in sorted ``order``, with the prefix each shares with the next and the byte before it.
+    """Suffixes in sorted ``order``, with what each shares with the next and the byte before it.
 
     A suffix that starts its text has ``NO_BYTE`` before it, which differs from everything.
     """
 
     def __init__(self, suffixes: Sequence[bytes], before: np.ndarray):
         self.order = np.array(sorted(range(len(suffixes)), key=suffixes.__getitem__), int)
-        self.lcp = [_common_prefix(suffixes[a], suffixes[b]) for a, b in pairwise(self.order.tolist())]
+        neighbours = pairwise(suffixes[index] for index in self.order.tolist())
+        self.lcp = [_common_prefix(a, b) for a, b in neighbours]
         before = before[self.order]
         differs = (before[1:] != before[:-1]) | (before[1:] == NO_BYTE)
         self._left_changes = arrays.offsets(differs).tolist()

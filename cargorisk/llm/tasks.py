@@ -40,7 +40,8 @@ def map_batches(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(columns: Sequence) -> pa.RecordBatch:
-        arrays = [pa.array(values, kind) for values, kind in zip(columns, layout.types, strict=True)]
+        typed = zip(columns, layout.types, strict=True)
+        arrays = [pa.array(values, kind) for values, kind in typed]
         return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
     def weight(batch: pa.RecordBatch) -> int:
@@ -110,7 +111,8 @@ def bundles[T](items: Iterable[T], weight: Callable[[T], int], limit: int) -> It
 
 def task_count(spark: SparkSession, items: int, items_per_task: int) -> int:
     """The session's number of shuffle partitions, or more where tasks would be too large."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(items / items_per_task))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(items / items_per_task))
 
 
 def _ship_library(spark: SparkSession) -> None:

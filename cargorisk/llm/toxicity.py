@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,7 +146,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _example_bundles(batches: tasks.Batches) -> Iterator[tuple[list[str], np.ndarray]]:
-    for some in tasks.bundles(tasks.records(batches), lambda e: len(e.text) + 1, _EXAMPLE_CHARS_AT_ONCE):
+    examples = tasks.records(batches)
+    for some in tasks.bundles(examples, lambda one: len(one.text) + 1, _EXAMPLE_CHARS_AT_ONCE):
         yield [example.text for example in some], np.array([example.toxic for example in some])
 
 

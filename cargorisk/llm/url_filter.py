@@ -1,9 +1,10 @@
-"""Allowing or blocking URLs: by rule where one fits, otherwise by their resemblance to the ruled ones.
+"""Allowing or blocking URLs: by rule where one fits, otherwise by their likeness to ruled ones.
 
-Two Markov models of URL bytes are counted, over all accepted and over all rejected URLs. Their order
-varies, as a context is used only if it was seen often enough, and they are smoothed by Witten-Bell
-interpolation. A URL's score is the difference of its log-likelihoods per byte. A logistic curve,
-fitted on ruled URLs that were kept out of the counts, makes that the probability of rejection.
+Two Markov models of URL bytes are counted, over all accepted and over all rejected URLs. Their
+order varies, as a context is used only if it was seen often enough, and they are smoothed by
+Witten-Bell interpolation. A URL's score is the difference of its log-likelihoods per byte. A
+logistic curve, fitted on ruled URLs that were kept out of the counts, makes that the probability of
+rejection.
 
 The models are tables, so they may be of any size. A null or empty URL has no score and is allowed,
 and so is every unruled URL as long as the held-out ones lack either kind. Equal URLs count once in
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargorisk.llm.documents import lower_ascii, staged, text_of
@@ -54,7 +55,7 @@ class Resemblance:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per row: ``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule``'s ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule``'s ``verdict``.
 
     The host is what follows the first ``://``, with A-Z lower-cased. Without that mark, host and
     path are empty. Among rules of one length, blocking comes first.
@@ -123,7 +124,8 @@ def _grams(urls: DataFrame, order: int) -> DataFrame:
 
 def _at_all_orders(grams: DataFrame, order: int) -> DataFrame:
     contexts = F.array(*(F.substring("gram", order + 1 - n, n) for n in range(order + 1)))
-    return grams.select("*", F.expr("hex(substr(gram, -1)) AS next"), F.explode(contexts).alias("context"))
+    last_byte = F.expr("hex(substr(gram, -1)) AS next")
+    return grams.select("*", last_byte, F.explode(contexts).alias("context"))
 
 
 def _contexts(examples: DataFrame, model: Resemblance) -> DataFrame:
@@ -164,7 +166,8 @@ def _small_or_not(table: DataFrame) -> DataFrame:
 
 def _calibration(held_out: DataFrame) -> Calibration:
     blocked = F.col("verdict") == BLOCK
-    bins = held_out.groupBy(F.round("score", _SCORE_DECIMALS).alias("score"), blocked.alias("blocked"))
+    score = F.round("score", _SCORE_DECIMALS)
+    bins = held_out.groupBy(score.alias("score"), blocked.alias("blocked"))
     counted = bins.count().toArrow().sort_by([("score", "ascending"), ("blocked", "ascending")])
     scores, labels, counts = (column.to_numpy() for column in counted.columns)
     return Calibration.fit(scores[:, None], labels, counts)

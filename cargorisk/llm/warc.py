@@ -1,18 +1,18 @@
 """Writing web pages as sharded WARC archives, and reading them back.
 
 The same pages always give the same files, byte for byte, however they are partitioned. Records are
-sorted by page id into ranges whose bounds follow from the data alone. Each range is a shard, written
-by one task, which starts a new file whenever the next record would pass the compressed size. Ids,
-lengths and digests are all generated from the content.
+sorted by page id into ranges whose bounds follow from the data alone. Each range is a shard,
+written by one task, which starts a new file whenever the next record would pass the compressed
+size. Ids, lengths and digests are all generated from the content.
 
 A file is written under a temporary name and renamed when it is whole, so a repeated task puts the
 same bytes in the same place. The manifest comes last, the same way, and readers go by it alone: an
 archive is there completely or not at all. Tasks reach the folder through ``pyarrow.fs``.
 
-Each row of ``page_id``, ``url`` and ``html`` gives one record; other columns play no part. Null html
-is an empty payload, and a null url is written as ``about:blank``. Of equal payloads, the first in
-page order is stored as a response and the others, repeated rows included, are revisits of it. Rows
-without an id come last. An empty table gives a manifest and no files.
+Each row of ``page_id``, ``url`` and ``html`` gives one record; other columns play no part. Null
+html is an empty payload, and a null url is written as ``about:blank``. Of equal payloads, the first
+in page order is stored as a response and the others, repeated rows included, are revisits of it.
+Rows without an id come last. An empty table gives a manifest and no files.
 """
 
 from __future__ import annotations

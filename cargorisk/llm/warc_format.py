@@ -53,7 +53,8 @@ def decode(compressed: BinaryIO) -> Iterator[Record]:
             fields = dict(map(_field, iter(lambda: stream.readline().rstrip(b"\r\n"), b"")))
             block = stream.read(int(fields["content-length"]))
             stated = fields.get("warc-block-digest", "")
-            if stream.read(4) != _BLANK_LINE or stated.startswith("sha1:") and stated != digest(block):
+            altered = stated.startswith("sha1:") and stated != digest(block)
+            if altered or stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
                 raise DamagedArchive(f"Record {fields.get('warc-record-id')} is damaged")
             yield Record(fields, block)
 

@@ -28,7 +28,8 @@ def prose(rng: random.Random, count: int) -> str:
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The rows, with an extra column under each of the clashing names."""
     extra = (F.lit("extra").alias(name) for name in CLASHING)
-    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema).select("*", *extra)
+    in_two_parts = spark.sparkContext.parallelize(rows, 2)
+    return spark.createDataFrame(in_two_parts, schema).select("*", *extra)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

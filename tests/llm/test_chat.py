@@ -14,7 +14,7 @@ from cargorisk.llm import chat, chat_template
 from cargorisk.llm.chat import Budget
 from tests.llm.corpus import bag, prose, table
 
-MARKS = ["\\", "#", "###", "### Assistant:", "</turn>", "<", "/turn>", "\n", "Role ", "user", "User"]
+MARKS = [*"\\#<\n", "###", "### Assistant:", "</turn>", "/turn>", "Role ", "user", "User"]
 HOSTILE_TEXT = st.lists(st.sampled_from(MARKS) | st.text(max_size=2)).map("".join)
 
 
@@ -35,7 +35,8 @@ def test_windows_fit_repeat_context_and_train_on_each_target_once(
     spark, tokenizer, published_encoder, opening, section_turns
 ):
     rng = random.Random(0)
-    turns = [(role, prose(rng, rng.randint(1, 9))) for role in [opening, *["user", "assistant"] * 30]]
+    roles = [opening, *["user", "assistant"] * 30]
+    turns = [(role, prose(rng, rng.randint(1, 9))) for role in roles]
     rows = [(1, 1000 * n, *turn) for n, turn in enumerate(turns)]
     budget = Budget(tokens=160, history_turns=2, history_tokens=50, section_turns=section_turns)
     windows = sorted(chat.format_windows(conversations(spark, rows), tokenizer, budget).collect())

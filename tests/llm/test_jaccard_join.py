@@ -32,7 +32,7 @@ def links(sets: dict) -> dict:
 
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
-    """A cloud of near copies around the threshold, a chain, copies, and pairs on either side of it."""
+    """Near copies around the threshold, a chain, copies, and pairs on either side of it."""
     rng = random.Random(4)
     base, walk, passage, edge, other = (words(rng, count) for count in (90, 260, 40, 14, 13))
     texts = [[rng.choice("xyz") if rng.random() < 0.025 else w for w in base] for _ in range(90)]
@@ -70,7 +70,8 @@ def test_one_row_of_each_component_stays(spark):
     long, a, b, c = (prose(rng, count) for count in (200_000, 30, 30, 30))
     stay = [(1, long), (5, a), (5, b), (None, c), (6, None), (6, None), (7, ""), (None, " ")]
     go = [(2, f"{long} more"), (5, a), (None, a), (9, b), (None, c)]
-    assert surviving(jaccard_join.drop_near_duplicates(documents(spark, go + stay))) == Counter(stay)
+    kept = jaccard_join.drop_near_duplicates(documents(spark, go + stay))
+    assert surviving(kept) == Counter(stay)
 
 
 def test_no_documents(spark):
@@ -85,4 +86,5 @@ def test_a_tile_with_thin_and_filled_columns():
     def entries(block):
         return pa.array([[{"c": c, "w": weights[c]} for c in np.flatnonzero(row)] for row in block])
 
-    assert (jaccard_join.overlaps(entries(left), entries(right)) == (left * weights) @ right.T).all()
+    found = jaccard_join.overlaps(entries(left), entries(right))
+    assert (found == (left * weights) @ right.T).all()

@@ -28,8 +28,9 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path, published
     docs = [(n, f"{text}\n{footer}") for n, text in clean[:3]] + clean[3:] + toxic + odd
     docs += [(400, f"{clean[9][1]} again"), clean[10], (401, f"{prose(rng, 50)} {question}")]
 
-    tokens = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, docs, labels, [(1, question)]))
-    kept = Counter((row.doc_id, published_encoder.decode(row.token_ids)) for row in tokens.collect())
+    folder = write_inputs(spark, tmp_path, docs, labels, [(1, question)])
+    rows = corpus_pipeline.run(spark, folder).collect()
+    kept = Counter((row.doc_id, published_encoder.decode(row.token_ids)) for row in rows)
     assert kept == Counter((n, text or "") for n, text in [*clean[:2], docs[2], *clean[3:], *odd])
 
 

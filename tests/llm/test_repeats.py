@@ -93,7 +93,8 @@ def test_very_long_texts(spark):
 
 def test_the_sample(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in without_repeats(rows, 400)]
+    results = without_repeats(rows, 400)
+    expected = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in results]
     assert bag(queries.removed_repeats(spark, sample_dir)) == Counter(expected)
 
 

@@ -88,7 +88,7 @@ def test_unseen_toxic_documents_go_and_clean_ones_stay(spark, model, disguise):
 
 def test_odd_rows_and_the_far_end_of_a_long_text(spark, model):
     long = prose(random.Random(1), 100_000)
-    clean = [(1, None), (2, ""), (None, "bada"), (3, "bada"), (3, "bada"), (4, long), (5, "a1" * 9000)]
+    clean = [(1, None), (2, ""), (None, "bada"), *[(3, "bada")] * 2, (4, long), (5, "a1" * 9000)]
     toxic = [(6, " ".join([long, *INSULTS * 800]))]
     assert surviving(toxicity.drop_toxic(documents(spark, clean + toxic), model)) == Counter(clean)
     assert documents(spark, [(1, "1d10t")]).select(model.restored(spark)).first()[0] == "idiot"

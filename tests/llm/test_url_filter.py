@@ -40,7 +40,7 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_scores_are_those_of_two_plainly_counted_models(spark):
     rng = random.Random(0)
     made_up = [("abcé/", BLOCK), ("abd/", ALLOW)] * 15 + [("abcdX", None)] * 10
-    rows = [(n, "".join(rng.choices(of, k=n + 1)), verdict) for n, (of, verdict) in enumerate(made_up)]
+    rows = [(n, "".join(rng.choices(of, k=n + 1)), kind) for n, (of, kind) in enumerate(made_up)]
 
     def steps(url):
         padded = b"\xfe" * 3 + url.lower().encode() + b"\xff"

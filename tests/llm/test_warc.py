@@ -29,11 +29,13 @@ def many_pages(spark):
 
 
 def contents(folder: Path) -> dict[str, bytes]:
-    return {file.name: file.read_bytes() for file in sorted(folder.iterdir()) if file.suffix != ".crc"}
+    files = sorted(file for file in folder.iterdir() if file.suffix != ".crc")
+    return {file.name: file.read_bytes() for file in files}
 
 
 def test_round_trip_of_odd_pages(spark, tmp_path):
-    tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(random.Random(0), 400_000)
+    tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    long = prose(random.Random(0), 400_000)
     rows = [
         (2, "http://a.example/b c\r\nPage-ID: 9", tricky),
         (0, "http://a.example/", tricky),
@@ -84,11 +86,12 @@ def test_files_are_sorted_rolled_listed_and_the_same_every_time(spark, tmp_path)
     assert 1 < len({name.split("-")[1] for name in files}) < len(files)
     assert max(map(len, files.values())) <= SMALL_FILES.file_bytes
 
-    fields = [record.fields for name in files for record in warc_format.decode(tmp_path / "a" / name)]
+    fields = [each.fields for name in files for each in warc_format.decode(tmp_path / "a" / name)]
     assert [int(f["page-id"]) for f in fields if "page-id" in f] == list(range(-20, 220))
     by_id = {f["warc-record-id"]: f for f in fields}
     assert len(by_id) == len(fields)
-    assert {by_id[f["warc-refers-to"]]["page-id"] for f in fields if "warc-refers-to" in f} == {"-20"}
+    originals = [by_id[f["warc-refers-to"]] for f in fields if "warc-refers-to" in f]
+    assert {original["page-id"] for original in originals} == {"-20"}
 
 
 def test_only_a_committed_and_sound_archive_is_read(spark, tmp_path):
