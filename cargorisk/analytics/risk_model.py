@@ -1,21 +1,29 @@
 """How likely a day is to end at elevated risk, given only its first forecast.
 
 Risk is elevated when temperature or humidity ends above a known edge. So what has to be learned
-is how forecasts get revised: for each measure and lead time, a line that predicts the final value
-and the scatter around it. That takes one aggregate, and it carries over to any cargo limit.
+is how forecasts get revised, which carries over to any cargo limit. A revision is one of two kinds.
+Most follow a line with some scatter, which depend on the lead time. A few are wild, as when units
+were mixed up. Expectation-maximisation shares every day between the two, in one aggregate a pass.
+
+Each lead time's fit starts from some imaginary days that follow the fit over all lead times, and
+that one from some that follow a plain prior. So few days give a cautious model, by the same
+formula.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cargorisk.analytics.revisions import revised_days, with_both_scores
-from cargorisk.functions.expressions import named
-from cargorisk.policy import ELEVATED, EXCESS_BANDS, HORIZON_DAYS
+from cargorisk.functions.expressions import json_literal
+from cargorisk.policy import ELEVATED, EXCESS_BANDS
 from cargorisk.schema import SITE_KEY
 from cargorisk.scoring.inventory import Inventory
 from cargorisk.sources.scratch import checkpoint
@@ -23,84 +31,132 @@ from cargorisk.sources.scratch import checkpoint
 # Each measure and the cargo limit that it is held against.
 _LIMITS = {"temp": "cargo_temp_threshold", "humidity": "cargo_humidity_threshold"}
 
-# A change this large is a mix-up of units rather than a revision, and is not learned from.
-_LARGEST_REVISION = {"temp": 20, "humidity": 40}
-
-# A lead time with fewer days than this uses the fit over all lead times.
-_MIN_DAYS = 50
-
-# Lead times beyond the usual horizon are rare and share one fit.
-_LEAD_CLASS = f"least(lead_days, {HORIZON_DAYS})"
-
-# The suffixes of Spark's regr_* aggregates that a least squares fit needs.
-_MOMENTS = ("count", "avgx", "avgy", "sxx", "sxy", "syy")
+_PASSES = 4
+_IMAGINARY_DAYS = 20
 
 # With this factor the logistic curve is within 0.01 of the normal distribution.
 _LOGISTIC_SCALE = 1.702
 _LEAST_SCATTER = 0.001
 
 
+class Totals(NamedTuple):
+    """Sums over days, with ``x`` the first forecast and ``y`` its revision.
+
+    The first six are weighted by a day's chance of being usual, the last two by that of being wild.
+    """
+
+    usual: float
+    x: float
+    y: float
+    xx: float
+    xy: float
+    yy: float
+    wild: float
+    wild_yy: float
+
+    def drawn_toward(self, wider: Totals) -> Totals:
+        """These totals with ``_IMAGINARY_DAYS`` more, each like the average day of ``wider``."""
+        share = _IMAGINARY_DAYS / (wider.usual + wider.wild)
+        return Totals(*(own + share * other for own, other in zip(self, wider, strict=True)))
+
+    def line(self) -> list[float]:
+        """The intercept, slope and scatter of the usual revisions, by least squares."""
+        _, x, y, xx, xy, yy, *_ = (total / self.usual for total in self)
+        slope = (xy - x * y) / max(xx - x * x, _LEAST_SCATTER)
+        unexplained = max(yy - y * y - slope * (xy - x * y), _LEAST_SCATTER**2)
+        return [y - slope * x, slope, math.sqrt(unexplained)]
+
+
+# A first forecast of 60 ± 20 that is revised by 0 ± 3, or on one day in a hundred by 0 ± 50.
+_PRIOR = Totals(usual=1, x=60, y=0, xx=60**2 + 20**2, xy=0, yy=3**2, wild=0.01, wild_yy=25)
+
+
 @dataclass(frozen=True)
-class Fit:
-    """The final value is about ``intercept + slope * first``, give or take ``scatter``."""
+class Revisions:
+    """How one measure gets revised: the ``Totals`` of all days, and of those of each lead time."""
 
-    intercept: float = 0.0
-    slope: float = 1.0
-    scatter: float = 3.0
+    measure: str
+    pooled: Totals
+    by_lead: Mapping[int, Totals]
 
     @classmethod
-    def least_squares(cls, moments: Row) -> Fit:
-        """The fit that follows from the ``_MOMENTS`` of some days."""
-        slope = moments.sxy / moments.sxx if moments.sxx else 1.0
-        unexplained = max(moments.syy - slope * moments.sxy, 0.0)
-        scatter = max(math.sqrt(unexplained / moments["count"]), _LEAST_SCATTER)
-        return cls(moments.avgy - slope * moments.avgx, slope, scatter)
-
-    def chance_at_most(self, edge: str, first: str) -> str:
-        """SQL text of the chance that a value first forecast as ``first`` ends at most ``edge``."""
-        overshoot = f"({self.intercept!r}D + {self.slope!r}D * {first} - ({edge}))"
-        return f"1 / (1 + exp({_LOGISTIC_SCALE / self.scatter!r}D * {overshoot}))"
+    def of(cls, measure: str, sums: Mapping[int, Sequence[float]]) -> Revisions:
+        """The model that follows from the result of ``totals`` for each lead time."""
+        overall = Totals(*map(math.fsum, zip([0] * len(_PRIOR), *sums.values())))
+        pooled = overall.drawn_toward(_PRIOR)
+        by_lead = {lead: Totals(*totals).drawn_toward(pooled) for lead, totals in sums.items()}
+        return cls(measure, pooled, by_lead)
+
+    def with_line(self, days: DataFrame) -> DataFrame:
+        """Add the line of each day's lead time, which the other methods read."""
+        lines = {lead: totals.line() for lead, totals in self.by_lead.items()}
+        own = json_literal(lines, "MAP<STRING, ARRAY<DOUBLE>>")[F.col("lead_days").cast("string")]
+        pooled = json_literal(self.pooled.line(), "ARRAY<DOUBLE>")
+        return days.withColumn(f"{self.measure}_line", F.coalesce(own, pooled))
+
+    def totals(self) -> Column:
+        """The aggregate of new ``Totals``, with each day weighed by this model."""
+        x = self._value("first")
+        y = self._value("final") - x
+        usual, wild = (
+            math.log(share) - F.log(scatter) - ((y - centre) / scatter) ** 2 / 2
+            for share, centre, scatter in self._kinds()
+        )
+        weight = 1 / (1 + F.exp(wild - usual))
+        terms = [weight * term for term in (1, x, y, x * x, x * y, y * y)]
+        return F.array(*map(F.sum, [*terms, 1 - weight, (1 - weight) * y * y])).alias(self.measure)
+
+    def chance_at_most(self, edge: Column) -> Column:
+        """The chance that the final value is at most ``edge``."""
+        room = edge - self._value("first")
+        return sum(
+            share / (1 + F.exp(_LOGISTIC_SCALE * (centre - room) / scatter))
+            for share, centre, scatter in self._kinds()
+        )
+
+    def _kinds(self) -> list[tuple[float, Column, Column]]:
+        """The share, centre and scatter of the usual and of the wild revisions."""
+        line, (usual, *_, wild, wild_yy) = F.col(f"{self.measure}_line"), self.pooled
+        return [
+            (usual / (usual + wild), line[0] + line[1] * self._value("first"), line[2]),
+            (wild / (usual + wild), F.lit(0), F.lit(math.sqrt(wild_yy / wild))),
+        ]
+
+    def _value(self, version: str) -> Column:
+        return F.col(f"{version}_{self.measure}").cast("double")
 
 
 @dataclass(frozen=True)
 class RevisionModel:
-    """A ``Fit`` for each measure and lead time."""
+    """The ``Revisions`` of temperature and of humidity."""
 
-    fits: dict[str, list[Fit]]
+    measures: Sequence[Revisions]
 
     @classmethod
     def learn(cls, days: DataFrame) -> RevisionModel:
-        """Fit the model to rows of ``revised_days``."""
-        statistics = {}
-        for measure, largest in _LARGEST_REVISION.items():
-            first, final = f"double(first_{measure})", f"double(final_{measure})"
-            pair = f"IF(abs({final} - {first}) < {largest}, {final}, NULL), {first}"
-            fields = ", ".join(f"regr_{name}({pair}) AS {name}" for name in _MOMENTS)
-            statistics[measure] = f"struct({fields})"
-        per_lead = days.selectExpr("*", f"{_LEAD_CLASS} AS lead").rollup("lead")
-        rows = {row.lead: row for row in per_lead.agg(*named(**statistics)).collect()}
-
-        def fit(measure: str, lead: int) -> Fit:
-            for row in (rows.get(lead), rows.get(None)):
-                if row and row[measure]["count"] >= _MIN_DAYS:
-                    return Fit.least_squares(row[measure])
-            return Fit()
-
-        leads = range(HORIZON_DAYS + 1)
-        return cls({measure: [fit(measure, lead) for lead in leads] for measure in _LIMITS})
+        """Fit the model to all rows of ``revised_days``. A pass collects one row per lead time."""
+        model = cls([Revisions.of(measure, {}) for measure in _LIMITS])
+        for _ in range(_PASSES):
+            per_lead = model._with_lines(days).groupBy("lead_days")
+            rows = per_lead.agg(*(revisions.totals() for revisions in model.measures)).collect()
+            sums = {measure: {row.lead_days: row[measure] for row in rows} for measure in _LIMITS}
+            model = cls([Revisions.of(measure, sums[measure]) for measure in _LIMITS])
+        return model
 
     def predict(self, exposures: DataFrame) -> DataFrame:
         """Add ``probability`` to first forecasts beside cargo limits."""
-        stays_below = []
-        for measure, limit in _LIMITS.items():
-            edge = f"{limit} + {EXCESS_BANDS[ELEVATED]}"
-            by_lead = " ".join(
-                f"WHEN {lead} THEN {fit.chance_at_most(edge, f'first_{measure}')}"
-                for lead, fit in enumerate(self.fits[measure])
-            )
+        stays_below = F.lit(1.0)
+        for revisions in self.measures:
+            edge = F.col(_LIMITS[revisions.measure]) + EXCESS_BANDS[ELEVATED]
             # A measure without a limit cannot raise the risk.
-            stays_below.append(f"coalesce(CASE {_LEAD_CLASS} {by_lead} END, 1)")
-        return exposures.selectExpr("*", f"1 - {' * '.join(stays_below)} AS probability")
+            stays_below *= F.least(revisions.chance_at_most(edge), F.lit(1.0))
+        probability = (1 - stays_below).alias("probability")
+        return self._with_lines(exposures).select(*exposures.columns, probability)
+
+    def _with_lines(self, days: DataFrame) -> DataFrame:
+        for revisions in self.measures:
+            days = revisions.with_line(days)
+        return days
 
 
 def backtest(

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from cargorisk.analytics import queries
+from cargorisk.analytics.risk_model import RevisionModel
 from cargorisk.plain_sql import plain_sql
 from tests import edge_week
 from tests.builders import day, payload, rows_of
@@ -105,6 +106,30 @@ def test_the_risk_model_beats_the_first_forecast_on_held_out_days(spark, awkward
     assert ((chance - final) ** 2).mean() < 0.85 * ((first - final) ** 2).mean()
 
 
+def learned_chances(spark, revisions: list[tuple], first_forecasts: list[tuple]) -> list[float]:
+    """After (lead, first, final) highs, the chance of elevated risk above 70 for (lead, first)."""
+    columns = "lead_days int, first_temp int"
+    humidity = ("50 AS first_humidity", "50 AS final_humidity")
+    days = spark.createDataFrame(revisions, f"{columns}, final_temp int").selectExpr("*", *humidity)
+    exposures = spark.createDataFrame(first_forecasts, columns).selectExpr(
+        "*", *humidity, "60 AS cargo_temp_threshold", "int(NULL) AS cargo_humidity_threshold"
+    )
+    return [row.probability for row in RevisionModel.learn(days).predict(exposures).collect()]
+
+
+def test_every_further_day_moves_the_risk_model_a_little(spark):
+    chances = [learned_chances(spark, [(3, 70, 74)] * n, [(3, 70)])[0] for n in (0, 1, 49, 50)]
+    assert chances == sorted(set(chances))
+    assert chances[0] == pytest.approx(0.5) and chances[3] - chances[2] < 0.01
+
+
+def test_the_risk_model_learns_long_lead_times_and_wild_revisions(spark):
+    usual = [(lead, 70, 70 + bias + n % 3) for lead, bias in ((7, -4), (15, 2)) for n in range(180)]
+    mixed_up_units = [(7, 21, 70)] * 40
+    chances = learned_chances(spark, usual + mixed_up_units, [(7, 70), (15, 70), (15, 30)])
+    assert chances[0] < 0.2 and chances[1] > 0.8 and 0.01 < chances[2] < 0.1
+
+
 def test_held_out_outcomes_do_not_influence_predictions(spark, dataset):
     def predictions(final_high: float) -> list[tuple]:
         chance = random.Random(4)
