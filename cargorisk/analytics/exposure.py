@@ -41,16 +41,17 @@ def closest_to_limit(inventory: Inventory, forecasts: DataFrame, top: int = 10)
 
 def dominant_factor(inventory: Inventory, forecasts: DataFrame) -> DataFrame:
     """Per warehouse, whether temperature or humidity has more often been elevated."""
-    totals = _warehouse_totals(
-        inventory,
-        forecasts,
-        assessments="count(*)",
-        temp_elevated=f"count_if(temp_score >= {ELEVATED})",
-        humidity_elevated=f"count_if(humidity_score >= {ELEVATED})",
-        both_elevated=f"count_if(least(temp_score, humidity_score) >= {ELEVATED})",
-    )
+    counts = {
+        "assessments": "count(*)",
+        "temp_elevated": f"count_if(temp_score >= {ELEVATED})",
+        "humidity_elevated": f"count_if(humidity_score >= {ELEVATED})",
+        "both_elevated": f"count_if(least(temp_score, humidity_score) >= {ELEVATED})",
+    }
+    per_site = inventory.assess_sites(forecasts).groupBy(*SITE_KEY).agg(*named(**counts))
+    totals = inventory.to_warehouses(per_site).groupBy(*WAREHOUSE_GROUP).agg(*sums(*counts))
     return totals.selectExpr(
-        "* EXCEPT (location_id, warehouse_name)",
+        "warehouse_id",
+        *counts,
         """CASE WHEN temp_elevated > humidity_elevated THEN 'temperature'
                 WHEN temp_elevated < humidity_elevated THEN 'humidity'
                 WHEN temp_elevated = 0 THEN 'none'
@@ -67,7 +68,12 @@ def most_exposed_by_state(
         "elevated": f"count_if({_IS_ELEVATED})",
         "very_high": f"count_if(risk_score = {VERY_HIGH})",
     }
-    exposed = _with_state(_warehouse_totals(inventory, forecasts, **counts), locations)
+    per_site = inventory.assess_sites(forecasts).groupBy(*SITE_KEY).agg(*named(**counts))
+    exposed = (
+        inventory.to_warehouses(_with_state(per_site, locations))
+        .groupBy(*WAREHOUSE_GROUP, "warehouse_name", "state")
+        .agg(*sums(*counts))
+    )
     order = [exposed.elevated.desc(), exposed.very_high.desc(), "warehouse_id"]
     return top_per_group(exposed.where("elevated > 0"), ["state"], order, top).selectExpr(
         "state", "position", "warehouse_id", "warehouse_name", *counts
@@ -255,16 +261,5 @@ def exposed_warehouse_estimates(inventory: Inventory, forecasts: DataFrame) -> D
     )
 
 
-def _warehouse_totals(inventory: Inventory, forecasts: DataFrame, **counts: str) -> DataFrame:
-    """One row per assessed warehouse, with the given counts over all its assessments."""
-    per_site = inventory.assess_sites(forecasts).groupBy(*SITE_KEY).agg(*named(**counts))
-    return (
-        inventory.to_warehouses(per_site)
-        .groupBy(*WAREHOUSE_GROUP, "warehouse_name")
-        .agg(*sums(*counts))
-        .selectExpr("warehouse_id", "warehouse_name", "location_id", *counts)
-    )
-
-
 def _with_state(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.join(locations.selectExpr("location_id", "state"), "location_id", "left")

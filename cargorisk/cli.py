@@ -13,8 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cargorisk.ingest.master_files import SeedFolder
-from cargorisk.plans.assessments import assess_new_days, repair_incomplete_days
+from cargorisk.plans.assessments import assess_new_days, repair_recorded_days
 from cargorisk.plans.backfill import backfill
+from cargorisk.plans.compaction import TARGET_FILE_BYTES, compact
+from cargorisk.plans.constrained import load_constrained
 from cargorisk.plans.daily import run_daily_load
 from cargorisk.plans.database import load_database
 from cargorisk.plans.extract import refresh_extract
@@ -23,20 +25,22 @@ from cargorisk.plans.master_data import load_master_data, merge_location_files
 from cargorisk.policy import LEVELS
 from cargorisk.quality.audit import audit_failures
 from cargorisk.quality.deliveries import QualityError
+from cargorisk.quality.reconciliation import reconcile
+from cargorisk.reports import browse
 from cargorisk.reports.filters import between_dates, in_date_order
 from cargorisk.reports.pages import CargoPage, ExecutivePage, WarehousePage
-from cargorisk.reports.publish import publish
-from cargorisk.reports.views import VIEW_NAMES, StoredViews
+from cargorisk.reports.publish import publish, publish_in_database
+from cargorisk.reports.views import DETAIL_COLUMNS, VIEW_NAMES, StoredViews
 from cargorisk.schema import (
     CSV_FILES,
     DAILY_FORECASTS,
     FORECAST_PAYLOADS,
+    RISK_ASSESSMENTS,
     STORE_TABLES,
     WAREHOUSE_FEED,
 )
-from cargorisk.scoring.inventory import Inventory
 from cargorisk.session import build_session
-from cargorisk.sources.database import Database
+from cargorisk.sources.database import Constraints, Database
 from cargorisk.sources.dataset import Dataset
 from cargorisk.sources.store import Store
 from cargorisk.streaming import loads, monitors, risk
@@ -84,6 +88,17 @@ _OPTIONS = {
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--batch-files": {"type": int, "help": "the most files to take in one batch"},
     "--parameters": {**_LIST, "metavar": "NAME=VALUE", "help": "values for :NAME markers"},
+    "--no-references": {"action": "store_true", "help": "accept rows that refer to nothing"},
+    "--constraints": {
+        "choices": [level.name.lower() for level in Constraints],
+        "default": "values",
+        "help": "what new tables declare",
+    },
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the file size to aim at"},
+    "--where": {**_LIST, "metavar": "CONDITION", "help": "SQL conditions on the detail's columns"},
+    "--sort-by": {"default": "risk_score", "help": "column to sort by, greatest first"},
+    "--ascending": {"action": "store_true", "help": "sort least first"},
+    "--page": {"type": int, "default": 1, "help": "page number, from 1"},
     "job": {"choices": STREAM_JOBS},
     "page": {"choices": _PAGES},
     "view": {"choices": VIEW_NAMES},
@@ -126,6 +141,12 @@ def _init(spark: SparkSession, args: Namespace) -> None:
     store.create_missing()
 
 
+def _load_constrained(spark: SparkSession, args: Namespace) -> None:
+    """Load the seven tables and their feeds, refusing each row that breaks a constraint."""
+    inputs, store = Dataset(spark, args.input), Store(spark, args.store)
+    _deliver(load_constrained(inputs, store, not args.no_references, args.strict), args.output)
+
+
 def _daily_load(spark: SparkSession, args: Namespace) -> None:
     """Validate and load the day's responses and master data, and score the new days."""
     summary = run_daily_load(_inputs(spark, args), Store(spark, args.store), args.strict)
@@ -155,14 +176,25 @@ def _assess(spark: SparkSession, args: Namespace) -> None:
     """Score the stored days that have no assessments yet, for the stored pairs."""
     store = Store(spark, args.store)
     dates = store.dates(DAILY_FORECASTS, args.start, args.end)
-    assess_new_days(store, Inventory.of(store), store.read(DAILY_FORECASTS, dates), dates)
+    assess_new_days(store, store.read(DAILY_FORECASTS, dates), dates)
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Complete the days whose assessments were only half written."""
+    """Add the assessments that earlier runs set out to store and did not."""
     store = Store(spark, args.store)
     dates = store.dates(DAILY_FORECASTS, args.start, args.end)
-    _deliver(repair_incomplete_days(store, Inventory.of(store), dates), args.output)
+    _deliver(repair_recorded_days(store, dates), args.output)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the forecast and assessment history."""
+    for table in (DAILY_FORECASTS, RISK_ASSESSMENTS):
+        compact(Store(spark, args.store), table, args.file_bytes)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """List where the stored assessments differ from what today's master data would give."""
+    _deliver(reconcile(Store(spark, args.store)), args.output)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -186,8 +218,10 @@ def _refresh_extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
-    """Mirror the store into the database named by the spark.cargorisk.jdbc.* settings."""
-    load_database(Store(spark, args.store), Database.from_session(spark), args.start, args.end)
+    """Mirror the store and its views into the database of the spark.cargorisk.jdbc.* settings."""
+    database, constraints = Database.from_session(spark), Constraints[args.constraints.upper()]
+    load_database(Store(spark, args.store), database, constraints, args.start, args.end)
+    publish_in_database(database)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -207,6 +241,19 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         _deliver(rows, args.output and f"{args.output}/{name}")
 
 
+def _choices(spark: SparkSession, args: Namespace) -> None:
+    """List the values that the report filters offer."""
+    choices = browse.filter_choices(StoredViews(Store(spark, args.store), args.locations))
+    _deliver(choices.orderBy("dimension", "position"), args.output)
+
+
+def _detail(spark: SparkSession, args: Namespace) -> None:
+    """Give one page of the stored assessments, filtered and sorted."""
+    views = StoredViews(Store(spark, args.store), args.locations)
+    rows = browse.detail_page(views, args.where, args.sort_by, not args.ascending, args.page)
+    _deliver(rows.select("position", "total_rows", "risk_id", *DETAIL_COLUMNS), args.output)
+
+
 def _view(spark: SparkSession, args: Namespace) -> None:
     """Read one of the reporting views in date order."""
     rows = getattr(StoredViews(Store(spark, args.store)), args.view)
@@ -233,21 +280,26 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     "init": (_init, "--input --store"),
+    "load-constrained": (_load_constrained, "--input --store --strict --no-references --output"),
     "daily-load": (_daily_load, "--input --store --strict --seed-delivery"),
     "load-master-data": (_load_master_data, "--input --store --strict --seed-delivery"),
     "load-files": (_load_files, "--input --store"),
     "backfill": (_backfill, "--input --store --output"),
     "assess": (_assess, "--store --start --end"),
     "repair": (_repair, "--store --start --end --output"),
+    "compact": (_compact, "--store --file-bytes"),
+    "reconcile": (_reconcile, "--store --output"),
     "audit": (_audit, "--store"),
     "stream": (_stream, "job --store --landing --checkpoint --format --every --batch-files"),
     "refresh-extract": (_refresh_extract, "--store"),
-    "load-database": (_load_database, "--store --start --end"),
+    "load-database": (_load_database, "--store --start --end --constraints"),
     "publish": (_publish, "--store --database"),
     "report": (
         _report,
         "page --store --output --start --end --levels --locations --names --regulators",
     ),
+    "choices": (_choices, "--store --output --locations"),
+    "detail": (_detail, "--store --output --locations --where --sort-by --ascending --page"),
     "view": (_view, "view --store --output --start --end"),
     "sql": (_sql, "statement --store --output --parameters"),
     "query": (_query, "name --input --output"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargorisk.functions import csv_text
+from cargorisk.operators.keyed import latest_patches
 from cargorisk.operators.skew import HotKeys
 from cargorisk.schema import LOCATIONS, MEASURES
 
@@ -64,19 +65,14 @@ def location_patches(files: DataFrame) -> DataFrame:
         for name, kind in LOCATIONS.columns.items()
         if name not in LOCATIONS.key
     }
-    latest_supplied = (
-        f"""max_by(struct({value} AS value),
-                   IF(array_contains(header, '{name}'), struct(saved_at, file_id, line_no), NULL)
-            ) AS {name}"""
-        for name, value in values.items()
-    )
-    return (
+    values["location_id"] = csv_text.to_integer("location_id", "BIGINT")
+    lines = (
         _text_fields(files, "locations", LOCATIONS.columns)
-        .withColumn("location_id", F.expr(csv_text.to_integer("location_id", "BIGINT")))
+        .withColumns({name: F.expr(value) for name, value in values.items()})
         .where("location_id IS NOT NULL")
-        .groupBy("location_id")
-        .agg(*map(F.expr, latest_supplied))
     )
+    patches = latest_patches(lines, LOCATIONS.key, ["saved_at", "file_id", "line_no"])
+    return patches.select(*LOCATIONS.columns)
 
 
 def _text_fields(

@@ -6,8 +6,10 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cargorisk.operators.keyed import stack
+from cargorisk.operators.keyed import HEADER, stack
+from cargorisk.operators.ranking import with_position
 from cargorisk.schema import (
     CARGO_FEED,
     CARGO_TYPES,
@@ -33,6 +35,9 @@ _SEED_FILES = {
     CODE_FEED: WEATHER_CODES.name,
 }
 
+_LINE_IDS = ["line_id", "delivery_id"]
+_LINES_PER_DELIVERY = 2**32
+
 
 class SeedFolder(Dataset):
     """An input folder whose master data is one delivery of four plain CSV files.
@@ -46,14 +51,20 @@ class SeedFolder(Dataset):
         self.delivery_id = delivery_id
 
     def read(self, table: Table) -> DataFrame:
-        """Read a table; the lines of a feed are numbered in file order."""
+        """Read a table; the lines of a feed are numbered by file name and then in file order."""
         rows = super().read(table)
         if table not in _SEED_FILES:
             return rows
-        return rows.selectExpr(
-            f"{self.delivery_id << 32}L + monotonically_increasing_id() AS line_id",
+        if HEADER in rows.columns:
+            rows = rows.withColumn(HEADER, F.array_union(HEADER, F.lit(_LINE_IDS)))
+        placed = rows.selectExpr(
+            "*", "input_file_name() AS _file", "monotonically_increasing_id() AS _line"
+        )
+        number = f"IF(position < {_LINES_PER_DELIVERY}, position, raise_error('Too many lines'))"
+        return with_position(placed, ["_file", "_line"]).selectExpr(
+            f"{self.delivery_id * _LINES_PER_DELIVERY}L + {number} AS line_id",
             f"{self.delivery_id}L AS delivery_id",
-            *(name for name in rows.columns if name not in ("line_id", "delivery_id")),
+            *(name for name in rows.columns if name not in _LINE_IDS),
         )
 
     def _file_stem(self, table: Table) -> str:

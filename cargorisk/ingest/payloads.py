@@ -16,6 +16,7 @@ from cargorisk.operators.keyed import first_per_key, last_per_key, with_is_orpha
 from cargorisk.operators.skew import HotKeys
 from cargorisk.policy import HORIZON_DAYS, PLAUSIBLE_HUMIDITY_PCT, PLAUSIBLE_TEMP_F
 from cargorisk.schema import DAY_KEY, VARIABLES
+from cargorisk.sources.scratch import written
 
 # Why a payload is refused, in the order in which the reasons are tried.
 FAULTS = (
@@ -55,6 +56,7 @@ HUMIDITIES = "relative_humidity_2m_mean"
 # What a day inherits from its payload, and all that is needed to make the days.
 _INHERITED = ("payload_id", "location_id", "fetched_at", "landed_at")
 _DAY_SOURCES = (*_INHERITED, "local_start", "day_length", *VARIABLES)
+_DATE_OF_DAY = clock.wall_clock_date("local_start + CAST(day AS BIGINT) * day_length")
 
 
 def busy_locations(payloads: DataFrame) -> HotKeys:
@@ -123,6 +125,34 @@ def first_days(
     return at_known_locations(to_stored_values(first_per_key(offers, DAY_KEY, order)), locations)
 
 
+def verdicts_and_first_days(
+    payloads: DataFrame,
+    locations: DataFrame,
+    verdict: Sequence[str],
+    order: Sequence[str] = FETCH_ORDER,
+    variables: Sequence[str] = tuple(VARIABLES),
+) -> tuple[DataFrame, DataFrame]:
+    """The ``verdict`` expressions over ``judge`` for each distinct payload, and ``first_days``.
+
+    Both come from one pass and one shuffle. A payload's verdict travels as its day -1, under the
+    payload's id and no date, so the aggregate that drops revisions drops its copies too.
+    """
+    rows = (
+        judge(payloads, locations)
+        .selectExpr("*", "explode(sequence(-1, IF(accepted, int(days) - 1, -1))) AS day")
+        .selectExpr(
+            "IF(day < 0, payload_id, location_id) AS id",
+            f"IF(day < 0, NULL, {_DATE_OF_DAY}) AS forecast_date",
+            *order,
+            *(f"get({name}, day) AS {name}" for name in variables),
+            f"IF(day < 0, struct({', '.join(verdict)}), NULL) AS verdict",
+        )
+    )
+    first = written(to_stored_values(first_per_key(rows, ["id", "forecast_date"], order)))
+    days = first.where("forecast_date IS NOT NULL").withColumnRenamed("id", "location_id")
+    return first.where("forecast_date IS NULL").select("verdict.*"), days.drop("verdict")
+
+
 def newest_days(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """The days of each location's accepted payload that was fetched last."""
     complete = "null_values = 0 AND days > 0"
@@ -226,13 +256,12 @@ def _explode_days(inspected: DataFrame, condition: str) -> DataFrame:
     The condition sits inside the generator. As a filter it would be pushed down to the scan,
     taking with it a copy of everything that ``inspect`` computes.
     """
-    date = clock.wall_clock_date("local_start + CAST(day AS BIGINT) * day_length")
     return inspected.selectExpr(
         "*", f"posexplode(IF({condition}, {CODES}, NULL)) AS (day, _)"
     ).selectExpr(
         *_INHERITED,
-        f"{date} AS forecast_date",
-        f"datediff({date}, {clock.wall_clock_date('local_start')}) AS lead_days",
+        f"{_DATE_OF_DAY} AS forecast_date",
+        f"datediff({_DATE_OF_DAY}, {clock.wall_clock_date('local_start')}) AS lead_days",
         *(f"get({name}, day) AS {name}" for name in VARIABLES),
     )
 

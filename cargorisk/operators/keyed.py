@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargorisk.operators.skew import SHARD, HotKeys
-from cargorisk.sources.scratch import checkpoint
+from cargorisk.sources.scratch import checkpoint, written
 
 # About 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Where rows come from files with different columns, this column lists those of each row's file.
+HEADER = "header"
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that sorts first by ``order`` for each key; nulls sort first.
@@ -29,32 +32,61 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(rows, key, order, F.max)
 
 
+def superseding(
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Each key's last offered row, where the key is new or that row sorts after the stored one.
+
+    The offered rows are written first. Spark then knows their size, and if they are few it finds
+    their stored rows without shuffling the table.
+    """
+    latest, rank = written(last_per_key(offered, key, order)), f"struct({', '.join(order)})"
+    known = stored.join(latest, list(key), "left_semi").selectExpr(*key, f"{rank} AS _stored")
+    compared = latest.join(known, list(key), "left")
+    return compared.where(f"_stored IS NULL OR {rank} > _stored").drop("_stored")
+
+
+def is_supplied(rows: DataFrame, column: str) -> str:
+    """SQL text of whether a row's own file has one of the columns of ``rows``."""
+    return f"array_contains({HEADER}, '{column}')" if HEADER in rows.columns else "true"
+
+
+def as_patches(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows as patches: a column holds a struct with the new ``value``, or null if not supplied."""
+    values = (name for name in changes.columns if name not in (*key, HEADER))
+    return changes.selectExpr(
+        *key,
+        *(f"IF({is_supplied(changes, n)}, struct({n} AS value), NULL) AS {n}" for n in values),
+    )
+
+
+def latest_patches(lines: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One patch per key, with each column from the last line by ``order`` that supplies it."""
+
+    def latest(name: str) -> Column:
+        rank = f"IF({is_supplied(lines, name)}, struct({', '.join(order)}), NULL)"
+        return F.expr(f"max_by(struct({name} AS value), {rank}) AS {name}")
+
+    return lines.groupBy(*key).agg(*(latest(n) for n in lines.columns if n not in (*key, HEADER)))
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys and overwrite known ones, deleting nothing.
 
-    ``changes`` has one row per key. Only the columns it has are written, nulls included; the
+    ``changes`` has one row per key. Only the columns it supplies are written, nulls included; the
     others keep their stored value, or are null for a new key.
     """
-    supplied = [name for name in changes.columns if name in stored.columns and name not in key]
-    patches = changes.selectExpr(*key, *(f"struct({name} AS value) AS {name}" for name in supplied))
-    return patch(stored, patches, key)
+    return patch(stored, as_patches(changes, key), key)
 
 
 def patch(stored: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An ``upsert`` in which every key can supply different columns.
+    """The whole table after one patch per key."""
+    return _patched(stored, patches, key, "full").drop("_changed")
 
-    A column of ``patches`` holds a struct with the new ``value``, or null to leave it as stored.
-    """
-    patched = [name for name in patches.columns if name not in key]
-    renamed = patches.withColumnsRenamed({name: f"_new_{name}" for name in patched})
-    return stored.join(renamed, list(key), "full").selectExpr(
-        *(
-            f"IF(_new_{name} IS NULL, {name}, _new_{name}.value) AS {name}"
-            if name in patched
-            else name
-            for name in stored.columns
-        )
-    )
+
+def changed_rows(stored: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Only those rows of ``patch`` that are new or differ from the stored ones."""
+    return _patched(stored, patches, key, "right").where("_changed").drop("_changed")
 
 
 def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -87,18 +119,25 @@ def missing_keys(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return used.join(known, key, "left").where("_known IS NULL").drop("_known")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, size: int) -> DataFrame:
+    """A left join to a narrow table of ``size`` rows, one per key.
+
+    A small table is broadcast, so the rows stay where they are. Otherwise they are shuffled, with
+    hot and null keys split by the column ``spread_by``.
+    """
+    if size <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), key, "left")
+    return HotKeys(rows, [key]).join(rows, table, spread_by, how="left").drop(SHARD)
+
+
 def with_is_orphan(rows: DataFrame, parents: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Add ``is_orphan``: whether a row's integer key is null or not in the parent table.
 
-    Both tables may be huge, but dangling keys are normally few. Those are found first, from the key
-    column alone, and broadcast, so the rows stay where they are. If there are too many for that,
-    the rows are shuffled after all, with hot keys split by the column ``spread_by``.
+    Both tables may be huge, but dangling keys are normally few. So those are found first, from the
+    key column alone, and the rows ``look_up`` only them.
     """
     dangling = checkpoint(missing_keys(rows, parents, key)).selectExpr(key, "true AS _dangling")
-    if dangling.count() <= MAX_BROADCAST_KEYS:
-        flagged = rows.join(F.broadcast(dangling), key, "left")
-    else:
-        flagged = HotKeys(rows, [key]).join(rows, dangling, spread_by, how="left").drop(SHARD)
+    flagged = look_up(rows, dangling, key, spread_by, dangling.count())
     return flagged.selectExpr(
         "* EXCEPT (_dangling)", f"coalesce(_dangling, {key} IS NULL) AS is_orphan"
     )
@@ -109,6 +148,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _patched(stored: DataFrame, patches: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    patched = [name for name in patches.columns if name in stored.columns and name not in key]
+    renamed = patches.selectExpr(*key, *(f"{name} AS _new_{name}" for name in patched))
+    values = {name: f"IF(_new_{name} IS NULL, {name}, _new_{name}.value)" for name in patched}
+    differences = (f"NOT {value} <=> {name}" for name, value in values.items())
+    return (
+        stored.selectExpr("*", "true AS _stored")
+        .join(renamed, list(key), how)
+        .selectExpr(
+            *(f"{values.get(name, name)} AS {name}" for name in stored.columns),
+            f"{' OR '.join(['_stored IS NULL', *differences])} AS _changed",
+        )
+    )
+
+
 def _pick(
     rows: DataFrame,
     key: Sequence[str],

@@ -4,14 +4,18 @@ Each package keeps them in its ``sql`` folder. They are written for clarity rath
 share no logic with the Spark jobs, and are what the tests compare those jobs with.
 
 A statement names those it builds on in lines like ``-- uses: levels, all_detail as detail``. The
-first statement to bind a name wins, which is how a page runs its panels on filtered rows.
+first statement to bind a name wins, which is how a page runs its panels on filtered rows. What a
+statement named in ``-- uses apart:`` binds stays inside it, so several pages can stand side by
+side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 _USES = "-- uses:"
+_USES_APART = "-- uses apart:"
 
 
 def plain_sql(name: str) -> str:
@@ -19,22 +23,28 @@ def plain_sql(name: str) -> str:
     return with_used_statements(_text_of(name))
 
 
-def with_used_statements(statement: str) -> str:
-    """Put everything that a statement uses in front of it, as a WITH clause."""
-    bound: dict[str, str] = {}
+def with_used_statements(statement: str, given: Iterable[str] = ()) -> str:
+    """Put everything that a statement uses in front of it, but for the names ``given`` already."""
+    bound = dict.fromkeys(given, "")
     _bind("result", statement, bound)
-    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in bound.items())
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in bound.items() if text)
     return f"WITH {definitions}\nSELECT * FROM result"
 
 
 def _bind(name: str, statement: str, bound: dict[str, str]) -> None:
-    lines = (line.removeprefix(_USES) for line in statement.splitlines() if line.startswith(_USES))
-    for words in (use.split() for line in lines for use in line.split(",")):
+    for words in _uses(statement, _USES):
         if words[-1] not in bound:
             _bind(words[-1], _text_of(words[0]), bound)
+    for words in _uses(statement, _USES_APART):
+        bound[words[-1]] = with_used_statements(_text_of(words[0]), given=bound)
     bound[name] = statement
 
 
+def _uses(statement: str, mark: str) -> Iterator[list[str]]:
+    lines = (line.removeprefix(mark) for line in statement.splitlines() if line.startswith(mark))
+    return (use.split() for line in lines for use in line.split(","))
+
+
 def _text_of(name: str) -> str:
     (file,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
     return file.read_text(encoding="utf-8")

@@ -34,7 +34,7 @@ def backfill(store: Store, payloads: DataFrame) -> DataFrame:
     history = store.read(DAILY_FORECASTS)
     review, offers, days_before = concurrently(
         store.spark,
-        partial(PayloadReview, payloads, locations),
+        partial(PayloadReview.of, payloads, locations),
         lambda: checkpoint(_offers(payloads, locations)),
         history.count,
     )
@@ -48,7 +48,7 @@ def backfill(store: Store, payloads: DataFrame) -> DataFrame:
     )
     append_forecasts(store, batch)
     supplied = stored_days(store, batch, match=(*DAY_KEY, "payload_id"))
-    assess_new_days(store, inventory, supplied, batch.dates)
+    assess_new_days(store, supplied, batch.dates)
     return ledger
 
 

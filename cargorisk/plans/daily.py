@@ -10,15 +10,15 @@ import logging
 from dataclasses import dataclass, replace
 from functools import partial
 
-from cargorisk.operators.keyed import upsert
+from cargorisk.operators.keyed import as_patches, changed_rows
 from cargorisk.plans.assessments import assess_new_days
 from cargorisk.plans.forecasts import append_forecasts, ingest_payloads, stored_days
-from cargorisk.plans.master_data import delivered_pairs, merge_deliveries
+from cargorisk.plans.master_data import merge_deliveries
 from cargorisk.quality.audit import require_unique_key
 from cargorisk.quality.codes import add_placeholders
+from cargorisk.quality.constraints import judge_rows
 from cargorisk.quality.deliveries import Deliveries, DeliveryReview, QualityError
 from cargorisk.schema import DAILY_FORECASTS, FEEDS, FORECAST_PAYLOADS, LOCATIONS, MASTER_TABLES
-from cargorisk.scoring.inventory import Inventory
 from cargorisk.session import concurrently
 from cargorisk.sources.dataset import Dataset
 from cargorisk.sources.store import Store
@@ -51,22 +51,25 @@ def trial_store(data: Dataset) -> Store:
 def run_daily_load(inputs: Dataset, store: Store, strict: bool = False) -> RunSummary:
     """Load a folder of responses and master data deliveries into a store.
 
-    A refused payload or delivery is kept with its reasons and does not stop the others, unless
-    ``strict`` is set: then any refusal raises ``QualityError`` before the seven tables change.
-    They also stay unchanged if no payload is accepted.
+    A refused payload, delivery or location is kept with its reasons and does not stop the others,
+    unless ``strict`` is set: then any refusal raises ``QualityError`` before the seven tables
+    change. They and the snapshot also stay unchanged if no payload is accepted.
 
     The batch's days are scored from their stored values, for the pairs of the accepted
     deliveries. Pairs that are only stored are no longer held, and are not scored.
     """
     inputs.require(*INPUT_TABLES)
     spark = store.spark
-    given_locations = inputs.read(LOCATIONS)
-    concurrently(
-        spark,
-        *(partial(inputs.check_columns, table) for table in INPUT_TABLES),
-        partial(require_unique_key, LOCATIONS, given_locations),
+    concurrently(spark, *(partial(inputs.check_columns, table) for table in INPUT_TABLES))
+    given = judge_rows(LOCATIONS, LOCATIONS, inputs.read(LOCATIONS))
+    _, location_failures = concurrently(
+        spark, partial(require_unique_key, LOCATIONS, given.rows), given.failures
     )
-    locations = upsert(store.read(LOCATIONS), given_locations, LOCATIONS.key)
+    if location_failures:
+        log.warning("Locations refused: %s", "; ".join(location_failures))
+        given.keep_refused(store)
+    known = store.read(LOCATIONS)
+    locations = known.select(*LOCATIONS.key).union(given.accepted.select(*LOCATIONS.key))
 
     def review_deliveries() -> tuple[DeliveryReview, int]:
         review = DeliveryReview(Deliveries(inputs, locations))
@@ -79,7 +82,7 @@ def run_daily_load(inputs: Dataset, store: Store, strict: bool = False) -> RunSu
         review_deliveries,
         store.create_missing,
     )
-    if strict and (failures := payloads.failures() + deliveries.failures()):
+    if strict and (failures := location_failures + payloads.failures() + deliveries.failures()):
         raise QualityError(failures, deliveries.refused)
     summary = RunSummary(
         payloads_accepted=payloads.accepted,
@@ -88,21 +91,21 @@ def run_daily_load(inputs: Dataset, store: Store, strict: bool = False) -> RunSu
         duplicates_removed=payloads.accepted_steps - batch.size,
     )
     if not payloads.accepted:
-        batch.save_snapshot(store)
         log.error("No payload was accepted, so nothing is loaded: %s", summary)
         return summary
 
+    corrected = changed_rows(known, as_patches(given.accepted, LOCATIONS.key), LOCATIONS.key)
     preview, *_ = concurrently(
         spark,
         batch.preview,
         partial(batch.save_snapshot, store),
-        partial(store.replace, LOCATIONS, locations),
+        partial(store.merge, LOCATIONS, corrected),
         partial(merge_deliveries, store, deliveries),
     )
     placeholders = add_placeholders(store, batch.days)
     appended = append_forecasts(store, batch)
-    inventory = Inventory.of(store, pairs=delivered_pairs(deliveries))
-    scored = assess_new_days(store, inventory, stored_days(store, batch), batch.dates)
+    days = stored_days(store, batch)
+    scored = assess_new_days(store, days, batch.dates, deliveries.accepted_pairs)
 
     summary = replace(
         summary,

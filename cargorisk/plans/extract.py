@@ -4,16 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from functools import partial
 
-from pyspark.sql import functions as F
-
-from cargorisk.functions.expressions import json_literal
 from cargorisk.reports.views import COUNT_COLUMNS, summarize_warehouses
 from cargorisk.schema import RISK_ASSESSMENTS, WAREHOUSES, Table
 from cargorisk.scoring.inventory import with_stored_scores
-from cargorisk.session import concurrently
 from cargorisk.sources.store import Store
+from cargorisk.sources.versions import date_of, version_of
 
 log = logging.getLogger(__name__)
 
@@ -25,32 +21,26 @@ SUMMARY_EXTRACT = Table(
         "cargo_types_stored": "BIGINT",
         **dict.fromkeys(COUNT_COLUMNS.values(), "BIGINT"),
         "max_risk_score": "INT",
-        "last_risk_id": "BIGINT",
     },
     key=("forecast_date", "warehouse_name"),
     partition="forecast_date",
-    lineage=("last_risk_id",),
 )
 
 
 def refresh_extract(store: Store) -> list[dt.date]:
     """Rewrite the dates that gained an assessment since they were extracted, and return them.
 
-    Assessment ids only grow, and each extracted date records the last id that it covers. So the
-    stale dates are found from file footers, whichever job added the assessments.
+    The extract notes the version of the assessments that it covers. So the stale dates follow from
+    the names of their folders, whichever job added them.
     """
-    assessed, extracted = concurrently(
-        store.spark,
-        partial(store.greatest_per_date, RISK_ASSESSMENTS, "risk_id"),
-        partial(store.greatest_per_date, SUMMARY_EXTRACT, "last_risk_id"),
-    )
-    stale = sorted(date for date, last_id in assessed.items() if extracted.get(date) != last_id)
+    assessments = store.manifest(RISK_ASSESSMENTS)
+    covered = store.manifest(SUMMARY_EXTRACT).notes.get("covers", 0)
+    added = (folder for folder in assessments.folders if version_of(folder) > covered)
+    stale = sorted(set(map(date_of, added)) - {None})
     if stale:
-        scored = with_stored_scores(store.read(RISK_ASSESSMENTS, stale))
-        rows = scored.join(store.read(WAREHOUSES), "warehouse_id")
-        last_ids = json_literal({str(date): assessed[date] for date in stale}, "MAP<STRING,BIGINT>")
-        last_id = last_ids[F.col("forecast_date").cast("string")]
-        summary = summarize_warehouses(rows).withColumn("last_risk_id", last_id)
-        store.replace_dates(SUMMARY_EXTRACT, summary)
-    log.info("Refreshed %d of %d dates of the extract", len(stale), len(assessed))
+        scored = with_stored_scores(store.read(RISK_ASSESSMENTS, stale, assessments.version))
+        summary = summarize_warehouses(scored.join(store.read(WAREHOUSES), "warehouse_id"))
+        by_date = summary.hint("rebalance", SUMMARY_EXTRACT.partition)
+        store.replace_dates(SUMMARY_EXTRACT, by_date, stale, covers=assessments.version)
+    log.info("Refreshed %d dates of the extract", len(stale))
     return stale

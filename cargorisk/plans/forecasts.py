@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from cargorisk.ingest.csv_files import forecast_lines
-from cargorisk.ingest.payloads import FETCH_ORDER, first_days
+from cargorisk.ingest.payloads import FETCH_ORDER
 from cargorisk.operators.keyed import first_per_key
 from cargorisk.quality.codes import add_placeholders
 from cargorisk.quality.forecasts import REFUSED_FILES, PayloadCounts, PayloadReview, judge_files
@@ -34,8 +34,8 @@ FORECAST_SNAPSHOT = Table(
 class Batch:
     """Validated forecast days, one per location and date, computed once for a whole load."""
 
-    def __init__(self, days: DataFrame):
-        self.days = checkpoint(days)
+    def __init__(self, days: DataFrame, computed: bool = False):
+        self.days = days if computed else checkpoint(days)
         per_date = rows_per_date(self.days)
         self.dates: list[dt.date] = sorted(per_date)
         self.size: int = sum(per_date.values())
@@ -61,14 +61,12 @@ def ingest_payloads(
     store: Store, payloads: DataFrame, locations: DataFrame, order: Sequence[str] = FETCH_ORDER
 ) -> tuple[Batch, PayloadCounts]:
     """Turn responses into a batch of each day as it first came, and set the refused ones aside."""
-
-    def set_refused_aside() -> PayloadCounts:
-        review = PayloadReview(payloads, locations)
-        review.keep_refused(store)
-        return review.report()
-
-    batch, counts = concurrently(
-        store.spark, lambda: Batch(first_days(payloads, locations, order)), set_refused_aside
+    review, days = PayloadReview.with_first_days(payloads, locations, order)
+    batch, counts, _ = concurrently(
+        store.spark,
+        partial(Batch, days, computed=True),
+        review.report,
+        partial(review.keep_refused, store),
     )
     return batch, counts
 

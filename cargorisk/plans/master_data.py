@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cargorisk.ingest.csv_files import location_patches
-from cargorisk.operators.keyed import last_per_key, patch, upsert
+from cargorisk.operators.keyed import changed_rows, latest_patches, patch
 from cargorisk.quality.deliveries import Deliveries, DeliveryReview
 from cargorisk.schema import (
     CARGO_FEED,
@@ -15,8 +15,6 @@ from cargorisk.schema import (
     CODE_FEED,
     FEEDS,
     LOCATIONS,
-    PAIR_FEED,
-    PAIR_KEY,
     WAREHOUSE_CARGO,
     WAREHOUSE_FEED,
     WAREHOUSES,
@@ -33,29 +31,24 @@ FEED_OF = {WEATHER_CODES: CODE_FEED, WAREHOUSES: WAREHOUSE_FEED, CARGO_TYPES: CA
 
 
 def merged(stored: TableSource, table: Table, review: DeliveryReview) -> DataFrame:
-    """A table as the accepted deliveries would leave it: for each id, the latest line wins."""
-    latest = last_per_key(review.accepted_lines(FEED_OF[table]), table.key, ["line_id"])
-    return upsert(table.conform(stored.read(table)), latest, table.key)
+    """A table as the accepted deliveries would leave it: the latest line to supply a value wins."""
+    return patch(table.conform(stored.read(table)), _patches(table, review), table.key)
 
 
 def merge_table(store: Store, table: Table, review: DeliveryReview) -> None:
-    """Write ``merged`` as the table's new version."""
-    store.replace(table, merged(store, table, review))
-
-
-def delivered_pairs(review: DeliveryReview) -> DataFrame:
-    """The distinct warehouse and cargo pairs of the accepted deliveries."""
-    return review.accepted_lines(PAIR_FEED).selectExpr(*PAIR_KEY).distinct()
+    """Write the rows in which ``merged`` differs from the stored table, if there are any."""
+    store.merge(table, changed_rows(store.read(table), _patches(table, review), table.key))
 
 
 def add_pairs(store: Store, review: DeliveryReview) -> int:
     """Append the delivered pairs that are not stored yet."""
-    return store.append_absent(WAREHOUSE_CARGO, delivered_pairs(review))
+    return store.append_absent(WAREHOUSE_CARGO, review.accepted_pairs)
 
 
 def merge_deliveries(store: Store, review: DeliveryReview) -> None:
     """Merge codes, warehouses and cargo types, and only then the pairs that refer to them."""
-    concurrently(store.spark, *(partial(merge_table, store, table, review) for table in FEED_OF))
+    merges = (partial(merge_table, store, table, review) for table in FEED_OF)
+    concurrently(store.spark, lambda: review.accepted_pairs, *merges)
     add_pairs(store, review)
 
 
@@ -80,4 +73,9 @@ def load_master_data(store: Store, feeds: Dataset, strict: bool = False) -> Deli
 
 def merge_location_files(store: Store, files: DataFrame) -> None:
     """Apply location CSV files, each overwriting only the columns that its header names."""
-    store.replace(LOCATIONS, patch(store.read(LOCATIONS), location_patches(files), LOCATIONS.key))
+    changes = changed_rows(store.read(LOCATIONS), location_patches(files), LOCATIONS.key)
+    store.merge(LOCATIONS, changes)
+
+
+def _patches(table: Table, review: DeliveryReview) -> DataFrame:
+    return latest_patches(review.accepted_lines(FEED_OF[table]), table.key, ["line_id"])

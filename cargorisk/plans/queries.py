@@ -18,6 +18,7 @@ from cargorisk.operators.keyed import with_is_new, with_outcome
 from cargorisk.plans import master_data
 from cargorisk.plans.assessments import assess_new_days, store_assessments
 from cargorisk.plans.backfill import backfill
+from cargorisk.plans.constrained import load_constrained
 from cargorisk.plans.daily import RunSummary, run_daily_load, trial_store
 from cargorisk.plans.database import load_database
 from cargorisk.plans.extract import SUMMARY_EXTRACT, refresh_extract
@@ -30,6 +31,7 @@ from cargorisk.plans.forecasts import (
     stored_days,
 )
 from cargorisk.quality.deliveries import Deliveries, DeliveryReview
+from cargorisk.reports.publish import publish_in_database, summarize_database_views
 from cargorisk.schema import (
     ASSESSMENT_KEY,
     CARGO_TYPES,
@@ -52,10 +54,10 @@ from cargorisk.schema import (
 )
 from cargorisk.scoring.inventory import Inventory
 from cargorisk.session import concurrently
-from cargorisk.sources.database import Database
+from cargorisk.sources.database import Constraints, Database
 from cargorisk.sources.dataset import Dataset
 from cargorisk.sources.store import Store
-from cargorisk.sources.text_files import read_csv
+from cargorisk.sources.text_files import read_own_csv
 
 # Where the queries that load in two steps divide the history, unless told otherwise.
 SECOND_STEP_FROM = dt.date(2024, 9, 1)
@@ -93,7 +95,7 @@ def forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.working_copy(data)
     batch, _ = ingest_payloads(store, data.read(FORECAST_PAYLOADS), data.read(LOCATIONS))
     batch.save_snapshot(store)
-    return read_csv(spark, store.path(FORECAST_SNAPSHOT), FORECAST_SNAPSHOT)
+    return read_own_csv(spark, store.path(FORECAST_SNAPSHOT), FORECAST_SNAPSHOT)
 
 
 def append_new_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,21 +139,20 @@ def incremental_assessments(
     forecasts = data.read(DAILY_FORECASTS)
     early_days = forecasts.where(F.col("forecast_date") < second_from)
     store_assessments(store, Inventory.of(store), early_days)
-    first_run_ids, *_ = concurrently(
+    last_of_first_run = store.manifest(RISK_ASSESSMENTS).notes.get("last_id", 0)
+    concurrently(
         spark,
-        partial(store.greatest_per_date, RISK_ASSESSMENTS, "risk_id"),
         partial(master_data.merge_table, store, WAREHOUSES, review),
         partial(master_data.merge_table, store, CARGO_TYPES, review),
     )
-    inventory = Inventory.of(store, pairs=master_data.delivered_pairs(review))
-    assess_new_days(store, inventory, forecasts)
+    assess_new_days(store, forecasts, pairs=review.accepted_pairs)
     return (
         store.read(RISK_ASSESSMENTS)
-        .join(inventory.limits, "cargo_type_id")
+        .join(Inventory.of(store).limits, "cargo_type_id")
         .selectExpr(
             *ASSESSMENT_KEY,
             "forecast_id",
-            f"IF(risk_id <= {max(first_run_ids.values(), default=0)}, 1, 2) AS run_no",
+            f"IF(risk_id <= {last_of_first_run}, 1, 2) AS run_no",
             "risk_level",
             "cargo_temp_threshold",
         )
@@ -185,20 +186,47 @@ def database_load(
 ) -> DataFrame:
     """Load the seven tables into a database in two steps, counting its rows after each.
 
-    Without ``database``, the session's settings name it; see ``Database.from_session``.
+    Without ``database``, the session's settings name it; see ``Database.from_session``. Only keys
+    are declared, so that every stored row loads, however long its texts.
     """
     database = database or Database.from_session(spark, or_embedded=True)
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, *MASTER_TABLES, DAILY_FORECASTS)
     store_assessments(store, Inventory.of(data), data.read(DAILY_FORECASTS))
-    first = load_database(store, database, end=second_from - dt.timedelta(days=1))
-    second = load_database(store, database)
+    first = load_database(store, database, Constraints.KEYS, end=second_from - dt.timedelta(1))
+    second = load_database(store, database, Constraints.KEYS)
     return spark.createDataFrame(
         [(name, first[name], second[name]) for name in second],
         "table_name STRING, rows_first BIGINT, rows_second BIGINT",
     )
 
 
+def database_views(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    second_from: dt.date = SECOND_STEP_FROM,
+) -> DataFrame:
+    """Create the four views in a database between two loads, and count what they then show.
+
+    The folder's stored assessments are loaded as they are. See ``database_load`` for the settings.
+    """
+    database = database or Database.from_session(spark, or_embedded=True)
+    data = Dataset(spark, data_dir)
+    load_database(data, database, Constraints.KEYS, end=second_from - dt.timedelta(1))
+    publish_in_database(database)
+    load_database(data, database, Constraints.KEYS)
+    return summarize_database_views(database)
+
+
+def constrained_load(
+    spark: SparkSession, data_dir: str, references: bool = True, strict: bool = False
+) -> DataFrame:
+    """Load all tables and feeds into an empty store, refusing each row that breaks a constraint."""
+    data = Dataset(spark, data_dir)
+    return load_constrained(data, Store.working_copy(data), references, strict)
+
+
 def master_data_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sound deliveries into the store, and return what each warehouse then holds."""
     data = Dataset(spark, data_dir)

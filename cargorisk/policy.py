@@ -49,7 +49,7 @@ PLACEHOLDER_ATTRIBUTES = {
     "color_hex": "#808080",
 }
 
-# The most characters that each text column of the master data can hold.
+# The most characters that each of these stored text columns can hold.
 TEXT_LIMITS = {
     "city": 100,
     "state": 50,
@@ -62,6 +62,10 @@ TEXT_LIMITS = {
     "street_address": 255,
     "cargo_name": 255,
     "regulatory_body": 100,
+    "temp_risk": 20,
+    "humidity_risk": 20,
+    "precip_risk": 20,
+    "risk_level": 20,
 }
 
 # A response is late, and a location's fetching is out, after more than this many hours.

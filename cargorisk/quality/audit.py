@@ -15,36 +15,24 @@ from cargorisk.schema import (
     CARGO_TYPES,
     DAILY_FORECASTS,
     DAY_KEY,
-    LOCATIONS,
+    FOREIGN_KEYS,
     PAIR_KEY,
     RISK_ASSESSMENTS,
     WAREHOUSE_CARGO,
     WAREHOUSES,
-    WEATHER_CODES,
     Table,
     TableSource,
 )
 
-# The referring table, the column, and the parent table that has a column of the same name.
-FOREIGN_KEYS = (
-    (DAILY_FORECASTS, "location_id", LOCATIONS),
-    (DAILY_FORECASTS, "weather_code_id", WEATHER_CODES),
-    (WAREHOUSES, "location_id", LOCATIONS),
-    (WAREHOUSE_CARGO, "warehouse_id", WAREHOUSES),
-    (WAREHOUSE_CARGO, "cargo_type_id", CARGO_TYPES),
-    (RISK_ASSESSMENTS, "warehouse_id", WAREHOUSES),
-    (RISK_ASSESSMENTS, "cargo_type_id", CARGO_TYPES),
-    (RISK_ASSESSMENTS, "forecast_id", DAILY_FORECASTS),
-)
-
-# Columns that must be filled, besides each table's keys.
-_NOT_NULL = {WEATHER_CODES: ("description",)}
-
 
 def audit_references(source: TableSource, *tables: Table) -> DataFrame:
     """One row per foreign key of the tables, counting dangling rows and unused parents."""
+
+    def rows_of(child: Table) -> DataFrame:
+        return source.read(child).distinct() if child is WAREHOUSE_CARGO else source.read(child)
+
     return stack(
-        _audit_reference(source.read(child), column, source.read(parent)).selectExpr(
+        _audit_reference(rows_of(child), column, source.read(parent)).selectExpr(
             f"'{child.name}' AS table_name", f"'{column}' AS column_name", "*"
         )
         for child, column, parent in FOREIGN_KEYS
@@ -112,6 +100,7 @@ def unscored_pairs(source: TableSource) -> DataFrame:
                      WHEN NOT has_limit THEN 'no_limits' END"""
     return (
         source.read(WAREHOUSE_CARGO)
+        .distinct()
         .join(placed, "warehouse_id", "left")
         .join(cargo, "cargo_type_id", "left")
         .selectExpr(*PAIR_KEY, "location_id", f"{reason} AS reason")
@@ -169,7 +158,7 @@ def _audit_reference(child: DataFrame, column: str, parent: DataFrame) -> DataFr
 
 def _audit_table(table: Table, rows: DataFrame) -> list[DataFrame]:
     keys = [table.key, (table.serial,)] if table.serial else [table.key]
-    filled = [*(name for key in keys for name in key), *_NOT_NULL.get(table, ())]
+    filled = [*(name for key in keys for name in key), *table.required]
     checks = [("not_null", name, f"count_if({name} IS NULL)") for name in filled]
     checks += [
         ("fits", name, f"count_if(length({name}) > {limit})")

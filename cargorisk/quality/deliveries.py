@@ -9,11 +9,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from cargorisk.functions.expressions import named, names_where, sums
-from cargorisk.operators.keyed import stack
+from cargorisk.operators.keyed import is_supplied, look_up, stack, with_is_orphan
 from cargorisk.policy import TEXT_LIMITS
 from cargorisk.schema import (
     CARGO_FEED,
@@ -98,24 +99,23 @@ CONSTRAINTS = (
         for name in ("weather_code_id", "description")
     ),
     Rule(
-        WAREHOUSE_FEED,
-        "location_id",
-        "unknown_reference",
-        "location_id IS NOT NULL AND location_known IS NULL",
+        WAREHOUSE_FEED, "location_id", "unknown_reference", "location_id IS NOT NULL AND is_orphan"
     ),
 )
 
 # The id that each of these feeds defines, and that pairs refer to.
 _DEFINED_IDS = {WAREHOUSE_FEED: "warehouse_id", CARGO_FEED: "cargo_type_id"}
 
+# With its reasons, a refused delivery takes about as much memory as this many bare keys.
+_KEYS_PER_REFUSAL = 20
+
 # A delivery gets a warning for each of these files that is empty.
 _EXPECTED_FILES = (WAREHOUSE_FEED, CARGO_FEED, PAIR_FEED)
 
 
-def with_location_known(lines: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the ``location_known`` flag that the constraints of warehouse lines need."""
-    known = locations.selectExpr("location_id", "true AS location_known")
-    return lines.join(known, "location_id", "left")
+def with_location_checked(lines: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the ``is_orphan`` flag that the constraints of warehouse lines need."""
+    return with_is_orphan(lines, locations, "location_id", spread_by="line_id")
 
 
 def broken_rules(feed: Table, lines: DataFrame, rules: Iterable[Rule]) -> str:
@@ -125,7 +125,9 @@ def broken_rules(feed: Table, lines: DataFrame, rules: Iterable[Rule]) -> str:
     """
     return names_where(
         {
-            f"{feed.name}.{rule.column}.{rule.violation}": rule.condition
+            f"{feed.name}.{rule.column}.{rule.violation}": (
+                f"{rule.condition} AND {is_supplied(lines, rule.column)}"
+            )
             for rule in rules
             if rule.feed is feed and rule.column in lines.columns
         }
@@ -237,8 +239,8 @@ class Deliveries:
         def findings(feed: Table) -> DataFrame:
             lines = self.lines(feed)
             broken = broken_rules(feed, lines, rules)
-            if "location_known" in broken:
-                lines = with_location_known(lines, self._known_locations())
+            if "is_orphan" in broken:
+                lines = with_location_checked(lines, self._known_locations())
             return lines.selectExpr(
                 f"'{feed.name}' AS table_name",
                 "line_id",
@@ -290,26 +292,30 @@ class DeliveryReview:
         self._deliveries = deliveries
         self.verdicts = checkpoint(deliveries.verdicts())
         self.refused = self.verdicts.where("NOT accepted").selectExpr("delivery_id", "reasons")
+        totals = self.verdicts.selectExpr("count_if(NOT accepted)", "count_if(empty_files > 0)")
+        self._refusals, self._incomplete = totals.first()
 
     def accepted_lines(self, feed: Table) -> DataFrame:
         """A feed's lines from the deliveries that may load."""
-        return self._deliveries.lines(feed).join(self.refused, "delivery_id", "left_anti")
+        return self._with_reasons(feed).where("reasons IS NULL").drop("reasons")
+
+    @cached_property
+    def accepted_pairs(self) -> DataFrame:
+        """The distinct warehouse and cargo pairs of the deliveries that may load."""
+        return checkpoint(self.accepted_lines(PAIR_FEED).selectExpr(*PAIR_KEY).distinct())
 
     def keep_refused(self, store: Store) -> None:
         """Store every line of the refused deliveries once, with all of its delivery's reasons."""
-        refused = (
-            as_refused_lines(feed, self._deliveries.lines(feed).join(self.refused, "delivery_id"))
-            for feed in FEEDS
-        )
-        store.append_absent(REFUSED_LINES, stack(refused))
+        if self._refusals:
+            lines = stack(as_refused_lines(feed, self._with_reasons(feed)) for feed in FEEDS)
+            store.append_absent(REFUSED_LINES, lines.where("reasons IS NOT NULL"))
 
     def report(self) -> int:
         """Log refusals and empty files without stopping, and return the number refused."""
-        totals = self.verdicts.selectExpr("count_if(NOT accepted)", "count_if(empty_files > 0)")
-        refused, incomplete = totals.first()
-        if refused or incomplete:
-            log.warning("%d deliveries refused; %d have an empty file", refused, incomplete)
-        return refused
+        if self._refusals or self._incomplete:
+            message = "%d deliveries refused; %d have an empty file"
+            log.warning(message, self._refusals, self._incomplete)
+        return self._refusals
 
     def failures(self) -> list[str]:
         """Describe each kind of critical failure. There are no more kinds than there are rules."""
@@ -327,3 +333,7 @@ class DeliveryReview:
         """Strict mode: stop once, naming all critical failures. Warnings never stop a load."""
         if failures := self.failures():
             raise QualityError(failures, self.refused)
+
+    def _with_reasons(self, feed: Table) -> DataFrame:
+        lines, size = self._deliveries.lines(feed), self._refusals * _KEYS_PER_REFUSAL
+        return look_up(lines, self.refused, "delivery_id", "line_id", size)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from cargorisk.ingest.payloads import (
     VERDICT_COLUMNS,
     distinct_payloads,
     judge,
+    verdicts_and_first_days,
 )
 from cargorisk.policy import HORIZON_DAYS
 from cargorisk.schema import CSV_FILES, FORECAST_PAYLOADS, VARIABLES, Table
@@ -69,16 +71,30 @@ class PayloadCounts:
 class PayloadReview:
     """The verdict on each distinct payload, computed once for all the steps that need it."""
 
-    def __init__(self, payloads: DataFrame, locations: DataFrame):
-        whole = ", ".join(REFUSED_PAYLOADS.columns)
-        # Only a refused payload carries its lists through the shuffle that drops the copies.
-        judged = judge(payloads, locations).selectExpr(
-            *VERDICT_COLUMNS,
-            "landed_at",
-            "steps",
-            f"IF(accepted, NULL, struct({whole})) AS refusal",
-        )
-        self._judged = checkpoint(distinct_payloads(judged))
+    # Only a refused payload carries its lists through the shuffle that drops the copies.
+    _COLUMNS = (
+        *VERDICT_COLUMNS,
+        "landed_at",
+        "steps",
+        f"IF(accepted, NULL, struct({', '.join(REFUSED_PAYLOADS.columns)})) AS refusal",
+    )
+
+    def __init__(self, judged: DataFrame):
+        self._judged = judged
+
+    @classmethod
+    def of(cls, payloads: DataFrame, locations: DataFrame) -> PayloadReview:
+        """Judge the payloads."""
+        judged = judge(payloads, locations).selectExpr(*cls._COLUMNS)
+        return cls(checkpoint(distinct_payloads(judged)))
+
+    @classmethod
+    def with_first_days(
+        cls, payloads: DataFrame, locations: DataFrame, order: Sequence[str]
+    ) -> tuple[PayloadReview, DataFrame]:
+        """Judge the payloads, and in the same pass compute each day as it first came."""
+        judged, days = verdicts_and_first_days(payloads, locations, cls._COLUMNS, order)
+        return cls(judged), days
 
     @property
     def verdicts(self) -> DataFrame:

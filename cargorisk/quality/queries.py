@@ -10,6 +10,7 @@ from cargorisk.quality.audit import audit_constraints, audit_references, unscore
 from cargorisk.quality.codes import add_placeholders
 from cargorisk.quality.deliveries import Deliveries, DeliveryReview
 from cargorisk.quality.forecasts import PayloadReview, check_files, out_of_range_days
+from cargorisk.quality.reconciliation import reconcile
 from cargorisk.quality.report import load_quality
 from cargorisk.schema import (
     CSV_FILES,
@@ -27,7 +28,7 @@ from cargorisk.sources.store import Store
 def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every response, and keep the refused ones with their fault for inspection."""
     data = Dataset(spark, data_dir)
-    review = PayloadReview(data.read(FORECAST_PAYLOADS), data.read(LOCATIONS))
+    review = PayloadReview.of(data.read(FORECAST_PAYLOADS), data.read(LOCATIONS))
     review.keep_refused(Store.working_copy(data))
     return review.verdicts
 
@@ -101,6 +102,11 @@ def check_store_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_references(Dataset(spark, data_dir), *MASTER_TABLES, DAILY_FORECASTS)
 
 
+def reconcile_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where the stored assessments are doubled, orphaned, missing or no longer agree."""
+    return reconcile(Dataset(spark, data_dir))
+
+
 def check_unscored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cargo that is held somewhere but can never get a risk level, and why."""
     return unscored_pairs(Dataset(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cargorisk.ingest.payloads import CODES, FAULTS, distinct_payloads, first_days, judge
+from cargorisk.ingest.payloads import CODES, FAULTS, VERDICT_COLUMNS, verdicts_and_first_days
 from cargorisk.operators.keyed import missing_keys, stack
 from cargorisk.quality.audit import count_checks
 from cargorisk.quality.deliveries import DELIVERY_FAULTS, Deliveries
@@ -15,6 +15,8 @@ from cargorisk.schema import (
     WEATHER_COLUMNS,
     TableSource,
 )
+from cargorisk.session import concurrently
+from cargorisk.sources.scratch import checkpoint
 
 _PAYLOAD_CHECKS = [
     *(("payload_fault", fault, f"count_if(fault = '{fault}')") for fault in FAULTS),
@@ -35,11 +37,17 @@ _CRITICAL = "check_name IN ('payload_fault', 'forecast_nulls', 'delivery_fault')
 def load_quality(source: TableSource) -> DataFrame:
     """Run every check on a load's input, with one row per check whether it passes or not."""
     payloads, locations = source.read(FORECAST_PAYLOADS), source.read(LOCATIONS)
-    batch = first_days(payloads, locations, variables=[CODES])
+    deliveries = Deliveries(source, locations)
+    verdict = [*VERDICT_COLUMNS, *(f"null_{name}" for name in WEATHER_COLUMNS)]
+    (verdicts, batch), delivery_counts = concurrently(
+        source.spark,
+        lambda: verdicts_and_first_days(payloads, locations, verdict, variables=[CODES]),
+        lambda: checkpoint(count_checks(deliveries.verdicts(), _DELIVERY_CHECKS)),
+    )
     unlisted = missing_keys(batch, source.read(WEATHER_CODES), "weather_code_id")
     counts = [
-        count_checks(distinct_payloads(judge(payloads, locations)), _PAYLOAD_CHECKS),
-        count_checks(Deliveries(source, locations).verdicts(), _DELIVERY_CHECKS),
+        count_checks(verdicts, _PAYLOAD_CHECKS),
+        delivery_counts,
         count_checks(unlisted, _CODE_CHECKS),
     ]
     return stack(counts).selectExpr(

@@ -1,3 +1,4 @@
+-- uses: stored_pairs
 WITH links(table_name, column_name) AS (VALUES
     ('daily_forecasts', 'location_id'), ('daily_forecasts', 'weather_code_id'), ('warehouses', 'location_id'),
     ('warehouse_cargo', 'warehouse_id'), ('warehouse_cargo', 'cargo_type_id')
@@ -5,8 +6,8 @@ WITH links(table_name, column_name) AS (VALUES
     SELECT 'daily_forecasts', 'location_id', location_id FROM daily_forecasts
     UNION ALL SELECT 'daily_forecasts', 'weather_code_id', weather_code_id FROM daily_forecasts
     UNION ALL SELECT 'warehouses', 'location_id', location_id FROM warehouses
-    UNION ALL SELECT 'warehouse_cargo', 'warehouse_id', warehouse_id FROM warehouse_cargo
-    UNION ALL SELECT 'warehouse_cargo', 'cargo_type_id', cargo_type_id FROM warehouse_cargo
+    UNION ALL SELECT 'warehouse_cargo', 'warehouse_id', warehouse_id FROM stored_pairs
+    UNION ALL SELECT 'warehouse_cargo', 'cargo_type_id', cargo_type_id FROM stored_pairs
 ), parents(column_name, id) AS (
     SELECT 'location_id', location_id FROM locations
     UNION ALL SELECT 'weather_code_id', weather_code_id FROM weather_codes

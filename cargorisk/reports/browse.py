@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,6 @@ from cargorisk.functions.risk import action_for, level_of
 from cargorisk.operators.keyed import stack
 from cargorisk.operators.ranking import sorted_slice, with_position
 from cargorisk.reports.views import ALL_COUNT_COLUMNS, Views
-from cargorisk.schema import ASSESSMENT_KEY
 
 PAGE_SIZE = 15
 
@@ -46,13 +47,17 @@ def detail_page(
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
-    rows = views.detail
-    for condition in conditions:
-        rows = rows.where(condition)
+    conditions = list(conditions)
+    rows = counted = _meeting(views.detail, conditions).withColumn("assessments", F.lit(1))
+    # Unless a condition names something about the warehouse, the coarser table gives the total.
+    words = set(re.findall(r"\w+", " ".join(map(str, conditions)).lower()))
+    if words.isdisjoint(set(views.detail.columns) - set(views.tally.columns)):
+        counted = _meeting(views.tally, conditions)
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    order = [direction(sort_by), *ASSESSMENT_KEY]
-    shown = sorted_slice(rows, order, skip=(page - 1) * page_size, take=page_size)
-    return shown.withColumn("total_rows", rows.selectExpr("count(*)").scalar())
+    order = [direction(sort_by), *views.DETAIL_KEY]
+    shown = sorted_slice(rows.drop("assessments"), order, (page - 1) * page_size, page_size)
+    total = counted.selectExpr("coalesce(sum(assessments), 0)")
+    return shown.withColumn("total_rows", total.scalar())
 
 
 def action_legend(views: Views) -> DataFrame:
@@ -67,3 +72,7 @@ def action_legend(views: Views) -> DataFrame:
             "assessments",
         )
     )
+
+
+def _meeting(rows: DataFrame, conditions: Iterable[Column | str]) -> DataFrame:
+    return reduce(lambda kept, condition: kept.where(condition), conditions, rows)

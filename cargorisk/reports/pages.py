@@ -32,6 +32,7 @@ from cargorisk.reports.views import (
 )
 from cargorisk.schema import ASSESSMENT_KEY, DAY_KEY, LEVEL_COLUMNS, PAIR_KEY
 from cargorisk.scoring.inventory import SCORE_COLUMNS, with_levels
+from cargorisk.session import concurrently
 from cargorisk.sources.scratch import checkpoint
 
 
@@ -68,7 +69,10 @@ class ExecutivePage(Page):
         levels: Collection[str] = (),
     ):
         self._weather = between_dates(views.daily_forecast, start, end)
-        self._days = between_dates(views.day_counts, start, end)
+        self._days = between_dates(views.detail_counts, start, end)
+        self._all_counts = None
+        if views.day_counts is not views.detail_counts:
+            self._all_counts = between_dates(views.day_counts, start, end)
         self._scores = [score for score, name in enumerate(LEVELS) if not levels or name in levels]
 
     def panels(self) -> dict[str, DataFrame]:
@@ -80,7 +84,8 @@ class ExecutivePage(Page):
         """Each location's cards for the latest day, and its assessments over all dates."""
         shown = total_count(self._scores)
         elevated = total_count(score for score in self._scores if score >= ELEVATED)
-        latest_row = F.when(F.col("forecast_date") == F.lit(self._latest_date), F.struct("*"))
+        is_latest = F.col("forecast_date") == F.lit(self._latest_date)
+        latest_row = F.when(is_latest & F.isnotnull("forecast_id"), F.struct("*"))
         cards = (
             self._days.groupBy("location_id")
             .agg(F.max(latest_row).alias("latest"), *named(assessments=f"sum({shown})"))
@@ -100,7 +105,8 @@ class ExecutivePage(Page):
 
     def risk_timeline(self) -> DataFrame:
         """Assessments per day and level, with zeros for every day that has a forecast."""
-        per_date = self._days.groupBy("forecast_date").agg(*sums(*COUNT_COLUMNS.values()))
+        days = self._days if self._all_counts is None else self._all_counts
+        per_date = days.groupBy("forecast_date").agg(*sums(*COUNT_COLUMNS.values()))
         return counts_by_level(per_date, "forecast_date")
 
     def risk_distribution(self) -> DataFrame:
@@ -123,7 +129,7 @@ class ExecutivePage(Page):
 
     def weather_risk_strip(self, level_if_unassessed: str = "Low") -> DataFrame:
         """Each location and day as one formatted line, with its worst level."""
-        return self._days.select(
+        return self._days.where("forecast_id IS NOT NULL").select(
             *DAY_KEY,
             "weather_icon",
             "weather_description",
@@ -167,7 +173,7 @@ class WarehousePage(Page):
         self._by_severity = by_severity
         self._names = names
         detail = matching(views.detail, warehouse_name=names, risk_level=levels).selectExpr(
-            *ASSESSMENT_KEY,
+            *views.DETAIL_KEY,
             "warehouse_name",
             "cargo_name",
             "actual_temp",
@@ -178,9 +184,9 @@ class WarehousePage(Page):
 
     def risk_matrix_cells(self) -> DataFrame:
         """A level per warehouse name and cargo name. Among namesakes the least ids give it."""
-        names = ("warehouse_name", "cargo_name")
-        rows = self._latest.selectExpr(*names, *PAIR_KEY, "risk_score").dropna(subset=names)
-        return first_per_key(rows, names, PAIR_KEY).select(
+        names, ids = ("warehouse_name", "cargo_name"), self._views.DETAIL_KEY
+        rows = self._latest.selectExpr(*names, *ids, "risk_score").dropna(subset=names)
+        return first_per_key(rows, names, ids).select(
             *names, level_of("risk_score").alias("risk_level"), "risk_score"
         )
 
@@ -258,10 +264,18 @@ class CargoPage(Page):
         self._by_severity = by_severity
         self._choices = {"cargo_name": names, "regulatory_body": regulators, "risk_level": levels}
 
+    def panels(self) -> dict[str, DataFrame]:
+        """Every panel as its own table. History and precipitation share one pass over the days."""
+        self._days, _ = concurrently(
+            self._days.sparkSession, lambda: checkpoint(self._days), lambda: self._latest
+        )
+        self._scores = self._days
+        return super().panels()
+
     def cargo_risk_history(self) -> DataFrame:
         """Each cargo name's worst score per day."""
         return (
-            self._tally.where("cargo_name IS NOT NULL")
+            self._scores.where("cargo_name IS NOT NULL")
             .groupBy("forecast_date", "cargo_name")
             .agg(*named(risk_score="max(risk_score)"))
         )
@@ -281,12 +295,8 @@ class CargoPage(Page):
 
         A tie between levels goes to the first in alphabetical order.
         """
-        per_level = self._tally.groupBy("forecast_date", "precip_score").agg(
-            *named(
-                rows="sum(assessments)",
-                measured="sum(assessments) FILTER (WHERE actual_precip_prob IS NOT NULL)",
-                total="sum(CAST(actual_precip_prob AS DOUBLE) * assessments)",
-            )
+        per_level = self._days.groupBy("forecast_date", "precip_score").agg(
+            *sums("rows", "measured", "total")
         )
         return (
             per_level.withColumn("level", level_of("precip_score"))
@@ -326,6 +336,22 @@ class CargoPage(Page):
     def _tally(self) -> DataFrame:
         return matching(self._views.tally, **self._choices)
 
+    @cached_property
+    def _scores(self) -> DataFrame:
+        """What the history is read from. Alone, it has no need of precipitation."""
+        return self._tally
+
+    @cached_property
+    def _days(self) -> DataFrame:
+        return self._tally.groupBy("forecast_date", "cargo_name", "precip_score").agg(
+            *named(
+                risk_score="max(risk_score)",
+                rows="sum(assessments)",
+                measured="sum(assessments) FILTER (WHERE actual_precip_prob IS NOT NULL)",
+                total="sum(CAST(actual_precip_prob AS DOUBLE) * assessments)",
+            )
+        )
+
     @cached_property
     def _latest(self) -> DataFrame:
         rows = self._tally.selectExpr(

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Mapping
+from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cargorisk.operators.keyed import stack
 from cargorisk.plans.assessments import store_assessments
-from cargorisk.reports import browse
-from cargorisk.reports.filters import Day, in_date_order
-from cargorisk.reports.pages import CargoPage, ExecutivePage, WarehousePage, stack_panels
+from cargorisk.reports import browse, stacked
+from cargorisk.reports.filters import in_date_order
+from cargorisk.reports.pages import CargoPage, ExecutivePage, WarehousePage
 from cargorisk.reports.publish import publish, rows_per_view_and_date
-from cargorisk.reports.views import Views
-from cargorisk.schema import ASSESSMENT_KEY, DAILY_FORECASTS, INVENTORY_TABLES, WEATHER_CODES
+from cargorisk.reports.views import StoredViews, Views
+from cargorisk.schema import DAILY_FORECASTS, INVENTORY_TABLES, WEATHER_CODES
 from cargorisk.scoring.inventory import Inventory
+from cargorisk.session import concurrently
 from cargorisk.sources.dataset import Dataset
 from cargorisk.sources.store import Store
 
@@ -50,56 +54,39 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_view_and_date(spark, publish(store))
 
 
-def executive_report(
-    spark: SparkSession,
-    data_dir: str,
-    start: Day | None = "2024-08-01",
-    end: Day | None = "2024-09-30",
-    levels: Collection[str] = ("Moderate", "High"),
-) -> DataFrame:
-    """The four panels of the executive page under one set of filters, stacked."""
-    page = ExecutivePage(_views(spark, data_dir), start, end, levels)
-    columns = ("risk_level", "assessments", "worst_level", "elevated_pct", "max_temp_text")
-    return stack_panels(page.panels(), ("location_id", "forecast_date", *columns))
+def executive_report(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:
+    """The four panels of the executive page, stacked; see ``stacked.executive_report``."""
+    return stacked.executive_report(_views(spark, data_dir), **filters)
 
 
-def warehouse_report(
-    spark: SparkSession,
-    data_dir: str,
-    names: Collection[str] = (),
-    levels: Collection[str] = ("Low", "Moderate", "High"),
-) -> DataFrame:
-    """The warehouse page under one set of filters, stacked, with the matrix as single cells."""
-    page = WarehousePage(_views(spark, data_dir), names, levels, by_severity=False)
-    panels = page.panels()
-    del panels["risk_matrix_pivot"]
-    columns = ("risk_level", "assessments", "actual_temp", "cargo_temp_threshold")
-    return stack_panels(panels, ("warehouse_name", "cargo_name", *columns))
-
-
-def cargo_report(
-    spark: SparkSession,
-    data_dir: str,
-    names: Collection[str] = (),
-    regulators: Collection[str] = ("Orvane Food Board", "Telmar Medicines Council"),
-    levels: Collection[str] = ("Moderate", "High", "Very High"),
+def warehouse_report(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:
+    """The panels of the warehouse page, stacked; see ``stacked.warehouse_report``."""
+    return stacked.warehouse_report(_views(spark, data_dir), **filters)
+
+
+def cargo_report(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:
+    """The five panels of the cargo page, stacked; see ``stacked.cargo_report``."""
+    return stacked.cargo_report(_views(spark, data_dir), **filters)
+
+
+def stored_assessment_report(
+    spark: SparkSession, data_dir: str, **filters: Mapping[str, Any]
 ) -> DataFrame:
-    """The five panels of the cargo page under one set of filters, stacked."""
-    page = CargoPage(_views(spark, data_dir), names, regulators, levels, by_severity=False)
-    columns = (
-        "forecast_date",
-        "warehouse_name",
-        "cargo_name",
-        "risk_level",
-        "risk_score",
-        "risk_type",
-        "assessments",
-        "actual_temp",
-        "actual_humidity",
-        "mean_precip_prob",
-        "precip_risk",
-    )
-    return stack_panels(page.panels(), columns)
+    """The pages, filter choices and one page of detail, from assessments as they were stored.
+
+    Levels scored under older limits thus stand beside today's thresholds. A report's own arguments
+    are given under its name, as in ``detail_page={"page": 1}``.
+    """
+    if unknown := filters.keys() - stacked.REPORTS.keys():
+        raise ValueError(f"No such report: {', '.join(sorted(unknown))}")
+    views = StoredViews(Dataset(spark, data_dir))
+
+    def labelled(name: str) -> DataFrame:
+        rows = stacked.REPORTS[name](views, **filters.get(name, {}))
+        return rows.selectExpr(f"'{name}' AS report", "*")
+
+    reports = concurrently(spark, *(partial(labelled, name) for name in stacked.REPORTS))
+    return stack(reports).select(*stacked.ALL_COLUMNS)
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,23 +169,6 @@ def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.action_legend(_views(spark, data_dir))
 
 
-def detail_page(
-    spark: SparkSession,
-    data_dir: str,
-    conditions: Iterable[Column | str] = ("actual_temp > 70", "contains(regulatory_body, 'Board')"),
-    sort_by: str = "actual_humidity",
-    descending: bool = True,
-    page: int = 3,
-) -> DataFrame:
-    """One page of the assessment detail, filtered by column and sorted by a chosen column."""
-    rows = browse.detail_page(_views(spark, data_dir), conditions, sort_by, descending, page)
-    return rows.selectExpr(
-        "position",
-        *ASSESSMENT_KEY,
-        "warehouse_name",
-        "cargo_name",
-        "actual_temp",
-        "actual_humidity",
-        "risk_level",
-        "total_rows",
-    )
+def detail_page(spark: SparkSession, data_dir: str, **choices: Any) -> DataFrame:
+    """One filtered and sorted page of the assessment detail; see ``stacked.detail_page``."""
+    return stacked.detail_page(_views(spark, data_dir), **choices)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from cargorisk.functions.expressions import named, sums
 from cargorisk.functions.risk import level_of
+from cargorisk.operators.skew import HotKeys
 from cargorisk.policy import HIGH, LEVELS, LOW, MODERATE, UNKNOWN, VERY_HIGH
 from cargorisk.reports.filters import matching
 from cargorisk.schema import (
+    ASSESSMENT_KEY,
     DAILY_FORECASTS,
     DAY_KEY,
     LEVEL_COLUMNS,
@@ -24,6 +26,7 @@ from cargorisk.schema import (
     TableSource,
 )
 from cargorisk.scoring.inventory import Inventory, with_levels, with_stored_scores
+from cargorisk.sources.store import is_imported
 
 # The count columns of the views. Unknown has none; it shows only in totals.
 COUNT_COLUMNS = {
@@ -34,7 +37,6 @@ COUNT_COLUMNS = {
 }
 ALL_COUNT_COLUMNS = {**COUNT_COLUMNS, UNKNOWN: "unknown_count"}
 
-# Joining on the date as well as the id lets a date filter prune both tables.
 _FORECAST = ["forecast_id", "forecast_date"]
 
 _ACTUALS = {
@@ -76,6 +78,9 @@ class Views:
     ``location_ids``, if any are given, narrow all of them.
     """
 
+    # What puts the rows of ``detail`` in a definite order.
+    DETAIL_KEY: tuple[str, ...] = ASSESSMENT_KEY
+
     def __init__(self, source: TableSource, location_ids: Collection[int] = ()):
         self._source = source
         self.forecasts = matching(source.read(DAILY_FORECASTS), location_id=location_ids)
@@ -88,7 +93,8 @@ class Views:
     @cached_property
     def risk_assessments(self) -> DataFrame:
         """Every assessment with its warehouse, cargo limits, forecast values and weather."""
-        return self.detail.selectExpr("monotonically_increasing_id() AS risk_id", *DETAIL_COLUMNS)
+        scored = with_levels(self._inventory.assess_with_ids(self.daily_forecast))
+        return scored.withColumnsRenamed(_ACTUALS).selectExpr("risk_id", *DETAIL_COLUMNS)
 
     @cached_property
     def warehouse_summary(self) -> DataFrame:
@@ -124,6 +130,11 @@ class Views:
         """``daily_forecast`` with the number of assessments at each of the five levels."""
         return self._with_weather(self.counted_forecasts, *ALL_COUNT_COLUMNS.values())
 
+    @cached_property
+    def detail_counts(self) -> DataFrame:
+        """``day_counts`` of only the rows in ``detail``. A day without a forecast has a null id."""
+        return self.day_counts
+
     @cached_property
     def counted_forecasts(self) -> DataFrame:
         """Every forecast, whatever its weather code, with its five level counts."""
@@ -161,15 +172,28 @@ class Views:
 
 
 class StoredViews(Views):
-    """The views over a store's assessments: levels as they were scored, beside today's limits.
+    """The views over stored assessments: levels as they were scored, beside today's limits.
 
-    An assessment's location is the one it was scored for, even if its warehouse has moved since.
+    Every stored row counts, also where a day was assessed twice. Its location is that of its
+    forecast, even if its warehouse has moved since. A row whose warehouse, cargo type, forecast or
+    weather code is unknown is not in the detail, though the other views may count it.
     """
 
+    DETAIL_KEY = (*ASSESSMENT_KEY, "risk_id")
+
     def __init__(self, source: TableSource, location_ids: Collection[int] = ()):
         super().__init__(source, location_ids)
-        assessments = matching(source.read(RISK_ASSESSMENTS), location_id=location_ids)
-        self._assessments = assessments.drop("location_id")
+        self._assessments = source.read(RISK_ASSESSMENTS)
+        # A load stores each row with its forecast's date and location. Joining on those too
+        # lets filters prune both tables. Of imported rows, only the forecast id can be relied on.
+        self._imported = is_imported(source, RISK_ASSESSMENTS)
+        self._link = ["forecast_id"] if self._imported else ["location_id", *_FORECAST]
+        if not self._imported:
+            self._assessments = matching(self._assessments, location_id=location_ids)
+            return
+        self._assessments = self._assessments.drop("location_id")
+        if location_ids:
+            self._assessments = self._assessments.join(self.forecasts, self._link, "left_semi")
 
     @cached_property
     def risk_assessments(self) -> DataFrame:
@@ -177,24 +201,31 @@ class StoredViews(Views):
 
     @cached_property
     def detail(self) -> DataFrame:
-        return self._in_context(self._by_warehouse)
+        hot = HotKeys(self._assessments, self._link) if self._imported else self._inventory.hubs
+        rows = self._by_warehouse.join(self._inventory.limits, "cargo_type_id")
+        return hot.join(rows, self._weather, spread_by="warehouse_id", also_on=self._link[1:])
 
     @cached_property
     def tally(self) -> DataFrame:
-        alike = self._assessments.groupBy(*_FORECAST, "cargo_type_id", *LEVEL_COLUMNS)
-        return self._in_context(with_stored_scores(alike.agg(*named(assessments="count(*)"))))
+        alike = dict.fromkeys([*self._link, "forecast_date", "cargo_type_id", *LEVEL_COLUMNS])
+        counted = self._by_warehouse.groupBy(*alike).agg(*named(assessments="count(*)"))
+        rows = with_stored_scores(counted).join(self._inventory.limits, "cargo_type_id")
+        return rows.join(self._weather, self._link)
+
+    @cached_property
+    def detail_counts(self) -> DataFrame:
+        counts = self.tally.groupBy(*DAY_KEY).agg(*_level_counts(ALL_COUNT_COLUMNS, "assessments"))
+        return _with_zeros(self.daily_forecast.join(counts, list(DAY_KEY), "full"))
 
     @cached_property
     def counted_forecasts(self) -> DataFrame:
-        per_forecast = with_stored_scores(self._assessments).groupBy(*_FORECAST)
+        per_forecast = with_stored_scores(self._assessments).groupBy(*self._link)
         counts = per_forecast.agg(*_level_counts(ALL_COUNT_COLUMNS))
-        return self.forecasts.join(counts, _FORECAST, "left").fillna(
-            0, list(ALL_COUNT_COLUMNS.values())
-        )
+        return _with_zeros(self.forecasts.join(counts, self._link, "left"))
 
     @cached_property
     def assessed_holdings(self) -> DataFrame:
-        pairs = self._assessments.select(*PAIR_KEY).distinct()
+        pairs = self.detail.select(*PAIR_KEY).distinct()
         named_pairs = pairs.join(self._inventory.warehouses, "warehouse_id")
         return named_pairs.join(self._inventory.limits, "cargo_type_id")
 
@@ -203,12 +234,11 @@ class StoredViews(Views):
         warehouses = self._inventory.warehouses.drop("location_id")
         return with_stored_scores(self._assessments).join(warehouses, "warehouse_id")
 
-    def _in_context(self, assessments: DataFrame) -> DataFrame:
-        return (
-            assessments.join(self._inventory.limits, "cargo_type_id")
-            .join(self.daily_forecast, _FORECAST)
-            .withColumnsRenamed(_ACTUALS)
-        )
+    @cached_property
+    def _weather(self) -> DataFrame:
+        """``daily_forecast`` as the assessments join it, each of which keeps its own date."""
+        days = self.daily_forecast.withColumnsRenamed(_ACTUALS)
+        return days.drop("forecast_date") if self._imported else days
 
 
 def total_count(scores: Iterable[int]) -> str:
@@ -262,6 +292,10 @@ def summarize_warehouses(scored: DataFrame, by: Sequence[str] = ("warehouse_name
     )
 
 
+def _with_zeros(counted: DataFrame) -> DataFrame:
+    return counted.fillna(0, list(ALL_COUNT_COLUMNS.values()))
+
+
 def _level_counts(columns: Mapping[int, str], weight: str = "1L") -> list[Column]:
     """An aggregate for each count column, over rows that stand for ``weight`` assessments."""
     return named(

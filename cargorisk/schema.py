@@ -17,10 +17,11 @@ class Table:
         name: Name of its folder.
         columns: Spark SQL type of each column.
         key: Columns that identify a row.
-        versioned: Whether every write is a whole new snapshot. Other tables grow by appends.
+        versioned: Whether its rows are corrected in place. Other tables grow by appends.
         partition: Date column that splits the table into folders.
         serial: Id column that the store fills on append.
         lineage: Columns that say where a row came from. They are null where that is not known.
+        required: Columns besides the keys that must be filled.
     """
 
     name: str
@@ -30,6 +31,12 @@ class Table:
     partition: str | None = None
     serial: str | None = None
     lineage: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+
+    @property
+    def primary_key(self) -> tuple[str, ...]:
+        """The columns that other tables refer to: the serial id, if there is one."""
+        return (self.serial,) if self.serial else self.key
 
     @property
     def ddl(self) -> str:
@@ -103,6 +110,7 @@ WEATHER_CODES = Table(
     },
     key=("weather_code_id",),
     versioned=True,
+    required=("description",),
 )
 
 CARGO_TYPES = Table(
@@ -172,6 +180,18 @@ INVENTORY_TABLES = (CARGO_TYPES, WAREHOUSES, WAREHOUSE_CARGO)
 MASTER_TABLES = (LOCATIONS, WEATHER_CODES, *INVENTORY_TABLES)
 STORE_TABLES = (*MASTER_TABLES, DAILY_FORECASTS, RISK_ASSESSMENTS)
 
+# The referring table, the column, and the parent table that has a column of the same name.
+FOREIGN_KEYS = (
+    (DAILY_FORECASTS, "location_id", LOCATIONS),
+    (DAILY_FORECASTS, "weather_code_id", WEATHER_CODES),
+    (WAREHOUSES, "location_id", LOCATIONS),
+    (WAREHOUSE_CARGO, "warehouse_id", WAREHOUSES),
+    (WAREHOUSE_CARGO, "cargo_type_id", CARGO_TYPES),
+    (RISK_ASSESSMENTS, "warehouse_id", WAREHOUSES),
+    (RISK_ASSESSMENTS, "cargo_type_id", CARGO_TYPES),
+    (RISK_ASSESSMENTS, "forecast_id", DAILY_FORECASTS),
+)
+
 # The lists in a response, and the forecast column that each one fills.
 VARIABLES = {
     "weather_code": "weather_code_id",

@@ -26,6 +26,9 @@ from cargorisk.schema import (
 
 WAREHOUSES_PER_SHARD = 64
 
+# The 63 bits of a derived id have room for about 10^12 pairs and every day to the year 9999.
+_HASH_BITS, _RANK_BITS, _DAY_BITS = 30, 11, 22
+
 # Identifies a warehouse just as its id does, but grouping assessments by it needs no shuffle.
 WAREHOUSE_GROUP = ("location_id", SHARD, "warehouse_id")
 
@@ -44,13 +47,14 @@ class Inventory:
     A rating depends only on the location, the cargo type and the day. So there are two grains:
     ``assess`` gives a row per warehouse, and ``assess_sites`` one row for all warehouses of a
     location that hold a cargo type. The second does not grow with a location's warehouses, and
-    is the one to aggregate from. Pairs with an unknown warehouse or cargo type count in neither.
+    is the one to aggregate from. Pairs with an unknown warehouse or cargo type count in neither,
+    and a pair that is listed twice counts once.
     """
 
     def __init__(self, warehouses: DataFrame, pairs: DataFrame, cargo_types: DataFrame):
-        self._cargo_types = cargo_types
         self.warehouses = warehouses.selectExpr(*WAREHOUSES.data_columns)
-        self.pairs = pairs.selectExpr(*PAIR_KEY)
+        # One shuffle serves both to drop repeated pairs and to join them to their warehouses.
+        self.pairs = pairs.selectExpr(*PAIR_KEY).repartition("warehouse_id").distinct()
         self.limits = cargo_types.selectExpr(
             "cargo_type_id",
             "cargo_name",
@@ -62,14 +66,9 @@ class Inventory:
         )
 
     @classmethod
-    def of(cls, source: TableSource, pairs: DataFrame | None = None) -> Inventory:
-        """The inventory in a source's tables, optionally with other pairs than its own."""
-        held = source.read(WAREHOUSE_CARGO) if pairs is None else pairs
-        return cls(source.read(WAREHOUSES), held, source.read(CARGO_TYPES))
-
-    def with_distinct_pairs(self) -> Inventory:
-        """The same inventory with each pair once, should an imported table list one twice."""
-        return Inventory(self.warehouses, self.pairs.distinct(), self._cargo_types)
+    def of(cls, source: TableSource) -> Inventory:
+        """The inventory in a source's tables."""
+        return cls(*map(source.read, (WAREHOUSES, WAREHOUSE_CARGO, CARGO_TYPES)))
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -87,6 +86,25 @@ class Inventory:
         """Score each forecast row for every warehouse and cargo type at its location."""
         return with_scores(self.holdings_at(forecasts))
 
+    def assess_with_ids(self, forecasts: DataFrame) -> DataFrame:
+        """``assess``, with a ``risk_id`` that is unique and the same on every run.
+
+        It packs the pair's hash, its rank among the pairs with that hash, and the day. So it is
+        made on the small side, and a filter on the result still reaches the scans.
+        """
+        pair = ", ".join(PAIR_KEY)
+        rank = f"row_number() OVER (PARTITION BY _hash ORDER BY {pair})"
+        checked = f"IF(_rank < {2**_RANK_BITS}, _rank, raise_error('Too many pairs to number'))"
+        numbered = (
+            self.pairs.selectExpr("*", f"pmod(xxhash64({pair}), {2**_HASH_BITS}) AS _hash")
+            .selectExpr("*", f"{rank} AS _rank")
+            .selectExpr(*PAIR_KEY, f"shiftleft(_hash, {_RANK_BITS}) + {checked} AS _pair")
+        )
+        day = "datediff(forecast_date, DATE '0001-01-01')"
+        return with_scores(self._holdings_at(self._placed(numbered), forecasts)).selectExpr(
+            f"shiftleft(_pair, {_DAY_BITS}) + {day} AS risk_id", "* EXCEPT (_pair)"
+        )
+
     def assess_sites(self, forecasts: DataFrame, keep_unassessed: bool = False) -> DataFrame:
         """Score each forecast row once for every cargo type held at its location.
 
@@ -98,22 +116,29 @@ class Inventory:
 
     def holdings_at(self, location_rows: DataFrame) -> DataFrame:
         """Repeat rows about a location for each warehouse and cargo type there, with its limits."""
-        holdings = self._placed_pairs.join(self.limits, "cargo_type_id")
-        return self._hubs.join(holdings, location_rows, spread_by="warehouse_id")
+        return self._holdings_at(self._placed_pairs, location_rows)
 
     def to_warehouses(self, site_rows: DataFrame) -> DataFrame:
         """Repeat rows about a location and cargo type for each warehouse that they stand for."""
-        return self._hubs.join(
+        return self.hubs.join(
             self._placed_pairs, site_rows, spread_by="warehouse_id", also_on=["cargo_type_id"]
         )
 
     @cached_property
-    def _placed_pairs(self) -> DataFrame:
-        return self.pairs.join(self.warehouses.where("location_id IS NOT NULL"), "warehouse_id")
+    def hubs(self) -> HotKeys:
+        """The locations with so many warehouses that a join on the location has to be split."""
+        return HotKeys(self.warehouses, ["location_id"], WAREHOUSES_PER_SHARD)
 
     @cached_property
-    def _hubs(self) -> HotKeys:
-        return HotKeys(self.warehouses, ["location_id"], WAREHOUSES_PER_SHARD)
+    def _placed_pairs(self) -> DataFrame:
+        return self._placed(self.pairs)
+
+    def _placed(self, pairs: DataFrame) -> DataFrame:
+        return pairs.join(self.warehouses.where("location_id IS NOT NULL"), "warehouse_id")
+
+    def _holdings_at(self, placed_pairs: DataFrame, location_rows: DataFrame) -> DataFrame:
+        holdings = placed_pairs.join(self.limits, "cargo_type_id")
+        return self.hubs.join(holdings, location_rows, spread_by="warehouse_id")
 
 
 def overall_score(

@@ -37,8 +37,8 @@ def build_session(
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks see this machine's file system."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the session's own process, and so see its files."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

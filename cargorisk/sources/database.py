@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
+from enum import IntEnum
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from cargorisk.schema import Table
+from cargorisk.policy import TEXT_LIMITS
+from cargorisk.schema import FOREIGN_KEYS, Table
 from cargorisk.session import runs_on_one_machine
 from cargorisk.sources import scratch
 
@@ -24,10 +26,23 @@ log = logging.getLogger(__name__)
 SETTING_PREFIX = "spark.cargorisk.jdbc."
 
 # The type for text of any length. Other databases get TEXT.
-_TEXT_TYPES = {"derby": "VARCHAR(32672)", "sqlserver": "NVARCHAR(MAX)"}
+_TEXT_TYPES = {"derby": "CLOB", "sqlserver": "NVARCHAR(MAX)"}
+_LONGEST_DERBY_VARCHAR = 32_672
 
 _BATCH_ROWS = 10_000
 _ATTEMPTS = 3
+_CONNECTIONS = 8
+
+
+class Constraints(IntEnum):
+    """What new tables declare. Each choice includes those before it.
+
+    ``VALUES`` are the text lengths, and ``REFERENCES`` the foreign keys.
+    """
+
+    KEYS = 1
+    VALUES = 2
+    REFERENCES = 3
 
 
 class Database:
@@ -38,7 +53,7 @@ class Database:
         spark: SparkSession,
         url: str | None,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = _CONNECTIONS,
     ):
         """Raise ``ValueError`` at once, naming every setting that is missing.
 
@@ -58,28 +73,44 @@ class Database:
     def from_session(cls, spark: SparkSession, or_embedded: bool = False) -> Database:
         """The database in the ``spark.cargorisk.jdbc.*`` settings: url, user and password.
 
-        With ``or_embedded``, a local session that sets none of them gets a new embedded database
-        to try a load on. Only that session's own process can see it.
+        The setting ``connections`` is optional. With ``or_embedded``, a local session that sets no
+        other gets a new embedded database to try a load on. Only its own process can see that.
         """
         settings = {
             name.removeprefix(SETTING_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
+        connections = int(settings.pop("connections", _CONNECTIONS))
         if or_embedded and not settings and runs_on_one_machine(spark):
             folder = urlparse(scratch.new_folder(spark, "database")).path
-            return cls(spark, f"jdbc:derby:{folder};create=true")
-        return cls(spark, settings.pop("url", None), settings)
+            settings["url"] = f"jdbc:derby:{folder};create=true"
+        return cls(spark, settings.pop("url", None), settings, connections)
 
-    def create_missing(self, tables: Sequence[Table]) -> None:
-        """Create each absent table with its keys. Existing tables keep their rows."""
+    def create_missing(
+        self, tables: Iterable[Table], constraints: Constraints = Constraints.VALUES
+    ) -> None:
+        """Create each absent table, in the order given. Existing tables stay as they are."""
         for table in tables:
             if not self._exists(table.name):
-                self.execute(self._definition(table))
+                self.execute(*self._definition(table, constraints))
+
+    def replace_views(self, definitions: Mapping[str, str]) -> None:
+        """Create or replace views, all in one transaction."""
+        creations = [f"VIEW {name} AS {statement}" for name, statement in definitions.items()]
+        if self._dialect == "derby":
+            drops = [f"DROP VIEW {name}" for name in definitions if self._exists(name)]
+            self.execute(*drops, *(f"CREATE {view}" for view in creations))
+        else:
+            self.execute(*(f"CREATE OR REPLACE {view}" for view in creations))
+
+    def query(self, statement: str) -> DataFrame:
+        """What the database computes for a statement, read over one connection."""
+        return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self.properties)
 
     def read(self, table: Table) -> DataFrame:
         """Read a table over several connections, each taking a range of its primary key."""
-        column = _primary_key(table)[0]
+        column = table.primary_key[0]
         rows = self.spark.read.option("fetchsize", _BATCH_ROWS).jdbc(
             self.url,
             table.name,
@@ -112,11 +143,14 @@ class Database:
             self.execute(
                 f"MERGE INTO {table.name} t USING {stage} s ON {same_key} "
                 f"WHEN MATCHED THEN UPDATE SET {updates} WHEN NOT MATCHED THEN "
-                f"INSERT ({', '.join(staged)}) VALUES ({', '.join(staged.values())})",
-                f"DROP TABLE {stage}",
+                f"INSERT ({', '.join(staged)}) VALUES ({', '.join(staged.values())})"
             )
 
-        _with_retries(attempt, table)
+        try:
+            _with_retries(attempt, table)
+        finally:
+            if self._exists(stage):
+                self.execute(f"DROP TABLE {stage}")
 
     def append_absent(self, table: Table, rows: DataFrame, scope: str = "true") -> None:
         """Insert the rows whose key is not there yet.
@@ -140,27 +174,44 @@ class Database:
 
     def _write(self, rows: DataFrame, table: Table, stage: str | None = None) -> None:
         """Append to a table, or fill its staging table, each task with one sorted range of keys."""
-        key = _primary_key(table)
+        key = table.primary_key
         ranges = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)
         ranges.write.option("batchsize", _BATCH_ROWS).jdbc(
             self.url, stage or table.name, "overwrite" if stage else "append", self.properties
         )
 
-    def _definition(self, table: Table) -> str:
-        filled = {*table.key, table.serial}
+    def _definition(self, table: Table, constraints: Constraints) -> list[str]:
+        """The statements that create a table, and an index for each reference to a fact table."""
+        filled = {*table.key, table.serial, *table.required}
         parts = [
-            f"{column} {self._type(table, column)}{' NOT NULL' if column in filled else ''}"
-            for column in table.data_columns
+            f"{name} {self._type(table, name, constraints)}{' NOT NULL' if name in filled else ''}"
+            for name in table.data_columns
         ]
-        parts.append(f"PRIMARY KEY ({', '.join(_primary_key(table))})")
-        if table.serial:
+        parts.append(f"PRIMARY KEY ({', '.join(table.primary_key)})")
+        if table.key != table.primary_key:
             date_first = sorted(table.key, key=lambda column: column != table.partition)
             parts.append(f"UNIQUE ({', '.join(date_first)})")
-        return f"CREATE TABLE {table.name} ({', '.join(parts)})"
+        parents = {name: parent for child, name, parent in FOREIGN_KEYS if child.name == table.name}
+        if constraints >= Constraints.REFERENCES:
+            parts += (f"FOREIGN KEY ({c}) REFERENCES {p.name} ({c})" for c, p in parents.items())
+        indexed = (name for name, parent in parents.items() if parent.serial)
+        return [
+            f"CREATE TABLE {table.name} ({', '.join(parts)})",
+            *(f"CREATE INDEX {table.name}_{name} ON {table.name} ({name})" for name in indexed),
+        ]
 
-    def _type(self, table: Table, name: str) -> str:
-        kind = table.columns[name]
-        return _TEXT_TYPES.get(self.url.split(":")[1], "TEXT") if kind == "STRING" else kind
+    def _type(self, table: Table, name: str, constraints: Constraints = Constraints.KEYS) -> str:
+        if table.columns[name] != "STRING":
+            return table.columns[name]
+        limit = TEXT_LIMITS.get(name) if constraints >= Constraints.VALUES else None
+        if self._dialect == "derby" and name in TEXT_LIMITS:
+            # Derby cannot compare a CLOB, and counts UTF-16 units; a character may take two.
+            limit = 2 * limit if limit else _LONGEST_DERBY_VARCHAR
+        return f"VARCHAR({limit})" if limit else _TEXT_TYPES.get(self._dialect, "TEXT")
+
+    @property
+    def _dialect(self) -> str:
+        return self.url.split(":")[1]
 
     def _exists(self, name: str) -> bool:
         with self._connection() as connection:
@@ -204,7 +255,3 @@ def _with_retries(attempt: Callable[[], None], table: Table) -> None:
             if not attempts_left:
                 raise
             log.warning("The write to %s broke off; trying again", table.name)
-
-
-def _primary_key(table: Table) -> tuple[str, ...]:
-    return (table.serial,) if table.serial else table.key

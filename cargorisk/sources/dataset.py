@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargorisk.schema import CSV_FILES, FORECAST_PAYLOADS, Table
+from cargorisk.schema import CSV_FILES, FORECAST_PAYLOADS, RISK_ASSESSMENTS, Table
 from cargorisk.sources import filesystem, text_files
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "json", "csv")
 
+# Assessments that earlier runs or another system left may lie under this name instead.
+STORED_ASSESSMENTS = "stored_assessments"
+
 # Each row of these unpacks into many, so the work per byte read is high.
 _PACKED_TABLES = (FORECAST_PAYLOADS, CSV_FILES)
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -29,6 +33,10 @@ class Dataset:
         """Whether the folder holds the table in any format."""
         return self._path_of(table) is not None
 
+    def name_of(self, table: Table) -> str:
+        """The name under which the folder holds a table."""
+        return PurePosixPath(self._path_of(table) or self._file_stem(table)).stem
+
     def require(self, *tables: Table) -> None:
         """Raise ``FileNotFoundError``, naming every one of the tables that is missing."""
         missing = [self._file_stem(table) for table in tables if not self.has(table)]
@@ -64,7 +72,8 @@ class Dataset:
         return table.name
 
     def _path_of(self, table: Table) -> str | None:
-        candidates = (f"{self.folder}/{self._file_stem(table)}.{suffix}" for suffix in FORMATS)
+        stems = [self._file_stem(table), *[STORED_ASSESSMENTS] * (table is RISK_ASSESSMENTS)]
+        candidates = (f"{self.folder}/{stem}.{suffix}" for stem in stems for suffix in FORMATS)
         return next((path for path in candidates if filesystem.exists(self.spark, path)), None)
 
     def _on_all_cores(self, rows: DataFrame, path: str) -> DataFrame:

@@ -17,8 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder, without those that Spark treats as hidden."""
     filesystem, location = _resolve(spark, folder)
-    entries = filesystem.listStatus(location) if filesystem.exists(location) else ()
-    names = (entry.getPath().getName() for entry in entries)
+    if not filesystem.exists(location):
+        return iter(())
+    # One text for all paths saves several calls into the JVM for each.
+    entries = filesystem.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = f",{listed[1:-1]}".split(f",{filesystem.makeQualified(location)}/")[1:]
+    if len(names) != len(paths):
+        names = [path.getName() for path in paths]
     return (name for name in names if not name.startswith(("_", ".")))
 
 
@@ -35,6 +42,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
     folder, _, name = path.rpartition("/")
@@ -49,6 +66,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has just created and turns out not to need."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.delete(location, True)
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,28 +1,41 @@
-"""The store: a folder of plain Parquet tables, each written by one job at a time.
+"""The store: a folder of Parquet tables, each written by one job at a time.
 
-Small tables that change in place are *versioned*: a write makes a new ``version=N`` folder and
-readers take the newest complete one, so a failed write leaves the earlier content readable.
-Large tables only grow. They are partitioned by date, and a load reads just the dates it touches.
+Every write shows completely or not at all (see ``versions``), and costs what its rows cost. Large
+tables only grow. They are partitioned by date, and a load reads just the dates it touches. Tables
+that change in place are *versioned*: a whole copy, followed by the rows that have changed since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Collection
-from functools import cached_property, partial
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cargorisk.functions.expressions import named
+from cargorisk.operators.keyed import last_per_key
 from cargorisk.schema import STORE_TABLES, Table, TableSource
 from cargorisk.session import concurrently
 from cargorisk.sources import filesystem, scratch
+from cargorisk.sources.versions import NO_DATE, VERSION, Manifest, Versions, date_of
 
 Dates = Collection[dt.date]
 Transform = Callable[[DataFrame], DataFrame]
 
-_VERSION = "version"
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A versioned table is copied afresh once the rows changed since its last copy reach this share of
+# it. Until then, their folders are gathered into one whenever there are this many.
+_MAX_CHANGED_SHARE = 0.25
+_MAX_CHANGE_FOLDERS = 16
+
+
+class _Written(NamedTuple):
+    version: int
+    folders: list[str]
+    rows: int
+    last_id: int | None
 
 
 class Store:
@@ -43,55 +56,66 @@ class Store:
         """The table's folder."""
         return f"{self.root}/{table.name}"
 
-    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
-        """A table's current rows; none if it was never written.
+    def manifest(self, table: Table) -> Manifest:
+        """A table's current version, folders and notes. Version 0 has no rows."""
+        return self._versions(table).newest() or Manifest()
+
+    def next_version(self, table: Table) -> int:
+        """The version that the table's next write will get."""
+        return self._versions(table).unused()
+
+    def read(
+        self, table: Table, dates: Dates | None = None, version: int | None = None
+    ) -> DataFrame:
+        """A table's rows, now or as of an earlier ``version``; none if it was never written.
 
         With ``dates``, only those partitions are listed and read.
         """
-        folders = self._folders(table, dates)
+        if version is None:
+            manifest = self.manifest(table)
+        else:
+            manifest = self._versions(table).at(version) if version else Manifest()
+        folders = _on_dates(manifest.folders, dates)
         if not folders:
             return table.empty(self.spark)
-        reader = self.spark.read.schema(table.ddl)
-        if table.partition:
-            reader = reader.option("basePath", self.path(table))
-            return reader.parquet(*folders).selectExpr(*table.columns)
-        return reader.parquet(*folders)
+        if not table.versioned or len(folders) == 1:
+            return self._scan(table, folders).selectExpr(*table.columns)
+        changes = self._scan(table, folders[1:])
+        unchanged = self._scan(table, folders[:1]).join(changes, list(table.key), "left_anti")
+        newest = last_per_key(changes, table.key, [VERSION])
+        return unchanged.unionByName(newest).selectExpr(*table.columns)
 
     def dates(
         self, table: Table, start: dt.date | None = None, end: dt.date | None = None
     ) -> list[dt.date]:
-        """The dates that a partitioned table has a folder for, within optional inclusive bounds."""
-        values = self._folder_values(table)
-        dates = (dt.date.fromisoformat(value) for value in values if value[:1].isdigit())
+        """The dates that a partitioned table has rows for, within optional inclusive bounds."""
+        dates = set(map(date_of, self.manifest(table).folders)) - {None}
         return sorted(date for date in dates if (start or date) <= date <= (end or date))
 
     def sql_source(self, table: Table) -> str:
         """A SQL subquery that finds the table's current rows afresh each time it is run."""
-        files = f"parquet.`{self.path(table)}`"
-        columns = ", ".join(table.typed_columns(table.columns))
-        newest = f" WHERE {_VERSION} = (SELECT max({_VERSION}) FROM {files})"
-        return f"(SELECT {columns} FROM {files}{newest if table.versioned else ''})"
-
-    def greatest_per_date(self, table: Table, column: str) -> dict[dt.date, int]:
-        """An integer column's greatest value in each partition, from the Parquet footers."""
-        if not self._folders(table):
-            return {}
-        rows = self._footer_session.read.schema(table.ddl).parquet(self.path(table))
-        return dict(rows.groupBy(table.partition).max(column).dropna().collect())
+        current = self._versions(table).sql_filter(table.partition)
+        rows = f"parquet.`{self.path(table)}` WHERE {current}"
+        if table.versioned:
+            age = f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY {VERSION} DESC)"
+            rows = f"(SELECT *, {age} AS age FROM {rows}) WHERE age = 1"
+        return f"(SELECT {', '.join(table.typed_columns(table.columns))} FROM {rows})"
 
     def create_missing(self, tables: Collection[Table] = STORE_TABLES) -> None:
         """Create each absent table, empty but typed. Existing tables keep their rows."""
-        absent = [table for table in tables if not self._folders(table)]
+        absent = [table for table in tables if not self._versions(table).newest()]
         concurrently(self.spark, *(partial(self._create, table) for table in absent))
 
     def import_tables(self, source: TableSource, *tables: Table) -> None:
-        """Copy tables that this store does not have yet, keeping their ids."""
-        present = [table.name for table in tables if self._folders(table)]
+        """Copy tables that this store does not have yet, keeping their ids and each pair once."""
+        present = [table.name for table in tables if self._versions(table).newest()]
         if present:
             raise FileExistsError(f"Already in {self.root}: {', '.join(present)}")
 
         def copy(table: Table) -> None:
             rows = source.read(table)
+            if set(table.key) == set(table.columns):
+                rows = rows.distinct()
             unsupplied = {name: F.lit(None) for name in table.columns if name not in rows.columns}
             unsupplied.pop(table.serial, None)
             (self.replace if table.versioned else self.append)(table, rows.withColumns(unsupplied))
@@ -100,15 +124,32 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the content of a versioned table. They may derive from its current rows."""
-        folder = self._version_folder(table, max(self._versions(table), default=0) + 1)
-        table.conform(rows).write.options(**_MARK_SUCCESS).parquet(folder)
-
-    def replace_dates(self, table: Table, rows: DataFrame) -> None:
-        """Rewrite the partitions that ``rows`` fall in, leaving all others untouched."""
-        writer = table.conform(rows).hint("rebalance", table.partition).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path(table), mode="overwrite", partitionBy=table.partition
-        )
+        written = self._write(table, rows)
+        self._commit(table, written, [], copied_rows=written.rows, changed_rows=0)
+
+    def merge(self, table: Table, changes: DataFrame) -> int:
+        """Insert or overwrite whole rows of a versioned table, one per key, and return how many."""
+        before, written = self.manifest(table), self._write(table, changes)
+        if not written.rows:
+            return 0
+        if not before.folders:
+            self._commit(table, written, [], copied_rows=written.rows, changed_rows=0)
+            return written.rows
+        changed_rows = before.notes["changed_rows"] + written.rows
+        self._commit(table, written, before.folders, changed_rows=changed_rows)
+        if changed_rows >= _MAX_CHANGED_SHARE * before.notes["copied_rows"]:
+            self.replace(table, self.read(table))
+        elif len(before.folders) >= _MAX_CHANGE_FOLDERS:
+            scattered = self._scan(table, [*before.folders[1:], *written.folders])
+            gathered = self._write(table, last_per_key(scattered, table.key, [VERSION]))
+            self._commit(table, gathered, before.folders[:1], changed_rows=gathered.rows)
+        return written.rows
+
+    def replace_dates(self, table: Table, rows: DataFrame, dates: Dates, **notes: Any) -> None:
+        """Put ``rows`` in the place of some partitions, all at once. They are not reshuffled."""
+        replaced = set(dates)
+        kept = [name for name in self.manifest(table).folders if date_of(name) not in replaced]
+        self._commit(table, self._write(table, rows), kept, **notes)
 
     def append(self, table: Table, rows: DataFrame, finish: Transform | None = None) -> int:
         """Add rows without rewriting any, and return how many were written.
@@ -116,19 +157,24 @@ class Store:
         Rows without the table's serial id get one above every stored id. ``finish`` runs after
         the shuffle that sizes the files, which is the place to derive wide columns.
         """
+        before = self.manifest(table)
         partitions = [table.partition] if table.partition else []
-        counter = Observation()
-        rows = rows.hint("rebalance", *partitions).observe(counter, F.expr("count(*) AS rows"))
+        rows = rows.hint("rebalance", *partitions)
         if partitions:
             rows = rows.sortWithinPartitions(*partitions)
         if finish:
             rows = finish(rows)
-        if table.serial and table.serial not in rows.columns:
+        last_id, notes = before.notes.get("last_id", 0), {}
+        if table.serial in rows.columns:
+            notes["imported"] = True
+        elif table.serial:
             # Each write task numbers its own range, so a retried task cannot clash with another.
-            first_id = max(self.greatest_per_date(table, table.serial).values(), default=0) + 1
-            rows = rows.withColumn(table.serial, F.monotonically_increasing_id() + first_id)
-        table.conform(rows).write.parquet(self.path(table), mode="append", partitionBy=partitions)
-        return counter.get.get("rows", 0)
+            rows = rows.withColumn(table.serial, F.monotonically_increasing_id() + (last_id + 1))
+        written = self._write(table, rows)
+        if written.rows:
+            last_id = max(last_id, written.last_id or 0)
+            self._commit(table, written, before.folders, last_id=last_id, **notes)
+        return written.rows
 
     def append_absent(
         self,
@@ -147,51 +193,55 @@ class Store:
         return self.append(table, rows.join(stored, list(table.key), "left_anti"), finish)
 
     def _create(self, table: Table) -> None:
-        if table.versioned:
-            self.replace(table, table.empty(self.spark))
-            return
-        # A partitioned write of no rows leaves no file, so the schema goes in the null partition.
-        folder = f"/{table.partition}=__HIVE_DEFAULT_PARTITION__" if table.partition else ""
+        """Leave a file without rows, from which SQL clients can learn the columns."""
+        date = f"/{table.partition}={NO_DATE}" if table.partition else ""
         columns = [name for name in table.columns if name != table.partition]
-        table.empty(self.spark).select(*columns).write.parquet(self.path(table) + folder, "append")
-
-    def _folders(self, table: Table, dates: Dates | None = None) -> list[str]:
+        folder = f"{self.path(table)}/{VERSION}=0{date}"
+        table.empty(self.spark).select(*columns).write.parquet(folder, "append")
+        self._versions(table).commit(Manifest())
+
+    def _write(self, table: Table, rows: DataFrame) -> _Written:
+        """Write rows to a new folder, which counts for nothing until it is committed."""
+        version, totals = self.next_version(table), Observation()
+        name = f"{VERSION}={version}"
+        folder = f"{self.path(table)}/{name}"
+        measures = named(rows="count(*)", last_id=f"max({table.serial or 0})")
+        table.conform(rows).observe(totals, *measures).write.parquet(
+            folder, partitionBy=table.partition
+        )
+        if not totals.get["rows"]:
+            filesystem.discard(self.spark, folder)
+            return _Written(version, [], 0, None)
+        if not table.partition:
+            return _Written(version, [name], **totals.get)
+        dates = sorted(filesystem.list_names(self.spark, folder))
+        return _Written(version, [f"{name}/{date}" for date in dates], **totals.get)
+
+    def _commit(self, table: Table, written: _Written, kept: Sequence[str], **notes: Any) -> None:
+        notes = {**self.manifest(table).notes, **notes}
+        self._versions(table).commit(Manifest(written.version, [*kept, *written.folders], notes))
+
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         root = self.path(table)
-        if table.versioned:
-            for version in sorted(self._versions(table), reverse=True):
-                folder = self._version_folder(table, version)
-                if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
-                    return [folder]
-            return []
-        names = filesystem.list_names(self.spark, root)
-        if dates is None:
-            return [root] if any(names) else []
-        wanted = {f"{table.partition}={date}" for date in dates}.intersection(names)
-        return [f"{root}/{name}" for name in sorted(wanted)]
-
-    def _versions(self, table: Table) -> list[int]:
-        return [int(value) for value in self._folder_values(table) if value.isdigit()]
-
-    def _folder_values(self, table: Table) -> list[str]:
-        """The values in the names of a table's ``column=value`` folders."""
-        names = filesystem.list_names(self.spark, self.path(table))
-        return [name.partition("=")[2] for name in names]
-
-    def _version_folder(self, table: Table, version: int) -> str:
-        return f"{self.path(table)}/{_VERSION}={version}"
-
-    @cached_property
-    def _footer_session(self) -> SparkSession:
-        """A sibling session in which Spark answers ``max`` from statistics instead of scanning."""
-        session = self.spark.newSession()
-        for name, value in self.spark.conf.getAll.items():
-            if name.startswith("fs."):
-                session.conf.set(name, value)
-        session.conf.set("spark.sql.sources.useV1SourceList", "")
-        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-        return session
+        reader = self.spark.read.schema(f"{table.ddl}, {VERSION} INT").option("basePath", root)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders))
+
+    def _versions(self, table: Table) -> Versions:
+        return Versions(self.spark, self.path(table), f"{self.root}/manifests/{table.name}")
+
+
+def is_imported(source: TableSource, table: Table) -> bool:
+    """Whether a table may hold rows that no load wrote, of which only the id is surely unique."""
+    return not isinstance(source, Store) or source.manifest(table).notes.get("imported", False)
 
 
 def rows_per_date(rows: DataFrame, column: str = "forecast_date") -> dict[dt.date, int]:
     """Count rows by date. The result is as large as the calendar, not as the data."""
     return dict(rows.groupBy(column).count().collect())
+
+
+def _on_dates(folders: Sequence[str], dates: Dates | None) -> Sequence[str]:
+    if dates is None:
+        return folders
+    wanted = set(dates)
+    return [folder for folder in folders if date_of(folder) in wanted]

@@ -10,9 +10,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargorisk.operators.keyed import stack
+from cargorisk.operators.keyed import HEADER, stack
 from cargorisk.schema import Table
 from cargorisk.sources import filesystem
+from cargorisk.sources.scratch import checkpoint
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -39,7 +40,8 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a CSV file or a folder of them, binding each file's columns by its own header.
 
     Returns those of the table's columns that any header names, in their declared types. An empty
-    field is null, and a value that does not fit its type is an error.
+    field is null, and a value that does not fit its type is an error. If some files lack columns
+    that others have, the column ``HEADER`` tells a value that is absent from one that is null.
     """
     _require(spark, path)
     options = {**_CSV, "multiLine": True, "mode": "FAILFAST", "timeZone": "UTC"}
@@ -49,14 +51,19 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
             f"{name} {table.columns[name]}" if name in table.columns else f"_extra_{index} STRING"
             for index, name in enumerate(next(csv.reader([header])))
         )
-        return spark.read.options(**options).schema(schema).csv(files)
+        rows = spark.read.options(**options).schema(schema).csv(files)
+        return rows.select(*(name for name in table.columns if name in rows.columns))
 
-    layouts = _files_by_header(spark, path)
-    if len(layouts) == 1:
-        layouts = dict.fromkeys(layouts, [path])
-    parts = [read(header, files) for header, files in layouts.items()]
+    parts = [read(header, files) for header, files in _files_by_header(spark, path).items()]
+    if len({tuple(part.columns) for part in parts}) > 1:
+        parts = [part.withColumn(HEADER, F.lit(part.columns)) for part in parts]
     rows = stack(parts) if parts else table.empty(spark)
-    return rows.selectExpr(*(name for name in table.columns if name in rows.columns))
+    return rows.select(*(name for name in (*table.columns, HEADER) if name in rows.columns))
+
+
+def read_own_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read what ``write_csv`` wrote of a table without text. Large files are split over tasks."""
+    return spark.read.options(**_CSV, mode="FAILFAST", timeZone="UTC").schema(table.ddl).csv(path)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -73,15 +80,18 @@ def read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Group the files by their first line. Spark's reader assumes that all files share one.
 
-    One name and one line are collected per file, about what Spark holds itself for any scan.
+    Only if the lines differ are the files' names collected, which any scan of them holds as well.
     """
-    first_lines = (
+    first_lines = checkpoint(
         spark.read.text(path)
         .where("_metadata.file_block_start = 0 AND value <> ''")
         .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
         .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
+        .agg(F.min_by("value", "position").alias("line"))
     )
+    lines = first_lines.select("line").distinct().take(2)
+    if len(lines) < 2:
+        return {line: [path] for (line,) in lines}
     layouts = defaultdict(list)
     for file, header in sorted(first_lines.collect()):
         layouts[header].append(_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(file)))

@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cargorisk.ingest.payloads import ARRIVAL_ORDER
-from cargorisk.operators.keyed import last_per_key
+from cargorisk.operators.keyed import superseding
 from cargorisk.plans.assessments import assess_new_days
 from cargorisk.plans.forecasts import append_forecasts, ingest_payloads, stored_days
 from cargorisk.quality import deliveries
 from cargorisk.quality.codes import add_placeholders
 from cargorisk.schema import DAY_KEY, LOCATIONS, WAREHOUSE_FEED, WAREHOUSES
-from cargorisk.scoring.inventory import Inventory
 from cargorisk.session import concurrently
 from cargorisk.sources.store import Store
 
@@ -30,25 +29,28 @@ def load_payloads(store: Store, payloads: DataFrame) -> None:
     add_placeholders(store, batch.days)
     append_forecasts(store, batch)
     supplied = stored_days(store, batch, match=(*DAY_KEY, "payload_id"))
-    assess_new_days(store, Inventory.of(store), supplied, batch.dates)
+    assess_new_days(store, supplied, batch.dates)
 
 
 def merge_warehouse_lines(store: Store, lines: DataFrame) -> None:
     """Merge warehouse lines, judged one by one, and keep the refused ones with their reasons.
 
     Each stored warehouse remembers the line that last set it, so a line that arrives after a
-    newer one loses.
+    newer one loses. Only the warehouses that change are written.
     """
     rules = (*deliveries.REQUIRED_VALUES, *deliveries.CONSTRAINTS)
-    judged = deliveries.with_location_known(lines, store.read(LOCATIONS)).selectExpr(
+    judged = deliveries.with_location_checked(lines, store.read(LOCATIONS)).selectExpr(
         "*", f"{deliveries.broken_rules(WAREHOUSE_FEED, lines, rules)} AS reasons"
     )
     refused = deliveries.as_refused_lines(
         WAREHOUSE_FEED, judged.where("size(reasons) > 0").dropDuplicates(["line_id"])
     )
-    candidates = store.read(WAREHOUSES).union(WAREHOUSES.conform(judged.where("size(reasons) = 0")))
+    accepted = WAREHOUSES.conform(judged.where("size(reasons) = 0"))
+
+    def merge_newer() -> None:
+        newer = superseding(store.read(WAREHOUSES), accepted, WAREHOUSES.key, ["line_id"])
+        store.merge(WAREHOUSES, newer)
+
     concurrently(
-        store.spark,
-        partial(store.append_absent, deliveries.REFUSED_LINES, refused),
-        partial(store.replace, WAREHOUSES, last_per_key(candidates, WAREHOUSES.key, ["line_id"])),
+        store.spark, partial(store.append_absent, deliveries.REFUSED_LINES, refused), merge_newer
     )

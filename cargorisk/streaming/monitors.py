@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from cargorisk.functions.clock import HOUR_MICROS, micros_between, utc_date, utc_hour
 from cargorisk.functions.expressions import named
 from cargorisk.ingest.payloads import HAS_WARNING, distinct_payloads, judge
-from cargorisk.operators.keyed import last_per_key
+from cargorisk.operators.keyed import as_patches, changed_rows, superseding
 from cargorisk.policy import LATE_AFTER_HOURS, OUTAGE_AFTER_HOURS
 from cargorisk.schema import LOCATIONS, Table
-from cargorisk.sources.scratch import checkpoint
+from cargorisk.sources.scratch import checkpoint, written
 from cargorisk.sources.store import Store, rows_per_date
 
 # One row per payload ever seen. Copies share their fetch time, and so their partition.
@@ -41,23 +41,17 @@ HOURLY_QUALITY = Table(
     versioned=True,
 )
 
-# The stretches of time in which a location was fetched without an outage.
-FETCH_SPELLS = Table(
-    "fetch_spells",
-    {"location_id": "BIGINT", "first_fetch_at": "TIMESTAMP", "last_fetch_at": "TIMESTAMP"},
-    key=("location_id", "first_fetch_at"),
-    versioned=True,
-)
-
-FETCH_OUTAGES = Table(
-    "fetch_outages",
+# The stretches of time in which a location was fetched without an outage, and the outages between
+# them. Both lists are far shorter than the calendar.
+FETCH_HISTORY = Table(
+    "fetch_history",
     {
         "location_id": "BIGINT",
-        "last_fetch_at": "TIMESTAMP",
-        "next_fetch_at": "TIMESTAMP",
-        "silent_hours": "BIGINT",
+        "spells": "ARRAY<STRUCT<first_fetch_at: TIMESTAMP, last_fetch_at: TIMESTAMP>>",
+        "outages": """ARRAY<STRUCT<
+            last_fetch_at: TIMESTAMP, next_fetch_at: TIMESTAMP, silent_hours: BIGINT>>""",
     },
-    key=("location_id", "last_fetch_at"),
+    key=("location_id",),
     versioned=True,
 )
 
@@ -88,20 +82,21 @@ def count_outcomes(store: Store, payloads: DataFrame) -> None:
         payloads="count(*)", late_payloads="count_if(late)", warned_payloads="count_if(warned)"
     )
     recounted = store.read(PAYLOAD_OUTCOMES, dates).groupBy(*HOURLY_QUALITY.key).agg(*counts)
-    candidates = store.read(HOURLY_QUALITY).unionByName(recounted)
     # The log only grows, so of an old count and a new one the greater is current.
-    store.replace(HOURLY_QUALITY, last_per_key(candidates, HOURLY_QUALITY.key, ["payloads"]))
+    grown = superseding(store.read(HOURLY_QUALITY), recounted, HOURLY_QUALITY.key, ["payloads"])
+    store.merge(HOURLY_QUALITY, grown)
 
 
 def track_outages(store: Store, payloads: DataFrame) -> None:
     """Keep the list of long silences between a location's accepted fetches.
 
     A fetch inside a spell changes nothing, so the spells are all that must be remembered. A late
-    payload can extend a spell, join two, or start a new one in the middle of an outage.
+    payload can extend a spell, join two, or start a new one in the middle of an outage. Only the
+    batch's locations are looked at, and only those that change are written.
     """
     accepted = judge(payloads, store.read(LOCATIONS)).where("accepted")
     # No outage fits inside a slot, so a busy location shrinks to a row per slot before the window.
-    new_spells = (
+    new_spells = written(
         accepted.selectExpr(
             "location_id",
             f"floor(unix_micros(fetched_at) / {_OUTAGE_MICROS}) AS slot",
@@ -110,15 +105,27 @@ def track_outages(store: Store, payloads: DataFrame) -> None:
         )
         .groupBy("location_id", "slot")
         .agg(*named(**_SPELL_BOUNDS))
+        .drop("slot")
     )
-    known = store.read(FETCH_SPELLS)
-    store.replace(FETCH_SPELLS, _join_spells(known.union(FETCH_SPELLS.conform(new_spells))))
-    gaps = store.read(FETCH_SPELLS).selectExpr(
-        "*", f"lead(first_fetch_at) OVER ({_IN_TIME_ORDER}) AS next_fetch_at"
+    known = store.read(FETCH_HISTORY).join(new_spells, "location_id", "left_semi")
+    silence = micros_between("spells[n].last_fetch_at", "following.first_fetch_at")
+    outage = f"""struct(spells[n].last_fetch_at AS last_fetch_at,
+        following.first_fetch_at AS next_fetch_at, {silence} DIV {HOUR_MICROS} AS silent_hours)"""
+    histories = (
+        _join_spells(known.selectExpr("location_id", "inline(spells)").unionByName(new_spells))
+        .groupBy("location_id")
+        .agg(*named(spells="sort_array(collect_list(struct(first_fetch_at, last_fetch_at)))"))
+        .selectExpr(
+            "*", f"transform(slice(spells, 2, size(spells)), (following, n) -> {outage}) AS outages"
+        )
     )
-    silent_hours = f"{micros_between('last_fetch_at', 'next_fetch_at')} DIV {HOUR_MICROS}"
-    outages = gaps.selectExpr("*", f"{silent_hours} AS silent_hours").dropna()
-    store.replace(FETCH_OUTAGES, outages)
+    key = FETCH_HISTORY.key
+    store.merge(FETCH_HISTORY, changed_rows(known, as_patches(histories, key), key))
+
+
+def outages(store: Store) -> DataFrame:
+    """What ``track_outages`` has written, as one row per location and outage."""
+    return store.read(FETCH_HISTORY).selectExpr("location_id", "inline(outages)")
 
 
 def _join_spells(spells: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cargorisk.schema import (
     ASSESSMENT_KEY,
     DAILY_FORECASTS,
+    DAY_KEY,
     FORECAST_PAYLOADS,
     INVENTORY_TABLES,
     LEVEL_COLUMNS,
@@ -24,6 +25,7 @@ from cargorisk.schema import (
     WAREHOUSES,
     Table,
 )
+from cargorisk.scoring.inventory import Inventory
 from cargorisk.session import concurrently
 from cargorisk.sources.dataset import Dataset
 from cargorisk.sources.store import Store
@@ -39,12 +41,11 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _replay(
         spark, data_dir, FORECAST_PAYLOADS, loads.load_payloads, *MASTER_TABLES, DAILY_FORECASTS
     )
-    suppliers = store.read(DAILY_FORECASTS).selectExpr("forecast_id", "payload_id").dropna()
-    return (
-        store.read(RISK_ASSESSMENTS)
-        .join(suppliers, "forecast_id")
-        .selectExpr(*ASSESSMENT_KEY, "location_id", "payload_id", *LEVEL_COLUMNS)
+    suppliers = store.read(DAILY_FORECASTS).selectExpr(*DAY_KEY, "payload_id").dropna()
+    supplied = Inventory.of(store).hubs.join(
+        store.read(RISK_ASSESSMENTS), suppliers, spread_by="warehouse_id", also_on=["forecast_date"]
     )
+    return supplied.selectExpr(*ASSESSMENT_KEY, "location_id", "payload_id", *LEVEL_COLUMNS)
 
 
 def stream_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def stream_payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect when a location's fetching failed or stayed silent for more than two days."""
     store = _replay(spark, data_dir, FORECAST_PAYLOADS, monitors.track_outages, LOCATIONS)
-    return store.read(monitors.FETCH_OUTAGES)
+    return monitors.outages(store)
 
 
 def _replay(

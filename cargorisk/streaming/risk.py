@@ -15,7 +15,7 @@ from cargorisk.ingest.payloads import (
     newest_days,
     to_stored_values,
 )
-from cargorisk.operators.keyed import first_per_key, last_per_key
+from cargorisk.operators.keyed import first_per_key, superseding
 from cargorisk.policy import ELEVATED, VERY_HIGH
 from cargorisk.schema import LOCATIONS, SITE_KEY, Table
 from cargorisk.scoring.inventory import WAREHOUSE_GROUP, Inventory, with_levels, with_scores
@@ -84,5 +84,5 @@ def update_outlook(store: Store, payloads: DataFrame) -> None:
         )
     )
     fresh = OUTLOOK_BOARD.conform(outlooks.withColumn("worst_level", level_of("worst_score")))
-    candidates = store.read(OUTLOOK_BOARD).union(fresh)
-    store.replace(OUTLOOK_BOARD, last_per_key(candidates, OUTLOOK_BOARD.key, FETCH_ORDER))
+    newer = superseding(store.read(OUTLOOK_BOARD), fresh, OUTLOOK_BOARD.key, FETCH_ORDER)
+    store.merge(OUTLOOK_BOARD, newer)

@@ -8,15 +8,19 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from cargorisk import schema
+from cargorisk.sources.dataset import STORED_ASSESSMENTS
+from cargorisk.sources.versions import Versions
 
 TABLES = {
     table.name: table
@@ -27,7 +31,7 @@ TABLES = {
         schema.CSV_FILES,
         *schema.FEEDS,
     )
-}
+} | {STORED_ASSESSMENTS: schema.RISK_ASSESSMENTS}
 
 _SIMPLE_TYPES = {
     "BIGINT": pa.int64(),
@@ -103,7 +107,7 @@ def arrow_table(name: str, rows: Iterable[tuple | dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, on_top_of: str | None = None, **rows: Iterable[tuple | dict]) -> str:
-    """Write all twelve tables: empty, or as in another folder, plus the given rows."""
+    """Write all thirteen tables: empty, or as in another folder, plus the given rows."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
         table = arrow_table(name, rows.pop(name, ()))
@@ -124,3 +128,18 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def data_files(folder: str) -> dict[Path, int]:
     """Every Parquet file below a folder with its modification time, to see what was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def dying_before_commit(table: schema.Table):
+    """Expect the job inside to be killed between writing a table's files and its manifest."""
+    commit = Versions.commit
+
+    def commit_or_die(versions: Versions, manifest) -> None:
+        if versions.data.endswith(f"/{table.name}") and manifest.folders:
+            raise OSError("power cut")
+        commit(versions, manifest)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Versions, "commit", commit_or_die)
+        yield

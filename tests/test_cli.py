@@ -60,6 +60,14 @@ def test_a_report_is_written_as_one_table_per_panel(loaded_store, tmp_path):
     ]
 
 
+def test_filter_choices_and_a_page_of_detail(loaded_store, tmp_path):
+    assert main(["choices", "--store", loaded_store, "--output", str(tmp_path / "choices")]) == 0
+    assert values(tmp_path / "choices")[0] == ("cargo_name", "Dairy", 1)
+    options = ["--where", "cargo_name='Pharmaceuticals'", "--sort-by", "actual_temp", "--page", "2"]
+    assert main(["detail", "--store", loaded_store, "--output", f"{tmp_path}/page", *options]) == 0
+    assert [row[:2] for row in values(tmp_path / "page")] == [(n, 21) for n in range(16, 22)]
+
+
 def test_a_view_comes_in_date_order(loaded_store, tmp_path):
     options = ["--store", loaded_store, "--output", str(tmp_path / "out"), "--start", "2024-03-03"]
     assert main(["view", "executive_kpis", *options]) == 0
@@ -84,12 +92,14 @@ def test_each_maintenance_command_does_its_part(spark, dataset, store, tmp_path)
         "repair --start 2024-03-08",
         f"backfill --input {inputs}",
         f"stream load --landing {tmp_path}/landing --checkpoint {tmp_path}/progress",
+        "compact",
+        "reconcile",
         "refresh-extract",
     ):
         assert main([*command.split(), "--store", store.root]) == 0, command
 
     per_day = store.read(SUMMARY_EXTRACT).groupBy("forecast_date").sum("cargo_types_stored")
-    assert {date.day: pairs for date, pairs in per_day.collect()} == {7: 12, 8: 13, 9: 13, 10: 13}
+    assert {date.day: pairs for date, pairs in per_day.collect()} == {7: 12, 8: 12, 9: 13, 10: 13}
 
 
 def test_failures_exit_with_one(spark, dataset, tmp_path, caplog):

@@ -8,11 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from cargorisk.plans.assessments import repair_incomplete_days
+from cargorisk.plans.assessments import repair_incomplete_days, repair_recorded_days
 from cargorisk.plans.daily import RunSummary, run_daily_load
 from cargorisk.plans.extract import SUMMARY_EXTRACT, refresh_extract
 from cargorisk.plans.forecasts import FORECAST_SNAPSHOT
+from cargorisk.plans.master_data import load_master_data
 from cargorisk.quality.audit import audit_failures
+from cargorisk.quality.constraints import refusals_of
 from cargorisk.quality.deliveries import QualityError
 from cargorisk.quality.forecasts import REFUSED_PAYLOADS
 from cargorisk.reports.publish import publish
@@ -20,6 +22,7 @@ from cargorisk.reports.views import VIEW_NAMES, StoredViews, Views
 from cargorisk.schema import (
     ASSESSMENT_KEY,
     DAILY_FORECASTS,
+    LOCATIONS,
     RISK_ASSESSMENTS,
     STORE_TABLES,
     WEATHER_CODES,
@@ -28,7 +31,7 @@ from cargorisk.scoring.inventory import Inventory
 from cargorisk.sources.store import Store
 from cargorisk.sources.text_files import read_csv
 from tests import edge_week
-from tests.builders import data_files, day, payload, rows_of
+from tests.builders import data_files, day, dying_before_commit, payload, rows_of
 
 EIGHTH_DAY = day("2024-03-08")
 
@@ -74,9 +77,11 @@ def test_the_first_load_scores_the_whole_week(first_day):
     assert stored_levels(store) == edge_week.expected_levels()
 
 
-def test_a_rerun_changes_no_stored_row(first_day, dataset, tmp_path):
+def test_a_rerun_writes_no_table(first_day, dataset, tmp_path):
     store = copy_of(first_day[0], tmp_path)
+    files = data_files(store.root)
     assert run_daily_load(dataset(**edge_week.as_input()), store) == RunSummary(1, 0, 0, 0, 7)
+    assert data_files(store.root) == files
     for table in STORE_TABLES:
         assert rows_of(store.read(table)) == rows_of(first_day[0].read(table))
 
@@ -145,6 +150,62 @@ def test_half_written_days_are_completed_and_keep_their_ids(first_day, tmp_path)
     assert files.items() < data_files(store.root).items()
 
 
+@pytest.fixture(scope="module")
+def later_delivery(dataset):
+    """A new pair, a moved warehouse and a raised limit."""
+    return dataset(
+        **edge_week.as_input(
+            pair_feed=[(1, 2)],
+            warehouse_feed=[edge_week.WAREHOUSES[0], (2, "Moved away")],
+            cargo_feed=[(1, "Pharmaceuticals", 35.6, 99, 30, 99), edge_week.CARGO[1]],
+        )
+    )
+
+
+def test_repair_adds_nothing_to_a_sound_store(first_day, later_delivery, tmp_path):
+    store = copy_of(first_day[0], tmp_path)
+    load_master_data(store, later_delivery, strict=True)
+    never_offered = store.read(DAILY_FORECASTS).selectExpr(
+        "* EXCEPT (forecast_id, forecast_date)", "forecast_date - 30 AS forecast_date"
+    )
+    store.append(DAILY_FORECASTS, never_offered)
+    files = data_files(store.root)
+    assert [row[1:] for row in rows_of(repair_recorded_days(store))] == [(12, 0, 12)] * 7
+    assert data_files(store.root) == files
+
+
+def test_repair_finishes_a_killed_load_with_the_master_data_of_then(dataset, later_delivery, store):
+    with dying_before_commit(RISK_ASSESSMENTS):
+        run_daily_load(dataset(**edge_week.as_input()), store)
+    load_master_data(store, later_delivery, strict=True)
+    assert stored_levels(store) == []
+
+    repair_recorded_days(store, edge_week.DATES)
+    assert stored_levels(store) == edge_week.expected_levels()
+
+    Path.from_uri(store.read(RISK_ASSESSMENTS).inputFiles()[0]).unlink()
+    repair_recorded_days(store)
+    assert stored_levels(store) == edge_week.expected_levels()
+
+
+def test_a_run_without_an_accepted_payload_keeps_the_snapshot(spark, first_day, dataset, tmp_path):
+    store = copy_of(first_day[0], tmp_path)
+    run_daily_load(dataset(**edge_week.as_input(forecast_payloads=[payload(2, low=None)])), store)
+    snapshot = read_csv(spark, store.path(FORECAST_SNAPSHOT), FORECAST_SNAPSHOT)
+    assert rows_of(snapshot, "payload_id") == [(1,)] * 7
+
+
+def test_a_location_with_too_long_a_text_is_refused(dataset, store):
+    inputs = dataset(**edge_week.as_input(locations=[*edge_week.LOCATIONS, (2, "x" * 101)]))
+    with pytest.raises(QualityError, match="locations.city.too_long"):
+        run_daily_load(inputs, store, strict=True)
+    assert store.read(LOCATIONS).isEmpty()
+
+    assert run_daily_load(inputs, store).assessments_added == 84
+    assert rows_of(store.read(LOCATIONS), "location_id") == [(1,)]
+    assert rows_of(store.read(refusals_of(LOCATIONS)), "location_id") == [(2,)]
+
+
 def test_without_an_accepted_payload_nothing_is_loaded(dataset, store):
     inputs = dataset(**edge_week.as_input(forecast_payloads=[payload(1, humidity=None)]))
     assert run_daily_load(inputs, store) == RunSummary(0, 1, 0, 0)

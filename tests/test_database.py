@@ -6,8 +6,8 @@ import uuid
 
 import pytest
 
-from cargorisk.schema import CARGO_TYPES, DAILY_FORECASTS
-from cargorisk.sources.database import Database
+from cargorisk.schema import CARGO_TYPES, DAILY_FORECASTS, STORE_TABLES
+from cargorisk.sources.database import Constraints, Database
 from tests import edge_week
 from tests.builders import day, rows_of
 
@@ -51,3 +51,29 @@ def test_an_insert_survives_a_task_that_runs_again_after_its_commit(database, da
     database.append_absent(DAILY_FORECASTS, rows)
 
     assert rows_of(database.read(DAILY_FORECASTS)) == rows_of(rows)
+
+
+def test_declared_constraints_make_the_database_refuse_rows(database):
+    database.create_missing(STORE_TABLES, Constraints.REFERENCES)
+    database.execute(f"INSERT INTO locations (location_id, city) VALUES (1, '{'😀' * 100}')")
+    refused = {
+        f"locations (location_id, city) VALUES (2, '{'😀' * 101}')": "truncation",
+        "weather_codes (weather_code_id) VALUES (1)": "NULL",
+        "warehouses (warehouse_id, location_id) VALUES (1, 2)": "foreign key",
+    }
+    for rows, complaint in refused.items():
+        with pytest.raises(Exception, match=complaint):
+            database.execute(f"INSERT INTO {rows}")
+
+
+def test_a_failed_upsert_leaves_no_staging_table(database, dataset):
+    with pytest.raises(Exception, match="NULL"):
+        database.upsert(CARGO_TYPES, dataset(cargo_types=[(None, "Tea")]).read(CARGO_TYPES))
+    assert database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 2
+
+
+def test_the_number_of_connections_is_a_setting(spark):
+    session = spark.newSession()
+    session.conf.set("spark.cargorisk.jdbc.connections", "64")
+    database = Database.from_session(session, or_embedded=True)
+    assert (database.connections, database.properties) == (64, {})

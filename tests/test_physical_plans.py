@@ -61,6 +61,15 @@ def test_a_date_filter_reaches_the_scan(big):
     assert "GreaterThanOrEqual(forecast_date,2024-08-01)" in scan
 
 
+def test_filters_on_the_detail_view_reach_the_scans_and_leave_its_ids(big):
+    view = Views(big).risk_assessments
+    one_day = view.where("forecast_date = '2024-09-01' AND warehouse_name > 'A'")
+    pushed = " ".join(re.findall("PushedFilters.*", plan_of(one_day)))
+    assert "EqualTo(forecast_date,2024-09-01)" in pushed
+    assert "GreaterThan(warehouse_name,A)" in pushed
+    assert set() < set(one_day.collect()) < set(view.collect())
+
+
 def test_unused_columns_are_not_read(big):
     views, unused = Views(big), "temp_min_f|precipitation_prob_pct|warehouse_name"
     for panel in (ExecutivePage(views).risk_timeline, CargoPage(views).cargo_risk_history):

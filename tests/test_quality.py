@@ -28,7 +28,7 @@ def deliveries(awkward):
 
 def test_refused_payloads_are_kept_once_and_unchanged(awkward, store):
     payloads = awkward.read(FORECAST_PAYLOADS)
-    review = PayloadReview(payloads.union(payloads), awkward.read(LOCATIONS))
+    review = PayloadReview.of(payloads.union(payloads), awkward.read(LOCATIONS))
     review.keep_refused(store)
     review.keep_refused(store)
 

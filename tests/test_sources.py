@@ -120,7 +120,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in scratch.written(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))

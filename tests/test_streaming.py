@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,7 +21,7 @@ from cargorisk.schema import (
 from cargorisk.streaming import loads, monitors, risk
 from cargorisk.streaming.runner import LandingStream, in_waves
 from tests import edge_week
-from tests.builders import day, instant, payload, rows_of
+from tests.builders import data_files, day, instant, payload, rows_of
 
 
 @pytest.fixture
@@ -126,8 +127,34 @@ def test_late_payloads_split_and_remove_outages(town, batch_of):
     def silences_after(*days_of_march: int) -> list[int]:
         fetches = (payload(n, f"2024-03-{n:02}") for n in days_of_march)
         monitors.track_outages(town, batch_of(*fetches))
-        return [silent_hours for *_, silent_hours in rows_of(town.read(monitors.FETCH_OUTAGES))]
+        return [silent_hours for *_, silent_hours in rows_of(monitors.outages(town))]
 
     assert silences_after(1, 8) == [168]
     assert silences_after(4, 8) == [72, 96]
     assert silences_after(2, 6) == []
+
+
+@pytest.mark.parametrize(
+    "job", [loads.merge_warehouse_lines, risk.update_outlook, monitors.track_outages]
+)
+def test_a_batch_of_one_key_writes_one_row_and_its_replay_none(dataset, store, job):
+    places = range(20)
+    many_towns = dataset(
+        locations=[(n,) for n in places],
+        cargo_types=[(1, "Tea")],
+        warehouses=[(n, "Depot", None, n) for n in places],
+        warehouse_cargo=[(n, 1) for n in places],
+        forecast_payloads=[payload(n, location_id=n) for n in places],
+    )
+    one_key = dataset(
+        warehouse_feed=[(1, 1, 7, "Renamed")], forecast_payloads=[payload(99, "2024-03-09")]
+    )
+    landing = WAREHOUSE_FEED if job is loads.merge_warehouse_lines else FORECAST_PAYLOADS
+    store.import_tables(many_towns, *MASTER_TABLES)
+    job(store, many_towns.read(landing))
+
+    for expected in ([1], []):
+        files = data_files(store.root)
+        job(store, one_key.read(landing))
+        written = data_files(store.root).items() - files.items()
+        assert [pq.read_metadata(file).num_rows for file, _ in written] == expected
