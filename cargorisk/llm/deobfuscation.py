@@ -111,20 +111,7 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
     )
     counts = np.zeros(_SYMBOLS**_ORDER)
     counts[counted["gram"].to_numpy()] = counted["n"].to_numpy()
-    counts = counts.reshape((_SYMBOLS,) * _ORDER)
-
-    # Witten-Bell interpolation. Words are modelled one by one: a context starts at its last
-    # separator, and further separators are free.
-    counts[..., 0, 0] = 0
-    chance = np.full(_SYMBOLS, 1 / _SYMBOLS)
-    for order in range(1, _ORDER + 1):
-        seen = counts.sum(axis=tuple(range(_ORDER - order)))
-        for axis in range(1, order - 1):
-            seen.swapaxes(0, axis)[0] = 0
-        novelty = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
-        chance = (seen + novelty * chance) / (seen.sum(axis=-1, keepdims=True) + novelty)
-    chance[..., 0, 0] = 1
-    return -np.log(chance).astype(np.float32).ravel()
+    return _smoothed_costs(counts.reshape((_SYMBOLS,) * _ORDER))
 
 
 def restore_texts(texts: list[str], model: np.ndarray) -> list[str]:
@@ -227,6 +214,23 @@ def _count_grams(batches: tasks.Batches) -> Iterator[tuple]:
     yield seen, counts[seen]
 
 
+def _smoothed_costs(counts: np.ndarray) -> np.ndarray:
+    """Witten-Bell interpolation, word by word.
+
+    A context starts at its last separator, and further separators are free.
+    """
+    counts[..., 0, 0] = 0
+    chance = np.full(_SYMBOLS, 1 / _SYMBOLS)
+    for order in range(1, _ORDER + 1):
+        seen = counts.sum(axis=tuple(range(_ORDER - order)))
+        for axis in range(1, order - 1):
+            seen.swapaxes(0, axis)[0] = 0
+        novelty = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
+        chance = (seen + novelty * chance) / (seen.sum(axis=-1, keepdims=True) + novelty)
+    chance[..., 0, 0] = 1
+    return -np.log(chance).astype(np.float32).ravel()
+
+
 def _pieces(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > _CHARS_AT_ONCE:

@@ -36,6 +36,10 @@ _TERMS_PER_MARKER = 5_000
 _MARKER_LIFT = 150
 _LEAST_LOG_ODDS = -3.0
 
+# One use of a term in a text of this many words is one unit of testimony about the term.
+_USUAL_WORDS = 300
+
+_NO_TERM = 0
 _SIEVE_BITS = 20
 _EXAMPLE_CHARS_AT_ONCE = 2**21
 
@@ -90,7 +94,7 @@ def train(
     examples = staged(_examples(docs, labels, max_examples))
     n_toxic, n_examples = examples.selectExpr("count_if(toxic)", "count(*)").first()
 
-    # How far one toxic or clean example with a term moves the log-odds that it is a marker.
+    # How far a unit of testimony from a toxic or a clean example moves a term's log-odds.
     usual = (n_toxic + 1) / (n_examples + 2)
     marked = _MARKER_LIFT * usual / (_MARKER_LIFT * usual + 1 - usual)
     up, down = math.log(marked / usual), math.log((1 - marked) / (1 - usual))
@@ -98,7 +102,7 @@ def train(
     counts = tasks.map_batches(
         examples,
         partial(_count_terms, characters=shared_characters),
-        "term bigint, toxic int, clean int",
+        "term bigint, toxic double, clean double",
     )
     likeliest = (
         counts.groupBy("term")
@@ -155,7 +159,7 @@ def _terms(texts: list[str], characters: np.ndarray) -> Iterator[tuple[np.ndarra
     """For the restored words, the number of each one's text, and a column of hashes for each.
 
     The first hash is the word's and the others are its stems'. A stem that would be longer than
-    the word repeats the first.
+    the word is ``_NO_TERM``.
     """
     for batch in TextBatch.cover(texts):
         batch.restore(characters)
@@ -164,30 +168,38 @@ def _terms(texts: list[str], characters: np.ndarray) -> Iterator[tuple[np.ndarra
         terms = [~hashes.between(starts, ends)]
         for length in _STEM_LENGTHS:
             stems = hashes.between(starts, np.minimum(starts + length, ends))
-            terms.append(np.where(ends - starts >= length, stems, terms[0]))
+            terms.append(np.where(ends - starts >= length, stems, _NO_TERM))
         owners = np.repeat(batch.owners, np.diff(np.searchsorted(starts, batch.starts)))
         yield owners, np.stack(terms).view(np.int64)
 
 
+def _testimony(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """What a text says about a term: more with each use, and less the longer the text is."""
+    return np.log2(1 + uses * 2 * _USUAL_WORDS / (n_words + _USUAL_WORDS))
+
+
 def _count_terms(batches: tasks.Batches, characters: Broadcast) -> Iterator[tuple]:
-    """In how many toxic and how many clean examples each term occurs."""
+    """Each term's testimony from the toxic and from the clean examples."""
     for texts, is_toxic in _example_bundles(batches):
-        found = list(_terms(texts, characters.value))
-        owner = np.concatenate([np.repeat(owners, len(terms)) for owners, terms in found])
-        term = np.concatenate([terms.T.ravel() for _, terms in found])
-        order = np.argsort(term, kind="stable")
-        once = order[arrays.run_starts(term[order], owner[order])]
-        starts, examples = arrays.runs(term[once])
-        toxic = np.add.reduceat(is_toxic[owner[once]], starts, dtype=int)
-        yield term[once[starts]], toxic, examples - toxic
+        owners, terms = map(np.hstack, zip(*_terms(texts, characters.value)))
+        word, kind = np.nonzero(terms.T != _NO_TERM)
+        order = np.argsort(terms[kind, word], kind="stable")
+        term, owner = terms[kind, word][order], owners[word][order]
+        firsts, uses = arrays.runs(term, owner)
+        term, owner = term[firsts], owner[firsts]
+        said = _testimony(uses, np.bincount(owners)[owner])
+        starts = arrays.run_starts(term)
+        sides = is_toxic[owner], ~is_toxic[owner]
+        yield term[starts], *(np.add.reduceat(said * side, starts) for side in sides)
 
 
 def _evidence(
-    texts: list[str], characters: np.ndarray, lexicon: Lexicon, own: np.ndarray | float = 0.0
+    texts: list[str], characters: np.ndarray, lexicon: Lexicon, steps: np.ndarray | None = None
 ) -> np.ndarray:
     """Per text, how many different markers it has and how densely, each on a damped scale.
 
-    A word counts with the chance of its likeliest term, after ``own`` is taken off the log-odds.
+    A word counts with the chance of its likeliest term. For texts that the lexicon was learned
+    from, ``steps`` are how far each one's testimony moved the log-odds, which is then undone.
     """
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[lexicon.terms >> (64 - _SIEVE_BITS)] = True
@@ -195,16 +207,22 @@ def _evidence(
     for owners, terms in _terms(texts, characters):
         n_words += np.bincount(owners, minlength=len(texts))
         maybe = sieve.take(terms >> (64 - _SIEVE_BITS)).any(axis=0)
-        terms = terms[:, maybe]
-        entry = np.searchsorted(lexicon.terms[:-1], terms)
-        log_odds = np.where(lexicon.terms[entry] == terms, lexicon.log_odds[entry], -np.inf)
-        found.append((owners[maybe], terms[0], log_odds.max(axis=0)))
-
-    owner, word, log_odds = map(np.concatenate, zip(*found))
-    log_odds = log_odds - np.broadcast_to(own, len(texts))[owner]
-    chance = sigmoid(log_odds) * (log_odds > _LEAST_LOG_ODDS)
-    order = np.lexsort((word, owner))
-    once = order[arrays.run_starts(owner[order], word[order])]
+        found.append((owners[maybe], terms[:, maybe]))
+
+    owner, terms = map(np.hstack, zip(*found))
+    entry = np.searchsorted(lexicon.terms[:-1], terms)
+    listed = lexicon.terms[entry] == terms
+    log_odds = np.where(listed, lexicon.log_odds[entry], -np.inf)
+    if steps is not None:
+        text = np.broadcast_to(owner, terms.shape)[listed]
+        pairs = np.unique_all(text * len(lexicon.terms) + entry[listed])
+        uses = pairs.counts[pairs.inverse_indices]
+        log_odds[listed] -= steps[text] * _testimony(uses, n_words[text])
+
+    likeliest = log_odds.max(axis=0)
+    chance = sigmoid(likeliest) * (likeliest > _LEAST_LOG_ODDS)
+    order = np.lexsort((terms[0], owner))
+    once = order[arrays.run_starts(owner[order], terms[0][order])]
     number = np.bincount(owner[once], chance[once], len(texts))
     density = np.bincount(owner, chance, len(texts)) / np.maximum(n_words, 1)
     return np.column_stack((np.log1p(number), np.log1p(100 * density)))
