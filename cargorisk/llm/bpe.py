@@ -4,7 +4,8 @@ A task gathers a block of the corpus, tens of megabytes of text, and lays its di
 end as linked tokens. An inverted index lists the positions of each mergeable pair. The merges are
 then applied in rank order, each to all of its positions at once, and only the two neighbours of a
 merged token are indexed anew. A word's tokens do not depend on the other words, so blocks need no
-shuffle and every block size gives the ids that ``tiktoken`` gives without special tokens.
+shuffle and every block size gives the ids that ``tiktoken`` gives without special tokens. The two
+can differ only at characters so new that just one of their Unicode tables knows them.
 
 A null text is empty and has no tokens, and null ids decode to nothing. Each row is encoded by
 itself, so null ids and repeated rows need no rule. An empty table gives an empty result, and other

@@ -15,6 +15,7 @@ from cargorisk.llm import bpe, queries
 from tests.llm.corpus import bag, documents, prose
 
 FRAGMENTS = ["a", "aa", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'LL", "0", "=", "é", "😀"]
+ASSIGNED_TEXT = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
 
 
 def encoded(tokenizer, texts) -> list[list[int]]:
@@ -22,7 +23,7 @@ def encoded(tokenizer, texts) -> list[list[int]]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+@given(st.lists(ASSIGNED_TEXT | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_any_text_gets_the_published_ids(tokenizer, published_encoder, texts):
     ids = encoded(tokenizer, texts)
     assert ids == [published_encoder.encode_ordinary(text) for text in texts]
