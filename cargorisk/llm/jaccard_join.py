@@ -91,6 +91,29 @@ def similar_pairs(
     return pairs, members.select(documents.original_id(), F.struct(*ROW).alias("set"))
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per row: ``doc_id`` and ``n_links``, the number of other rows that it links with.
+
+    Links are counted inside the tiles and never listed. But unlike ``components``, this has to
+    multiply every tile of a group of near copies.
+    """
+    members, entries = incidence.build(docs, similarity.shingle_words, similarity.entries_per_task)
+    members = members.withColumn("node", F.struct(*ROW))
+    copies = staged(members.where("size > 0").groupBy("node").count())
+    rows = _linkable_rows(entries, similarity).join(copies, "node")
+    rows = rows.withColumns({"node": F.struct("node", "count"), "settled": F.lit(False)})
+    with_others = tasks.map_batches(
+        _tiles(staged(rows), similarity),
+        partial(_count_links, percent=similarity.min_percent),
+        f"node {_NODE}, links bigint",
+    )
+    links = with_others.union(copies.selectExpr("node", "count - 1"))
+    totals = staged(links.groupBy("node").agg(F.sum("links").alias("links")))
+    return members.join(totals, "node", "left").select(
+        documents.original_id(), F.expr("coalesce(links, 0) AS n_links")
+    )
+
+
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``KEY``, ``size`` and ``keeper``, the key of the first row in the same component.
 
@@ -240,6 +263,16 @@ def _list_links(batches: tasks.Batches, percent: int) -> Iterator[tuple]:
         yield tile["node"].take(left), tile["node"].take(right), jaccard
 
 
+def _count_links(batches: tasks.Batches, percent: int) -> Iterator[tuple]:
+    """For each row of a tile, how many documents have the sets that it links with there."""
+    for pieces in tasks.groups(batches, "tile"):
+        tile = pa.concat_batches(list(pieces))
+        left, right, _ = _links(tile, tile["side"].to_numpy(), percent)
+        node, copies = tile["node"].flatten()
+        ends, other_ends = np.concatenate((left, right)), np.concatenate((right, left))
+        yield node, np.bincount(ends, copies.to_numpy()[other_ends], len(tile)).astype(np.int64)
+
+
 def _links(tile: pa.RecordBatch, side: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
     """The row numbers and the similarity of each linked pair in a tile."""
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)

@@ -65,6 +65,12 @@ def test_every_link_between_different_sets_is_listed_once(spark, corpus):
     )
 
 
+def test_link_counts_include_exact_copies(spark, corpus):
+    ends = Counter(end for pair in links({n: shingles(text) for n, text in corpus}) for end in pair)
+    counted = jaccard_join.link_counts(documents(spark, corpus), SMALL_TASKS)
+    assert bag(counted) == Counter((doc_id, ends[doc_id]) for doc_id, _ in corpus)
+
+
 def test_one_row_of_each_component_stays(spark):
     rng = random.Random(1)
     long, a, b, c = (prose(rng, count) for count in (200_000, 30, 30, 30))
