@@ -125,6 +125,8 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the content of a versioned table. They may derive from its current rows."""
         written = self._write(table, rows)
+        if not written.rows:
+            self.create_missing([table])
         self._commit(table, written, [], copied_rows=written.rows, changed_rows=0)
 
     def merge(self, table: Table, changes: DataFrame) -> int:
