@@ -1,11 +1,16 @@
-"""The queries that SQL can state, on the sample tables."""
+"""The queries that SQL can state, on the sample tables, and the plans of two."""
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 
-from cargorisk.llm import queries
+from cargorisk.llm import documents, queries
 from cargorisk.plain_sql import plain_sql
+from cargorisk.sources.scratch import written
 from tests.comparison import assert_matches_sql
 
 STATED_IN_SQL = [
@@ -20,3 +25,24 @@ STATED_IN_SQL = [
 @pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), plain_sql(query.__name__), sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "steps"),
+    [
+        (queries.deduplicated_lines, r"Window \[dense_rank(?:(?!Exchange).)*Exchange range"),
+        (queries.benchmark_contamination, r"BroadcastHashJoin \[hash(?:(?!Exchange).)*FileScan"),
+    ],
+)
+def test_spark_alone_takes_the_intended_steps(spark, sample_dir, monkeypatch, query, steps):
+    """Line ranks come from the range shuffle, and windows are looked up before any shuffle."""
+
+    def explained(rows):
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr(documents, "written", lambda rows: written(explained(rows)))
+    with redirect_stdout(StringIO()) as plans:
+        explained(query(spark, sample_dir))
+    assert re.search(steps, plans.getvalue(), re.DOTALL)
+    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plans.getvalue())
