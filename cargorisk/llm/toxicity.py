@@ -1,7 +1,7 @@
 """Scoring documents for toxicity, after undoing their disguises (see ``deobfuscation``).
 
 The scorer learns which restored words and word stems mark a document as toxic, and a calibrated
-curve from the number and the density of such markers to a probability. Text is its only input.
+curve from the strength and the density of such markers to a probability. Text is its only input.
 
 A null or empty text has no marker and gets the score of any text without one. Each row is scored
 by itself, so null ids and repeated rows need no rule. In training, rows with a null id or label are
@@ -122,9 +122,11 @@ def train(
             own = np.where(toxic, up, down)
             yield *_evidence(texts, shared_characters.value, shared_lexicon.value, own).T, toxic
 
-    held = tasks.map_batches(examples, as_if_unseen, "number double, density double, toxic boolean")
-    number, density, toxic = (column.to_numpy() for column in held.toArrow().columns)
-    calibration = Calibration.fit(np.column_stack((number, density)), toxic, np.ones(len(toxic)))
+    held = tasks.map_batches(
+        examples, as_if_unseen, "strength double, density double, toxic boolean"
+    )
+    *evidence, toxic = (column.to_numpy() for column in held.toArrow().columns)
+    calibration = Calibration.fit(np.column_stack(evidence), toxic, np.ones(len(toxic)))
     return ToxicityModel(characters, lexicon, calibration)
 
 
@@ -196,9 +198,9 @@ def _count_terms(batches: tasks.Batches, characters: Broadcast) -> Iterator[tupl
 def _evidence(
     texts: list[str], characters: np.ndarray, lexicon: Lexicon, steps: np.ndarray | None = None
 ) -> np.ndarray:
-    """Per text, how many different markers it has and how densely, each on a damped scale.
+    """Per text, how sure its different markers are together and how dense, on damped scales.
 
-    A word counts with the chance of its likeliest term. For texts that the lexicon was learned
+    A word counts as much as its likeliest term. For texts that the lexicon was learned
     from, ``steps`` are how far each one's testimony moved the log-odds, which is then undone.
     """
     sieve = np.zeros(2**_SIEVE_BITS, bool)
@@ -220,9 +222,9 @@ def _evidence(
         log_odds[listed] -= steps[text] * _testimony(uses, n_words[text])
 
     likeliest = log_odds.max(axis=0)
-    chance = sigmoid(likeliest) * (likeliest > _LEAST_LOG_ODDS)
+    likeliest[likeliest <= _LEAST_LOG_ODDS] = -np.inf
     order = np.lexsort((terms[0], owner))
     once = order[arrays.run_starts(owner[order], terms[0][order])]
-    number = np.bincount(owner[once], chance[once], len(texts))
-    density = np.bincount(owner, chance, len(texts)) / np.maximum(n_words, 1)
-    return np.column_stack((np.log1p(number), np.log1p(100 * density)))
+    strength = np.bincount(owner[once], np.logaddexp(0, likeliest[once]), len(texts))
+    density = np.bincount(owner, sigmoid(likeliest), len(texts)) / np.maximum(n_words, 1)
+    return np.column_stack((np.log1p(strength), np.log1p(100 * density)))
