@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargorisk.operators.skew import SHARD, HotKeys
-from cargorisk.sources.scratch import checkpoint, written
+from cargorisk.sources.scratch import checkpoint_with_totals, written
 
 # About 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -136,8 +136,9 @@ def with_is_orphan(rows: DataFrame, parents: DataFrame, key: str, spread_by: str
     Both tables may be huge, but dangling keys are normally few. So those are found first, from the
     key column alone, and the rows ``look_up`` only them.
     """
-    dangling = checkpoint(missing_keys(rows, parents, key)).selectExpr(key, "true AS _dangling")
-    flagged = look_up(rows, dangling, key, spread_by, dangling.count())
+    dangling = missing_keys(rows, parents, key).selectExpr(key, "true AS _dangling")
+    dangling, totals = checkpoint_with_totals(dangling, keys="count(*)")
+    flagged = look_up(rows, dangling, key, spread_by, totals["keys"])
     return flagged.selectExpr(
         "* EXCEPT (_dangling)", f"coalesce(_dangling, {key} IS NULL) AS is_orphan"
     )

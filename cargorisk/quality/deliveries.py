@@ -28,7 +28,7 @@ from cargorisk.schema import (
     Table,
     TableSource,
 )
-from cargorisk.sources.scratch import checkpoint
+from cargorisk.sources.scratch import checkpoint, checkpoint_with_totals
 from cargorisk.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -290,10 +290,13 @@ class DeliveryReview:
 
     def __init__(self, deliveries: Deliveries):
         self._deliveries = deliveries
-        self.verdicts = checkpoint(deliveries.verdicts())
+        self.verdicts, totals = checkpoint_with_totals(
+            deliveries.verdicts(),
+            refusals="count_if(NOT accepted)",
+            incomplete="count_if(empty_files > 0)",
+        )
         self.refused = self.verdicts.where("NOT accepted").selectExpr("delivery_id", "reasons")
-        totals = self.verdicts.selectExpr("count_if(NOT accepted)", "count_if(empty_files > 0)")
-        self._refusals, self._incomplete = totals.first()
+        self._refusals, self._incomplete = totals["refusals"], totals["incomplete"]
 
     def accepted_lines(self, feed: Table) -> DataFrame:
         """A feed's lines from the deliveries that may load."""

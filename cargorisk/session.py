@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from cargorisk.sources import filesystem
+
 # No result depends on these; they only affect speed and housekeeping.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,6 +35,7 @@ def build_session(
     if runs_on_one_machine(spark):
         # Listing a year of date folders on a local disk is quicker than starting a job for it.
         spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "400")
+        filesystem.skip_local_checksum_files(spark)
     return spark
 
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_HADOOP = "org.apache.hadoop.fs"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -21,8 +25,8 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
         return iter(())
     # One text for all paths saves several calls into the JVM for each.
     entries = filesystem.listStatus(location)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    paths = _member(spark._jvm, f"{_HADOOP}.FileUtil", "stat2Paths")(entries)
+    listed = _member(spark._jvm, "org.apache.commons.lang3.ArrayUtils", "toString")(paths)
     names = f",{listed[1:-1]}".split(f",{filesystem.makeQualified(location)}/")[1:]
     if len(names) != len(paths):
         names = [path.getName() for path in paths]
@@ -72,10 +76,23 @@ def discard(spark: SparkSession, folder: str) -> None:
     filesystem.delete(location, True)
 
 
-def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)
+def skip_local_checksum_files(spark: SparkSession) -> None:
+    """Write no ``.crc`` file beside each local file. Parquet pages carry their own checksums."""
+    local_system = _member(spark._jvm, f"{_HADOOP}.FileSystem", "getLocal")
+    local_system(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+
+
+@lru_cache(maxsize=32)
+def _member(jvm, class_name: str, name: str | None = None):
+    """A Java class or one of its static methods. Looking either up is a call into the JVM."""
+    return getattr(_member(jvm, class_name), name) if name else getattr(jvm, class_name)
+
+
+@lru_cache(maxsize=256)
+def _resolve_in(context: SparkContext, path: str):
+    location = _member(context._jvm, f"{_HADOOP}.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return _resolve_in(spark.sparkContext, path)

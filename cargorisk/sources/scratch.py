@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from cargorisk.functions.expressions import named
 from cargorisk.session import runs_on_one_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,6 +44,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and the values of some small SQL aggregates over the rows, in one job."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, *named(**totals))), observation.get
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, through a Parquet table.
 
