@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from cargorisk.llm import documents
 from cargorisk.llm.documents import KEY, keyed, let, staged, text_of
 
-# All of ASCII but the digits and letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but the digits and letters. Java looks listed characters up in one table, where it
+# would try ranges one after another.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 _BYTES_PER_ENTRY = 96
