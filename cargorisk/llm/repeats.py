@@ -133,12 +133,14 @@ def _scanned(docs: DataFrame, search: Search, nested: bool) -> DataFrame:
             previous bigint, minimizers int, context bigint, opens boolean""",
         )
     )
+    # Even a run of one window is sent with its whole text, so it counts as a full-length one.
+    load = f"greatest(windows, {search.min_bytes // 2})"
     buckets = staged(
         runs.groupBy("bucket")
         .agg(
             F.expr("sum(minimizers) > 1 AS repeated"),
             F.expr("max(opens) OR min(context) < max(context) AS needed"),
-            F.expr(f"ceil(sum(windows) / {search.windows_per_slice}) AS slices"),
+            F.expr(f"ceil(sum({load}) / {search.windows_per_slice}) AS slices"),
             F.min("previous").alias("previous"),
         )
         .where("repeated")
