@@ -133,9 +133,29 @@ def _scanned(docs: DataFrame, search: Search, nested: bool) -> DataFrame:
             previous bigint, minimizers int, context bigint, opens boolean""",
         )
     )
+    buckets, lanes = staged(_repeated_buckets(runs, search)), None
+    if not nested:
+        slices = buckets.where("slices > 1").agg(F.sum("slices")).first()[0] or 0
+        lanes = tasks.task_count(docs.sparkSession, slices, _SLICES_PER_LANE)
+        buckets = _resuming_behind_slices(buckets)
+    excerpts = tasks.map_batches(
+        texts.join(staged(_runs_per_document(runs, buckets)), KEY),
+        partial(_cut_excerpts, search=search, nested=nested),
+        """row_id bigint, row_hash bigint, first int, windows int, slice bigint, sliced boolean,
+        behind_sliced boolean, before int, text binary""",
+    )
+    return tasks.map_batches(
+        excerpts.repartition("slice").sortWithinPartitions("slice"),
+        partial(_scan_slices, search=search, lanes=lanes),
+        f"{_OCCURRENCE}, lane int, loose_ends binary",
+    )
+
+
+def _repeated_buckets(runs: DataFrame, search: Search) -> DataFrame:
+    """The buckets with several rows: whether each is ``needed``, and in how many ``slices``."""
     # Even a run of one window is sent with its whole text, so it counts as a full-length one.
     load = f"greatest(windows, {search.min_bytes // 2})"
-    buckets = staged(
+    return (
         runs.groupBy("bucket")
         .agg(
             F.expr("sum(minimizers) > 1 AS repeated"),
@@ -145,33 +165,27 @@ def _scanned(docs: DataFrame, search: Search, nested: bool) -> DataFrame:
         )
         .where("repeated")
     )
-    lanes = None
-    if not nested:
-        sliced = buckets.where("slices > 1")
-        slices = sliced.agg(F.sum("slices")).first()[0] or 0
-        lanes = tasks.task_count(docs.sparkSession, slices, _SLICES_PER_LANE)
-        # The rows of a bucket that is not needed yet share their context, and so their predecessor.
-        buckets = buckets.join(
-            sliced.selectExpr("bucket AS previous", "true AS behind_sliced"), "previous", "left"
-        ).withColumn("needed", F.expr("needed OR slices > 1 OR behind_sliced IS TRUE"))
+
+
+def _resuming_behind_slices(buckets: DataFrame) -> DataFrame:
+    """Mark the sliced buckets as needed, and those that follow them in a text.
+
+    The rows of a bucket that is not needed yet share their context, and so their predecessor.
+    """
+    sliced = buckets.where("slices > 1").selectExpr("bucket AS previous", "true AS behind_sliced")
+    needed = F.expr("needed OR slices > 1 OR behind_sliced IS TRUE")
+    return buckets.join(sliced, "previous", "left").withColumn("needed", needed)
+
+
+def _runs_per_document(runs: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each document's ``runs`` that may repeat, in order. The needed ones have a ``slice``."""
     slice_number = "xxhash64(bucket, pmod(xxhash64(row_hash, first), slices))"
     run = f"struct(first, windows, IF(needed, {slice_number}, NULL) AS slice, slices > 1 AS sliced)"
-    requests = staged(
+    return (
         runs.join(buckets, "bucket")
         .groupBy(*KEY)
         .agg(F.expr(f"sort_array(collect_set({run})) AS runs"))
     )
-    excerpts = tasks.map_batches(
-        texts.join(requests, KEY),
-        partial(_cut_excerpts, search=search, nested=nested),
-        """row_id bigint, row_hash bigint, first int, windows int, slice bigint, sliced boolean,
-        behind_sliced boolean, before int, text binary""",
-    )
-    return tasks.map_batches(
-        excerpts.repartition("slice").sortWithinPartitions("slice"),
-        partial(_scan_slices, search=search, lanes=lanes),
-        f"{_OCCURRENCE}, lane int, loose_ends binary",
-    )
 
 
 def _across_slices(parcels: DataFrame, search: Search) -> DataFrame:
