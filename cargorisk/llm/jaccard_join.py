@@ -28,6 +28,7 @@ from cargorisk.llm.incidence import ROW
 from cargorisk.operators.components import connected_components
 
 _NODE = "struct<fingerprint: bigint, size: int>"
+_ANCHORS = 8
 _ENTRIES_PER_ROW = 512
 _CELLS_AT_ONCE = 2**20
 _DENSE_SHARE = 1 / 256
@@ -122,8 +123,9 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     members, entries = incidence.build(docs, similarity.shingle_words, similarity.entries_per_task)
     rows = staged(_settled(staged(_linkable_rows(entries, similarity)), similarity))
+    by_label = {"node": F.col("label"), "anchor": F.expr("IF(settled, xxhash64(label), anchor)")}
     edges = tasks.map_batches(
-        _tiles(rows.withColumn("node", F.col("label")), similarity),
+        _tiles(rows.withColumns(by_label), similarity),
         partial(_span_links, percent=similarity.min_percent),
         f"src {_NODE}, dst {_NODE}",
     )
@@ -147,8 +149,9 @@ def _linkable_rows(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows that share enough to have a link, each with its ``entries``.
 
     With columns ordered from rare to common, ``rest`` is the most that a row can overlap with one
-    it first meets in a column. Its ``prefix`` has the columns where that suffices. Its ``anchor``
-    is a weighted min-hash, which similar rows mostly agree on.
+    it first meets in a column. Its ``prefix`` has the columns where that suffices. Its ``anchors``
+    are its first columns by a weighted min-hash, and similar rows mostly agree on the very first,
+    the ``anchor``. A row is the more ``typical`` the more rows share its columns.
     """
     from_commonest = Window.partitionBy(*ROW).orderBy(F.desc("holders"), F.desc("column"))
     enough = f"100 * rest >= {similarity.min_percent}L * size"
@@ -159,19 +162,20 @@ def _linkable_rows(entries: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(
             F.expr("collect_list(struct(column, weight)) AS entries"),
             F.expr(f"collect_list(IF({enough}, struct(column, rest), NULL)) AS prefix"),
-            F.expr(f"min(struct({draw}, column)).column AS anchor"),
-            F.expr("max(rest) / size AS shared"),
+            F.expr(f"sort_array(collect_list(struct({draw}, column))).column AS anchors"),
+            F.expr("sum(weight * bigint(1000 * ln(holders))) / size AS typical"),
         )
         .where("size(prefix) > 0")
-        .select(F.struct(*ROW).alias("node"), "size", "entries", "prefix", "anchor", "shared")
+        .withColumn("anchors", F.slice("anchors", 1, _ANCHORS))
+        .withColumns({"node": F.struct(*ROW), "anchor": F.get("anchors", 0)})
     )
 
 
-def _sliced(rows: DataFrame, by: list[str], similarity: Similarity, *aggregates) -> DataFrame:
+def _sliced(rows: DataFrame, by: list[str], similarity: Similarity) -> DataFrame:
     """Deal each group of rows over ``slices`` blocks. A long row takes the room of several."""
     room = F.sum(F.greatest(F.size("entries") / _ENTRIES_PER_ROW, F.lit(1)))
     slices = F.ceil(room / similarity.rows_per_block).alias("slices")
-    groups = staged(rows.groupBy(*by).agg(slices, *aggregates))
+    groups = staged(rows.groupBy(*by).agg(slices))
     slice_number = F.pmod(F.xxhash64("node", "entries"), "slices")
     return rows.join(groups, by).withColumn("slice", slice_number)
 
@@ -179,17 +183,26 @@ def _sliced(rows: DataFrame, by: list[str], similarity: Similarity, *aggregates)
 def _settled(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Multiply each block with itself, and give the rows that it connects one ``label``.
 
-    The most typical row of an anchor is a guest in all of its blocks. Rows connected to it are
-    ``settled``: they are known to be in one component, across blocks.
+    All blocks of an anchor have one guest, the most typical row that has it among its anchors. So a
+    group of near copies has one guest throughout, even if it is spread over several anchors. Rows
+    connected to their guest are ``settled``: they are known to be in its component.
     """
-    leader = F.max(F.struct("shared", "node"))["node"].alias("leader")
+    columns = ["node", "size", "entries", "prefix", "anchor", "slice"]
+    residents = _sliced(rows, ["anchor"], similarity)
+    leaders = (
+        rows.select(F.explode("anchors").alias("anchor"), "typical", "node")
+        .groupBy("anchor")
+        .agg(F.expr("max(struct(typical, node)).node AS node"))
+        .join(residents.select("anchor", "slice").distinct(), "anchor")
+    )
+    guests = rows.drop("anchor").join(leaders, "node")
     blocks = (
-        _sliced(rows, ["anchor"], similarity, leader)
-        .selectExpr("*", "explode(IF(node = leader, sequence(0L, slices - 1), array(slice))) AS at")
-        .withColumn("block", F.xxhash64("anchor", "at"))
+        residents.selectExpr(*columns, "true AS at_home")
+        .union(guests.selectExpr(*columns, "false"))
+        .withColumn("block", F.xxhash64("anchor", "slice"))
+        .drop("slice")
         .repartition("block")
-        .sortWithinPartitions("block", F.expr("node <> leader"), "node")
-        .selectExpr("node", "size", "entries", "prefix", "anchor", "block", "at = slice AS at_home")
+        .sortWithinPartitions("block", "at_home", "node")
     )
     return tasks.map_batches(
         blocks,

@@ -80,6 +80,22 @@ def test_one_row_of_each_component_stays(spark):
     assert surviving(kept) == Counter(stay)
 
 
+def test_a_large_group_of_near_copies_is_not_multiplied_with_itself(spark, monkeypatch):
+    rng = random.Random(2)
+    base = words(rng, 100)
+    edited = (base[:at] + [f"edit{at}-{n}"] + base[at + 1 :] for at in range(100) for n in range(9))
+    rows, tiles, sent = list(enumerate(map(" ".join, [base, *edited]))), jaccard_join._tiles, []
+
+    def counted_tiles(*arguments):
+        found = tiles(*arguments)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    grouped = jaccard_join.components(documents(spark, rows), Similarity(rows_per_block=16))
+    assert bag(grouped, "component_id") == {(0,): 901} and sent == [0]
+
+
 def test_no_documents(spark):
     assert jaccard_join.components(documents(spark, [])).isEmpty()
 
