@@ -37,8 +37,9 @@ _ORDER = ["turn", "role", "text"]
 class Budget:
     """A window has at most ``tokens``, of which history takes at most the other two limits.
 
-    A conversation with more than ``section_turns`` is split over tasks in sections of about that
-    many turns, each of which starts a new window.
+    A conversation with more than ``section_turns`` is split over tasks, by equal ranges of
+    ``turn`` that hold that many turns on average. Each such section starts a new window, and is
+    streamed, so it may be of any size.
     """
 
     tokens: int = 2048
@@ -112,6 +113,7 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     last = top_per_group(
         of_long, ["conversation", "section"], list(map(F.desc, _ORDER)), budget.history_turns
     )
+    # The very first turn is copied anyway, so it must not come a second time as history.
     history = last.join(steps, ["conversation", "section"]).where("section > 0 OR position < count")
     context = first.join(steps, "conversation").unionByName(history).where("next IS NOT NULL")
     return placed.withColumn("is_new", F.lit(True)).unionByName(

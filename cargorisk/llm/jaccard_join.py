@@ -38,7 +38,8 @@ _DENSE_SHARE = 1 / 256
 class Similarity:
     """Two documents link if their sets of shingles have ``min_percent`` of their union in common.
 
-    ``rows_per_block`` and ``entries_per_task`` size the tasks and change no result.
+    ``rows_per_block`` and ``entries_per_task`` size the tasks and change no result. A tile has
+    about two blocks at most, however large a group is.
     """
 
     shingle_words: int = 5

@@ -58,7 +58,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule``'s ``verdict``.
 
     The host is what follows the first ``://``, with A-Z lower-cased. Without that mark, host and
-    path are empty. Among rules of one length, blocking comes first.
+    path are empty. Among rules of one length, blocking comes first. The rules become part of the
+    plan, which suits hundreds of them rather than a blocklist of millions.
     """
     chosen = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK)):

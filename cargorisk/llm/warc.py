@@ -125,6 +125,7 @@ def _shard_bounds(catalog: DataFrame, layout: Layout) -> list[str]:
 
     Spark's own range bounds come from a sample that differs from run to run. Here the hash of its
     key marks a page, with a chance in proportion to its size, and every so many marks is a bound.
+    Only the marks are collected, a fixed number for each shard.
     """
     weight = F.col("size") + _HEADER_BYTES
     total = catalog.agg(F.sum(weight)).first()[0] or 0
