@@ -68,7 +68,7 @@ def nearest_codes(
     """
     # Of the items with one code, only those with the k smallest ids can be among anyone's best k.
     index = staged(top_per_group(_coded(items, bits), ["code"], ["id"], k).drop("position"))
-    queries = _coded(queries, bits)
+    queries = staged(_coded(queries, bits))
     size = max(index.count(), 1)
     segments = _segments(bits, size)
     cell_bits = max(_MIN_CELL_BITS, (size // codes_per_cell).bit_length())
@@ -81,7 +81,7 @@ def nearest_codes(
     )
 
     unknown = F.array().cast("array<struct<distance: int, id: bigint>>")
-    open_queries = queries.select("code").distinct().withColumn("best", unknown)
+    open_queries = staged(queries.select("code").distinct().withColumn("best", unknown))
     bound = F.coalesce(F.get("best", k - 1)["distance"], F.lit(bits))
     finished = []
     for radius in range(min(segment.width for segment in segments) + 1):
