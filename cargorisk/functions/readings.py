@@ -45,7 +45,12 @@ def to_measure(value: str) -> str:
 
     Going through whole hundredths avoids the slow cast from double to decimal.
     """
-    return f"CAST({hundredths(value)} * 0.01 AS DECIMAL(5,2))"
+    return from_hundredths(hundredths(value))
+
+
+def from_hundredths(value: str) -> str:
+    """Whole hundredths as DECIMAL(5,2)."""
+    return f"CAST({value} * 0.01 AS DECIMAL(5,2))"
 
 
 def all_between(bounds: tuple[int, int], *lists: str) -> str:

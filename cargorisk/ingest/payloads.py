@@ -8,10 +8,12 @@ is never exploded.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from cargorisk.functions import clock, readings
+from cargorisk.functions import clock, packing, readings
+from cargorisk.functions.expressions import named
 from cargorisk.operators.keyed import first_per_key, last_per_key, with_is_orphan
 from cargorisk.operators.skew import HotKeys
 from cargorisk.policy import HORIZON_DAYS, PLAUSIBLE_HUMIDITY_PCT, PLAUSIBLE_TEMP_F
@@ -117,12 +119,12 @@ def first_days(
 ) -> DataFrame:
     """One row per location and date, from the first accepted payload that covers it.
 
-    Revisions are dropped before values are rounded or locations looked up, so those steps see
-    each day once and a location that is fetched very often weighs no more than any other.
-    Naming fewer ``variables`` keeps the others out of the shuffle.
+    ``order`` names a timestamp and the id that breaks its ties. Revisions are dropped before
+    locations are looked up, so a location that is fetched very often weighs no more than any
+    other. Naming fewer ``variables`` keeps the others out of the shuffle.
     """
-    offers = complete_days(payloads).selectExpr(*DAY_KEY, *order, *variables)
-    return at_known_locations(to_stored_values(first_per_key(offers, DAY_KEY, order)), locations)
+    offers = ranked_days(inspect(payloads), "null_values = 0", order)
+    return at_known_locations(_first_offers(offers, order, variables), locations)
 
 
 def verdicts_and_first_days(
@@ -172,6 +174,12 @@ def complete_days(payloads: DataFrame, only_if: str = "true", once: bool = False
     return _explode_days(inspected, f"null_values = 0 AND {only_if}")
 
 
+def ranked_days(inspected: DataFrame, condition: str, order: Sequence[str]) -> DataFrame:
+    """The days of the payloads that meet a condition, with their payload's ``rank`` by order."""
+    ranked = inspected.selectExpr("*", f"{packing.rank_of(*order)} AS rank")
+    return _explode_days(ranked, condition, "rank")
+
+
 def to_stored_values(days: DataFrame) -> DataFrame:
     """Replace the service's variables by whole weather codes and measures of two decimals."""
     return days.selectExpr(
@@ -250,7 +258,7 @@ def _first_of_each_day(variable: str) -> str:
                     ELSE filter(daily.{variable}, (value, step) -> {opens_day}) END"""
 
 
-def _explode_days(inspected: DataFrame, condition: str) -> DataFrame:
+def _explode_days(inspected: DataFrame, condition: str, *others: str) -> DataFrame:
     """One row per day of the payloads that meet a condition.
 
     The condition sits inside the generator. As a filter it would be pushed down to the scan,
@@ -260,12 +268,31 @@ def _explode_days(inspected: DataFrame, condition: str) -> DataFrame:
         "*", f"posexplode(IF({condition}, {CODES}, NULL)) AS (day, _)"
     ).selectExpr(
         *_INHERITED,
+        *others,
         f"{_DATE_OF_DAY} AS forecast_date",
         f"datediff({_DATE_OF_DAY}, {clock.wall_clock_date('local_start')}) AS lead_days",
         *(f"get({name}, day) AS {name}" for name in VARIABLES),
     )
 
 
+def _first_offers(offers: DataFrame, order: Sequence[str], variables: Iterable[str]) -> DataFrame:
+    """Per location and date, the stored values of the first of ``ranked_days`` that lack none.
+
+    The values are packed, so that a task holds each day once and not each of its revisions.
+    """
+    instant, identifier = order
+    picks = {instant: packing.earliest(instant), identifier: f"min_by({identifier}, rank)"}
+    values = []
+    for number, names in enumerate(batched(variables, packing.FIELDS_PER_WORD)):
+        fields = (name if name == CODES else readings.hundredths(name) for name in names)
+        picks[f"word_{number}"] = f"min_by({packing.packed(*fields)}, rank)"
+        for place, name in enumerate(names):
+            field = packing.unpacked(f"word_{number}", place)
+            value = f"bigint({field})" if name == CODES else readings.from_hundredths(field)
+            values.append(f"{value} AS {VARIABLES[name]}")
+    return offers.groupBy(*DAY_KEY).agg(*named(**picks)).selectExpr(*DAY_KEY, *order, *values)
+
+
 def _stored_value(variable: str) -> str:
     convert = readings.to_code if variable == CODES else readings.to_measure
     return f"{convert(variable)} AS {VARIABLES[variable]}"
