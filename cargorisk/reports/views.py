@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargorisk.functions.expressions import named, sums
 from cargorisk.functions.risk import level_of
+from cargorisk.operators.keyed import with_is_orphan
 from cargorisk.operators.skew import HotKeys
 from cargorisk.policy import HIGH, LEVELS, LOW, MODERATE, UNKNOWN, VERY_HIGH
 from cargorisk.reports.filters import matching
@@ -184,6 +186,7 @@ class StoredViews(Views):
     def __init__(self, source: TableSource, location_ids: Collection[int] = ()):
         super().__init__(source, location_ids)
         self._assessments = source.read(RISK_ASSESSMENTS)
+        self._tally_lock = Lock()
         # A load stores each row with its forecast's date and location. Joining on those too
         # lets filters prune both tables. Of imported rows, only the forecast id can be relied on.
         self._imported = is_imported(source, RISK_ASSESSMENTS)
@@ -202,15 +205,15 @@ class StoredViews(Views):
     @cached_property
     def detail(self) -> DataFrame:
         hot = HotKeys(self._assessments, self._link) if self._imported else self._inventory.hubs
-        rows = self._by_warehouse.join(self._inventory.limits, "cargo_type_id")
+        # Limits are joined first, so that a filter on the cargo applies before any shuffle.
+        rows = self._with_limits(self._assessments).join(self._warehouses, "warehouse_id")
         return hot.join(rows, self._weather, spread_by="warehouse_id", also_on=self._link[1:])
 
-    @cached_property
+    @property
     def tally(self) -> DataFrame:
-        alike = dict.fromkeys([*self._link, "forecast_date", "cargo_type_id", *LEVEL_COLUMNS])
-        counted = self._by_warehouse.groupBy(*alike).agg(*named(assessments="count(*)"))
-        rows = with_stored_scores(counted).join(self._inventory.limits, "cargo_type_id")
-        return rows.join(self._weather, self._link)
+        # Building it runs a job, which pages that are built side by side should share.
+        with self._tally_lock:
+            return self._tally
 
     @cached_property
     def detail_counts(self) -> DataFrame:
@@ -225,14 +228,25 @@ class StoredViews(Views):
 
     @cached_property
     def assessed_holdings(self) -> DataFrame:
-        pairs = self.detail.select(*PAIR_KEY).distinct()
+        pairs = self._with_known(self._weather, self._link).select(*PAIR_KEY).distinct()
         named_pairs = pairs.join(self._inventory.warehouses, "warehouse_id")
         return named_pairs.join(self._inventory.limits, "cargo_type_id")
 
     @cached_property
     def _by_warehouse(self) -> DataFrame:
-        warehouses = self._inventory.warehouses.drop("location_id")
-        return with_stored_scores(self._assessments).join(warehouses, "warehouse_id")
+        return with_stored_scores(self._assessments).join(self._warehouses, "warehouse_id")
+
+    @cached_property
+    def _tally(self) -> DataFrame:
+        """Each stored row stands for itself, since grouping them would take a second shuffle."""
+        rows = self._with_limits(self._with_known(self._warehouses, ["warehouse_id"]))
+        return rows.join(self._weather, self._link).selectExpr(
+            "* EXCEPT (risk_id, warehouse_id, recommended_action)", "1L AS assessments"
+        )
+
+    @cached_property
+    def _warehouses(self) -> DataFrame:
+        return self._inventory.warehouses.drop("location_id")
 
     @cached_property
     def _weather(self) -> DataFrame:
@@ -240,6 +254,20 @@ class StoredViews(Views):
         days = self.daily_forecast.withColumnsRenamed(_ACTUALS)
         return days.drop("forecast_date") if self._imported else days
 
+    def _with_limits(self, assessments: DataFrame) -> DataFrame:
+        return with_stored_scores(assessments).join(self._inventory.limits, "cargo_type_id")
+
+    def _with_known(self, parents: DataFrame, key: list[str]) -> DataFrame:
+        """The assessments that refer to one of the parents.
+
+        Imported rows look up the dangling ids, and so need no shuffle. Finding those reads every
+        date, which for a load's own rows would undo the pruning by date and location.
+        """
+        if not self._imported:
+            return self._assessments.join(parents, key, "left_semi")
+        flagged = with_is_orphan(self._assessments, parents, *key, spread_by="risk_id")
+        return flagged.where("NOT is_orphan").drop("is_orphan")
+
 
 def total_count(scores: Iterable[int]) -> str:
     """SQL text of the sum of the count columns of some scores."""

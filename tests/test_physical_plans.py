@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import pytest
 
 from cargorisk.analytics import exposure
 from cargorisk.ingest import payloads
 from cargorisk.reports.pages import CargoPage, ExecutivePage
-from cargorisk.reports.views import Views
+from cargorisk.reports.views import StoredViews, Views
 from cargorisk.schema import DAILY_FORECASTS, LOCATIONS
 from cargorisk.scoring.inventory import WAREHOUSES_PER_SHARD, Inventory
 from cargorisk.sources.dataset import Dataset
@@ -94,3 +95,16 @@ def test_ingest_reads_judges_and_shuffles_the_payloads_once(big):
     assert plan.count("forecast_payloads.parquet") == plan.count("from_utc_timestamp") == 1
     assert plan.index("partial_min") < plan.index("hashpartitioning")
     assert shuffle_keys(plan) == ["location_id, forecast_date", "location_id", "location_id"]
+
+
+def test_stored_assessments_are_shuffled_once_for_a_tally_and_never_for_the_choices(big):
+    session = big.spark.newSession()
+    catalogue_bytes = max(
+        Path(big.folder, f"{name}.parquet").stat().st_size
+        for name in ("cargo_types", "weather_codes")
+    )
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", catalogue_bytes)
+    views = StoredViews(Dataset(session, big.folder))
+    assert shuffle_keys(plan_of(views.tally)) == ["forecast_id", "forecast_id"]
+    assert not any("forecast_id" in key for key in shuffle_keys(plan_of(views.assessed_holdings)))
+    assert rows_of(views.tally, "sum(assessments)") == [(views.detail.count(),)]
