@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.sql import DataFrame
+
 from cargorisk.reports.views import COUNT_COLUMNS, summarize_warehouses
 from cargorisk.schema import RISK_ASSESSMENTS, WAREHOUSES, Table
 from cargorisk.scoring.inventory import with_stored_scores
@@ -26,6 +28,8 @@ SUMMARY_EXTRACT = Table(
     partition="forecast_date",
 )
 
+_WAREHOUSES_PER_FILE = 100_000
+
 
 def refresh_extract(store: Store) -> list[dt.date]:
     """Rewrite the dates that gained an assessment since they were extracted, and return them.
@@ -39,8 +43,22 @@ def refresh_extract(store: Store) -> list[dt.date]:
     stale = sorted(set(map(date_of, added)) - {None})
     if stale:
         scored = with_stored_scores(store.read(RISK_ASSESSMENTS, stale, assessments.version))
-        summary = summarize_warehouses(scored.join(store.read(WAREHOUSES), "warehouse_id"))
-        by_date = summary.hint("rebalance", SUMMARY_EXTRACT.partition)
-        store.replace_dates(SUMMARY_EXTRACT, by_date, stale, covers=assessments.version)
+        summary = _summary_by_file(store, scored, len(stale))
+        store.replace_dates(SUMMARY_EXTRACT, summary, stale, covers=assessments.version)
     log.info("Refreshed %d dates of the extract", len(stale))
     return stale
+
+
+def _summary_by_file(store: Store, scored: DataFrame, dates: int) -> DataFrame:
+    """The summary, counted by the tasks that write it.
+
+    Each date is cut into files by the hash of the name. One shuffle by date and file then serves
+    both steps of the count and the write.
+    """
+    notes = store.manifest(WAREHOUSES).notes
+    warehouses = notes.get("copied_rows", 0) + notes.get("changed_rows", 0)
+    file = f"pmod(xxhash64(warehouse_name), {warehouses // _WAREHOUSES_PER_FILE + 1}) AS file"
+    rows = scored.join(store.read(WAREHOUSES), "warehouse_id").selectExpr("*", file)
+    tasks = dates * warehouses // _WAREHOUSES_PER_FILE + 1
+    dealt = rows.repartition(tasks, SUMMARY_EXTRACT.partition, "file")
+    return summarize_warehouses(dealt, by=("file", "warehouse_name"))

@@ -189,10 +189,18 @@ class Store:
         """``append`` the rows whose key is not stored yet; ``rows`` has each key once.
 
         ``dates`` and the condition ``scope`` must cover any stored row that could have one of the
-        keys. They spare reading the rest of the table.
+        keys. They spare reading the rest of the table. Where some of the ``dates`` are new to the
+        table, their rows skip the comparison and its shuffle.
         """
         stored = self.read(table, dates).where(scope).select(*table.key)
-        return self.append(table, rows.join(stored, list(table.key), "left_anti"), finish)
+        absent = rows.join(stored, list(table.key), "left_anti")
+        if dates and table.partition in table.key:
+            held = set(map(date_of, _on_dates(self.manifest(table).folders, dates)))
+            if held and held != set(dates):
+                on_held_date = F.col(table.partition).isin(sorted(held - {None}))
+                others = rows.where(~on_held_date | F.isnull(table.partition))
+                absent = absent.where(on_held_date).unionByName(others)
+        return self.append(table, absent, finish)
 
     def _create(self, table: Table) -> None:
         """Leave a file without rows, from which SQL clients can learn the columns."""
