@@ -37,3 +37,17 @@ def test_first_days_are_picked_without_a_sort(responses):
         (GREATEST, 1_709_251_200, Decimal("999.99"), Decimal("-999.99"), Decimal("-0.01"), 10),
     ]
     assert "SortAggregate" not in plan_of(days)
+
+
+def test_verdicts_do_not_make_tasks_sort_the_days(responses, monkeypatch):
+    monkeypatch.setattr(payloads, "written", lambda rows: rows)
+    verdicts, days = payloads.verdicts_and_first_days(*responses, ["payload_id", "fault"])
+    assert rows_of(verdicts) == [
+        (LEAST, None),
+        (6, "missing_value"),
+        (7, None),
+        (8, None),
+        (GREATEST, None),
+    ]
+    assert rows_of(days, "location_id", "payload_id") == [(1, GREATEST), (2, 7)]
+    assert "SortAggregate" not in plan_of(days)
