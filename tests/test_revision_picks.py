@@ -51,3 +51,9 @@ def test_verdicts_do_not_make_tasks_sort_the_days(responses, monkeypatch):
     ]
     assert rows_of(days, "location_id", "payload_id") == [(1, GREATEST), (2, 7)]
     assert "SortAggregate" not in plan_of(days)
+
+
+def test_codes_alone_are_picked_without_a_sort(responses):
+    days = payloads.first_days(*responses, variables=[payloads.CODES])
+    assert rows_of(days, "weather_code_id") == [(-32768,), (32767,)]
+    assert "SortAggregate" not in plan_of(days.select("weather_code_id").distinct())
