@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cargorisk.functions.expressions import named
-from cargorisk.functions.readings import hundredths, to_measure
+from cargorisk.functions.packing import packed, unpacked
+from cargorisk.functions.readings import from_hundredths, hundredths
 from cargorisk.functions.risk import level_of
 from cargorisk.ingest.payloads import (
     FETCH_ORDER,
@@ -14,6 +15,8 @@ from cargorisk.ingest.payloads import (
     at_known_locations,
     busy_locations,
     complete_days,
+    inspect,
+    ranked_days,
 )
 from cargorisk.operators.keyed import last_per_key
 from cargorisk.policy import HORIZON_DAYS
@@ -22,20 +25,32 @@ from cargorisk.scoring.inventory import Inventory, overall_score
 
 
 def revised_days(payloads: DataFrame, locations: DataFrame) -> DataFrame:
-    """The first and the last accepted forecast of each day that was fetched more than once."""
-    version = f"struct({', '.join(FETCH_ORDER)}, lead_days, {HIGHS}, {HUMIDITIES})"
+    """The first and the last accepted forecast of each day that was fetched more than once.
+
+    Both are packed, so that a task holds each day once and not each of its revisions.
+    """
+    version = packed(hundredths(HIGHS), hundredths(HUMIDITIES), "lead_days")
+    picks = named(
+        first=f"min_by({version}, rank)",
+        final=f"max_by({version}, rank)",
+        first_payload_id="min_by(payload_id, rank)",
+        latest_payload_id="max_by(payload_id, rank)",
+    )
     ends = (
-        complete_days(payloads)
+        ranked_days(inspect(payloads), "null_values = 0", FETCH_ORDER)
         .groupBy(*DAY_KEY)
-        .agg(*named(first=f"min({version})", final=f"max({version})"))
-        .where("first.payload_id <> final.payload_id")
+        .agg(*picks)
+        .where("first_payload_id <> latest_payload_id")
     )
     return at_known_locations(ends, locations).selectExpr(
         *DAY_KEY,
-        "first.lead_days",
-        "final.payload_id AS latest_payload_id",
-        *(f"{to_measure(f'{end}.{HIGHS}')} AS {end}_temp" for end in ("first", "final")),
-        *(f"{to_measure(f'{end}.{HUMIDITIES}')} AS {end}_humidity" for end in ("first", "final")),
+        f"{unpacked('first', 2)} AS lead_days",
+        "latest_payload_id",
+        *(
+            f"{from_hundredths(unpacked(end, place))} AS {end}_{measure}"
+            for place, measure in enumerate(("temp", "humidity"))
+            for end in ("first", "final")
+        ),
     )
 
 

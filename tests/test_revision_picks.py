@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from cargorisk.analytics.revisions import revised_days
 from cargorisk.ingest import payloads
 from cargorisk.schema import FORECAST_PAYLOADS, LOCATIONS, MEASURES
 from tests.builders import payload, rows_of
@@ -57,3 +58,12 @@ def test_codes_alone_are_picked_without_a_sort(responses):
     days = payloads.first_days(*responses, variables=[payloads.CODES])
     assert rows_of(days, "weather_code_id") == [(-32768,), (32767,)]
     assert "SortAggregate" not in plan_of(days.select("weather_code_id").distinct())
+
+
+def test_first_and_final_forecasts_are_picked_without_a_sort(responses):
+    days = revised_days(*responses)
+    assert rows_of(days.drop("forecast_date")) == [
+        (1, 0, LEAST, Decimal("999.99"), 60, Decimal("-0.01"), 50),
+        (2, 0, 8, 60, 70, 50, 50),
+    ]
+    assert "SortAggregate" not in plan_of(days)
