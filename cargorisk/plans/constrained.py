@@ -9,17 +9,26 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargorisk.operators.keyed import HEADER, changed_rows, latest_patches, stack
+from cargorisk.operators.keyed import (
+    HEADER,
+    MAX_BROADCAST_KEYS,
+    changed_rows,
+    latest_patches,
+    stack,
+)
 from cargorisk.plans.master_data import FEED_OF
 from cargorisk.quality.constraints import JudgedRows, judge_rows
 from cargorisk.quality.deliveries import QualityError
 from cargorisk.schema import FEEDS, PAIR_FEED, STORE_TABLES, WAREHOUSE_CARGO, Table
 from cargorisk.session import concurrently
 from cargorisk.sources.dataset import Dataset
+from cargorisk.sources.scratch import checkpoint_with_totals
 from cargorisk.sources.store import Store
 
 _FEED_OF = {**FEED_OF, WAREHOUSE_CARGO: PAIR_FEED}
 
+_IDS_PER_TASK = 1_000_000
+
 
 def load_constrained(
     inputs: Dataset, store: Store, references: bool = True, strict: bool = False
@@ -56,7 +65,7 @@ def load_constrained(
 
     def write_in_order() -> None:
         for target, parts in judged.items():
-            _write(store, target, [each.accepted for each in parts])
+            _write(store, target, parts)
         store.create_missing()
 
     refusals = (partial(each.keep_refused, store) for each in every_input)
@@ -71,12 +80,10 @@ def load_constrained(
     )
 
 
-def _write(store: Store, target: Table, parts: list[DataFrame]) -> None:
+def _write(store: Store, target: Table, judged: list[JudgedRows]) -> None:
     """Write each key once. Feed lines follow the table's own rows, and set only their columns."""
     if not target.versioned:
-        rows = stack(target.conform(rows) for rows in parts)
-        key = target.primary_key
-        store.append_absent(replace(target, key=key), rows.dropDuplicates(list(key)))
+        store.append_absent(replace(target, key=target.primary_key), _once_per_key(target, judged))
         return
 
     def in_turn(turn: int, rows: DataFrame) -> DataFrame:
@@ -84,6 +91,27 @@ def _write(store: Store, target: Table, parts: list[DataFrame]) -> None:
         line = F.col("line_id") if turn else F.lit(0).cast("bigint")
         return rows.withColumns({HEADER: header, "_turn": F.lit(turn), "_line": line})
 
-    lines = stack(in_turn(turn, rows) for turn, rows in enumerate(parts))
+    lines = stack(in_turn(turn, each.accepted) for turn, each in enumerate(judged))
     patches = latest_patches(lines, target.key, ["_turn", "_line"])
     store.merge(target, changed_rows(store.read(target), patches, target.key))
+
+
+def _once_per_key(target: Table, judged: list[JudgedRows]) -> DataFrame:
+    """One accepted row per primary key.
+
+    Serial ids seldom repeat. Those that do are found from the id column alone, so that only their
+    rows are shuffled whole.
+    """
+    rows, key = stack(target.conform(each.accepted) for each in judged), list(target.primary_key)
+    if not target.serial:
+        return rows.dropDuplicates(key)
+    ids = stack(each.rows.select(*key) for each in judged)
+    # Ids compress so well that tasks sized by bytes would each hold very many.
+    counts = ids.repartition(ids.count() // _IDS_PER_TASK + 1, *key).groupBy(*key).count()
+    repeated, totals = checkpoint_with_totals(counts.where("count > 1"), ids="count(*)")
+    if not totals["ids"]:
+        return rows
+    if totals["ids"] > MAX_BROADCAST_KEYS:
+        return rows.dropDuplicates(key)
+    single, others = (rows.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
+    return single.unionByName(others.dropDuplicates(key))

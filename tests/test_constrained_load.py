@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -11,9 +12,17 @@ from cargorisk.plans.constrained import load_constrained
 from cargorisk.plans.master_data import load_master_data
 from cargorisk.quality.constraints import refusals_of
 from cargorisk.quality.deliveries import QualityError
-from cargorisk.schema import LOCATIONS, MASTER_TABLES, WAREHOUSE_FEED, WAREHOUSES, WEATHER_CODES
+from cargorisk.schema import (
+    LOCATIONS,
+    MASTER_TABLES,
+    RISK_ASSESSMENTS,
+    WAREHOUSE_FEED,
+    WAREHOUSES,
+    WEATHER_CODES,
+)
 from tests import edge_week
 from tests.builders import data_files, day, rows_of
+from tests.test_physical_plans import plan_of, shuffle_keys
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +107,14 @@ def test_seed_lines_are_numbered_without_gaps_across_files(spark, tmp_path):
         lines = SeedFolder(spark, str(tmp_path), delivery).read(WAREHOUSE_FEED)
         numbers = rows_of(lines, f"line_id - {delivery << 32}", "warehouse_id")
         assert numbers == [(1, 9), (2, 8), (3, 7)]
+
+
+@pytest.mark.parametrize("ids", [(1, 2), (1, 2, 2, None, None)])
+def test_only_assessments_whose_id_repeats_are_shuffled_by_it(dataset, store, ids):
+    data = dataset(stored_assessments=[(n, 1, 1, 1, day("2024-03-01"), *["Low"] * 4) for n in ids])
+    with patch.object(store, "append_absent", wraps=store.append_absent) as write:
+        load_constrained(data, store, references=False)
+
+    assert rows_of(store.read(RISK_ASSESSMENTS), "risk_id") == [(1,), (2,)]
+    plan, repeats = plan_of(write.call_args.args[1]), len(set(ids)) < len(ids)
+    assert ("LeftSemi" in plan) == ("risk_id" in shuffle_keys(plan)) == repeats
