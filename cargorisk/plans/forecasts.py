@@ -17,7 +17,7 @@ from cargorisk.quality.codes import add_placeholders
 from cargorisk.quality.forecasts import REFUSED_FILES, PayloadCounts, PayloadReview, judge_files
 from cargorisk.schema import DAILY_FORECASTS, DAY_KEY, LOCATIONS, WEATHER_COLUMNS, Table
 from cargorisk.session import concurrently
-from cargorisk.sources.scratch import checkpoint
+from cargorisk.sources.scratch import checkpoint, written
 from cargorisk.sources.store import Store, rows_per_date
 from cargorisk.sources.text_files import write_csv
 
@@ -64,7 +64,7 @@ def ingest_payloads(
     review, days = PayloadReview.with_first_days(payloads, locations, order)
     batch, counts, _ = concurrently(
         store.spark,
-        partial(Batch, days, computed=True),
+        lambda: Batch(written(days), computed=True),
         review.report,
         partial(review.keep_refused, store),
     )

@@ -8,8 +8,11 @@ import pytest
 
 from cargorisk.analytics.revisions import revised_days
 from cargorisk.ingest import payloads
+from cargorisk.plans.forecasts import ingest_payloads
+from cargorisk.quality.forecasts import REFUSED_PAYLOADS, PayloadCounts, PayloadReview
 from cargorisk.schema import FORECAST_PAYLOADS, LOCATIONS, MEASURES
-from tests.builders import payload, rows_of
+from cargorisk.sources.scratch import written
+from tests.builders import day, payload, rows_of
 from tests.test_physical_plans import plan_of
 
 LEAST, GREATEST = -(2**63), 2**63 - 1
@@ -67,3 +70,48 @@ def test_first_and_final_forecasts_are_picked_without_a_sort(responses):
         (2, 0, 8, 60, 70, 50, 50),
     ]
     assert "SortAggregate" not in plan_of(days)
+
+
+def test_a_load_judges_once_and_compares_no_day_that_the_fetch_before_covers(dataset, monkeypatch):
+    daily = [payload(n, str(day("2024-03-01", n))) for n in range(10)]
+    data = dataset(locations=[(1,)], forecast_payloads=daily * 2)
+    passes = []
+
+    def write_and_note(rows):
+        passes.append(written(rows))
+        return passes[-1]
+
+    monkeypatch.setattr(payloads, "written", write_and_note)
+    outcome, days = PayloadReview.with_first_days(
+        data.read(FORECAST_PAYLOADS), data.read(LOCATIONS), payloads.FETCH_ORDER
+    )
+
+    assert [kept.count() for kept in passes] == [16]
+    assert "forecast_payloads" not in plan_of(days)
+    assert rows_of(days, "payload_id") == [(0,)] * 7 + [(n,) for n in range(1, 10)]
+    assert outcome.report() == PayloadCounts(10, 0, 70, {})
+
+
+@pytest.mark.parametrize("order", [payloads.FETCH_ORDER, payloads.ARRIVAL_ORDER])
+def test_a_load_finds_the_first_days_of_uneven_and_busy_locations(dataset, store, order):
+    uneven = [
+        payload(1, interval=2 * 86_400, high=range(7)),
+        payload(2, fetched="2024-03-02", code=-32768.9, low=-999.99, high=range(10, 17)),
+        payload(3, "2024-03-08", low=[None] * 7),
+        payload(4, "2024-03-09", steps=16, high=range(16), landed="2024-04-01"),
+        payload(5, "2024-03-10", steps=1),
+        payload(6, "2024-03-11", steps=48, interval=3600, high=range(48)),
+        payload(7, "2024-02-25", fetched="2024-03-20"),
+        payload(8, location_id=None),
+        payload(9, location_id=9),
+    ]
+    busy = [payload(10 + n, str(day("2024-03-01", n % 9)), location_id=2) for n in range(2500)]
+    data = dataset(locations=[(1,), (2,)], forecast_payloads=(uneven + busy) * 2)
+    responses = data.read(FORECAST_PAYLOADS), data.read(LOCATIONS)
+
+    batch, counts = ingest_payloads(store, *responses, order)
+
+    assert rows_of(batch.days) == rows_of(payloads.first_days(*responses, order))
+    faults = {"missing_value": 1, "unknown_location": 2}
+    assert counts == PayloadCounts(2506, 4, 2503 * 7 + 16 + 1 + 48, faults)
+    assert rows_of(store.read(REFUSED_PAYLOADS), "payload_id") == [(3,), (8,), (9,)]
