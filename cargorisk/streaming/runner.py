@@ -7,19 +7,25 @@ however late it comes, which a watermark would drop and a state store would have
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cargorisk.schema import Table
-from cargorisk.sources import scratch
+from cargorisk.session import concurrently
+from cargorisk.sources import filesystem, scratch
 from cargorisk.sources.text_files import JSON_READ_OPTIONS, write_json
 
 Job = Callable[[DataFrame], object]
 
+# One task reads a whole row group, so large ones would leave a batch of few files to few cores.
+ROWS_PER_GROUP = 20_000
+
 
 @dataclass(frozen=True)
 class LandingStream:
@@ -63,17 +69,36 @@ class LandingStream:
 
     def land(self, rows: DataFrame) -> None:
         """Add rows to the landing folder as new files."""
-        if self.file_format == "json":
-            write_json(rows, self.folder)
-        else:
-            rows.write.parquet(self.folder, mode="append")
+        self._write(rows, self.folder)
+
+    def stage(self, waves: Iterable[DataFrame]) -> list[str]:
+        """Write each wave to a folder that the stream does not see, to ``deliver`` it later.
+
+        They are written side by side, as a wave of an archive in time order lies in few files.
+        """
+        staged = {f"{self.folder}/_staged-{uuid.uuid4().hex}": wave for wave in waves}
+        writes = (partial(self._write, wave, folder) for folder, wave in staged.items())
+        concurrently(self.spark, *writes)
+        return list(staged)
+
+    def deliver(self, staged: str) -> None:
+        """Let the files of a staged wave land."""
+        for name in filesystem.list_names(self.spark, staged):
+            filesystem.move(self.spark, f"{staged}/{name}", f"{self.folder}/{name}")
 
     def replay(self, waves: Iterable[DataFrame], job: Job) -> None:
         """Run an archive through the stream, catching up after each wave has landed."""
-        for wave in waves:
-            self.land(wave)
+        for staged in self.stage(waves):
+            self.deliver(staged)
             self.catch_up(job)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.file_format == "json":
+            write_json(rows, folder)
+        else:
+            writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+            writer.parquet(folder, mode="append")
+
 
 def in_waves(archive: DataFrame, arrival: str, waves: int = 3) -> list[DataFrame]:
     """Cut an archive into consecutive parts of similar size by a numeric SQL expression.

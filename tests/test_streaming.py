@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,6 +71,23 @@ def test_a_restart_reads_only_new_files_and_batches_run_adaptively(spark, batch_
     assert seen == [([(1,)], "true"), ([(2,)], "true")]
 
 
+def test_a_staged_wave_stays_unseen_until_it_is_delivered(spark, batch_of):
+    stream = LandingStream.in_scratch(spark, FORECAST_PAYLOADS)
+    first, second = stream.stage([batch_of(payload(1)), batch_of(payload(2))])
+    seen = []
+    for staged in (second, first):
+        stream.deliver(staged)
+        stream.catch_up(lambda batch: seen.append(rows_of(batch, "payload_id")))
+    assert seen == [[(2,)], [(1,)]]
+
+
+def test_a_large_landed_file_can_be_read_by_several_tasks(spark):
+    stream = LandingStream.in_scratch(spark, FORECAST_PAYLOADS)
+    stream.land(spark.range(0, 100_000, numPartitions=1).toDF("payload_id"))
+    (landed,) = map(pq.read_metadata, Path(stream.folder).glob("*.parquet"))
+    assert (landed.num_rows, landed.num_row_groups) == (100_000, 5)
+
+
 def test_waves_cover_the_archive_in_order(spark):
     archive = spark.range(900).selectExpr("id DIV 100 AS hour")
     waves = [rows_of(wave) for wave in in_waves(archive, "hour")]
