@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
@@ -99,3 +100,32 @@ def test_views_in_a_database_and_over_a_store_equal_the_data_frames(spark, histo
         for view in (database.query(f"SELECT * FROM vw_{name}"), spark.table(f"vw_{name}")):
             assert [column.lower() for column in view.columns] == expected.columns
             assert rows_of(view) == rows_of(expected)
+
+
+@pytest.fixture(scope="module")
+def published(spark, history):
+    """An embedded database with the history and the four views."""
+    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=1)
+    load_database(history, database)
+    publish_in_database(database)
+    return database
+
+
+@pytest.mark.parametrize("view", ["vw_warehouse_summary", "vw_executive_kpis"])
+def test_a_database_counts_the_levels_without_piling_up_warnings(published, view):
+    with published._connection() as connection:
+        rows = connection.createStatement().executeQuery(f"SELECT * FROM {view}")
+        warnings = [rows.getWarnings() for _ in iter(rows.next, False)]
+    assert set(warnings) == {None}
+
+
+def test_a_database_joins_the_detail_from_the_assessments_outward(published):
+    with published._connection() as connection:
+        statement = connection.createStatement()
+        statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        statement.executeQuery("SELECT risk_level FROM vw_risk_assessments").close()
+        plan = statement.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        plan.next()
+        first, *parents = re.findall(r"Scan ResultSet for (\w+)", plan.getString(1))
+    assert first == "RISK_ASSESSMENTS"
+    assert parents == ["DAILY_FORECASTS", "WEATHER_CODES", "WAREHOUSES", "CARGO_TYPES"]
