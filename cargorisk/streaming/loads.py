@@ -14,6 +14,7 @@ from cargorisk.quality import deliveries
 from cargorisk.quality.codes import add_placeholders
 from cargorisk.schema import DAY_KEY, LOCATIONS, WAREHOUSE_FEED, WAREHOUSES
 from cargorisk.session import concurrently
+from cargorisk.sources.scratch import checkpoint_with_totals
 from cargorisk.sources.store import Store
 
 
@@ -28,8 +29,10 @@ def load_payloads(store: Store, payloads: DataFrame) -> None:
         return
     add_placeholders(store, batch.days)
     append_forecasts(store, batch)
-    supplied = stored_days(store, batch, match=(*DAY_KEY, "payload_id"))
-    assess_new_days(store, supplied, batch.dates)
+    supplied, ids = checkpoint_with_totals(
+        stored_days(store, batch, match=(*DAY_KEY, "payload_id")), first="min(forecast_id)"
+    )
+    assess_new_days(store, supplied, batch.dates, None, ids["first"])
 
 
 def merge_warehouse_lines(store: Store, lines: DataFrame) -> None:
