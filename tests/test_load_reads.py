@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
+import pytest
+
+from cargorisk.plans.assessments import Scored, assess_new_days
 from cargorisk.quality.forecasts import REFUSED_PAYLOADS
-from cargorisk.schema import DAILY_FORECASTS, FORECAST_PAYLOADS, MASTER_TABLES, RISK_ASSESSMENTS
+from cargorisk.schema import (
+    DAILY_FORECASTS,
+    FORECAST_PAYLOADS,
+    MASTER_TABLES,
+    RISK_ASSESSMENTS,
+    WAREHOUSES,
+)
 from cargorisk.streaming.loads import load_payloads
 from tests import edge_week
 from tests.builders import day, dying_before_commit, payload, rows_of, rows_read
@@ -54,3 +63,36 @@ def test_a_stream_batch_of_scored_unscored_and_odd_payloads_scores_each_day_once
     per_day = store.read(RISK_ASSESSMENTS).groupBy("forecast_date").count()
     assert rows_of(per_day) == [(day("2024-03-01", offset), 12) for offset in range(9)]
     assert rows_of(store.read(REFUSED_PAYLOADS), "payload_id") == [(4,)]
+
+
+@pytest.mark.parametrize("new_days", [0, 1])
+def test_a_location_without_cargo_causes_no_second_read_of_the_assessments(
+    spark, dataset, store, new_days
+):
+    def forecasts(days: int):
+        rows = [(n, 1 + n % 2, day("2024-03-01", n // 2)) for n in range(2 * days)]
+        return dataset(daily_forecasts=rows).read(DAILY_FORECASTS)
+
+    store.import_tables(dataset(**busy_and_idle_town()), *MASTER_TABLES)
+    stored = assess_new_days(store, forecasts(7)).added
+
+    read = rows_read(spark, partial(assess_new_days, store, forecasts(7 + new_days)))
+    assert stored < read < 2 * stored
+    assert store.read(RISK_ASSESSMENTS).count() == (7 + new_days) * DEPOTS
+
+
+def test_a_later_run_scores_odd_days_but_no_date_twice_for_a_moved_warehouse(dataset, store):
+    def assess(*rows: tuple) -> Scored:
+        return assess_new_days(store, dataset(daily_forecasts=rows).read(DAILY_FORECASTS))
+
+    first, second = edge_week.DATES[:2]
+    store.import_tables(dataset(**edge_week.as_stored()), *MASTER_TABLES)
+    done, nowhere = (1, 1, first), (2, None, first)
+    assert assess(done, nowhere) == Scored(12, 0)
+    store.merge(WAREHOUSES, dataset(warehouses=[(1, "Moved", None, 2)]).read(WAREHOUSES))
+
+    assert assess(done, done, nowhere, (3, 2, first), (4, 2, second)) == Scored(2, 2)
+    assert assess(done, nowhere, (5, 2, None)) == Scored(2, 1)
+    assert assess() == Scored(0, 0)
+    moved = store.read(RISK_ASSESSMENTS).where("warehouse_id = 1 AND cargo_type_id = 1")
+    assert rows_of(moved, "forecast_id", "forecast_date") == [(1, first), (4, second), (5, None)]
