@@ -159,6 +159,8 @@ def sift(
     over the distinct payloads. Each location's payloads are lined up by ``order``, one small row
     each. A copy then follows its original, and a day that the payload before covers cannot come
     first. So only the few other days are compared.
+
+    Beside the totals comes ``refused_since``, the earliest landing of a refusal in microseconds.
     """
     original = f"struct({', '.join(FORECAST_PAYLOADS.columns)}, fault)"
     words = _words(VARIABLES)
@@ -177,10 +179,11 @@ def sift(
     )
     observation = Observation()
     once = {name: f"sum(IF(is_copy, 0, {amount}))" for name, amount in totals.items()}
+    refused_since = "min(IF(is_copy, NULL, unix_micros(refusal.landed_at)))"
     is_covered = "(forecast_date BETWEEN covered_from AND covered_to) IS TRUE"
     kept = written(
         _with_predecessor(busy_locations(payloads).deal(judged, "payload_id"), order)
-        .observe(observation, *named(**once))
+        .observe(observation, *named(**once, refused_since=refused_since))
         .selectExpr("*", f"posexplode_outer({next(iter(words))}) AS (day, _)")
         .selectExpr("*", f"{_DATE_OF_DAY} AS forecast_date")
         .where(f"NOT IF(accepted, {is_covered}, is_copy)")

@@ -44,7 +44,7 @@ def backfill(store: Store, payloads: DataFrame) -> DataFrame:
         store.spark,
         lambda: checkpoint(_ledger(review, offers, unseen, inventory, days_before)),
         partial(review.keep_refused, store),
-        partial(add_placeholders, store, batch.days),
+        partial(add_placeholders, store, batch.codes),
     )
     append_forecasts(store, batch)
     supplied = stored_days(store, batch, match=(*DAY_KEY, "payload_id"))

@@ -102,7 +102,7 @@ def run_daily_load(inputs: Dataset, store: Store, strict: bool = False) -> RunSu
         partial(store.merge, LOCATIONS, corrected),
         partial(merge_deliveries, store, deliveries),
     )
-    placeholders = add_placeholders(store, batch.days)
+    placeholders = add_placeholders(store, batch.codes)
     appended = append_forecasts(store, batch)
     days = stored_days(store, batch)
     scored = assess_new_days(store, days, batch.dates, deliveries.accepted_pairs)

@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
+from cargorisk.functions.expressions import json_literal, named
 from cargorisk.ingest.csv_files import forecast_lines
 from cargorisk.ingest.payloads import FETCH_ORDER
 from cargorisk.operators.keyed import first_per_key
@@ -18,7 +20,7 @@ from cargorisk.quality.forecasts import REFUSED_FILES, PayloadCounts, PayloadRev
 from cargorisk.schema import DAILY_FORECASTS, DAY_KEY, LOCATIONS, WEATHER_COLUMNS, Table
 from cargorisk.session import concurrently
 from cargorisk.sources.scratch import checkpoint, written
-from cargorisk.sources.store import Store, rows_per_date
+from cargorisk.sources.store import Store, Transform, rows_per_date
 from cargorisk.sources.text_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -32,10 +34,16 @@ FORECAST_SNAPSHOT = Table(
 
 
 class Batch:
-    """Validated forecast days, one per location and date, computed once for a whole load."""
+    """Validated forecast days, one per location and date, computed once for a whole load.
 
-    def __init__(self, days: DataFrame, computed: bool = False):
-        self.days = days if computed else checkpoint(days)
+    Their distinct weather ``codes`` (16-bit, so few) are noted while ``keep`` saves the days.
+    """
+
+    def __init__(self, days: DataFrame, keep: Transform = checkpoint):
+        seen = Observation()
+        self.days = keep(days.observe(seen, *named(codes="collect_set(weather_code_id)")))
+        code = F.explode(json_literal(seen.get["codes"], "ARRAY<BIGINT>")).alias("weather_code_id")
+        self.codes = days.sparkSession.range(0, 1, numPartitions=1).select(code)
         per_date = rows_per_date(self.days)
         self.dates: list[dt.date] = sorted(per_date)
         self.size: int = sum(per_date.values())
@@ -64,7 +72,7 @@ def ingest_payloads(
     review, days = PayloadReview.with_first_days(payloads, locations, order)
     batch, counts, _ = concurrently(
         store.spark,
-        lambda: Batch(written(days), computed=True),
+        partial(Batch, days, written),
         review.report,
         partial(review.keep_refused, store),
     )
@@ -99,5 +107,5 @@ def load_forecast_files(store: Store, files: DataFrame) -> Appended:
     batch, _ = concurrently(
         store.spark, partial(Batch, days), partial(store.append_absent, REFUSED_FILES, refused)
     )
-    add_placeholders(store, batch.days)
+    add_placeholders(store, batch.codes)
     return append_forecasts(store, batch)

@@ -27,7 +27,7 @@ def load_payloads(store: Store, payloads: DataFrame) -> None:
     batch, _ = ingest_payloads(store, payloads, store.read(LOCATIONS), ARRIVAL_ORDER)
     if not batch.size:
         return
-    add_placeholders(store, batch.days)
+    add_placeholders(store, batch.codes)
     append_forecasts(store, batch)
     supplied, ids = checkpoint_with_totals(
         stored_days(store, batch, match=(*DAY_KEY, "payload_id")), first="min(forecast_id)"

@@ -6,14 +6,19 @@ from functools import partial
 
 import pytest
 
+from cargorisk.ingest.payloads import FETCH_ORDER
 from cargorisk.plans.assessments import Scored, assess_new_days
-from cargorisk.quality.forecasts import REFUSED_PAYLOADS
+from cargorisk.plans.forecasts import Batch, ingest_payloads
+from cargorisk.quality.codes import add_placeholders
+from cargorisk.quality.forecasts import REFUSED_PAYLOADS, PayloadReview
 from cargorisk.schema import (
     DAILY_FORECASTS,
     FORECAST_PAYLOADS,
+    LOCATIONS,
     MASTER_TABLES,
     RISK_ASSESSMENTS,
     WAREHOUSES,
+    WEATHER_CODES,
 )
 from cargorisk.streaming.loads import load_payloads
 from tests import edge_week
@@ -96,3 +101,39 @@ def test_a_later_run_scores_odd_days_but_no_date_twice_for_a_moved_warehouse(dat
     assert assess() == Scored(0, 0)
     moved = store.read(RISK_ASSESSMENTS).where("warehouse_id = 1 AND cargo_type_id = 1")
     assert rows_of(moved, "forecast_id", "forecast_date") == [(1, first), (4, second), (5, None)]
+
+
+def test_placeholders_are_added_without_reading_the_batch_again(spark, dataset, store):
+    codes = [1, 66, None, -32768]
+    data = dataset(
+        weather_codes=edge_week.CODES,
+        daily_forecasts=[(n, n, day("2024-03-01"), codes[n % 4]) for n in range(200)],
+    )
+    store.import_tables(data, WEATHER_CODES)
+    batch = Batch(data.read(DAILY_FORECASTS))
+
+    assert 0 < rows_read(spark, partial(add_placeholders, store, batch.codes)) < batch.size
+    added = store.read(WEATHER_CODES).exceptAll(data.read(WEATHER_CODES))
+    assert rows_of(added, "weather_code_id") == [(-32768,), (66,)]
+    assert add_placeholders(store, Batch(DAILY_FORECASTS.empty(spark)).codes) == []
+
+
+def test_refusals_are_set_aside_in_one_pass(spark, dataset, store):
+    refused = [payload(n, location_id=None) for n in range(2)]
+    data = dataset(locations=[(1,)], forecast_payloads=[*refused, payload(2, steps=100)])
+    responses = data.read(FORECAST_PAYLOADS), data.read(LOCATIONS)
+    outcome, days = PayloadReview.with_first_days(*responses, FETCH_ORDER)
+    outcome.keep_refused(store)
+
+    assert 0 < rows_read(spark, partial(outcome.keep_refused, store)) < 2 * days.count()
+    assert rows_of(store.read(REFUSED_PAYLOADS), "payload_id") == [(0,), (1,)]
+
+
+def test_repeated_and_odd_refusals_are_kept_once_over_several_loads(dataset, store):
+    early = payload(1, location_id=None, landed="2024-03-01 00:00:00.000001")
+    late = payload(2, low=None, landed="2024-03-05")
+    unlanded = {**payload(3, location_id=9), "landed_at": None}
+    for payloads in ([early, early], [late, early, late], [late], [unlanded], [payload(4)], []):
+        data = dataset(locations=[(1,)], forecast_payloads=payloads)
+        ingest_payloads(store, data.read(FORECAST_PAYLOADS), data.read(LOCATIONS))
+    assert rows_of(store.read(REFUSED_PAYLOADS), "payload_id") == [(1,), (2,), (3,)]
